@@ -1,0 +1,34 @@
+"""Look values up in sorted arrays."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def double_array(values: Sequence[float]) -> Column:
+    """One or more numbers as an array constant. Going through text keeps it one expression however long it is."""
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+
+
+def last_at_most(ascending: Column, value: Column, max_size: int) -> Column:
+    """The index of the last element that is at most ``value``, or 0 if there is none, by binary search."""
+    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max_size.bit_length()))])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda index, stride: F.when(F.get(ascending, index + stride) <= value, index + stride).otherwise(index),
+    )
+
+
+def interpolate(xs: Column, ys: Column, x: Column, max_size: int) -> Column:
+    """The polyline through the points (xs, ys) at ``x``: linear between them and flat beyond the ends."""
+
+    def along_segment(index: Column) -> Column:
+        x0, y0 = F.get(xs, index), F.get(ys, index)
+        x1, y1 = F.get(xs, index + 1), F.get(ys, index + 1)
+        between = F.least(y0 + (y1 - y0) * ((x - x0) / (x1 - x0)), F.greatest(y0, y1))
+        return F.when((x > x0) & x1.isNotNull(), between).when(x.isNotNull(), y0)
+
+    # Passing the index through a one-element array evaluates the search once instead of once per use.
+    return F.transform(F.array(last_at_most(xs, x, max_size)), along_segment)[0]

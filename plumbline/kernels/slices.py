@@ -1,0 +1,68 @@
+"""Cut columns into slices of their value range and pack each slice's values for the shuffle."""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from plumbline.kernels.arrays import gather, group_codes, keyed_table, run_starts, tally
+
+MISSING_SLICE = -1
+PIECE_SCHEMA = "_column int, _slice int, _shards int, _n bigint, _values array<double>, _counts array<bigint>"
+
+_VALUES_PER_PASS = 4_000_000
+
+
+class Cuts(NamedTuple):
+    """Slice ``i`` of a column holds the values from ``edges[i - 1]`` up to but excluding ``edges[i]``.
+
+    A slice with more than one shard holds a single, very frequent value. The groups that have it are spread over that
+    many tasks.
+    """
+
+    edges: np.ndarray
+    shards: np.ndarray
+
+
+def cuts_at(quantiles: np.ndarray) -> Cuts:
+    """Cuts at evenly spaced quantiles. A value that is several of them gets a slice of its own."""
+    values, repeats = np.unique(quantiles, return_counts=True)
+    frequent = repeats > 1
+    edges = np.union1d(values, np.nextafter(values[frequent], np.inf))
+    shards = np.ones(len(edges) + 1, np.int32)
+    shards[np.searchsorted(edges, values[frequent], "right")] = repeats[frequent]
+    return Cuts(edges, shards)
+
+
+def pack(batches: Iterable[pa.RecordBatch], keys: Sequence[str], cuts: Mapping[str, Cuts]) -> Iterator[pa.RecordBatch]:
+    """Reduce rows to pieces: for each group, column and slice, the distinct values and how often each occurs."""
+    for table in gather(batches, _VALUES_PER_PASS // len(cuts)):
+        codes = group_codes(table, keys)
+        first_rows = np.unique(codes, return_index=True)[1]
+        for position, (name, (edges, shards)) in enumerate(cuts.items()):
+            raw = table[name].to_numpy()
+            groups, values, counts = tally(codes, np.where(np.isfinite(raw), raw, np.inf), np.ones_like(codes))
+            slices = np.where(np.isfinite(values), np.searchsorted(edges, values, "right"), MISSING_SLICE)
+            starts = run_starts(groups, slices)
+            offsets = np.append(starts, len(values)).astype(np.int32)
+            yield from keyed_table(
+                table,
+                keys,
+                first_rows[groups[starts]],
+                _column=np.full(len(starts), position, np.int32),
+                _slice=slices[starts].astype(np.int32),
+                _shards=shards[slices[starts]],
+                _n=np.add.reduceat(counts, starts),
+                _values=pa.ListArray.from_arrays(offsets, values),
+                _counts=pa.ListArray.from_arrays(offsets, counts),
+            ).to_batches()
+
+
+def unpack(pieces: pa.Table, groups: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge pieces into sorted (group, value, count) arrays. ``groups`` gives each piece's group; by default 0."""
+    values, counts = (pc.list_flatten(pieces[name]).to_numpy() for name in ("_values", "_counts"))
+    if groups is None:
+        return tally(np.zeros_like(counts), values, counts)
+    return tally(np.repeat(groups, pc.list_value_length(pieces["_values"]).to_numpy()), values, counts)

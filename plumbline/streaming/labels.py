@@ -1,0 +1,57 @@
+"""Matching the stream of predictions with the stream of their labels.
+
+Either may come first, by any length of time, and a label may be corrected. A stream-stream join would emit a pair for
+every copy and correction and could never retract one. The two streams are therefore merged and aggregated by
+prediction: the state is one small row per prediction, on disk, and each batch yields just the predictions it changed.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from plumbline.credit import CREDIT
+from plumbline.functions.periods import utc_date
+from plumbline.operators.classification import cell_counts
+from plumbline.operators.labels import decided, ranked_outcome, scored
+from plumbline.plans.inputs import DAY, WEEK
+from plumbline.session import materialize
+from plumbline.sources.outputs import History, Outputs
+from plumbline.sources.tables import LOAN_OUTCOMES, PREDICTION_LOG
+from plumbline.spec import ModelSpec
+from plumbline.streaming.runner import start
+
+
+def daily_confusion_table(outputs: Outputs) -> History:
+    schema = f"{WEEK} date, {DAY} date, tp bigint, fp bigint, tn bigint, fn bigint, n_waiting bigint"
+    return outputs.history("daily_confusion", WEEK, schema=schema)
+
+
+def keep_labelled_predictions(
+    log: DataFrame, outcomes: DataFrame, spec: ModelSpec, outputs: Outputs, every: str | None = None
+) -> StreamingQuery:
+    """Keep each scored prediction's current label in ``labelled_predictions``, and its day's ``daily_confusion``."""
+    predictions = scored(log, spec).select(spec.prediction_id, utc_date(spec.logged_at).alias(DAY), spec.score)
+    labels = decided(outcomes, spec).select(spec.prediction_id, ranked_outcome(spec).alias("outcome"))
+    matches = (
+        predictions.unionByName(labels, allowMissingColumns=True)
+        .groupBy(spec.prediction_id)
+        .agg(F.max(DAY).alias(DAY), F.max(spec.score).alias(spec.score), F.max("outcome")[spec.label].alias(spec.label))
+        .withColumn(WEEK, F.trunc(DAY, "week"))
+    )
+
+    def write(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch.where(F.col(DAY).isNotNull()))
+        table = outputs.history("labelled_predictions", WEEK, large=True).upsert(changed, [spec.prediction_id])
+        waiting = F.count_if(F.col(spec.label).isNull()).alias("n_waiting")
+        days = table.read_periods_of(changed).groupBy(WEEK, DAY).agg(*cell_counts(spec), waiting)
+        daily_confusion_table(outputs).replace_partitions(days)
+
+    return start(matches, write, outputs, "labelled_predictions", every, mode="update", large_state=True)
+
+
+def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep daily confusion counts current as predictions, weeks-late labels and their corrections arrive."""
+    outputs = Outputs(spark, output_dir)
+    log, outcomes = (table.stream(spark, data_dir) for table in (PREDICTION_LOG, LOAN_OUTCOMES))
+    keep_labelled_predictions(log, outcomes, CREDIT, outputs).awaitTermination()
+    return daily_confusion_table(outputs).read().drop(WEEK)
