@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plumbline.functions.values import once
+
 
 def double_array(values: Sequence[float]) -> Column:
     """One or more numbers as an array constant. Going through text keeps it one expression however long it is."""
@@ -30,5 +32,4 @@ def interpolate(xs: Column, ys: Column, x: Column, max_size: int) -> Column:
         between = F.least(y0 + (y1 - y0) * ((x - x0) / (x1 - x0)), F.greatest(y0, y1))
         return F.when((x > x0) & x1.isNotNull(), between).when(x.isNotNull(), y0)
 
-    # Passing the index through a one-element array evaluates the search once instead of once per use.
-    return F.transform(F.array(last_at_most(xs, x, max_size)), along_segment)[0]
+    return once(last_at_most(xs, x, max_size), along_segment)

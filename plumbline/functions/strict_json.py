@@ -3,12 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.values import finite
+from plumbline.functions.values import finite, once
 
 # A number as JSON spells it (RFC 8259, section 6).
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SPELLINGS = {"boolean": "true|false", "bigint": "-?[0-9]+", "double": JSON_NUMBER}
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_SPACE = r"[ \t\r\n]*+"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def object_entries(text: Column) -> Column:
@@ -20,10 +23,10 @@ def object_entries(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     listed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return F.transform(
-        F.array(F.from_json(listed, "array<map<string,string>>", STRICT)),
+    return once(
+        F.from_json(listed, "array<map<string,string>>", _STRICT),
         lambda items: F.when((F.size(items) == 2) & (F.get(items, 1)["seal"] == seal), F.map_entries(F.get(items, 0))),
-    )[0]
+    )
 
 
 def last_value(entries: Column, key: str) -> Column:
@@ -33,28 +36,25 @@ def last_value(entries: Column, key: str) -> Column:
 
 def without_overridden(entries: Column) -> Column:
     """The entries, keeping only the last of those that share a key."""
-    newest_first = F.reverse(entries)
-    keys = newest_first["key"]
-    return F.filter(newest_first, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+    return once(
+        F.reverse(entries),
+        lambda newest: F.filter(newest, lambda entry, index: F.array_position(newest["key"], entry["key"]) == index + 1),
+    )
 
 
 def spelled_number(text: Column) -> Column:
     """The finite number that the whole text spells in JSON's notation, or null."""
-    return finite(F.when(text.rlike(rf"\A{JSON_NUMBER}\z"), text.try_cast("double")))
+    return finite(typed_value(text, "double"))
 
 
-def as_boolean(variant: Column) -> Column:
-    return _typed(variant, "BOOLEAN", "boolean")
+def with_marked_strings(text: Column) -> Column:
+    """The JSON text with a colon put at the start of every member's string value.
 
-
-def as_integer(variant: Column) -> Column:
-    return _typed(variant, "BIGINT", "bigint")
-
-
-def as_number(variant: Column) -> Column:
-    return _typed(variant, "BIGINT|DECIMAL|DOUBLE", "double")
+    ``object_entries`` gives the string "true" and the boolean true as the same text. After marking they differ.
+    """
+    return F.regexp_replace(text, f'("{_STRING_REST}{_SPACE})(?:(:){_SPACE}(")({_STRING_REST}))?', "$1$2$3$2$4")
 
 
-def _typed(variant: Column, accepted: str, sql_type: str) -> Column:
-    """A variant's value if it has an accepted type. A plain cast would also turn the text "true" into true."""
-    return F.when(F.schema_of_variant(variant).rlike(f"^(?:{accepted})"), variant.try_cast(sql_type))
+def typed_value(text: Column, sql_type: str) -> Column:
+    """A value of marked JSON as a boolean, bigint or double; null if it has another JSON type."""
+    return F.when(text.rlike(rf"\A(?:{_SPELLINGS[sql_type]})\z"), text.try_cast(sql_type))

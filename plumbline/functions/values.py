@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -77,6 +77,11 @@ def equal_width_bin(value: Column, low: Column | float, high: Column | float, bi
     return F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int"))
 
 
+def once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, evaluating ``costly`` a single time however often and in whichever branches it is used."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def names_where(conditions: dict[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
     return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))

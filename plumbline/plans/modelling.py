@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.credit import CREDIT
 from plumbline.operators import training
+from plumbline.operators.calibration import calibration_need
 from plumbline.operators.frames import local_frame
 from plumbline.operators.labels import each_once
 from plumbline.plans.inputs import Inputs
@@ -35,3 +36,8 @@ def fit_default_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.fit_classifier(Inputs(spark, data_dir).trainable_history(), CREDIT, "all-history")
     rows = [*model.terms, ("intercept", None, None, model.intercept)] if model else []
     return local_frame(spark, rows, "term string, center double, spread double, coefficient double")
+
+
+def calibration_need_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would calibrating the scores help? Repeated cross-validation on the baseline answers in one row."""
+    return calibration_need(Inputs(spark, data_dir).labelled_baseline(), CREDIT)

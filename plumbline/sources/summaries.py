@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from plumbline.functions.strict_json import (
-    STRICT,
-    as_boolean,
-    as_integer,
-    as_number,
+    last_value,
     object_entries,
+    typed_value,
+    with_marked_strings,
     without_overridden,
 )
 
@@ -20,35 +20,25 @@ ESTIMATE_SUMMARY_SCHEMA = (
     "chunks bigint, estimated_auc_mean double, estimated_auc_min double, alert_threshold double, alert_detected boolean"
 )
 
-# The scalar keys of both summaries and the JSON type that each must have.
-_SCALAR_KEYS = {
-    "dataset_drift_detected": as_boolean,
-    "number_of_drifted_columns": as_integer,
-    "share_of_drifted_columns": as_number,
-    "chunks": as_integer,
-    "estimated_auc_mean": as_number,
-    "estimated_auc_min": as_number,
-    "alert_threshold": as_number,
-    "alert_detected": as_boolean,
-}
-_DOCUMENT_SCHEMA = ", ".join(f"{key} variant" for key in _SCALAR_KEYS) + ", drift_by_column map<string,variant>"
-
 
 def parse_summaries(reports: DataFrame, text: str = "body") -> DataFrame:
-    """Add the fields of summaries that are stored as text and may be damaged.
+    """Add the fields of both kinds of summary to reports that are stored as text and may be damaged.
 
-    ``readable`` says whether the text is one complete JSON object. A key that is absent or has the wrong JSON type gives
-    null. ``verdicts`` lists the entries of ``drift_by_column`` as (feature, drifted), and is empty without that object.
+    ``readable`` says whether the text is one complete JSON object. A key that is absent or has the wrong JSON type
+    gives null. ``verdicts`` lists the entries of ``drift_by_column`` as (feature, drifted), and is empty without it.
     """
-    document = F.col("_document")
+    entries = F.col("_entries")
+    scalars = {
+        field.name: typed_value(last_value(entries, field.name), field.dataType.simpleString())
+        for field in StructType.fromDDL(f"{DRIFT_SUMMARY_SCHEMA}, {ESTIMATE_SUMMARY_SCHEMA}")
+        if isinstance(field.dataType, AtomicType)
+    }
     verdicts = F.transform(
-        without_overridden(F.map_entries(document["drift_by_column"])),
-        lambda entry: F.struct(entry["key"].alias("feature"), as_boolean(entry["value"]).alias("drifted")),
+        without_overridden(object_entries(last_value(entries, "drift_by_column"))),
+        lambda entry: F.struct(entry["key"].alias("feature"), typed_value(entry["value"], "boolean").alias("drifted")),
     )
     return (
-        reports.withColumn("readable", object_entries(F.col(text)).isNotNull())
-        .withColumn("_document", F.when(F.col("readable"), F.from_json(text, _DOCUMENT_SCHEMA, STRICT)))
-        .withColumns({key: typed(document[key]) for key, typed in _SCALAR_KEYS.items()})
-        .withColumn("verdicts", F.coalesce(verdicts, F.array()))
-        .drop("_document")
+        reports.withColumn("_entries", object_entries(with_marked_strings(F.col(text))))
+        .withColumns({"readable": entries.isNotNull(), **scalars, "verdicts": F.coalesce(verdicts, F.array())})
+        .drop("_entries")
     )
