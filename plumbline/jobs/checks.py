@@ -11,10 +11,11 @@ from plumbline.jobs.training import RECORD_ID, TRAINED_MODEL, baseline_table, me
 from plumbline.operators import quality
 from plumbline.operators.drift import column_drift, dataset_drift
 from plumbline.operators.estimation import AucEstimator
-from plumbline.operators.frames import local_frame, require_columns, stack_sides
+from plumbline.operators.frames import require_columns, stack_sides
 from plumbline.plans.inputs import Inputs
 from plumbline.session import materialize
 from plumbline.sources.models import load_model
+from plumbline.sources.ordered_files import read_numbered_csv
 from plumbline.sources.outputs import Outputs, Snapshot
 from plumbline.sources.summaries import DRIFT_SUMMARY_SCHEMA, ESTIMATE_SUMMARY_SCHEMA
 from plumbline.sources.tables import BASELINE_SCORES, PREDICTION_LOG
@@ -49,6 +50,25 @@ def publish_estimate(baseline: DataFrame, current: DataFrame, spec: ModelSpec, o
     return estimate_summary_table(outputs).replace(estimator.summarize(chunks.read())).read()
 
 
+def published_status(outputs: Outputs) -> DataFrame:
+    """One row per feature with its ``status``, beside the key figures of the last published summaries."""
+    estimate = estimate_summary_table(outputs).read().select(F.struct("*")).scalar()
+    return (
+        drift_summary_table(outputs)
+        .read()
+        .select("*", estimate.alias("estimate"), F.explode("drift_by_column").alias("feature", "drifted"))
+        .selectExpr(
+            "feature",
+            "IF(drifted, 'DRIFTED', 'STABLE') AS status",
+            "dataset_drift_detected",
+            "number_of_drifted_columns AS drifted_features",
+            "bigint(size(drift_by_column)) AS total_features",
+            "estimate.estimated_auc_mean AS estimated_auc",
+            "estimate.alert_detected",
+        )
+    )
+
+
 def drift_check_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the log's drift and quality against the baseline, and publish the summary. An absent feature is an error."""
     baseline, log = (table.read_as_stored(spark, data_dir) for table in (BASELINE_SCORES, PREDICTION_LOG))
@@ -61,6 +81,29 @@ def performance_estimate_job(spark: SparkSession, data_dir: str, output_dir: str
     return publish_estimate(data.baseline(), data.log(), CREDIT, Outputs(spark, output_dir))
 
 
+def monitor_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the drift check and the estimate on the log, and return the dashboard that their summaries make."""
+    data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    publish_drift_check(data.baseline(), data.log(), CREDIT, outputs)
+    publish_estimate(data.baseline(), data.log(), CREDIT, outputs)
+    return published_status(outputs)
+
+
+def check_csv_files(
+    spark: SparkSession, baseline_csv: str, current_csv: str, output_dir: str | None = None, label: str = CREDIT.label
+) -> DataFrame:
+    """Run the drift check and the estimate on plain CSV exports, whose rows have no ids or times.
+
+    Both have a header, the features and the score, and the baseline also has ``label``. Chunks follow the files' order.
+    """
+    outputs, spec = Outputs(spark, output_dir), replace(CREDIT, label=label)
+    baseline = read_numbered_csv(spark, baseline_csv, spec.baseline_id)
+    current = read_numbered_csv(spark, current_csv, spec.prediction_id)
+    publish_drift_check(baseline, current, spec, outputs)
+    publish_estimate(baseline, current.withColumn(spec.logged_at, F.lit(None).cast("timestamp")), spec, outputs)
+    return published_status(outputs)
+
+
 def train_to_monitor_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a model, score the log with it, check drift and estimate performance. Returns one row of key figures.
 
@@ -72,24 +115,17 @@ def train_to_monitor_run(spark: SparkSession, data_dir: str, output_dir: str | N
 
     score = load_model(outputs, TRAINED_MODEL).probability().alias(spec.score)
     scored = data.log().where(all_finite(spec.names)).select(spec.prediction_id, spec.logged_at, *spec.names, score)
-    current = outputs.snapshot("current", "csv").replace(scored)
+    current_table = outputs.snapshot("current", "csv").replace(scored)
 
     # Both checks pass over their inputs several times, so the CSV text is parsed only once.
-    pair = materialize(baseline_table(outputs, spec).read()), materialize(current.read())
-    drift = publish_drift_check(*pair, spec, outputs).first().asDict()
-    estimate = publish_estimate(*pair, spec, outputs).first().asDict()
-
-    figures = {**metadata_table(outputs).read().first().asDict(), **drift, **estimate}
-    columns = {
-        "n_train": "bigint",
-        "n_current": "bigint",
-        "chunks": "bigint",
-        "number_of_drifted_columns": "bigint",
-        "dataset_drift_detected": "boolean",
-        "estimated_auc_mean": "double",
-        "estimated_auc_min": "double",
-        "alert_threshold": "double",
-        "alert_detected": "boolean",
-    }
-    figures["n_current"] = pair[1].count()
-    return local_frame(spark, [[figures[name] for name in columns]], ", ".join(map(" ".join, columns.items())))
+    baseline, current = (materialize(table.read()) for table in (baseline_table(outputs, spec), current_table))
+    drift = publish_drift_check(baseline, current, spec, outputs).first()
+    estimate = publish_estimate(baseline, current, spec, outputs)
+    return estimate.select(
+        F.lit(metadata_table(outputs).read().first().n_train).cast("bigint").alias("n_train"),
+        F.lit(current.count()).cast("bigint").alias("n_current"),
+        "chunks",
+        F.lit(drift.number_of_drifted_columns).cast("bigint").alias("number_of_drifted_columns"),
+        F.lit(drift.dataset_drift_detected).alias("dataset_drift_detected"),
+        *estimate.columns[1:],
+    )

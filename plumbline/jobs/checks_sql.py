@@ -17,3 +17,9 @@ SELECT count(*) AS chunks, round(avg(estimated_auc), 4) AS estimated_auc_mean,
        (WITH {sql.AUC_LIMITS} SELECT round(lower_threshold, 4) FROM auc_limits) AS alert_threshold,
        coalesce(bool_or(alert), false) AS alert_detected
 FROM ({CHUNK_ESTIMATED_AUC})"""
+
+MONITOR_STATUS = f"""
+SELECT feature, if(drift_by_column[feature], 'DRIFTED', 'STABLE') AS status, dataset_drift_detected,
+       number_of_drifted_columns AS drifted_features, 6::bigint AS total_features, estimated_auc_mean AS estimated_auc,
+       alert_detected
+FROM {sql.names(sql.FEATURES)}, ({DRIFT_CHECK_JOB}), ({PERFORMANCE_ESTIMATE_JOB})"""

@@ -29,6 +29,18 @@ def load_monitor_state(outputs: Outputs) -> MonitorState:
     return MonitorState(outputs.snapshot(LIMITS).read(), outputs.snapshot(DISTRIBUTION).read())
 
 
+def monitor_with_saved_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check every chunk of the log against saved limits: missing rate, mean, deviation and KS of each feature.
+
+    The baseline is read only if ``output_dir`` holds no limits yet. Writes ``chunk_checks``.
+    """
+    outputs = Outputs(spark, output_dir)
+    if not outputs.snapshot(LIMITS).exists():
+        fit_monitor_limits(spark, data_dir, outputs.root)
+    checks = load_monitor_state(outputs).check(Inputs(spark, data_dir).log(), CREDIT)
+    return outputs.snapshot("chunk_checks").replace(checks).read()
+
+
 def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn what default rate each score stands for, save that as ``calibration``, and apply it to every prediction."""
     data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)

@@ -16,3 +16,13 @@ UNION ALL SELECT 'prob', 'roc_auc', * FROM auc_limits"""
 
 CALIBRATE_SCORES = f"""
 WITH RECURSIVE {sql.CHANCES} SELECT DISTINCT prediction_id, prob, q AS calibrated_prob FROM calibrated"""
+
+MONITOR_WITH_SAVED_LIMITS = f"""
+WITH saved AS ({FIT_MONITOR_LIMITS}), {sql.CHUNKED_LOG}, {sql.log_compared("chunk_index", log="chunked_log")},
+stats AS (SELECT g, feature, {sql.SUMMARY_STATS} FROM current_cells GROUP BY 1, 2),
+figures AS (
+    FROM (SELECT stats.*, ks FROM stats JOIN compared USING (g, feature))
+    UNPIVOT INCLUDE NULLS (figure FOR metric IN (missing_rate, mean, std, ks)))
+SELECT g AS chunk_index, feature, figures.metric, figure, lower_threshold, upper_threshold,
+       {sql.outside("figure", 1e-9)} AS alert
+FROM figures JOIN saved ON column_name = feature AND saved.metric = figures.metric"""

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from plumbline.kernels.arrays import group_codes, keyed_table, run_starts, running
 from plumbline.kernels.slices import Cuts, unpack
 
-SUMMARY_SCHEMA = "_column int, _slice int, n bigint, n_distinct bigint, mean double, squares double"
+SUMMARY_SCHEMA = "_column int, _slice int, n bigint, n_distinct bigint, least double, excess double, squares double"
 PART_SCHEMA = (
     "_column int, _n bigint, _new bigint, _matched bigint, "
     "_sum double, _ks double, _area double, _divergence double, _fit double, _homogeneity double"
@@ -32,26 +32,29 @@ class Outline(NamedTuple):
 
 
 def summarize_slice(pieces: pa.Table) -> pa.Table:
+    """The slice's mean is ``least + excess``. Keeping the two apart saves the digits of values far from zero."""
     _, values, counts = unpack(pieces)
-    mean = _mean(values, counts)
+    excess = np.average(values - values[0], weights=counts)
     return keyed_table(
         pieces,
         ["_column", "_slice"],
         np.array([0]),
         n=[counts.sum()],
         n_distinct=[len(values)],
-        mean=[mean],
-        squares=[np.sum(counts * (values - mean) ** 2)],
+        least=values[:1],
+        excess=[excess],
+        squares=[np.sum(counts * (values - values[0] - excess) ** 2)],
     )
 
 
 def outline(cuts: Cuts, summaries: pa.Table) -> Outline:
     """Combine the summaries of one column's slices."""
-    slices, n, means, squares = (summaries[name].to_numpy() for name in ("_slice", "n", "mean", "squares"))
-    mean = _mean(means, n) if len(n) else 0.0
-    variance = np.sum(squares + n * (means - mean) ** 2) / max(n.sum(), 1)
-    ranks, sums = (running(np.bincount(slices, amounts, len(cuts.shards))) for amounts in (n, n * (means - mean)))
-    return Outline(cuts, ranks, sums, mean, float(np.sqrt(variance)), int(summaries["n_distinct"].to_numpy().sum()))
+    _, slices, n, n_distinct, least, excess, squares = (column.to_numpy() for column in summaries.columns)
+    mean = float(least[0] + np.average(least - least[0] + excess, weights=n)) if len(n) else 0.0
+    offsets = least - mean + excess
+    variance = np.sum(squares + n * offsets**2) / max(n.sum(), 1)
+    ranks, sums = (running(np.bincount(slices, amounts, len(cuts.shards))) for amounts in (n, n * offsets))
+    return Outline(cuts, ranks, sums, mean, float(np.sqrt(variance)), int(n_distinct.sum()))
 
 
 def slice_at_share(outlines: Sequence[Outline], columns: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -137,8 +140,3 @@ def _baseline_values(baseline: Outline, index: int, pieces: pa.Table) -> tuple[n
 
 def _entropy_term(share: np.ndarray, middle: np.ndarray) -> np.ndarray:
     return share * np.log(np.where(share > 0, share / middle, 1.0))
-
-
-def _mean(values: np.ndarray, counts: np.ndarray) -> float:
-    """A weighted mean that is exact when all values are equal."""
-    return float(values[0] + np.average(values - values[0], weights=counts))

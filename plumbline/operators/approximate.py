@@ -91,8 +91,7 @@ def approx_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], max
     classes = df.groupBy(*by, label).agg(F.count("*").alias("size"), grid.alias("grid"))
     # Each point weighs as much as its whole class. That cancels in the ROC-AUC and carries the exact sizes along.
     masses = (
-        classes.repartition(*by)
-        .select(*by, label, "size", F.explode("grid").alias("score"))
+        classes.select(*by, label, "size", F.explode("grid").alias("score"))
         .groupBy(*by, "score")
         .agg(F.sum("size").alias("n"), F.sum(F.col("size") * F.col(label)).alias("positive"))
         .withColumn("negative", F.expr("n - positive"))

@@ -88,7 +88,7 @@ def calibration_need(
     curves = _with_flat_ends(Calibration.fit(rows.where("NOT held_out"), "moved_score", "moved_label"))
     fitted_splits = np.unique(curves.scores // 2).astype(int).tolist()
     held_out = curves.apply(rows.where(F.col("held_out") & F.col("split").isin(fitted_splits)), "moved_score", "moved")
-    chances = {"raw": F.col("raw"), "calibrated": clip(F.expr("moved - 2 * split"), 0.0, 1.0)}
+    chances = {"raw": F.col("raw"), "calibrated": clip(F.expr("round(moved - 2 * split, 12)"), 0.0, 1.0)}
 
     splits = (
         held_out.select("split", "y", rows_of({"kind": kind, "chance": chance} for kind, chance in chances.items()))

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.credit import BUREAU_ATTRIBUTES, CODED_FEATURES, CREDIT, LIVE_MODEL
+from plumbline.functions.periods import week_start
 from plumbline.functions.values import known_label, probability
 from plumbline.operators import attribution, correlation, drift, profile
 from plumbline.operators.frames import local_frame, stack_sides
 from plumbline.operators.labels import with_labels
 from plumbline.plans.inputs import MONTH, WEEK, Inputs, with_valid_score
+from plumbline.session import materialize
+from plumbline.sources.service_log import parse_log_lines
+from plumbline.sources.tables import SERVICE_LOG_LINES
 
 TOP_FEATURES = 3
 
@@ -72,11 +76,24 @@ def broker_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly drift of the features and the score, straight from the well-formed lines of the service's CSV logs."""
+    lines = parse_log_lines(SERVICE_LOG_LINES.read(spark, data_dir), CREDIT)
+    columns = [*CREDIT.names, CREDIT.score]
+    rows = materialize(with_valid_score(lines).select(week_start(CREDIT.logged_at).alias(WEEK), *columns))
+    baseline = with_valid_score(Inputs(spark, data_dir).baseline())
+    verdicts = drift.distance_drift(baseline, rows.dropna(subset=WEEK), columns, CREDIT.categorical, [WEEK])
+    return drift.with_dataset_verdict(verdicts, CREDIT.names, [WEEK]).selectExpr(
+        WEEK, "feature AS column_name", "n_values", "distance", "drift_detected", "dataset_drift"
+    )
+
+
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, have the scores moved, and the labels as far as they are known? Each prediction counts once."""
     data = Inputs(spark, data_dir)
     outputs = {CREDIT.score: probability(CREDIT.score), CREDIT.label: known_label(CREDIT.label)}
-    current = with_labels(data.log(MONTH), data.outcomes(), CREDIT).withColumns(outputs)
+    labelled = with_labels(data.log(MONTH), data.outcomes(), CREDIT)
+    current = materialize(labelled.withColumns(outputs).select(MONTH, *outputs))
     verdicts = drift.distance_drift(data.baseline().withColumns(outputs), current, [*outputs], [CREDIT.label], [MONTH])
     return verdicts.selectExpr(
         MONTH,

@@ -1,5 +1,6 @@
 """The drift reports in plain DuckDB SQL."""
 
+from plumbline.jobs.scoring_sql import INGEST_SERVICE_LOG
 from plumbline.plans import shared_sql as sql
 
 _BUREAU_BASELINE = "bureau_attributes WHERE cohort = 'baseline'"
@@ -69,6 +70,13 @@ SELECT g AS broker_id, feature, n_values, distance, far AS drift_detected,
        sum(far::int) OVER (PARTITION BY g) >= 3 AS dataset_drift
 FROM compared"""
 
+SERVICE_LOG_DRIFT = f"""
+WITH loaded AS (FROM ({INGEST_SERVICE_LOG}) WHERE status = 'loaded'),
+{sql.log_compared(sql.WEEK, [*sql.FEATURES, "prob"], "loaded")}
+SELECT g AS week_start, feature AS column_name, n_values, distance, far AS drift_detected,
+       {sql.how_many("far AND feature != 'prob'")} OVER (PARTITION BY g) >= 3 AS dataset_drift
+FROM compared"""
+
 PREDICTION_DRIFT = f"""
 WITH {sql.PREDICTIONS}, {sql.log_compared("month_start", ["prob", "defaulted"], "predictions")}
 SELECT g AS month_start, feature AS column_name, n_values AS n_current, baseline_mean, mean AS current_mean, distance,

@@ -2,18 +2,52 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from plumbline.operators import calibration, chunk_drift, comparison, frames
 
 
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Shrink every size limit, so that a few hundred rows take the paths that are meant for billions."""
+    never_small = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, never_small):
+        patch.setattr(comparison, "MIN_SLICE_ROWS", 150)
+        patch.setattr(comparison, "MAX_SLICE_ROWS", 150)
+        patch.setattr(chunk_drift, "MAX_LANDMARKS", 60)
+        patch.setattr(calibration, "MAX_INLINE_KNOTS", 4)
+        patch.setattr(calibration, "KNOTS_PER_PAGE", 3)
+        patch.setattr(frames, "BROADCAST_ROWS", 2)
+        yield
+
+
 def run_sql(query: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with each table of the folder as a view."""
     with duckdb.connect() as connection:
@@ -24,6 +58,11 @@ def run_sql(query: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def matrix(query: str, data_dir: str | Path) -> np.ndarray:
+    """The numeric result of DuckDB SQL, with NaN for null."""
+    return run_sql(query, data_dir).to_pandas().to_numpy(float)
+
+
 def records(table: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
