@@ -13,7 +13,7 @@ from plumbline.operators.drift import column_drift, dataset_drift
 from plumbline.operators.estimation import AucEstimator
 from plumbline.operators.frames import require_columns, stack_sides
 from plumbline.plans.inputs import Inputs
-from plumbline.session import materialize
+from plumbline.session import materialize, side_by_side
 from plumbline.sources.models import load_model
 from plumbline.sources.ordered_files import read_numbered_csv
 from plumbline.sources.outputs import Outputs, Snapshot
@@ -34,12 +34,15 @@ def publish_drift_check(baseline: DataFrame, current: DataFrame, spec: ModelSpec
     """Write ``column_drift``, ``data_quality`` and the JSON ``drift_summary``, which is returned as read back."""
     require_columns(baseline, [spec.baseline_id, *spec.names], "baseline")
     require_columns(current, [spec.prediction_id, *spec.names], "current data")
-    verdicts = outputs.snapshot("column_drift").replace(column_drift(baseline, current, spec.names, spec.categorical))
     rows = stack_sides(
         baseline.select(F.col(spec.baseline_id).alias("id"), *spec.names),
         current.select(F.col(spec.prediction_id).alias("id"), *spec.names),
     )
-    outputs.snapshot("data_quality").replace(quality.feed_health(rows, spec, "id", ["side"]))
+    verdicts, _ = side_by_side(
+        outputs.spark,
+        lambda: outputs.snapshot("column_drift").replace(column_drift(baseline, current, spec.names, spec.categorical)),
+        lambda: outputs.snapshot("data_quality").replace(quality.feed_health(rows, spec, "id", ["side"])),
+    )
     return drift_summary_table(outputs).replace(dataset_drift(verdicts.read())).read()
 
 
@@ -84,8 +87,8 @@ def performance_estimate_job(spark: SparkSession, data_dir: str, output_dir: str
 def monitor_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the drift check and the estimate on the log, and return the dashboard that their summaries make."""
     data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    publish_drift_check(data.baseline(), data.log(), CREDIT, outputs)
-    publish_estimate(data.baseline(), data.log(), CREDIT, outputs)
+    arguments = data.baseline(), data.log(), CREDIT, outputs
+    side_by_side(spark, lambda: publish_drift_check(*arguments), lambda: publish_estimate(*arguments))
     return published_status(outputs)
 
 

@@ -15,7 +15,7 @@ from plumbline.operators.estimation import AucEstimator, score_counts
 from plumbline.operators.frames import rows_of
 from plumbline.operators.monitor_state import summary_limits
 from plumbline.plans.inputs import DAY, Inputs
-from plumbline.session import materialize
+from plumbline.session import materialize, side_by_side
 from plumbline.sources.outputs import History, Outputs
 from plumbline.spec import ModelSpec
 
@@ -53,29 +53,34 @@ def daily_alerts(baseline: DataFrame, log: DataFrame, spec: ModelSpec) -> DataFr
     """Everything that alerts on each day, as ``monitor``, ``item`` and the ``figure`` that caused it."""
     dated = log.withColumn(DAY, utc_date(spec.logged_at))
     baseline, dated = (df.withColumn(spec.score, probability(spec.score)) for df in (baseline, dated))
-    missing_limits = summary_limits(baseline, spec, ["missing_rate"]).select("feature", "upper_threshold")
-    missing_rate = F.expr("(n_rows - n_values) / n_rows")
-    on_score_row = F.col("feature") == spec.score
-    checks = [
-        ("drift", F.col("feature"), F.col("distance"), F.col("drift_detected")),
-        ("dataset_drift", "all", F.col("drifted_share"), F.col("dataset_drift") & on_score_row),
-        ("missing_rate", F.col("feature"), missing_rate, missing_rate > F.col("upper_threshold")),
-    ]
-    columns = (
-        _drift(baseline, dated, spec, [*spec.names, spec.score], [DAY])
-        .join(F.broadcast(missing_limits), "feature", "left")
-        .select(DAY, rows_of(dict(zip(("monitor", "item", "figure", "alert"), check, strict=True)) for check in checks))
+    verdicts, limits, estimator = side_by_side(
+        baseline.sparkSession,
+        lambda: _drift(baseline, dated, spec, [*spec.names, spec.score], [DAY]),
+        lambda: summary_limits(baseline, spec, ["missing_rate"]),
+        lambda: AucEstimator.fit(baseline, spec),
     )
-    estimates = AucEstimator.fit(baseline, spec).by_group(score_counts(dated, spec, [DAY]), [DAY])
-    performance = estimates.select(DAY, F.lit("estimated_auc"), F.lit(spec.score), "estimated_auc", "alert")
-    return columns.union(performance).where("alert").drop("alert")
+    # All of a day's rows carry its dataset verdict, so it is taken from the score's row alone.
+    checks = f"""stack(3,
+        'drift', feature, distance, drift_detected,
+        'dataset_drift', 'all', drifted_share, dataset_drift AND feature = '{spec.score}',
+        'missing_rate', feature, missing_rate, missing_rate > upper_threshold
+    ) AS (monitor, item, figure, alert)"""
+    of_columns = (
+        verdicts.join(F.broadcast(limits), "feature", "left")
+        .withColumn("missing_rate", F.expr("(n_rows - n_values) / n_rows"))
+        .selectExpr(DAY, checks)
+    )
+    estimates = estimator.by_group(score_counts(dated, spec, [DAY]), [DAY])
+    of_performance = estimates.select(DAY, F.lit("estimated_auc"), F.lit(spec.score), "estimated_auc", "alert")
+    return of_columns.union(of_performance).where("alert").drop("alert")
 
 
-def restate_days(history: History, baseline: DataFrame, log: DataFrame, late_rows: DataFrame, spec: ModelSpec) -> None:
-    """Recompute from the whole log the days that ``late_rows`` fall on, and replace only those in the history."""
-    day = utc_date(spec.logged_at)
-    touched = [row[0] for row in late_rows.select(day).distinct().collect()]
-    history.replace_partitions(_history_rows(daily_drift(baseline, log.where(day.isin(touched)), spec)))
+def restate_days(history: History, baseline: DataFrame, log: DataFrame, spec: ModelSpec, days: list[date]) -> DataFrame:
+    """Recompute some days from all of their rows, and replace only those days in the history. Returns the new rows."""
+    rows = log.where(utc_date(spec.logged_at).isin(days))
+    restated = materialize(_history_rows(daily_drift(baseline, rows, spec)))
+    history.replace_partitions(restated)
+    return restated
 
 
 def daily_monitor_run(
@@ -113,27 +118,27 @@ def daily_quality_backfill(spark: SparkSession, data_dir: str, output_dir: str |
 def late_row_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Revise the days whose rows had not all been shipped by midnight, and show what the late rows changed.
 
-    ``first_daily_drift`` keeps what the midnight runs saw. ``restated_daily_drift`` starts from that and has only the
-    days with late rows replaced.
+    The ``restated_daily_drift`` history is first written from the on-time rows, as the midnight runs saw them. Then
+    only the days with late rows are replaced. A rerun never takes a revised day back to its first state.
     """
-    data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    baseline, log = data.baseline(), data.log()
-    is_late = utc_date("shipped_at") > utc_date(CREDIT.logged_at)
-    on_time = _history_rows(daily_drift(baseline, log.where(~is_late), CREDIT))
-    first = outputs.snapshot("first_daily_drift").replace(on_time).read()
-    history = outputs.history("restated_daily_drift", DAY)
-    history.replace_partitions(first.join(history.read_periods_of(first), DAY, "left_anti"))
-    restate_days(history, baseline, log, log.where(is_late), CREDIT)
+    data = Inputs(spark, data_dir)
+    baseline, log = data.baseline(), data.log(DAY)
+    is_late = utc_date("shipped_at") > F.col(DAY)
+    late_days = [row[DAY] for row in log.where(is_late).select(DAY).distinct().collect()]
+    history = Outputs(spark, output_dir).history("restated_daily_drift", DAY)
+
+    first = materialize(_history_rows(daily_drift(baseline, log.where(~is_late), CREDIT)))
+    stored_late_days = history.read_periods_of(first).where(F.col(DAY).isin(late_days))
+    history.replace_partitions(first.join(stored_late_days, DAY, "left_anti"))
+    final = restate_days(history, baseline, log, CREDIT, late_days)
 
     before = first.selectExpr(DAY, "feature", "n_rows AS n_on_time", "distance AS first_distance")
     return (
-        history.read()
-        .join(before, [DAY, "feature"], "left")
+        final.join(before, [DAY, "feature"], "left")
         .fillna(0, ["n_on_time"])
         .selectExpr(
             DAY, "feature", "n_on_time", "n_rows - n_on_time AS n_late", "first_distance", "distance AS final_distance"
         )
-        .where("n_late > 0")
         .withColumn("verdict_changed", is_far(F.col("first_distance")) != is_far(F.col("final_distance")))
     )
 

@@ -1,8 +1,10 @@
 """The tables behind each broker's dashboard, from the archive of JSON summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.operators import dashboard
+from plumbline.session import materialize, on_all_cores
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.summaries import parse_summaries
 from plumbline.sources.tables import REPORT_ARCHIVE
@@ -14,7 +16,8 @@ def dashboard_status(spark: SparkSession, data_dir: str, output_dir: str | None
     Damaged reports do not stop the job; they are set aside in ``unreadable_reports``.
     """
     archive = REPORT_ARCHIVE.read(spark, data_dir)
-    reports = parse_summaries(archive)
+    parsed = parse_summaries(on_all_cores(archive))
+    reports = materialize(parsed.withColumn("body", F.expr("IF(readable, NULL, body)")))
     unreadable = reports.where("NOT readable").select(*archive.columns)
     Outputs(spark, output_dir).snapshot("unreadable_reports").replace(unreadable)
     return dashboard.status_cards(reports, ["broker_id"])
@@ -22,4 +25,5 @@ def dashboard_status(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def feature_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker's drift status per feature, with how often and since when it has been flagged."""
-    return dashboard.feature_status_history(parse_summaries(REPORT_ARCHIVE.read(spark, data_dir)), ["broker_id"])
+    reports = parse_summaries(on_all_cores(REPORT_ARCHIVE.read(spark, data_dir)))
+    return dashboard.feature_status_history(reports, ["broker_id"])

@@ -19,7 +19,7 @@ from plumbline.operators.profile import value_counts
 from plumbline.operators.quality import missing_by_column
 from plumbline.operators.reconstruction import ReconstructionModel
 from plumbline.plans.inputs import Inputs
-from plumbline.session import materialize
+from plumbline.session import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 from plumbline.spec import ModelSpec
 
@@ -33,13 +33,14 @@ def publish_extended_reports(
 ) -> DataFrame:
     """Write the reports, and return their key figures as ``report``, ``item`` and ``figure``, read from what was written."""
     chunked = chunk_log(log, spec, spec.names)
-    figures = [
-        _classification(baseline, spec, outputs),
-        _column_drift(baseline, log, spec, targeted, outputs),
-        _missing_values(log, spec, outputs),
-        _univariate(baseline, chunked, spec, outputs),
-        _multivariate(baseline, chunked, spec, outputs),
-    ]
+    figures = side_by_side(
+        outputs.spark,
+        lambda: _classification(baseline, spec, outputs),
+        lambda: _column_drift(baseline, log, spec, targeted, outputs),
+        lambda: _missing_values(log, spec, outputs),
+        lambda: _univariate(baseline, chunked, spec, outputs),
+        lambda: _multivariate(baseline, chunked, spec, outputs),
+    )
     return reduce(DataFrame.union, figures).toDF("report", "item", "figure")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from plumbline.credit import CREDIT
 from plumbline.functions.periods import utc_date
 from plumbline.functions.values import holds, is_label
-from plumbline.operators.labels import as_label_records, each_once, merge_label_records
+from plumbline.operators.frames import broadcast_if_small
+from plumbline.operators.labels import as_label_records, decided, each_once, merge_label_records
 from plumbline.plans.inputs import DAY, MONTH, Inputs
 from plumbline.session import materialize
 from plumbline.sources.outputs import History, Outputs
@@ -30,21 +31,22 @@ def prediction_dates(log: DataFrame, spec: ModelSpec) -> DataFrame:
 def apply_delivery(outcomes: DataFrame, known: DataFrame, spec: ModelSpec, outputs: Outputs) -> None:
     """Upsert one delivery of outcomes into ``labels``, and add those that cannot be used to ``unusable_outcomes``.
 
-    ``known`` is the log's ``prediction_dates``. Only the months that the delivery's predictions fall in are rewritten.
-    Both writes can be repeated without effect, so a delivery that was interrupted is simply applied again.
+    ``known`` is the log's ``prediction_dates``. Outcomes are reduced to one per prediction before they meet it, and
+    only the months of their predictions are rewritten. Both writes can be repeated without effect, so a delivery that
+    was interrupted is simply applied again.
     """
-    reason = (
-        F.when(F.col(spec.prediction_id).isNull(), "no_prediction_id")
-        .when(F.col(DAY).isNull(), "unknown_prediction")
-        .when(~holds(is_label(spec.label)), "undecided")
-    )
-    placed = outcomes.dropDuplicates(["outcome_id"]).join(known, spec.prediction_id, "left")
-    judged = materialize(placed.withColumns({"reason": reason, MONTH: F.trunc(DAY, "month")}))
-    unusable = judged.where("reason IS NOT NULL").select(*outcomes.columns, "reason")
-    outputs.journal("unusable_outcomes", ["outcome_id"]).append_new(unusable)
+    key = spec.prediction_id
+    delivered = merge_label_records(as_label_records(decided(outcomes, spec)), spec)
+    placed = materialize(delivered.join(known, key, "left").withColumn(MONTH, F.trunc(DAY, "month")))
+
+    strangers = broadcast_if_small(placed.where(F.col(DAY).isNull()).select(key))
+    unknown = decided(outcomes, spec).join(strangers, key, "left_semi").withColumn("reason", F.lit("unknown_prediction"))
+    flaw = F.when(F.col(key).isNull(), "no_prediction_id").when(~holds(is_label(spec.label)), "undecided")
+    unusable = outcomes.withColumn("reason", flaw).where("reason IS NOT NULL").unionByName(unknown)
+    outputs.journal("unusable_outcomes", ["outcome_id"]).append_new(unusable.dropDuplicates(["outcome_id"]))
 
     table = label_table(outputs, spec)
-    arrived = as_label_records(judged.where("reason IS NULL")).select(*table.schema.names)
+    arrived = placed.where(F.col(DAY).isNotNull()).select(*table.schema.names)
     merged = merge_label_records(arrived.unionByName(table.read_periods_of(arrived)), spec, [DAY, MONTH])
     table.replace_partitions(merged.select(*table.schema.names))
 

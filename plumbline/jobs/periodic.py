@@ -1,5 +1,7 @@
 """The weekly and monthly jobs, each of which keeps a history by period."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from plumbline.credit import CREDIT
 from plumbline.operators import approximate, classification, ranking
 from plumbline.operators.estimation import AucEstimator
 from plumbline.plans.inputs import DAY, MONTH, WEEK, Inputs
-from plumbline.session import materialize
+from plumbline.session import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 
 MONTHLY_LEVELS = {"p05": 0.05, "p50": 0.50, "p95": 0.95}
@@ -52,8 +54,8 @@ def monthly_performance_audit(spark: SparkSession, data_dir: str, output_dir: st
         "monthly_class_separation": classification.class_separation(masses, by),
         "monthly_audit": audit,
     }
-    for name, table in tables.items():
-        outputs.history(name, MONTH, large=name.endswith("_curve")).replace_partitions(table)
+    histories = {name: outputs.history(name, MONTH, large=name.endswith("_curve")) for name in tables}
+    side_by_side(spark, *[partial(histories[name].replace_partitions, table) for name, table in tables.items()])
     return audit
 
 

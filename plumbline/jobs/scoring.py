@@ -9,7 +9,7 @@ from plumbline.operators.labels import each_once
 from plumbline.operators.scoring import LogisticModel, predict, rescore
 from plumbline.operators.validation import validate_bodies
 from plumbline.plans.inputs import DAY, Inputs
-from plumbline.session import materialize
+from plumbline.session import materialize, on_all_cores
 from plumbline.sources.outputs import Journal, Outputs
 from plumbline.sources.service_log import parse_log_lines
 from plumbline.sources.tables import SCORING_REQUESTS, SERVICE_LOG_LINES
@@ -31,7 +31,7 @@ def screen_requests(requests: DataFrame, spec: ModelSpec, outputs: Outputs) -> D
 
     Bodies can be large, so those of valid requests are let go before retries are removed in a shuffle.
     """
-    validated = validate_bodies(requests, spec).withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
+    validated = validate_bodies(on_all_cores(requests), spec).withColumn("body", F.expr("IF(is_valid, NULL, body)"))
     screened = materialize(validated.dropDuplicates(["request_id"]))
     rejected = screened.where("NOT is_valid").select(*_REQUEST_COLUMNS, "body", "errors")
     outputs.journal("rejected_requests", ["request_id"]).append_new(rejected)
@@ -79,7 +79,7 @@ def ingest_service_log(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     outputs = Outputs(spark, output_dir)
     fields = [*CREDIT.names, CREDIT.score, CREDIT.logged_at]
-    parsed = parse_log_lines(SERVICE_LOG_LINES.read(spark, data_dir), CREDIT)
+    parsed = parse_log_lines(on_all_cores(SERVICE_LOG_LINES.read(spark, data_dir)), CREDIT)
     lines = materialize(parsed.withColumn("raw_line", F.expr("IF(status = 'rejected', raw_line, NULL)")))
 
     loaded = lines.where("status = 'loaded'").select("line_id", *fields, utc_date(CREDIT.logged_at).alias(DAY))

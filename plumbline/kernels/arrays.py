@@ -29,6 +29,17 @@ def group_codes(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
     return codes
 
 
+def first_rows(codes: np.ndarray) -> np.ndarray:
+    """The row at which each of the ``group_codes`` first appears."""
+    return run_starts(np.maximum.accumulate(codes))
+
+
+def grid_steps(grid: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where values lie on an ascending grid: step ``2 i + 1`` is point ``i`` itself, step ``2 i`` the stretch below."""
+    below = np.searchsorted(grid, values)
+    return 2 * below + (np.append(grid, np.nan)[below] == values)
+
+
 def keyed_table(source: pa.Table, keys: Sequence[str], rows: np.ndarray, **columns) -> pa.Table:
     """New columns beside the keys of some rows of ``source``."""
     return pa.table({**{key: source[key].take(rows) for key in keys}, **columns})

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from plumbline.kernels.arrays import group_codes, keyed_table, running, sort_order
+from plumbline.kernels.arrays import first_rows, grid_steps, group_codes, keyed_table, running, sort_order
 
 GAP_SCHEMA = "feature string, n_values bigint, gap double, value double, share_below double, share_upto double"
 
@@ -33,8 +33,8 @@ def bound_gaps(rows: pa.Table, keys: Sequence[str], baseline: Mapping[str, Landm
     Gives one row per chunk and feature with the proven ``gap``, and one more for each doubtful ``value``.
     """
     codes = group_codes(rows, keys)
-    first_rows = np.unique(codes, return_index=True)[1]
-    n_chunks = len(first_rows)
+    firsts = first_rows(codes)
+    n_chunks = len(firsts)
     results = []
     for feature, (known, shares) in baseline.items():
         raw = rows[feature].to_numpy()
@@ -46,7 +46,7 @@ def bound_gaps(rows: pa.Table, keys: Sequence[str], baseline: Mapping[str, Landm
         below, upto = earlier / sizes[chunk], (earlier + 1) / sizes[chunk]
 
         # An odd step is a landmark itself. An even step lies between two, where the baseline's share is only bracketed.
-        step = np.searchsorted(known, values, "left") + np.searchsorted(known, values, "right")
+        step = grid_steps(known, values)
         low, high = shares[step], shares[step + 1]
         at_least = np.maximum(upto - high, low - below)
         proven = np.zeros(n_chunks)
@@ -59,7 +59,7 @@ def bound_gaps(rows: pa.Table, keys: Sequence[str], baseline: Mapping[str, Landm
             keyed_table(
                 rows,
                 keys,
-                first_rows[owners],
+                firsts[owners],
                 feature=pa.repeat(feature, len(owners)),
                 n_values=sizes[owners],
                 gap=pa.array(proven[owners], mask=(sizes[owners] == 0) | (len(known) == 0)),

@@ -1,0 +1,33 @@
+"""Counting values on a grid."""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from plumbline.kernels.arrays import first_rows, gather, grid_steps, group_codes, keyed_table
+
+STEP_SCHEMA = "feature string, step int, n bigint"
+
+_ROWS_PER_PASS = 500_000
+
+
+def count_steps(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], grids: Mapping[str, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Partial counts per group, feature and step of its grid. A group without values gets a count of zero."""
+    for table in gather(batches, _ROWS_PER_PASS):
+        codes = group_codes(table, keys)
+        firsts = first_rows(codes)
+        for feature, grid in grids.items():
+            values, width = table[feature].to_numpy(), 2 * len(grid) + 1
+            cells = pa.array(codes * width + grid_steps(grid, values)).dictionary_encode()
+            groups, steps = np.divmod(cells.dictionary.to_numpy(), width)
+            yield from keyed_table(
+                table,
+                keys,
+                firsts[groups],
+                feature=pa.repeat(feature, len(steps)),
+                step=steps.astype(np.int32),
+                n=np.bincount(cells.indices.to_numpy()[np.isfinite(values)], minlength=len(steps)),
+            ).to_batches()

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from plumbline.kernels.arrays import gather, group_codes, keyed_table
+from plumbline.kernels.arrays import first_rows, gather, group_codes, keyed_table
 
 PRODUCT_SCHEMA = "cell int, product double"
 RESIDUAL_SCHEMA = "n bigint, error double, squares array<double>"
@@ -46,7 +46,7 @@ def residual_sums(
         yield from keyed_table(
             table,
             keys,
-            np.unique(groups, return_index=True)[1],
+            first_rows(groups),
             n=np.bincount(groups),
             error=np.bincount(groups, np.sqrt(squared.sum(axis=1))),
             squares=pa.ListArray.from_arrays(np.arange(0, len(squares) + 1, width, dtype=np.int32), squares),

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plumbline.kernels.arrays import gather, group_codes, keyed_table, run_starts, tally
+from plumbline.kernels.arrays import first_rows, gather, group_codes, keyed_table, run_starts, tally
 
 MISSING_SLICE = -1
 PIECE_SCHEMA = "_column int, _slice int, _shards int, _n bigint, _values array<double>, _counts array<bigint>"
@@ -40,7 +40,7 @@ def pack(batches: Iterable[pa.RecordBatch], keys: Sequence[str], cuts: Mapping[s
     """Reduce rows to pieces: for each group, column and slice, the distinct values and how often each occurs."""
     for table in gather(batches, _VALUES_PER_PASS // len(cuts)):
         codes = group_codes(table, keys)
-        first_rows = np.unique(codes, return_index=True)[1]
+        firsts = first_rows(codes)
         for position, (name, (edges, shards)) in enumerate(cuts.items()):
             raw = table[name].to_numpy()
             groups, values, counts = tally(codes, np.where(np.isfinite(raw), raw, np.inf), np.ones_like(codes))
@@ -50,7 +50,7 @@ def pack(batches: Iterable[pa.RecordBatch], keys: Sequence[str], cuts: Mapping[s
             yield from keyed_table(
                 table,
                 keys,
-                first_rows[groups[starts]],
+                firsts[groups[starts]],
                 _column=np.full(len(starts), position, np.int32),
                 _slice=slices[starts].astype(np.int32),
                 _shards=shards[slices[starts]],

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.curves import double_array
 from plumbline.functions.values import finite
-from plumbline.kernels.slices import MISSING_SLICE, cuts_at
-from plumbline.operators.comparison import slice_values
-from plumbline.operators.frames import describe, melt, melt_sides
+from plumbline.kernels.grids import STEP_SCHEMA, count_steps
+from plumbline.operators.frames import as_doubles, describe, feature_frame, keyed_schema, melt, melt_sides
 from plumbline.operators.ordering import up_to_here
 from plumbline.operators.profile import QUARTILES
 from plumbline.operators.ranking import bounded_roc_auc
@@ -37,45 +36,30 @@ def approx_ks(
 ) -> DataFrame:
     """The Kolmogorov-Smirnov ``statistic`` per group and feature, never too high and less than ``max_error`` too low.
 
-    Values are counted in slices: one for each of the baseline's quantiles, which keeps heavy ties exact, and one for
-    each stretch between them. The distribution functions are compared at the slices' ends. Inside a stretch their gap
+    Values are counted in steps: one for each of the baseline's quantiles, which keeps heavy ties exact, and one for
+    each stretch between them. The distribution functions are compared at the steps' ends. Inside a stretch their gap
     can exceed that by no more than the baseline's share of the stretch.
     """
     points = int(np.ceil(2 / max_error))
-    grids = describe(baseline, columns, grid=lambda value: _quantile_grid(value, points, accuracy=5 * points))
-    cuts = {name: cuts_at(np.repeat(grids[name].grid if name in grids else [], 2)) for name in columns}
-
-    def shares(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        group = [*keys, "_column"]
-        total = F.sum("n").over(Window.partitionBy(*group))
-        reached = F.sum("n").over(up_to_here(group, ["_slice"]))
-        return df.withColumns(
-            {"below": F.try_divide(reached - F.col("n"), total), "upto": F.try_divide(reached, total)}
-        )
+    quantiles = describe(baseline, columns, grid=lambda value: _quantile_grid(value, points, accuracy=5 * points))
+    grids = {name: np.unique(quantiles[name].grid if name in quantiles else []) for name in columns}
 
     def counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        pieces = slice_values(df.withColumns({name: F.col(name).cast("double") for name in columns}), cuts, keys)
-        return pieces.selectExpr(*keys, "_column", "_slice", f"IF(_slice = {MISSING_SLICE}, 0, _n) AS n")
-
-    def summed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return df.groupBy(*keys, "_column", "_slice").agg(F.sum("n").alias("n"))
+        schema = keyed_schema(df, keys, STEP_SCHEMA)
+        return as_doubles(df, columns, keys).mapInArrow(lambda batches: count_steps(batches, keys, grids), schema)
 
-    width = 2 * points + 1
-    every_slice = baseline.sparkSession.range(0, len(columns) * width, 1, 1).selectExpr(
-        f"int(id DIV {width}) AS _column", f"int(id % {width}) AS _slice", "0L AS n"
-    )
-    expected = shares(summed(counts(baseline, []).unionByName(every_slice), []), []).selectExpr(
-        "_column", "_slice", "below AS baseline_below", "upto AS baseline_upto"
+    every_step = feature_frame(baseline.sparkSession, columns).selectExpr(
+        "feature", f"explode(sequence(0, {2 * points})) AS step", "0L AS n"
     )
+    expected = _shares(counts(baseline, []).union(every_step), ["feature"])
     return (
-        shares(summed(counts(current, by), by), by)
-        .join(F.broadcast(expected), ["_column", "_slice"], "left")
-        .groupBy(*by, "_column")
+        _shares(counts(current, by), [*by, "feature"])
+        .join(F.broadcast(expected.selectExpr("feature", "step", "struct(below, upto) AS usual")), ["feature", "step"])
+        .groupBy(*by, "feature")
         .agg(
             F.expr("sum(n) AS n_values"),
-            F.expr("max(greatest(abs(below - baseline_below), abs(upto - baseline_upto))) AS statistic"),
+            F.expr("max(greatest(abs(below - usual.below), abs(upto - usual.upto))) AS statistic"),
         )
-        .select(*by, F.lit(list(columns))[F.col("_column")].alias("feature"), "n_values", "statistic")
     )
 
 
@@ -128,6 +112,13 @@ def merge_quantile_summaries(summaries: DataFrame, levels: Mapping[str, float],
     )
 
 
+def _shares(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The share of the group's values ``below`` each step and ``upto`` its end."""
+    total, reached = F.sum("n").over(Window.partitionBy(*group)), F.sum("n").over(up_to_here(group, ["step"]))
+    steps = counts.groupBy(*group, "step").agg(F.sum("n").alias("n"))
+    return steps.withColumns({"below": F.try_divide(reached - F.col("n"), total), "upto": F.try_divide(reached, total)})
+
+
 def _quantile_grid(value: Column, points: int, accuracy: int) -> Column:
     """The middles of ``points`` equally large parts of the values, each within ``1 / accuracy`` in rank."""
     return F.percentile_approx(value, double_array((np.arange(points) + 0.5) / points), accuracy)

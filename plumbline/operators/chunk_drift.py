@@ -12,7 +12,7 @@ from plumbline.functions.values import equal_width_bin, finite
 from plumbline.kernels.chunk_gaps import GAP_SCHEMA, Landmarks, bound_gaps, landmarks
 from plumbline.operators.chunks import CHUNK
 from plumbline.operators.comparison import compare_distributions
-from plumbline.operators.frames import describe, keyed_schema
+from plumbline.operators.frames import as_doubles, describe, keyed_schema
 from plumbline.operators.ordering import running_totals
 from plumbline.session import materialize
 
@@ -36,7 +36,7 @@ def chunk_ks(distribution: DataFrame, chunked: DataFrame, columns: Sequence[str]
     complete = distribution.count() <= MAX_LANDMARKS
     known = _landmarks(distribution if complete else _thin_out(distribution, len(columns)), columns)
     gaps = (
-        chunked.select(*keys, *[F.col(name).cast("double") for name in columns])
+        as_doubles(chunked, columns, keys)
         .groupBy(*by, F.expr(f"{CHUNK} DIV {_CHUNKS_PER_BLOCK}"))
         .applyInArrow(lambda rows: bound_gaps(rows, keys, known), keyed_schema(chunked, keys, GAP_SCHEMA))
     )

@@ -7,7 +7,6 @@ over all slices, and a frequent value over several shards. The cuts come from a
 results do not depend on them.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -16,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.values import clip, or_zero
 from plumbline.kernels.distances import (
     PART_SCHEMA,
     SUMMARY_SCHEMA,
@@ -27,7 +25,7 @@ from plumbline.kernels.distances import (
     summarize_slice,
 )
 from plumbline.kernels.slices import MISSING_SLICE, PIECE_SCHEMA, Cuts, cuts_at, pack
-from plumbline.operators.frames import keyed_schema, local_frame
+from plumbline.operators.frames import as_doubles, keyed_schema, local_frame
 from plumbline.operators.ordering import up_to_here
 from plumbline.session import materialize, parallelism
 
@@ -57,12 +55,13 @@ def compare_distributions(
 
     The last five are null if either side has no values.
     """
-    numbers = [F.col(name).cast("double") for name in columns]
-    rows = current.select(F.lit(False).alias("_baseline"), *by, *numbers).unionByName(
-        baseline.select(F.lit(True).alias("_baseline"), *numbers), allowMissingColumns=True
+    rows = as_doubles(current, columns, ["false AS _baseline", *by]).unionByName(
+        as_doubles(baseline, columns, ["true AS _baseline"]), allowMissingColumns=True
     )
     cuts = _balanced_cuts(rows, columns)
-    pieces = materialize(slice_values(rows, cuts, ["_baseline", *by]))
+    keys = ["_baseline", *by]
+    packed = rows.mapInArrow(lambda batches: pack(batches, keys, cuts), keyed_schema(rows, keys, PIECE_SCHEMA))
+    pieces = materialize(packed)
     present = pieces.where(F.col("_slice") != MISSING_SLICE)
     missing = pieces.where((F.col("_slice") == MISSING_SLICE) & ~F.col("_baseline"))
 
@@ -73,12 +72,6 @@ def compare_distributions(
     return _combine(parts, dict(zip(columns, outlines, strict=True)), by)
 
 
-def slice_values(df: DataFrame, cuts: Mapping[str, Cuts], by: Sequence[str]) -> DataFrame:
-    """Reduce double columns, without a shuffle, to value counts per group, column position and slice."""
-    schema = keyed_schema(df, by, PIECE_SCHEMA)
-    return df.select(*by, *cuts).mapInArrow(lambda batches: pack(batches, by, cuts), schema)
-
-
 def _balanced_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, Cuts]:
     n_rows = rows.count()
     n_values = n_rows * len(columns)
@@ -117,30 +110,24 @@ def _cells(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) ->
         return pa.array(slice_at_share(outlines, columns.to_numpy(), shares.to_numpy()))
 
     group = [*by, "_column"]
-    counted = pieces.groupBy(*group, "_slice", "_shards").agg(F.sum("_n").alias("_n"))
-    placed = counted.withColumns(
-        {
-            "_before": F.sum("_n").over(up_to_here(group, ["_slice"])) - F.col("_n"),
-            "_total": F.sum("_n").over(Window.partitionBy(*group)),
-            "_gap_start": F.lag("_slice").over(Window.partitionBy(*group).orderBy("_slice")) + 1,
-        }
-    )
-    here, gap_start, before, total = F.col("_slice"), F.col("_gap_start"), F.col("_before"), F.col("_total")
-    top_slice = F.lit([len(baseline.cuts.edges) for baseline in outlines])[F.col("_column")]
-    occupied = F.struct(
-        here,
-        "_shards",
-        F.when(before == 0, 0).otherwise(here).alias("_first"),
-        F.when(before + F.col("_n") == total, top_slice).otherwise(here).alias("_last"),
-    )
-    gap = F.struct(
-        clip(overtaking_slice("_column", before / total), gap_start, here - 1).alias("_slice"),
-        F.lit(1).alias("_shards"),
-        gap_start.alias("_first"),
-        (here - 1).alias("_last"),
+    placed = (
+        pieces.groupBy(*group, "_slice", "_shards")
+        .agg(F.sum("_n").alias("_n"))
+        .select(
+            "*",
+            (F.sum("_n").over(up_to_here(group, ["_slice"])) - F.col("_n")).alias("_before"),
+            F.sum("_n").over(Window.partitionBy(*group)).alias("_total"),
+            F.lag("_slice").over(Window.partitionBy(*group).orderBy("_slice")).alias("_previous"),
+        )
+        .withColumn("_overtaking", overtaking_slice("_column", F.expr("_before / _total")))
     )
-    cells = F.when(gap_start < here, F.array(gap, occupied)).otherwise(F.array(occupied))
-    return placed.select(*group, "_before", "_total", F.inline(cells))
+    top_slice = f"array({', '.join(str(len(baseline.cuts.edges)) for baseline in outlines)})[_column]"
+    occupied = f"""struct(_slice, _shards, IF(_before = 0, 0, _slice) AS _first,
+                          IF(_before + _n = _total, {top_slice}, _slice) AS _last)"""
+    gap = """struct(least(greatest(_overtaking, _previous + 1), _slice - 1) AS _slice, 1 AS _shards,
+                    _previous + 1 AS _first, _slice - 1 AS _last)"""
+    cells = f"inline(IF(_previous + 1 < _slice, array({gap}, {occupied}), array({occupied})))"
+    return placed.select(*group, "_before", "_total", F.expr(cells))
 
 
 def _measure(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) -> DataFrame:
@@ -167,26 +154,26 @@ def _combine(parts: DataFrame, outlines: Mapping[str, Outline], by: Sequence[str
         parts = parts.unionByName(facts.select("_column"), allowMissingColumns=True)
     sums = ["_n", "_missing", "_new", "_matched", "_sum", "_area", "_divergence", "_fit", "_homogeneity"]
     totals = parts.groupBy(*by, "_column").agg(
-        F.max("_ks").alias("_ks"), *[or_zero(F.sum(name)).alias(name) for name in sums]
+        F.max("_ks").alias("_ks"), *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums]
     )
-    n, size = F.col("_n"), F.col("n_baseline")
-    comparable = (n > 0) & (size > 0)
-    absent = (size - F.col("_matched")) / size
-    divergence = (F.col("_divergence") + absent * math.log(2)) / 2
-    return totals.join(F.broadcast(facts), "_column").select(
+    absent = "(n_baseline - _matched) / n_baseline"
+    measures = {
+        "ks": "_ks",
+        "wasserstein": "greatest(_area, 0)",
+        "jensen_shannon": f"sqrt(greatest(_divergence + {absent} * ln(2), 0) / 2)",
+        "chi2": f"IF(_new = 0, (_fit + {absent}) * _n, NULL)",
+        "homogeneity": f"(_homogeneity * n_baseline + {absent}) * _n",
+    }
+    return totals.join(F.broadcast(facts), "_column").selectExpr(
         *by,
         "feature",
-        (n + F.col("_missing")).alias("n_rows"),
-        n.alias("n_values"),
-        F.try_divide("_sum", n).alias("mean"),
+        "_n + _missing AS n_rows",
+        "_n AS n_values",
+        "try_divide(_sum, _n) AS mean",
         "n_baseline",
-        F.when(size > 0, F.col("_mean")).alias("baseline_mean"),
-        F.when(size > 0, F.col("_std")).alias("baseline_std"),
-        (F.col("_distinct") + F.col("_new")).alias("n_distinct"),
-        F.col("_new").alias("n_new"),
-        F.when(comparable, F.col("_ks")).alias("ks"),
-        F.when(comparable, clip(F.col("_area"), 0.0)).alias("wasserstein"),
-        F.when(comparable, F.sqrt(clip(divergence, 0.0))).alias("jensen_shannon"),
-        F.when(comparable & (F.col("_new") == 0), (F.col("_fit") + absent) * n).alias("chi2"),
-        F.when(comparable, (F.col("_homogeneity") * size + absent) * n).alias("homogeneity"),
+        "IF(n_baseline > 0, _mean, NULL) AS baseline_mean",
+        "IF(n_baseline > 0, _std, NULL) AS baseline_std",
+        "_distinct + _new AS n_distinct",
+        "_new AS n_new",
+        *[f"IF(_n > 0 AND n_baseline > 0, {formula}, NULL) AS {name}" for name, formula in measures.items()],
     )

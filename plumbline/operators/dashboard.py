@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.operators.ordering import SLICE, in_slices
+from plumbline.session import materialize
 
 
 def status_cards(reports: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -44,7 +45,7 @@ def feature_status_history(reports: DataFrame, by: Sequence[str]) -> DataFrame:
     Verdicts are summed up within slices of their order and then across slices, so no task sees a whole history.
     """
     group = [*by, "feature"]
-    verdicts = (
+    verdicts = materialize(
         reports.where("kind = 'drift'")
         .select(*by, "written_at", "report_id", F.inline_outer("verdicts"))
         .where("drifted IS NOT NULL")

@@ -20,6 +20,7 @@ from plumbline.operators.labels import scored, scored_and_labelled
 from plumbline.operators.limits import control_limits, is_outside
 from plumbline.operators.ordering import up_to_here
 from plumbline.operators.ranking import bounded_roc_auc, roc_auc, score_masses
+from plumbline.session import side_by_side
 from plumbline.spec import ModelSpec
 
 SUMMARY_PLACES = 4
@@ -64,8 +65,11 @@ class AucEstimator:
         """With ``calibrate="auto"``, scores are calibrated only if cross-validation shows that it helps."""
         if calibrate == "auto":
             calibrate = calibration_need(scored_and_labelled(baseline, spec), spec).first().needs_calibration
-        limits = auc_limits(baseline, spec).first()
-        calibration = fit_calibration(baseline, spec) if calibrate else _UNCHANGED
+        limits, calibration = side_by_side(
+            baseline.sparkSession,
+            lambda: auc_limits(baseline, spec).first(),
+            lambda: fit_calibration(baseline, spec) if calibrate else _UNCHANGED,
+        )
         return cls(spec, calibration, limits.lower_threshold, limits.upper_threshold)
 
     def by_chunk(self, log: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -26,6 +26,10 @@ def side(df: DataFrame, name: str) -> DataFrame:
     return df.where(F.col("side") == name)
 
 
+def as_doubles(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    return df.selectExpr(*keep, *[f"double(`{name}`) AS `{name}`" for name in columns])
+
+
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``keep``, the column's name as ``feature``, and its ``value`` as a double."""
     return df.unpivot(list(keep), list(columns), "feature", "value").withColumn("value", F.col("value").cast("double"))
@@ -53,6 +57,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def feature_frame(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    return local_frame(spark, [(name,) for name in columns], "feature string")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` computed and marked for broadcast if it has at most ``BROADCAST_ROWS`` rows; otherwise ``df`` as is."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()

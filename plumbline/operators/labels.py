@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.periods import days_between
 from plumbline.functions.values import is_label, is_probability
-from plumbline.operators.ordering import exact_quantile, running_totals
+from plumbline.operators.ordering import summarize_counts
 from plumbline.spec import ModelSpec
 
 
@@ -61,22 +61,19 @@ def label_coverage(log: DataFrame, outcomes: DataFrame, spec: ModelSpec, by: Seq
     delays = (
         each_once(log, spec)
         .join(first, spec.prediction_id, "left")
-        .withColumn("delay", days_between(spec.logged_at, "arrived_at"))
-        .groupBy(*by, "delay")
-        .agg(F.count("*").alias("n"), F.count("delay").alias("labelled"))
-    )
-    return (
-        running_totals(delays, ["labelled"], ["delay"], by)
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(n) AS n_predictions"),
-            F.expr("sum(labelled) AS n_labelled"),
-            F.expr("sum(labelled) / sum(n) AS labelled_share"),
-            F.expr(f"sum(IF(delay <= {due_days}, labelled, 0)) AS n_within_{due_days}"),
-            exact_quantile(F.col("delay"), "labelled", 0.5).alias("median_delay"),
-            F.max("delay").alias("max_delay"),
-        )
+        .withColumn("value", days_between(spec.logged_at, "arrived_at"))
+        .groupBy(*by, "value")
+        .agg(F.count("*").alias("predictions"), F.count("value").alias("n"))
     )
+    counts = {
+        "n_predictions": "sum(predictions)",
+        "n_labelled": "sum(n)",
+        "labelled_share": "sum(n) / sum(predictions)",
+        f"n_within_{due_days}": f"sum(IF(value <= {due_days}, n, 0))",
+    }
+    aggregates = [F.expr(f"{figure} AS {name}") for name, figure in {**counts, "max_delay": "max(value)"}.items()]
+    coverage = summarize_counts(delays, {"median_delay": 0.5}, by, aggregates)
+    return coverage.select(*by, *counts, "median_delay", "max_delay")
 
 
 def as_label_records(outcomes: DataFrame) -> DataFrame:

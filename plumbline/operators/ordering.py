@@ -1,11 +1,11 @@
-"""Row numbers and running totals over groups of any size.
+"""Row numbers, running totals and quantiles over groups of any size.
 
 A window puts a whole group into one task. These operators range-partition the rows instead, work within each
 partition (a *slice*), and add what the group's earlier slices hold. A group with a third of all rows simply spans a
 third of the slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,14 +33,16 @@ def up_to_here(by: Sequence[str], order_by: Sequence[ColumnOrName]) -> WindowSpe
 def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
-    Tied rows are numbered in no particular order. They are told apart by the input partition they come from, so even
-    a flood of copies of one row is spread over many slices.
+    Rows may tie only if they are copies of each other. Each gets a serial number to tell it from its copies, so that a
+    flood of them spans many slices. The serials are given after a local sort, so a retried task gives the same ones.
     """
+    keys, serial = [*by, *order_by], F.monotonically_increasing_id()
     ordered = materialize(
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*by, *order_by, "_origin")
-        .sortWithinPartitions(*by, *order_by)
-        .select(*df.columns, F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias("_serial"))
+        df.sortWithinPartitions(*keys)
+        .withColumn("_copy", serial)
+        .repartitionByRange(*keys, "_copy")
+        .sortWithinPartitions(*keys)
+        .select(*df.columns, F.spark_partition_id().alias(SLICE), serial.alias("_serial"))
     )
     runs = ordered.groupBy(SLICE, *by).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
     earlier = F.sum("_size").over(up_to_here(by, [SLICE])) - F.col("_size")
@@ -51,39 +53,58 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[st
         F.sum("_size").over(Window.partitionBy(*by)).alias("group_size"),
     )
     return join_groups(ordered, broadcast_if_small(offsets), [SLICE, *by]).select(
-        *df.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size"
+        *df.columns, F.expr("_serial + _offset AS position"), "group_size"
     )
 
 
 def running_totals(
     df: DataFrame, amounts: Sequence[str], order_by: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each amount add ``running_<amount>``, its sum up to and including the row, and the group's ``total_<amount>``.
+    """Add each amount's sum up to and including the row, ``running_<amount>``, and the group's ``total_<amount>``.
 
     Amounts must not be null, and rows must be unique in ``by`` and ``order_by``: aggregate ties first.
     """
-    sliced = materialize(in_slices(df, [*by, *order_by]))
-    subtotals = sliced.groupBy(SLICE, *by).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    across, within = up_to_here(by, [SLICE]), up_to_here([SLICE, *by], order_by)
-    offsets = subtotals.select(
-        SLICE,
-        *by,
-        *[(F.sum(amount).over(across) - F.col(amount)).alias(f"_before_{amount}") for amount in amounts],
-        *[F.sum(amount).over(Window.partitionBy(*by)).alias(f"total_{amount}") for amount in amounts],
-    )
-    return join_groups(sliced, broadcast_if_small(offsets), [SLICE, *by]).select(
-        *df.columns,
-        *[(F.col(f"_before_{amount}") + F.sum(amount).over(within)).alias(f"running_{amount}") for amount in amounts],
-        *[f"total_{amount}" for amount in amounts],
-    )
+    running = {f"running_{amount}": _running(amount, order_by, by) for amount in amounts}
+    totals = [f"total_{amount}" for amount in amounts]
+    return _with_offsets(df, amounts, order_by, by).withColumns(running).select(*df.columns, *running, *totals)
+
+
+def summarize_counts(
+    counts: DataFrame, levels: Mapping[str, float], by: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Reduce the counts ``n`` of each distinct ``value`` to some ``aggregates`` and to exact quantiles.
+
+    A quantile is interpolated at the position ``level * (total - 1)``. The slices' totals show where those positions
+    lie, and only the slices that hold one are sorted. The aggregates may use the group's ``total_n`` and
+    ``total_mass``, the sum of its values. A null value may be present with a count of zero.
+    """
+    weighted = counts.withColumn("mass", F.expr("coalesce(value * n, 0)"))
+    placed = _with_offsets(weighted, ["n", "mass"], ["value"], by)
+    positions = {name: f"{level}D * (total_n - 1)" for name, level in levels.items()}
+    wanted = " OR ".join(f"_before_n <= ceil({at}) AND floor({at}) < _through_n" for at in positions.values())
+
+    def quantile(name: str, at: str) -> Column:
+        low, high = (f"min(value) FILTER (WHERE running > {whole}({at}))" for whole in ("floor", "ceil"))
+        return F.expr(f"{low} + ({high} - {low}) * max({at} - floor({at})) AS {name}")
 
+    ranked = placed.where(wanted).withColumn("running", _running("n", ["value"], by))
+    quantiles = ranked.groupBy(*by).agg(*[quantile(name, at) for name, at in positions.items()])
+    return join_groups(placed.groupBy(*by).agg(*aggregates), quantiles, by, "left")
 
-def exact_quantile(value: Column, count: str, level: float) -> Column:
-    """An aggregate over ``running_totals`` of value counts: the quantile, interpolated at ``level * (n - 1)``."""
-    position = level * (F.col(f"total_{count}") - 1)
 
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col(f"running_{count}") > index, value))
+def _with_offsets(
+    df: DataFrame, amounts: Sequence[str], order_by: Sequence[ColumnOrName], by: Sequence[str]
+) -> DataFrame:
+    """Slice the rows, and give each its group's sums before its slice, through its slice, and in total."""
+    sliced = materialize(in_slices(df, [*by, *order_by]))
+    subtotals = sliced.groupBy(SLICE, *by).agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    sums = {}
+    for amount in amounts:
+        through = F.sum(amount).over(up_to_here(by, [SLICE]))
+        sums[f"_before_{amount}"], sums[f"_through_{amount}"] = through - F.col(amount), through
+        sums[f"total_{amount}"] = F.sum(amount).over(Window.partitionBy(*by))
+    return join_groups(sliced, broadcast_if_small(subtotals.withColumns(sums).drop(*amounts)), [SLICE, *by])
+
 
-    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-    return low + (high - low) * F.max(position - F.floor(position))
+def _running(amount: str, order_by: Sequence[ColumnOrName], by: Sequence[str]) -> Column:
+    return F.col(f"_before_{amount}") + F.sum(amount).over(up_to_here([SLICE, *by], order_by))

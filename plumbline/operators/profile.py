@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import equal_width_bin, finite
-from plumbline.operators.frames import local_frame, melt, melt_sides
-from plumbline.operators.ordering import exact_quantile, running_totals
+from plumbline.operators.frames import describe, local_frame, melt, melt_sides, stack_sides
+from plumbline.operators.ordering import summarize_counts
 
 QUARTILES = {"p25": 0.25, "p50": 0.50, "p75": 0.75}
 
@@ -24,32 +24,32 @@ def value_counts(
 def column_profile(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts, moments, exact quartiles, and the distinct and most common values per side and column.
 
-    Everything is derived from value counts, and the quartiles from their running totals, so no task ever holds a
-    column. Spark's ``percentile`` and ``mode`` would gather all of its distinct values in one.
+    Everything is derived from value counts that stay distributed. Spark's ``percentile`` and ``mode`` would gather all
+    of a column's distinct values in one task.
     """
     counts = (
         melt_sides(baseline, current, columns)
-        .groupBy("side", "feature", finite("value").alias("x"))
+        .groupBy("side", "feature", finite("value").alias("value"))
         .agg(F.count_if("is_row").alias("rows"), F.expr("count_if(abs(value) = double('inf')) AS infinite"))
-        .selectExpr("*", "IF(x IS NULL, 0, rows) AS n", "coalesce(x * rows, 0) AS mass")
-    )
-    return (
-        running_totals(counts, ["n", "mass"], ["x"], ["side", "feature"])
-        .groupBy("side", "feature")
-        .agg(
-            F.expr("sum(n) AS n_values"),
-            F.expr("sum(rows - n) AS n_missing"),
-            F.expr("sum(infinite) AS n_infinite"),
-            F.expr("try_divide(sum(mass), sum(n)) AS mean"),
-            F.expr("sqrt(try_divide(sum(n * pow(x - try_divide(total_mass, total_n), 2)), sum(n) - 1)) AS std"),
-            F.expr("min(x) AS min_value"),
-            *[exact_quantile(F.col("x"), "n", level).alias(name) for name, level in QUARTILES.items()],
-            F.expr("max(x) AS max_value"),
-            F.expr("count(x) AS n_distinct"),
-            F.expr("min(struct(-n, x)).x AS most_common"),
-            F.expr("max(n) AS most_common_count"),
-        )
+        .withColumn("n", F.expr("IF(value IS NULL, 0, rows)"))
     )
+    leading = {
+        "n_values": "sum(n)",
+        "n_missing": "sum(rows - n)",
+        "n_infinite": "sum(infinite)",
+        "mean": "try_divide(sum(mass), sum(n))",
+        "std": "sqrt(try_divide(sum(n * pow(value - try_divide(total_mass, total_n), 2)), sum(n) - 1))",
+        "min_value": "min(value)",
+    }
+    trailing = {
+        "max_value": "max(value)",
+        "n_distinct": "count(value)",
+        "most_common": "min(struct(-n, value)).value",
+        "most_common_count": "max(n)",
+    }
+    aggregates = [F.expr(f"{figure} AS {name}") for name, figure in {**leading, **trailing}.items()]
+    by = ["side", "feature"]
+    return summarize_counts(counts, QUARTILES, by, aggregates).select(*by, *leading, *QUARTILES, *trailing)
 
 
 def histograms(baseline: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
@@ -58,29 +58,30 @@ def histograms(baseline: DataFrame, current: DataFrame, columns: Sequence[str],
     With ``edges`` 'own' each side's bins span its own range; with 'shared' they span both, so the two can be laid over
     each other. A range of zero width has one bin, and a side without values has none.
     """
-    values = melt_sides(baseline, current, columns).where(finite("value").isNotNull())
-    own = values.groupBy("side", "feature").agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()
-    spans = [("own", *row) for row in own]
-    for row in own:
-        both = [other for other in own if other.feature == row.feature]
-        spans.append(("shared", row.side, row.feature, min(r.low for r in both), max(r.high for r in both)))
-    ranges = local_frame(baseline.sparkSession, spans, "edges string, side string, feature string, low double, high double")
-
-    observed = values.join(F.broadcast(ranges), ["side", "feature"]).select(
-        *ranges.columns, equal_width_bin(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin"), "value"
-    )
-    every_bin = ranges.selectExpr("*", f"explode(sequence(0, IF(low < high, {bins - 1}, 0))) AS bin")
-    return (
-        observed.unionByName(every_bin, allowMissingColumns=True)
-        .groupBy(*every_bin.columns)
-        .agg(F.count("value").alias("n_values"))
-        .selectExpr(
-            "edges",
-            "side",
-            "feature",
-            "bin",
-            f"low + bin * (high - low) / {bins} AS bin_low",
-            f"low + (bin + 1) * (high - low) / {bins} AS bin_high",
-            "n_values",
-        )
+    ranges = [describe(df, columns, low=F.min, high=F.max) for df in (baseline, current)]
+
+    def spans(own: dict) -> list[tuple]:
+        both = {name: [side[name] for side in ranges if name in side] for name in own}
+        shared = [("shared", name, min(r.low for r in both[name]), max(r.high for r in both[name])) for name in own]
+        return [("own", *extremes) for extremes in own.values()] + shared
+
+    sides = [_count_bins(df, spans(own), bins) for df, own in zip((baseline, current), ranges, strict=True)]
+    return stack_sides(*sides).selectExpr(
+        "edges",
+        "side",
+        "feature",
+        "bin",
+        f"low + bin * (high - low) / {bins} AS bin_low",
+        f"low + (bin + 1) * (high - low) / {bins} AS bin_high",
+        "coalesce(count, 0) AS n_values",
     )
+
+
+def _count_bins(df: DataFrame, spans: Sequence[tuple], bins: int) -> DataFrame:
+    """One histogram for each (edges, feature, low, high), all from one scan."""
+    chosen = F.array(*[equal_width_bin(finite(name), low, high, bins) for _, name, low, high in spans])
+    counts = df.select(F.posexplode(chosen.cast("array<int>")).alias("span", "bin")).groupBy("span", "bin").count()
+    numbered = [(number, *span) for number, span in enumerate(spans)]
+    every_bin = local_frame(df.sparkSession, numbered, "span int, edges string, feature string, low double, high double")
+    every_bin = every_bin.withColumn("bin", F.expr(f"explode(sequence(0, IF(low < high, {bins - 1}, 0)))"))
+    return every_bin.join(F.broadcast(counts), ["span", "bin"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.kernels.residuals import PRODUCT_SCHEMA, RESIDUAL_SCHEMA, Projection, cross_products, residual_sums
-from plumbline.operators.frames import describe, keyed_schema, local_frame
+from plumbline.operators.frames import as_doubles, describe, keyed_schema, local_frame
 from plumbline.operators.limits import TOLERANCE
 
 EXPLAINED_SHARE = 0.65
@@ -48,7 +48,7 @@ class ReconstructionModel:
                 centers[index] = m.low
 
         scaling = Projection(list(columns), centers, spreads, np.zeros((width, 0)))
-        partial = _as_doubles(baseline, columns).mapInArrow(lambda rows: cross_products(rows, scaling), PRODUCT_SCHEMA)
+        partial = as_doubles(baseline, columns).mapInArrow(lambda rows: cross_products(rows, scaling), PRODUCT_SCHEMA)
         cells = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
         products = np.bincount(cells["cell"].to_numpy(), cells["product"].to_numpy(), width**2).reshape(width, width)
         if not products.any():
@@ -99,9 +99,5 @@ class ReconstructionModel:
 
     def _residual_sums(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
         projection, schema = self.projection, keyed_schema(df, by, RESIDUAL_SCHEMA)
-        values = _as_doubles(df, projection.columns, by)
+        values = as_doubles(df, projection.columns, by)
         return values.mapInArrow(lambda batches: residual_sums(batches, by, projection), schema)
-
-
-def _as_doubles(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    return df.selectExpr(*keep, *[f"double(`{name}`) AS `{name}`" for name in columns])

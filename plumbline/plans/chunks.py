@@ -10,7 +10,7 @@ from plumbline.operators import chunk_drift, chunks
 from plumbline.operators.chunks import CHUNK, SIDE_AND_CHUNK
 from plumbline.operators.drift import DISTANCE_THRESHOLD
 from plumbline.operators.estimation import AucEstimator, realized_chunk_auc
-from plumbline.operators.frames import BASELINE, CURRENT, local_frame
+from plumbline.operators.frames import BASELINE, CURRENT, feature_frame
 from plumbline.operators.limits import TOLERANCE, with_alerts
 from plumbline.operators.profile import value_counts
 from plumbline.operators.reconstruction import ReconstructionModel
@@ -89,7 +89,7 @@ def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = chunked.groupBy(CHUNK).agg(F.min(CREDIT.logged_at).alias("start_ts"))
     alert = F.col("statistic") - DISTANCE_THRESHOLD > TOLERANCE
     onsets = chunks.alert_onset(_ks(data, chunked).withColumn("alert", alert).join(starts, CHUNK))
-    features = local_frame(spark, [(name,) for name in CREDIT.names], "feature string")
+    features = feature_frame(spark, CREDIT.names)
     return features.join(F.broadcast(onsets), "feature", "left").fillna(0, ["n_alerts", "longest_run"])
 
 

@@ -10,7 +10,7 @@ from plumbline.operators import attribution, correlation, drift, profile
 from plumbline.operators.frames import local_frame, stack_sides
 from plumbline.operators.labels import with_labels
 from plumbline.plans.inputs import MONTH, WEEK, Inputs, with_valid_score
-from plumbline.session import materialize
+from plumbline.session import materialize, on_all_cores
 from plumbline.sources.service_log import parse_log_lines
 from plumbline.sources.tables import SERVICE_LOG_LINES
 
@@ -78,7 +78,7 @@ def broker_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly drift of the features and the score, straight from the well-formed lines of the service's CSV logs."""
-    lines = parse_log_lines(SERVICE_LOG_LINES.read(spark, data_dir), CREDIT)
+    lines = parse_log_lines(on_all_cores(SERVICE_LOG_LINES.read(spark, data_dir)), CREDIT)
     columns = [*CREDIT.names, CREDIT.score]
     rows = materialize(with_valid_score(lines).select(week_start(CREDIT.logged_at).alias(WEEK), *columns))
     baseline = with_valid_score(Inputs(spark, data_dir).baseline())

@@ -8,6 +8,7 @@ from plumbline.operators import profile, quality
 from plumbline.operators.frames import stack_sides
 from plumbline.operators.validation import rejection_summary, validate_bodies
 from plumbline.plans.inputs import Inputs
+from plumbline.session import on_all_cores
 from plumbline.sources.tables import SCORING_REQUESTS
 
 
@@ -66,6 +67,6 @@ def identical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who breaks the input rules? Rejections per day and broker, and the field most at fault. Retries count once."""
-    requests = validate_bodies(SCORING_REQUESTS.read(spark, data_dir), CREDIT).dropDuplicates(["request_id"])
-    dated = requests.withColumn("request_date", utc_date("received_at"))
+    requests = validate_bodies(on_all_cores(SCORING_REQUESTS.read(spark, data_dir)), CREDIT)
+    dated = requests.dropDuplicates(["request_id"]).withColumn("request_date", utc_date("received_at"))
     return rejection_summary(dated, CREDIT, ["request_date", "broker_id"])

@@ -5,7 +5,9 @@ never see a half-written result, a job that dies leaves the previous result in f
 it is replacing. Nothing is ever deleted; superseded versions are left to the storage's retention rules.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,27 +17,38 @@ from plumbline.session import new_run_folder, parallelism
 from plumbline.sources.files import Schema, find, read_files, write_files
 
 
+@dataclass
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, format: str = "parquet", schema: Schema | None = None):
-        self.spark = spark
-        self.path = path
-        self.format = format
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    spark: SparkSession
+    path: str
+    schema: StructType | None
+    format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._complete_versions())
 
-    def _versions(self, pattern: str = "version=*/_SUCCESS") -> list[int]:
-        return sorted(_number(match[0]) for match in find(self.spark, self.path, pattern))
+    def _complete_versions(self) -> list[str]:
+        return sorted((version for version, _ in find(self.spark, self.path, "version=*/_SUCCESS")), key=_number)
 
-    def _write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        version = max(self._versions("version=*"), default=0) + 1
-        write_files(df, f"{self.path}/version={version}", self.format, partition_by)
+    def _partitions(self, periods_of: DataFrame | None = None) -> list[tuple[str, ...]]:
+        """Each complete (version, partition...), oldest first; or only those of the periods that a frame has rows for."""
+        complete = set(self._complete_versions())
+        pattern = "/".join(f"{name}=*" for name in ("version", *self.partition_by))
+        found = [match for match in find(self.spark, self.path, pattern) if match[0] in complete]
+        if found and self.partition_by and periods_of is not None:
+            period = self.partition_by[0]
+            touched = {f"{period}={row[0]}" for row in periods_of.select(period).distinct().collect()}
+            found = [match for match in found if match[1] in touched]
+        return sorted(found, key=lambda match: _number(match[0]))
+
+    def _write(self, df: DataFrame) -> None:
+        last = max((_number(version) for (version,) in find(self.spark, self.path, "version=*")), default=0)
+        write_files(df, f"{self.path}/version={last + 1}", self.format, self.partition_by)
         self.schema = df.schema
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            paths = [f"{self.path}/{folder}" for folder in folders]
+    def _read(self, folders: Iterable[tuple[str, ...]]) -> DataFrame:
+        if paths := ["/".join((self.path, *folder)) for folder in folders]:
             stored = read_files(self.spark, paths, self.format, self.schema, basePath=self.path)
             return stored.select(*self.schema.names) if self.schema else stored.drop("version")
         if self.schema is None:
@@ -46,86 +59,67 @@ class _Table:
 class Snapshot(_Table):
     """A result that each run replaces as a whole."""
 
-    def replace(self, df: DataFrame) -> "Snapshot":
+    def replace(self, df: DataFrame) -> Self:
         self._write(df)
         return self
 
     def read(self) -> DataFrame:
-        versions = self._versions()
+        versions = self._complete_versions()
         if not versions:
             raise FileNotFoundError(f"No complete output in {self.path}")
-        return self._read([f"version={versions[-1]}"])
+        return self._read([(versions[-1],)])
 
 
+@dataclass
 class History(_Table):
     """A table partitioned by calendar period, in which a run replaces only the partitions that it has rows for."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], large: bool, schema: Schema | None):
-        super().__init__(spark, path, schema=schema)
-        self.partition_by = partition_by
-        self.large = large
+    large: bool = False
 
-    def replace_partitions(self, df: DataFrame) -> "History":
+    def replace_partitions(self, df: DataFrame) -> Self:
         if self.large:
-            spread = df.hint("rebalance", *self.partition_by)
+            self._write(df.hint("rebalance", *self.partition_by))
         else:
-            spread = df.repartition(parallelism(self.spark), *self.partition_by)
-        self._write(spread, self.partition_by)
+            # Opening a file costs more than a few rows do, so tiny partitions are not left to a single task.
+            self._write(df.repartition(parallelism(self.spark), F.hash(*self.partition_by)))
         return self
 
-    def upsert(self, df: DataFrame, key: Sequence[str]) -> "History":
+    def upsert(self, df: DataFrame, key: Sequence[str]) -> Self:
         """Add rows, replacing stored rows with the same key. A key never changes its partition."""
         kept = self.read_periods_of(df).join(df.select(*key), list(key), "left_anti")
         return self.replace_partitions(df.unionByName(kept))
 
     def read(self) -> DataFrame:
-        return self._read(self._current_folders())
+        return self._read_newest(self._partitions())
 
     def read_periods_of(self, df: DataFrame) -> DataFrame:
         """The stored rows of the periods that ``df``, which has this table's columns, has rows for."""
         self.schema = df.schema
-        folders = self._current_folders()
-        period = self.partition_by[0]
-        touched = {f"{period}={value}" for value in _periods(df, period)} if folders else set()
-        return self._read([folder for folder in folders if folder.split("/")[1] in touched])
+        return self._read_newest(self._partitions(periods_of=df))
 
-    def _current_folders(self) -> list[str]:
-        complete = set(self._versions())
-        pattern = "/".join(f"{name}=*" for name in ("version", *self.partition_by))
-        written = sorted(find(self.spark, self.path, pattern), key=lambda match: _number(match[0]))
-        newest = {match[1:]: "/".join(match) for match in written if _number(match[0]) in complete}
-        return list(newest.values())
+    def _read_newest(self, partitions: Sequence[tuple[str, ...]]) -> DataFrame:
+        return self._read({partition[1:]: partition for partition in partitions}.values())
 
 
+@dataclass
 class Journal(_Table):
     """A table that only grows and holds each key once."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], date_column: str | None, schema: Schema | None
-    ):
-        super().__init__(spark, path, schema=schema)
-        self.key = list(key)
-        self.date_column = date_column
+    key: Sequence[str] = ()
 
-    def append_new(self, df: DataFrame) -> "Journal":
+    def append_new(self, df: DataFrame) -> Self:
         """Append the rows whose key is not stored yet, so that a rerun or a replayed batch adds nothing.
 
         ``df`` holds each key once. In a dated table a key never changes its date, and only those dates are searched.
         """
         self.schema = df.schema
-        if self.exists():
-            stored = self.read()
-            if self.date_column:
-                stored = stored.where(F.col(self.date_column).isin(_periods(df, self.date_column)))
-            df = df.join(stored.select(*self.key), self.key, "left_anti").select(*df.columns)
-        if self.date_column:
-            self._write(df.hint("rebalance", self.date_column), [self.date_column])
-        else:
-            self._write(df)
+        stored = self._read(self._partitions(periods_of=df))
+        new = df.join(stored.select(*self.key), list(self.key), "left_anti").select(*df.columns)
+        self._write(new.hint("rebalance", *self.partition_by))
         return self
 
     def read(self) -> DataFrame:
-        return self._read([f"version={version}" for version in self._versions()])
+        return self._read((version,) for version in self._complete_versions())
 
 
 class Outputs:
@@ -142,22 +136,22 @@ class Outputs:
         return f"{self.root}/{name}"
 
     def snapshot(self, name: str, format: str = "parquet", schema: Schema | None = None) -> Snapshot:
-        return Snapshot(self.spark, self.path(name), format, schema)
+        return Snapshot(self.spark, self.path(name), _struct(schema), format)
 
     def history(self, name: str, *partition_by: str, large: bool = False, schema: Schema | None = None) -> History:
         """Pass ``large`` where a partition grows with the data, so that several tasks may write it."""
-        return History(self.spark, self.path(name), partition_by, large, schema)
+        return History(self.spark, self.path(name), _struct(schema), partition_by=partition_by, large=large)
 
     def journal(
         self, name: str, key: Sequence[str], date_column: str | None = None, schema: Schema | None = None
     ) -> Journal:
-        return Journal(self.spark, self.path(name), key, date_column, schema)
+        partition_by = [date_column] if date_column else []
+        return Journal(self.spark, self.path(name), _struct(schema), partition_by=partition_by, key=key)
 
 
 def _number(version_folder: str) -> int:
     return int(version_folder.removeprefix("version="))
 
 
-def _periods(df: DataFrame, period: str) -> list:
-    """The distinct values of a date column, which the calendar keeps few."""
-    return [row[0] for row in df.select(period).distinct().collect()]
+def _struct(schema: Schema | None) -> StructType | None:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -46,7 +46,8 @@ def test_distances_are_exact_for_groups_of_every_size(spark, large):
     for (group, name), row in rows.items():
         index = list(SHAPES).index(name)
         expected = brute_force.distances([r[index] for r in baseline], [r[index + 1] for r in current if r[0] == group])
-        assert {measure: row[measure] for measure in expected} == approx(expected, rel=1e-9), (group, name)
+        for measure, value in expected.items():
+            assert row[measure] == (None if value is None else approx(value, rel=1e-9)), (group, name, measure)
 
 
 def test_a_table_is_at_no_distance_from_itself(spark, large):

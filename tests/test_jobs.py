@@ -162,8 +162,13 @@ def test_late_rows_replace_only_their_days_and_only_once(spark, dirty, outputs):
     history = outputs.history("restated_daily_drift", DAY).read()
     expected = run_sql(daily_sql.DAILY_DRIFT_BACKFILL, dirty)
     assert_same_rows(history.select(*expected.column_names), expected)
-    rewritten = history.where(~F.input_file_name().contains("version=1/")).select(DAY)
-    assert set(rewritten.collect()) == set(restated.select(DAY).collect()) < set(history.select(DAY).collect())
+    late_days, all_days = ({f"{DAY}={row[DAY]}" for row in table.collect()} for table in (restated, history))
+    on_time_write, late_write = (
+        {folder.name for folder in Path(outputs.path(f"restated_daily_drift/version={n}")).glob(f"{DAY}=*")}
+        for n in (3, 4)
+    )
+    assert late_write == late_days < all_days
+    assert on_time_write == all_days - late_days
 
 
 def test_a_rerun_adds_no_alert_twice(spark, dirty, outputs):
