@@ -15,6 +15,10 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, jobs, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if not name.startswith("_") and _reads_a_data_dir(function):
                     found[name] = function
     return found
+
+
+def _reads_a_data_dir(function: Callable) -> bool:
+    return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

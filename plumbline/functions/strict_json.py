@@ -38,7 +38,7 @@ def without_overridden(entries: Column) -> Column:
     """The entries, keeping only the last of those that share a key."""
     return once(
         F.reverse(entries),
-        lambda newest: F.filter(newest, lambda entry, index: F.array_position(newest["key"], entry["key"]) == index + 1),
+        lambda newest: F.filter(newest, lambda entry, i: F.array_position(newest["key"], entry["key"]) == i + 1),
     )
 
 

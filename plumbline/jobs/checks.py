@@ -73,7 +73,7 @@ def published_status(outputs: Outputs) -> DataFrame:
 
 
 def drift_check_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the log's drift and quality against the baseline, and publish the summary. An absent feature is an error."""
+    """Check the log's drift and quality against the baseline and publish a summary. An absent feature is an error."""
     baseline, log = (table.read_as_stored(spark, data_dir) for table in (BASELINE_SCORES, PREDICTION_LOG))
     return publish_drift_check(baseline, log, CREDIT, Outputs(spark, output_dir))
 

@@ -1,19 +1,18 @@
 """The daily monitors. Days are UTC dates of the prediction time, and redelivered rows count."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.credit import CREDIT
-from plumbline.functions.periods import on_day, utc_date
-from plumbline.functions.values import probability
+from plumbline.functions.periods import utc_date
 from plumbline.operators import quality
-from plumbline.operators.drift import dataset_drift, distance_drift, is_far, with_dataset_verdict
+from plumbline.operators.drift import USUAL, dataset_drift, distance_drift, with_dataset_verdict
 from plumbline.operators.estimation import AucEstimator, score_counts
-from plumbline.operators.frames import rows_of
 from plumbline.operators.monitor_state import summary_limits
+from plumbline.operators.predictions import recent_window, with_valid_score
 from plumbline.plans.inputs import DAY, Inputs
 from plumbline.session import materialize, side_by_side
 from plumbline.sources.outputs import History, Outputs
@@ -29,8 +28,8 @@ def daily_drift(baseline: DataFrame, log: DataFrame, spec: ModelSpec) -> DataFra
 def check_day(baseline: DataFrame, log: DataFrame, spec: ModelSpec, day: date | None) -> DataFrame:
     """One day's drift, missing values and values beyond the baseline's range, for each feature and for the score."""
     columns = [*spec.names, spec.score]
-    window = log.where(on_day(spec.logged_at, day)) if day else log.limit(0)
-    baseline, window = (df.withColumn(spec.score, probability(spec.score)) for df in (baseline, window))
+    window = recent_window(log, spec, datetime.combine(day + timedelta(days=1), time(), UTC)) if day else log.limit(0)
+    baseline, window = (with_valid_score(df, spec) for df in (baseline, window))
     ranges = quality.range_violations(window, {"baseline": quality.observed_ranges(baseline, columns)})
     return (
         _drift(baseline, window, spec, columns, [])
@@ -52,7 +51,7 @@ def check_day(baseline: DataFrame, log: DataFrame, spec: ModelSpec, day: date |
 def daily_alerts(baseline: DataFrame, log: DataFrame, spec: ModelSpec) -> DataFrame:
     """Everything that alerts on each day, as ``monitor``, ``item`` and the ``figure`` that caused it."""
     dated = log.withColumn(DAY, utc_date(spec.logged_at))
-    baseline, dated = (df.withColumn(spec.score, probability(spec.score)) for df in (baseline, dated))
+    baseline, dated = (with_valid_score(df, spec) for df in (baseline, dated))
     verdicts, limits, estimator = side_by_side(
         baseline.sparkSession,
         lambda: _drift(baseline, dated, spec, [*spec.names, spec.score], [DAY]),
@@ -88,8 +87,8 @@ def daily_monitor_run(
 ) -> DataFrame:
     """Check one day of predictions, by default the last complete day of the log.
 
-    Replaces that day in ``daily_checks``, and writes its JSON summary to ``daily_summaries/<day>`` and its alert record,
-    if the dataset drifted, to ``daily_alerts/<day>``. A rerun that finds no drift withdraws the record.
+    Replaces that day in ``daily_checks``, and writes its JSON summary to ``daily_summaries/<day>`` and its alert
+    record, if the dataset drifted, to ``daily_alerts/<day>``. A rerun that finds no drift withdraws the record.
     """
     data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     day = day or data.log().select(F.date_sub(utc_date(F.max(CREDIT.logged_at)), 1)).first()[0]
@@ -139,7 +138,7 @@ def late_row_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
         .selectExpr(
             DAY, "feature", "n_on_time", "n_rows - n_on_time AS n_late", "first_distance", "distance AS final_distance"
         )
-        .withColumn("verdict_changed", is_far(F.col("first_distance")) != is_far(F.col("final_distance")))
+        .withColumn("verdict_changed", USUAL.is_far(F.col("first_distance")) != USUAL.is_far(F.col("final_distance")))
     )
 
 

@@ -6,7 +6,8 @@ _REPORTS = f"""
 readable AS MATERIALIZED (FROM report_archive WHERE {sql.is_object("body")}),
 entries AS (
     SELECT report_id, broker_id, written_at, e.key AS feature, arg_max(e.value::varchar, e.id) AS verdict
-    FROM readable, json_each(if(json_type(body, '$.drift_by_column') = 'OBJECT', (body -> '$.drift_by_column'), '{{}}')) e
+    FROM readable,
+         json_each(if(json_type(body, '$.drift_by_column') = 'OBJECT', (body -> '$.drift_by_column'), '{{}}')) e
     WHERE kind = 'drift' GROUP BY ALL)"""
 
 

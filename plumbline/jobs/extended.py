@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.credit import CREDIT, TARGETED_FEATURES
-from plumbline.functions.values import probability
 from plumbline.operators.chunk_drift import chunk_js, chunk_ks
 from plumbline.operators.chunks import CHUNK, chunk_log
 from plumbline.operators.classification import confusion_counts, with_metrics
 from plumbline.operators.drift import wasserstein_drift
 from plumbline.operators.frames import local_frame
-from plumbline.operators.labels import scored_and_labelled
+from plumbline.operators.predictions import scored_and_labelled, with_valid_score
 from plumbline.operators.profile import value_counts
 from plumbline.operators.quality import missing_by_column
 from plumbline.operators.reconstruction import ReconstructionModel
@@ -31,7 +30,7 @@ _FIGURE_SCHEMA = "report string, item string, figure double"
 def publish_extended_reports(
     baseline: DataFrame, log: DataFrame, spec: ModelSpec, targeted: Sequence[str], outputs: Outputs
 ) -> DataFrame:
-    """Write the reports, and return their key figures as ``report``, ``item`` and ``figure``, read from what was written."""
+    """Write the reports, and read their key figures back as ``report``, ``item`` and ``figure``."""
     chunked = chunk_log(log, spec, spec.names)
     figures = side_by_side(
         outputs.spark,
@@ -64,7 +63,7 @@ def _classification(baseline: DataFrame, spec: ModelSpec, outputs: Outputs) -> D
 def _column_drift(
     baseline: DataFrame, log: DataFrame, spec: ModelSpec, targeted: Sequence[str], outputs: Outputs
 ) -> DataFrame:
-    sides = (df.withColumn(spec.score, probability(spec.score)) for df in (baseline, log))
+    sides = (with_valid_score(df, spec) for df in (baseline, log))
     distances = materialize(wasserstein_drift(*sides, [spec.score, *targeted]))
     is_score = F.col("feature") == spec.score
     score = outputs.snapshot("score_drift").replace(distances.where(is_score)).read()

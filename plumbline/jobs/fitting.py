@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.credit import BUREAU_ATTRIBUTES, CREDIT
 from plumbline.operators.calibration import KNOT_SCHEMA, Calibration
 from plumbline.operators.estimation import fit_calibration
-from plumbline.operators.labels import each_once, scored
 from plumbline.operators.monitor_state import MonitorState
+from plumbline.operators.predictions import each_once, scored
 from plumbline.operators.reconstruction import MODEL_SCHEMA, ReconstructionModel
 from plumbline.plans.inputs import Inputs
 from plumbline.sources.outputs import Outputs

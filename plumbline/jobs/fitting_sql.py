@@ -6,7 +6,8 @@ FIT_MONITOR_LIMITS = f"""
 WITH {sql.BASELINE_FIGURES}, {sql.AUC_LIMITS}, {sql.log_compared("chunk_index", log="chunked_baseline")},
 figures AS (
     FROM baseline_figures UNION ALL SELECT feature, 'ks', ks FROM compared
-    UNION ALL SELECT *, NULL FROM {sql.names(sql.FEATURES)}, {sql.names(["missing_rate", "mean", "std", "ks"], "metric")}),
+    UNION ALL SELECT *, NULL
+    FROM {sql.names(sql.FEATURES)}, {sql.names(["missing_rate", "mean", "std", "ks"], "metric")}),
 feature_limits AS (
     SELECT feature AS column_name, metric, count(figure) AS n_chunks, avg(figure) AS center,
            {sql.limits("figure", "if(metric = 'mean', NULL, 0)", "if(metric IN ('mean', 'std'), NULL, 1)")}

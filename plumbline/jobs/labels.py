@@ -9,7 +9,8 @@ from plumbline.credit import CREDIT
 from plumbline.functions.periods import utc_date
 from plumbline.functions.values import holds, is_label
 from plumbline.operators.frames import broadcast_if_small
-from plumbline.operators.labels import as_label_records, decided, each_once, merge_label_records
+from plumbline.operators.labels import as_label_records, decided, merge_label_records
+from plumbline.operators.predictions import each_once
 from plumbline.plans.inputs import DAY, MONTH, Inputs
 from plumbline.session import materialize
 from plumbline.sources.outputs import History, Outputs
@@ -40,9 +41,10 @@ def apply_delivery(outcomes: DataFrame, known: DataFrame, spec: ModelSpec, outpu
     placed = materialize(delivered.join(known, key, "left").withColumn(MONTH, F.trunc(DAY, "month")))
 
     strangers = broadcast_if_small(placed.where(F.col(DAY).isNull()).select(key))
-    unknown = decided(outcomes, spec).join(strangers, key, "left_semi").withColumn("reason", F.lit("unknown_prediction"))
+    unknown = decided(outcomes, spec).join(strangers, key, "left_semi")
     flaw = F.when(F.col(key).isNull(), "no_prediction_id").when(~holds(is_label(spec.label)), "undecided")
-    unusable = outcomes.withColumn("reason", flaw).where("reason IS NOT NULL").unionByName(unknown)
+    unusable = outcomes.where(flaw.isNotNull()).unionByName(unknown)
+    unusable = unusable.withColumn("reason", flaw.otherwise("unknown_prediction"))
     outputs.journal("unusable_outcomes", ["outcome_id"]).append_new(unusable.dropDuplicates(["outcome_id"]))
 
     table = label_table(outputs, spec)

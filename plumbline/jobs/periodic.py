@@ -60,7 +60,7 @@ def monthly_performance_audit(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def approx_monthly_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a small summary of each day's numeric features in ``daily_quantiles``, and derive monthly quantiles from them.
+    """Keep a small summary of each day's numeric features in ``daily_quantiles``, and derive monthly quantiles.
 
     The months are computed from the stored summaries alone, so days that have left the log still count.
     """

@@ -5,7 +5,8 @@ from plumbline.plans import shared_sql as sql
 WEEKLY_ESTIMATE_RUN = f"""
 WITH RECURSIVE {sql.CHANCES}, {sql.AUC_LIMITS},
 cut AS {sql.chunked("calibrated", "logged_at, prediction_id", "week_start")}
-SELECT week_start, count(*) AS chunks, round(avg(auc), 4) AS estimated_auc_mean, round(min(auc), 4) AS estimated_auc_min,
+SELECT week_start, count(*) AS chunks, round(avg(auc), 4) AS estimated_auc_mean,
+       round(min(auc), 4) AS estimated_auc_min,
        round(min(lower_threshold), 4) AS alert_threshold, bool_or({sql.outside("auc")}) AS alert_detected
 FROM {sql.auc("cut", "week_start, chunk_index", "q")}, auc_limits GROUP BY ALL"""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.credit import CANDIDATE_MODEL, CREDIT, LIVE_MODEL
 from plumbline.functions.periods import utc_date
-from plumbline.operators.labels import each_once
+from plumbline.operators.predictions import each_once
 from plumbline.operators.scoring import LogisticModel, predict, rescore
 from plumbline.operators.validation import validate_bodies
 from plumbline.plans.inputs import DAY, Inputs
@@ -92,7 +92,7 @@ def ingest_service_log(spark: SparkSession, data_dir: str, output_dir: str | Non
 def rescore_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_version: str = CANDIDATE_MODEL
 ) -> DataFrame:
-    """Score the whole log with a candidate model and show whose risk level would change. Writes the CSV ``rescored``."""
+    """Score the log with a candidate model and show whose risk level would change. Writes the CSV ``rescored``."""
     data = Inputs(spark, data_dir)
     predictions = each_once(data.log().select(CREDIT.prediction_id, *CREDIT.names, CREDIT.score), CREDIT)
     rescored = rescore(predictions, data.model(model_version), CREDIT).drop(CREDIT.score)

@@ -28,10 +28,12 @@ judged AS (
         if(status = 'loaded', [try_cast(field AS double) FOR field IN part[1:7]], NULL) AS n
     FROM lines)
 SELECT line_id, status, n[1]::int AS age, n[2] AS limit_bal, n[3]::int AS pay_delay, n[4] AS bill_amt, n[5] AS pay_amt,
-       n[6]::int AS education, n[7] AS prob, if(status = 'loaded', make_timestamptz(epoch_us(instant)), NULL) AS logged_at
+       n[6]::int AS education, n[7] AS prob,
+       if(status = 'loaded', make_timestamptz(epoch_us(instant)), NULL) AS logged_at
 FROM judged"""
 
 RESCORE_WITH_SAVED_MODEL = f"""
-SELECT DISTINCT prediction_id, new_prob, {sql.risk_level("new_prob")} AS new_level, {sql.risk_level("prob")} AS old_level,
+SELECT DISTINCT prediction_id, new_prob, {sql.risk_level("new_prob")} AS new_level,
+       {sql.risk_level("prob")} AS old_level,
        new_level != old_level AS level_changed
 FROM {sql.scored_by("prediction_log", "lr-v3")}"""

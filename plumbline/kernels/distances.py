@@ -70,72 +70,112 @@ def measure_slice(rows: pa.Table, keys: Sequence[str], outlines: Sequence[Outlin
     """Merge one slice of the baseline with the same slice of many groups, giving one row of partial sums per cell.
 
     ``rows`` holds the packed pieces of both sides and the cells. A cell tells how many of its group's values precede
-    the slice (``_before``) and how many there are in all (``_total``).
+    the slice (``_before``), how many there are in all (``_total``), and which slices it answers for.
     """
     cells, current = rows.filter(rows["_total"].is_valid()), rows.filter(pc.invert(rows["_baseline"]))
-    index, baseline = rows["_slice"][0].as_py(), outlines[rows["_column"][0].as_py()]
-    size = max(baseline.ranks[-1], 1.0)
-    known, known_counts = _baseline_values(baseline, index, rows.filter(rows["_baseline"]))
-    ranks = baseline.ranks[index] + running(known_counts)
-    sums = baseline.sums[index] + running(known_counts * (known - baseline.mean))
-
-    cell, values, counts = unpack(current, group_codes(pa.concat_tables([cells, current]), keys)[cells.num_rows :])
-
-    def per_cell(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(cell, amounts, cells.num_rows).astype(np.float64)
-
-    n = per_cell(counts)
-    before, total = cells["_before"].to_numpy(), cells["_total"].to_numpy()
-    reached = np.cumsum(counts) + (before - running(n)[:-1])[cell]
-    share_below, share_upto = (reached - counts) / total[cell], reached / total[cell]
-    rank_below, rank_upto = (ranks[np.searchsorted(known, values, side)] for side in ("left", "right"))
-
-    # The largest gap between two step functions lies at one of the group's own steps, or just before it.
-    ks = np.zeros(cells.num_rows)
-    np.maximum.at(ks, cell, np.maximum(share_upto - rank_upto / size, rank_below / size - share_below))
-
-    # Summed by parts, the area between them is each value times the amount by which its step narrows the gap. The
-    # baseline's steps between two of the group's values narrow it until they reach the group's share, then widen it.
-    def sum_to(rank: np.ndarray) -> np.ndarray:
-        held = (ranks[0] < rank) & (rank < ranks[-1])
-        return np.where(held, np.interp(rank, ranks, sums), np.interp(rank, baseline.ranks, baseline.sums))
-
-    def baseline_steps(start: np.ndarray, end: np.ndarray, share: np.ndarray) -> np.ndarray:
-        return (2 * sum_to(np.clip(share * size, start, end)) - sum_to(start) - sum_to(end)) / size
-
-    span_start, span_end = baseline.ranks[cells["_first"].to_numpy()], baseline.ranks[cells["_last"].to_numpy() + 1]
-    firsts = run_starts(cell)
-    rank_before = np.roll(rank_upto, 1)
-    rank_before[firsts] = span_start[cell[firsts]]
-    last_rank = span_start.copy()
-    np.maximum.at(last_rank, cell, rank_upto)
-    narrowing = np.abs(rank_upto / size - share_below) - np.abs(rank_upto / size - share_upto)
-    area = per_cell((values - baseline.mean) * narrowing + baseline_steps(rank_before, rank_upto, share_below))
-    area += baseline_steps(last_rank, span_end, (before + n) / total)
-
-    matched = rank_upto - rank_below
-    p, q = matched / size, counts / total[cell]
+    column, index = rows["_column"][0].as_py(), rows["_slice"][0].as_py()
+    baseline = _BaselineSlice(outlines[column], index, rows.filter(rows["_baseline"]))
+    steps = _Steps(cells, current, keys, baseline)
+
+    matched = steps.rank_upto - steps.rank_below
+    p, q = matched / baseline.size, steps.counts / steps.totals
     return keyed_table(
         cells,
         [*keys, "_column"],
         np.arange(cells.num_rows),
-        _n=n.astype(np.int64),
-        _new=per_cell(matched == 0).astype(np.int64),
-        _matched=per_cell(matched).astype(np.int64),
-        _sum=per_cell(values * counts),
-        _ks=ks,
-        _area=area,
-        _divergence=per_cell(_entropy_term(p, (p + q) / 2) + _entropy_term(q, (p + q) / 2)),
-        _fit=per_cell((q - p) ** 2 / np.where(matched > 0, p, np.inf)),
-        _homogeneity=per_cell((q - p) ** 2 / (matched + counts)),
+        _n=steps.per_cell(steps.counts).astype(np.int64),
+        _new=steps.per_cell(matched == 0).astype(np.int64),
+        _matched=steps.per_cell(matched).astype(np.int64),
+        _sum=steps.per_cell(steps.values * steps.counts),
+        _ks=_largest_gaps(steps, baseline),
+        _area=_areas(steps, baseline, cells),
+        _divergence=steps.per_cell(_entropy_term(p, (p + q) / 2) + _entropy_term(q, (p + q) / 2)),
+        _fit=steps.per_cell((q - p) ** 2 / np.where(matched > 0, p, np.inf)),
+        _homogeneity=steps.per_cell((q - p) ** 2 / (matched + steps.counts)),
     )
 
 
-def _baseline_values(baseline: Outline, index: int, pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The baseline's distinct values in a slice and their counts. For a sharded slice the outline tells both."""
-    if baseline.cuts.shards[index] > 1:
-        return baseline.cuts.edges[index - 1 : index], np.diff(baseline.ranks[index : index + 2])
-    return unpack(pieces)[1:]
+class _BaselineSlice:
+    """The baseline as a task sees it: value by value within one slice, and by its outline everywhere else."""
+
+    def __init__(self, whole: Outline, index: int, pieces: pa.Table):
+        if whole.cuts.shards[index] > 1:
+            # A sharded slice holds one value, so the outline says it all and no shard needs the pieces.
+            values, counts = whole.cuts.edges[index - 1 : index], np.diff(whole.ranks[index : index + 2])
+        else:
+            _, values, counts = unpack(pieces)
+        self.whole = whole
+        self.size = max(whole.ranks[-1], 1.0)
+        self.values = values
+        self.ranks = whole.ranks[index] + running(counts)
+        self.sums = whole.sums[index] + running(counts * (values - whole.mean))
+
+    def rank(self, values: np.ndarray, side: str) -> np.ndarray:
+        return self.ranks[np.searchsorted(self.values, values, side)]
+
+    def sum_to(self, rank: np.ndarray) -> np.ndarray:
+        """The sum of the ``rank`` smallest centred values. It is exact within this slice and at any slice's ends."""
+        held = (self.ranks[0] < rank) & (rank < self.ranks[-1])
+        outlined = np.interp(rank, self.whole.ranks, self.whole.sums)
+        return np.where(held, np.interp(rank, self.ranks, self.sums), outlined)
+
+
+class _Steps:
+    """The steps of the groups' distribution functions in a slice, ordered by cell and value.
+
+    Each has its group's share and the baseline's rank, both just below its value and up to it.
+    """
+
+    def __init__(self, cells: pa.Table, pieces: pa.Table, keys: Sequence[str], baseline: _BaselineSlice):
+        self.n_cells = cells.num_rows
+        cell_of_piece = group_codes(pa.concat_tables([cells, pieces]), keys)[self.n_cells :]
+        self.cell, self.values, self.counts = unpack(pieces, cell_of_piece)
+
+        before, total, here = cells["_before"].to_numpy(), cells["_total"].to_numpy(), self.per_cell(self.counts)
+        reached = np.cumsum(self.counts) + (before - running(here)[:-1])[self.cell]
+        self.totals = total[self.cell]
+        self.share_below, self.share_upto = (reached - self.counts) / self.totals, reached / self.totals
+        self.rank_below, self.rank_upto = baseline.rank(self.values, "left"), baseline.rank(self.values, "right")
+        self.share_after_cell = (before + here) / total
+
+    def per_cell(self, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(self.cell, amounts, self.n_cells).astype(np.float64)
+
+
+def _largest_gaps(steps: _Steps, baseline: _BaselineSlice) -> np.ndarray:
+    """A group is furthest ahead of the baseline right at one of its own steps, and furthest behind just before one."""
+    ahead = steps.share_upto - steps.rank_upto / baseline.size
+    behind = steps.rank_below / baseline.size - steps.share_below
+    largest = np.zeros(steps.n_cells)
+    np.maximum.at(largest, steps.cell, np.maximum(ahead, behind))
+    return largest
+
+
+def _areas(steps: _Steps, baseline: _BaselineSlice, cells: pa.Table) -> np.ndarray:
+    """Each cell's part in the area between the two distribution functions.
+
+    Summed by parts, the area is every value of either side times the amount by which its step narrows the gap. The
+    baseline's steps between two of a group's values narrow the gap until they reach the group's share and widen it from
+    there on, so a whole run of them is settled by three running sums.
+    """
+
+    def baseline_run(start: np.ndarray, end: np.ndarray, share: np.ndarray) -> np.ndarray:
+        turn = np.clip(share * baseline.size, start, end)
+        return (2 * baseline.sum_to(turn) - baseline.sum_to(start) - baseline.sum_to(end)) / baseline.size
+
+    level = steps.rank_upto / baseline.size
+    narrowing = np.abs(level - steps.share_below) - np.abs(level - steps.share_upto)
+    own_steps = (steps.values - baseline.whole.mean) * narrowing
+
+    cell_start = baseline.whole.ranks[cells["_first"].to_numpy()]
+    cell_end = baseline.whole.ranks[cells["_last"].to_numpy() + 1]
+    previous_rank, firsts = np.roll(steps.rank_upto, 1), run_starts(steps.cell)
+    previous_rank[firsts] = cell_start[steps.cell[firsts]]
+    runs_before = baseline_run(previous_rank, steps.rank_upto, steps.share_below)
+
+    last_rank = cell_start.copy()
+    np.maximum.at(last_rank, steps.cell, steps.rank_upto)
+    return steps.per_cell(own_steps + runs_before) + baseline_run(last_rank, cell_end, steps.share_after_cell)
 
 
 def _entropy_term(share: np.ndarray, middle: np.ndarray) -> np.ndarray:

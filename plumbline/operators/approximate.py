@@ -78,11 +78,9 @@ def approx_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], max
         classes.select(*by, label, "size", F.explode("grid").alias("score"))
         .groupBy(*by, "score")
         .agg(F.sum("size").alias("n"), F.sum(F.col("size") * F.col(label)).alias("positive"))
-        .withColumn("negative", F.expr("n - positive"))
-    )
-    return bounded_roc_auc(masses, by).selectExpr(
-        *by, f"positive DIV {points} AS n_positive", f"negative DIV {points} AS n_negative", "roc_auc"
     )
+    sizes = F.expr(f"sum(positive) DIV {points} AS n_positive"), F.expr(f"sum(n - positive) DIV {points} AS n_negative")
+    return bounded_roc_auc(masses, by, {"roc_auc": "positive"}, *sizes)
 
 
 def quantile_summaries(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -5,16 +5,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.curves import double_array, interpolate, last_at_most
-from plumbline.functions.scores import score_bin
-from plumbline.functions.values import clip, double
-from plumbline.operators.frames import local_frame, rows_of
+from plumbline.functions.values import double
+from plumbline.operators.frames import local_frame
 from plumbline.operators.ranking import score_masses
-from plumbline.operators.training import SEED
-from plumbline.spec import ModelSpec
 
 KNOT_SCHEMA = "score double, rate double"
 
@@ -35,7 +32,7 @@ class Calibration:
 
     @classmethod
     def fit(cls, labelled: DataFrame, score: str, label: str) -> "Calibration":
-        """The exact least-squares fit. Ties are grouped first; MLlib then pools each range of scores in its own task."""
+        """The exact least-squares fit. Ties are grouped, then MLlib pools each range of scores in its own task."""
         points = score_masses(labelled, score, label).selectExpr("score", "positive / n AS rate", "n")
         fitted = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="n").fit(points)
         return cls(fitted.boundaries.toArray(), fitted.predictions.toArray())
@@ -64,58 +61,3 @@ class Calibration:
     def from_frame(cls, saved: DataFrame) -> "Calibration":
         knots = saved.toArrow().sort_by("score")
         return cls(knots["score"].to_numpy(), knots["rate"].to_numpy())
-
-
-def calibration_need(
-    labelled: DataFrame, spec: ModelSpec, folds: int = 3, repeats: int = 3, seed: int = SEED
-) -> DataFrame:
-    """Decide by repeated cross-validation whether calibrating the scores helps. Returns one row.
-
-    Each fold is calibrated by a curve fitted on the other folds, and its expected calibration error (ECE, over ten
-    bins) and Brier score are compared with those of the raw scores. ``needs_calibration`` says that both improve on
-    average and the ECE does so in most splits.
-
-    All splits are fitted in one regression: split ``i`` is moved by ``2 i`` along both axes, which puts the splits in
-    rising order, so that no pooling ever crosses from one to the next.
-    """
-    own_fold = F.pmod(F.xxhash64(F.lit(seed), F.expr(f"split DIV {folds}"), "id"), F.lit(folds))
-    rows = (
-        labelled.select(*[F.col(a).alias(b) for a, b in ((spec.baseline_id, "id"), (spec.score, "raw"), (spec.label, "y"))])
-        .withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(folds * repeats - 1))))
-        .withColumn("held_out", own_fold == F.col("split") % folds)
-        .selectExpr("*", "raw + 2 * split AS moved_score", "y + 2 * split AS moved_label")
-    )
-    curves = _with_flat_ends(Calibration.fit(rows.where("NOT held_out"), "moved_score", "moved_label"))
-    fitted_splits = np.unique(curves.scores // 2).astype(int).tolist()
-    held_out = curves.apply(rows.where(F.col("held_out") & F.col("split").isin(fitted_splits)), "moved_score", "moved")
-    chances = {"raw": F.col("raw"), "calibrated": clip(F.expr("round(moved - 2 * split, 12)"), 0.0, 1.0)}
-
-    splits = (
-        held_out.select("split", "y", rows_of({"kind": kind, "chance": chance} for kind, chance in chances.items()))
-        .groupBy("split", "kind", score_bin("chance"))
-        .agg(F.expr("count(*) n"), F.expr("abs(sum(chance - y)) ece"), F.expr("sum(pow(chance - y, 2)) brier"))
-        .groupBy("split")
-        .agg(*[_split_mean(metric, kind) for metric in ("ece", "brier") for kind in chances])
-    )
-    summary = splits.agg(
-        F.expr("count(*) AS n_splits"),
-        F.expr("count_if(calibrated_ece < raw_ece) AS n_improved"),
-        *[F.avg(name).alias(name) for name in splits.columns[1:]],
-    )
-    helps = "calibrated_ece < raw_ece AND calibrated_brier < raw_brier AND 2 * n_improved > n_splits"
-    return summary.withColumn("needs_calibration", F.expr(f"coalesce({helps}, false)"))
-
-
-def _split_mean(metric: str, kind: str) -> Column:
-    only = f"FILTER (WHERE kind = '{kind}')"
-    return F.expr(f"sum({metric}) {only} / sum(n) {only} AS {kind}_{metric}")
-
-
-def _with_flat_ends(curves: Calibration) -> Calibration:
-    """Extend each split's curve to both ends of its score range, so that it does not slope towards its neighbours."""
-    knots = dict(zip(curves.scores, curves.rates, strict=True))
-    for split in np.unique(curves.scores // 2):
-        rates = curves.rates[curves.scores // 2 == split]
-        knots.update({2 * split: rates[0], 2 * split + 1: rates[-1]})
-    scores = sorted(knots)
-    return Calibration(np.array(scores), np.array([knots[score] for score in scores]))

@@ -67,10 +67,10 @@ def most_drifted(statistics: DataFrame, k: int) -> DataFrame:
         .groupBy("feature")
         .agg(F.avg("statistic").alias("mean_ks"), F.max("statistic").alias("max_ks"))
     )
-    ranking = features.selectExpr("sort_array(collect_list(struct(-round(mean_ks, 12), feature, mean_ks, max_ks))) AS r")
-    return ranking.selectExpr(f"posexplode(slice(r, 1, {k}))").selectExpr(
-        "pos + 1 AS drift_rank", "col.feature", "col.mean_ks", "col.max_ks"
-    )
+    # Means that differ only by the order in which they were summed count as tied.
+    ranked = "sort_array(collect_list(struct(-round(mean_ks, 12), feature, mean_ks, max_ks)))"
+    top = features.selectExpr(f"slice({ranked}, 1, {k}) AS top").select(F.posexplode("top"))
+    return top.selectExpr("pos + 1 AS drift_rank", "col.feature", "col.mean_ks", "col.max_ks")
 
 
 def _thin_out(distribution: DataFrame, n_features: int) -> DataFrame:

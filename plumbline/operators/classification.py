@@ -71,17 +71,17 @@ def with_monthly_change(months: DataFrame, month: str, changes: dict[str, str])
 
 def class_separation(masses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each true class's rows in every tenth of the score range, empty bins included."""
-    classes = {0: F.col("negative"), 1: F.col("positive")}
-    binned = masses.select(*by, score_bin("score").alias("bin"), *classes.values())
-    histograms = binned.groupBy(*by).agg(
-        *[
-            F.array(*[F.expr(f"coalesce(sum({name}) FILTER (WHERE bin = {b}), 0)") for b in range(SCORE_BINS)]).alias(name)
-            for name in ("negative", "positive")
-        ]
-    )
+
+    def histogram(label: int, mass: str) -> str:
+        bins = ", ".join(f"coalesce(sum({mass}) FILTER (WHERE bin = {number}), 0)" for number in range(SCORE_BINS))
+        return f"struct({label} AS label, sum({mass}) AS total, array({bins}) AS counts)"
+
     return (
-        histograms.select(*by, rows_of({"label": label, "counts": counts} for label, counts in classes.items()))
-        .selectExpr("*", "aggregate(counts, 0L, (a, b) -> a + b) AS total", "posexplode(counts) AS (bin, n_rows)")
+        masses.withColumn("bin", score_bin("score"))
+        .groupBy(*by)
+        .agg(F.expr(f"array({histogram(0, 'negative')}, {histogram(1, 'positive')}) AS classes"))
+        .select(*by, F.inline("classes"))
+        .selectExpr("*", "posexplode(counts) AS (bin, n_rows)")
         .selectExpr(*by, "label", "bin", "n_rows", "try_divide(n_rows, total) AS class_share")
     )
 

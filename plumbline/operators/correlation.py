@@ -49,7 +49,6 @@ def correlation_shift(baseline: DataFrame, current: DataFrame, columns: Sequence
     return (
         correlations(current, pairs, by)
         .join(F.broadcast(expected), names, "left")
-        .selectExpr(
-            *by, *names, "n_pairs", "baseline_corr", "correlation current_corr", "correlation - baseline_corr corr_change"
-        )
+        .selectExpr(*by, *names, "n_pairs", "baseline_corr", "correlation AS current_corr")
+        .withColumn("corr_change", F.expr("current_corr - baseline_corr"))
     )

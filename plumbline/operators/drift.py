@@ -6,6 +6,7 @@ only, is null and never means drift.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +19,6 @@ from plumbline.operators.comparison import compare_distributions
 from plumbline.operators.frames import BASELINE, CURRENT, describe, local_frame, melt, stack_sides
 from plumbline.spec import ModelSpec
 
-DISTANCE_THRESHOLD = 0.1
-SIGNIFICANCE = 0.05
-DATASET_SHARE = 0.5
-
 # The Wasserstein distance is measured in baseline deviations, which count as at least this large.
 MIN_DEVIATION = 0.001
 
@@ -34,26 +31,59 @@ MAX_TESTED_ROWS = 1_000
 # The Jensen-Shannon distance of a column with more distinct values than this is taken over bins.
 MAX_UNBINNED_VALUES = 20
 
+# Where a Kolmogorov-Smirnov statistic is judged by its size alone, a value above this means drift.
+KS_LIMIT = 0.1
+
 P_VALUE_PLACES = 6
 
 
-def ks_test(baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class Thresholds:
+    """A column drifts from this ``distance`` or below this ``p_value``, and a dataset from this ``share`` of them."""
+
+    distance: float = 0.1
+    p_value: float = 0.05
+    share: float = 0.5
+
+    def is_far(self, distance: Column) -> Column:
+        return holds(distance >= self.distance)
+
+    def with_test_verdict(self, tested: DataFrame) -> DataFrame:
+        """Turn the exact ``p`` into a shown ``p_value`` and a verdict."""
+        verdict = {"p_value": F.round("p", P_VALUE_PLACES), "drift_detected": holds(F.col("p") < self.p_value)}
+        return tested.withColumns(verdict).drop("p")
+
+
+USUAL = Thresholds()
+
+Names = Sequence[str]
+
+
+def ks_test(
+    baseline: DataFrame, current: DataFrame, columns: Names, by: Names = (), thresholds: Thresholds = USUAL
+) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test, with an exact statistic and an asymptotic p-value."""
     compared = compare_distributions(baseline, current, columns, by).withColumn("p", _ks_p_value())
-    return _with_verdict(compared.selectExpr(*by, "feature", "n_baseline", "n_values n_current", "ks statistic", "p"))
+    figures = ["n_baseline", "n_values AS n_current", "ks AS statistic", "p"]
+    return thresholds.with_test_verdict(compared.selectExpr(*by, "feature", *figures))
 
 
-def chi2_test(baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def chi2_test(
+    baseline: DataFrame, current: DataFrame, columns: Names, by: Names = (), thresholds: Thresholds = USUAL
+) -> DataFrame:
     """Pearson's test of the current counts against the baseline's shares.
 
     A category that the baseline lacks is impossible under those shares: the statistic is null and the p-value 0.
     """
     compared = compare_distributions(baseline, current, columns, by).withColumn("p", _chi2_p_value(F.col("chi2")))
     counts = ["n_values AS n_current", "n_distinct AS n_categories", "n_new"]
-    return _with_verdict(compared.selectExpr(*by, "feature", *counts, "IF(n_distinct > 1, chi2, NULL) statistic", "p"))
+    statistic = "IF(n_distinct > 1, chi2, NULL) AS statistic"
+    return thresholds.with_test_verdict(compared.selectExpr(*by, "feature", *counts, statistic, "p"))
 
 
-def proportion_test(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+def proportion_test(
+    baseline: DataFrame, current: DataFrame, columns: Names, thresholds: Thresholds = USUAL
+) -> DataFrame:
     """The pooled, two-sided z-test of the larger value's share, for those columns that have exactly two values."""
     rows = stack_sides(baseline.select(*columns), current.select(*columns))
     estimates = describe(rows, columns, distinct=F.approx_count_distinct)
@@ -76,11 +106,12 @@ def proportion_test(baseline: DataFrame, current: DataFrame, columns: Sequence[s
     )
     error = F.expr("sqrt(pooled * (1 - pooled) * (try_divide(1, n_baseline) + try_divide(1, n_current)))")
     tested = shares.withColumn("statistic", F.expr("current_share - baseline_share") / error)
-    return _with_verdict(tested.withColumn("p", normal_two_sided_tail(F.col("statistic"))).drop("n_distinct", "pooled"))
+    tested = tested.withColumn("p", normal_two_sided_tail(F.col("statistic")))
+    return thresholds.with_test_verdict(tested.drop("n_distinct", "pooled"))
 
 
 def wasserstein_drift(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+    baseline: DataFrame, current: DataFrame, columns: Names, by: Names = (), thresholds: Thresholds = USUAL
 ) -> DataFrame:
     """The exact earth mover's distance, in the column's own units and in baseline deviations."""
     return compare_distributions(baseline, current, columns, by).select(
@@ -88,11 +119,13 @@ def wasserstein_drift(
         "feature",
         F.col("wasserstein").alias("distance"),
         _scaled_wasserstein().alias("scaled_distance"),
-        is_far(_scaled_wasserstein()).alias("drift_detected"),
+        thresholds.is_far(_scaled_wasserstein()).alias("drift_detected"),
     )
 
 
-def binned_js_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+def binned_js_drift(
+    baseline: DataFrame, current: DataFrame, columns: Names, thresholds: Thresholds = USUAL
+) -> DataFrame:
     """The Jensen-Shannon distance over a column's values if they are few, else over Sturges' bins of the pooled range.
 
     An estimate of the distinct values tells which columns may have few. Those are compared both ways in the same pass,
@@ -121,116 +154,123 @@ def binned_js_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[s
             F.expr("int(min_by(coalesce(bins, n_distinct), bins IS NOT NULL)) AS n_bins"),
             F.expr("min_by(jensen_shannon, bins IS NOT NULL) AS distance"),
         )
-        .withColumn("drift_detected", is_far(F.col("distance")))
+        .withColumn("drift_detected", thresholds.is_far(F.col("distance")))
     )
 
 
 def distance_drift(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], categorical: Sequence[str], by: Sequence[str] = ()
+    baseline: DataFrame,
+    current: DataFrame,
+    columns: Names,
+    categorical: Names,
+    by: Names = (),
+    thresholds: Thresholds = USUAL,
 ) -> DataFrame:
     """``compare_distributions`` with the verdict for large data: a ``distance`` and ``drift_detected``.
 
     The distance is Jensen-Shannon's for a categorical column, and otherwise Wasserstein's in baseline deviations.
     """
-    distance = F.when(F.col("feature").isin(*categorical), F.col("jensen_shannon")).otherwise(_scaled_wasserstein())
+    distance = _distance(discrete=F.col("feature").isin(*categorical))
     compared = compare_distributions(baseline, current, columns, by)
-    return compared.withColumns({"distance": distance, "drift_detected": is_far(distance)})
+    return compared.withColumns({"distance": distance, "drift_detected": thresholds.is_far(distance)})
 
 
 def tested_drift(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], categorical: Sequence[str], by: Sequence[str] = ()
+    baseline: DataFrame,
+    current: DataFrame,
+    columns: Names,
+    categorical: Names,
+    by: Names = (),
+    thresholds: Thresholds = USUAL,
 ) -> DataFrame:
     """``compare_distributions`` with the verdict of a significance test: a ``p_value`` and ``drift_detected``.
 
     The test is chi-squared for a categorical column, and otherwise Kolmogorov-Smirnov.
     """
     p_value = F.when(F.col("feature").isin(*categorical), _chi2_p_value(F.col("chi2"))).otherwise(_ks_p_value())
-    return _with_verdict(compare_distributions(baseline, current, columns, by).withColumn("p", p_value))
+    return thresholds.with_test_verdict(compare_distributions(baseline, current, columns, by).withColumn("p", p_value))
 
 
 def column_drift(
     baseline: DataFrame,
     current: DataFrame,
-    columns: Sequence[str],
-    categorical: Sequence[str] = (),
+    columns: Names,
+    categorical: Names = (),
     approach: Literal["auto", "tests", "distances"] = "auto",
+    thresholds: Thresholds = USUAL,
 ) -> DataFrame:
     """Choose a fitting ``method`` for each column, and give its ``column_type``, ``score`` and ``drift_detected``.
 
-    ==========  ===========  ==============  ================  ==========
-    approach    continuous   discrete        two values        drift when
-    ==========  ===========  ==============  ================  ==========
-    tests       ks           chi2            z                 p < 0.05
-    distances   wasserstein  jensen_shannon  jensen_shannon    >= 0.1
-    ==========  ===========  ==============  ================  ==========
+    ==========  ===========  ==============  ==============
+    approach    continuous   discrete        two values
+    ==========  ===========  ==============  ==============
+    tests       ks           chi2            z
+    distances   wasserstein  jensen_shannon  jensen_shannon
+    ==========  ===========  ==============  ==============
 
     ``auto`` uses the tests for a baseline of up to 1,000 rows and the distances for a larger one.
     """
+    if approach not in ("auto", "tests", "distances"):
+        raise ValueError(f"approach must be 'auto', 'tests' or 'distances': got {approach!r}")
     if approach == "auto":
-        approach = "distances" if len(baseline.select(F.lit(1)).take(MAX_TESTED_ROWS + 1)) > MAX_TESTED_ROWS else "tests"
+        is_large = len(baseline.select().take(MAX_TESTED_ROWS + 1)) > MAX_TESTED_ROWS
+        approach = "distances" if is_large else "tests"
+
+    compared = compare_distributions(baseline, current, columns)
     discrete = F.col("feature").isin(*categorical) | (F.col("n_distinct") <= MAX_DISCRETE_VALUES)
     kind = F.when(discrete, "discrete").otherwise("continuous").alias("column_type")
-
     if approach == "distances":
         method = F.when(discrete, "jensen_shannon").otherwise("wasserstein")
-        score = F.when(discrete, F.col("jensen_shannon")).otherwise(_scaled_wasserstein())
-        verdict = [score.alias("score"), is_far(score).alias("drift_detected")]
-        return compare_distributions(baseline, current, columns).select("feature", kind, method.alias("method"), *verdict)
-    if approach == "tests":
-        binary = F.col("n_distinct") <= 2
-        method = F.when(~discrete, "ks").when(binary, "z").otherwise("chi2")
-        pearson = F.when(binary, F.col("homogeneity")).otherwise(F.col("chi2"))
-        p_value = F.when(discrete, _chi2_p_value(pearson)).otherwise(_ks_p_value())
-        compared = compare_distributions(baseline, current, columns)
-        tested = compared.select("feature", kind, method.alias("method"), p_value.alias("p"))
-        return _with_verdict(tested).withColumnRenamed("p_value", "score")
-    raise ValueError(f"approach must be 'auto', 'tests' or 'distances': got {approach!r}")
-
-
-def dataset_drift(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sum up per-column verdicts: the dataset has drifted when at least half of its columns have."""
+        measured = compared.select("feature", kind, method.alias("method"), _distance(discrete).alias("score"))
+        return measured.withColumn("drift_detected", thresholds.is_far(F.col("score")))
+
+    binary = F.col("n_distinct") <= 2
+    method = F.when(~discrete, "ks").when(binary, "z").otherwise("chi2")
+    pearson = F.when(binary, F.col("homogeneity")).otherwise(F.col("chi2"))
+    p_value = F.when(discrete, _chi2_p_value(pearson)).otherwise(_ks_p_value())
+    tested = compared.select("feature", kind, method.alias("method"), p_value.alias("p"))
+    return thresholds.with_test_verdict(tested).withColumnRenamed("p_value", "score")
+
+
+def dataset_drift(verdicts: DataFrame, by: Names = (), thresholds: Thresholds = USUAL) -> DataFrame:
+    """Sum up per-column verdicts: how many drifted, their share, the dataset's verdict, and each column's."""
     share = F.avg(F.col("drift_detected").cast("int"))
     return verdicts.groupBy(*by).agg(
-        holds(share >= DATASET_SHARE).alias("dataset_drift_detected"),
+        holds(share >= thresholds.share).alias("dataset_drift_detected"),
         F.count_if("drift_detected").alias("number_of_drifted_columns"),
         F.round(share, 3).alias("share_of_drifted_columns"),
         F.expr("map_from_entries(sort_array(collect_list(struct(feature, drift_detected)))) AS drift_by_column"),
     )
 
 
-def with_dataset_verdict(verdicts: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Add to each of a group's rows the ``drifted_share`` of ``features``, and whether that means ``dataset_drift``."""
+def with_dataset_verdict(verdicts: DataFrame, features: Names, by: Names, thresholds: Thresholds = USUAL) -> DataFrame:
+    """Give each of a group's rows the ``drifted_share`` of ``features``, and whether that means ``dataset_drift``."""
     counted = F.when(F.col("feature").isin(*features), F.col("drift_detected").cast("int"))
     share = F.avg(counted).over(Window.partitionBy(*by))
-    return verdicts.withColumns({"drifted_share": share, "dataset_drift": holds(share >= DATASET_SHARE)})
+    return verdicts.withColumns({"drifted_share": share, "dataset_drift": holds(share >= thresholds.share)})
 
 
 def risk_mix(baseline: DataFrame, current: DataFrame, spec: ModelSpec) -> DataFrame:
     """The count and share of each risk level on both sides, among the rows with a valid score."""
     level = risk_level(spec.score, spec.risk_cuts).alias("level")
-    levels = ", ".join(
-        f"struct('{name}' AS risk_level, count_if(side = '{BASELINE}' AND level = '{name}') AS n_baseline, "
-        f"count_if(side = '{CURRENT}' AND level = '{name}') AS n_current)"
-        for name in RISK_LEVELS
-    )
-    totals = [f"count(level) FILTER (WHERE side = '{name}') AS all_{name}" for name in (BASELINE, CURRENT)]
+
+    def counts(prefix: str, condition: Column) -> list[Column]:
+        return [F.count_if(condition & (F.col("side") == name)).alias(prefix + name) for name in (BASELINE, CURRENT)]
+
+    levels = [F.struct(F.lit(name).alias("risk_level"), *counts("n_", F.col("level") == name)) for name in RISK_LEVELS]
+    shares = {f"{name}_share": F.try_divide(f"n_{name}", f"all_{name}") for name in (BASELINE, CURRENT)}
     return (
         stack_sides(baseline.select(level), current.select(level))
-        .selectExpr(f"array({levels}) AS levels", *totals)
-        .selectExpr("inline(levels)", "all_baseline", "all_current")
-        .selectExpr(
-            "risk_level",
-            "n_baseline",
-            "n_current",
-            "try_divide(n_baseline, all_baseline) AS baseline_share",
-            "try_divide(n_current, all_current) AS current_share",
-        )
+        .agg(F.array(*levels).alias("levels"), *counts("all_", F.col("level").isNotNull()))
+        .select(F.inline("levels"), "all_baseline", "all_current")
+        .withColumns(shares)
         .withColumn("share_change", F.expr("current_share - baseline_share"))
+        .drop("all_baseline", "all_current")
     )
 
 
-def is_far(distance: Column) -> Column:
-    return holds(distance >= DISTANCE_THRESHOLD)
+def _distance(discrete: Column) -> Column:
+    return F.when(discrete, F.col("jensen_shannon")).otherwise(_scaled_wasserstein())
 
 
 def _scaled_wasserstein() -> Column:
@@ -247,12 +287,6 @@ def _chi2_p_value(statistic: Column) -> Column:
     return F.when(defined, F.coalesce(chi_squared_tail(statistic, F.expr("n_distinct - 1")), F.lit(0.0)))
 
 
-def _with_verdict(tested: DataFrame) -> DataFrame:
-    """Turn the exact ``p`` into a shown ``p_value`` and a verdict."""
-    verdict = {"p_value": F.round("p", P_VALUE_PLACES), "drift_detected": holds(F.col("p") < SIGNIFICANCE)}
-    return tested.withColumns(verdict).drop("p")
-
-
 def _may_be_at_most(estimated_distinct: int, limit: int) -> bool:
     """HyperLogLog counts a small set by its occupied registers, which cannot overstate it anywhere near twofold."""
     return estimated_distinct <= 2 * limit

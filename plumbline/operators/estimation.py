@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import double
-from plumbline.operators.calibration import Calibration, calibration_need
+from plumbline.operators.calibration import Calibration
+from plumbline.operators.calibration_need import calibration_need
 from plumbline.operators.chunks import CHUNK, chunk_baseline, chunk_log
-from plumbline.operators.labels import scored, scored_and_labelled
 from plumbline.operators.limits import control_limits, is_outside
-from plumbline.operators.ordering import up_to_here
+from plumbline.operators.predictions import scored, scored_and_labelled
 from plumbline.operators.ranking import bounded_roc_auc, roc_auc, score_masses
 from plumbline.session import side_by_side
 from plumbline.spec import ModelSpec
@@ -33,7 +33,7 @@ def realized_chunk_auc(chunked: DataFrame, spec: ModelSpec, by: Sequence[str] =
     """``n_rows`` and the real ``roc_auc`` of each chunk of labelled rows, from one shuffle."""
     keys = [*by, CHUNK]
     masses = score_masses(chunked.repartition(*keys), spec.score, spec.label, keys)
-    return bounded_roc_auc(masses, keys).selectExpr(*keys, "n AS n_rows", "roc_auc")
+    return bounded_roc_auc(masses, keys, {"roc_auc": "positive"}, F.sum("n").alias("n_rows"))
 
 
 def auc_limits(baseline: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -84,19 +84,12 @@ class AucEstimator:
             .groupBy(*keys, F.col(spec.score).alias("score"))
             .agg(F.count("*").alias("n"), F.min(spec.logged_at).alias("start_ts"))
         )
-        chances = {"estimated_auc": "chance", "uncalibrated_auc": "score"}
-        negatives = {f"up_to_{q}": F.expr(f"sum(n * (1 - {q}))").over(up_to_here(keys, ["score"])) for q in chances.values()}
-        estimates = [
-            F.expr(f"try_divide(sum(n * {q} * (up_to_{q} - n * (1 - {q}) / 2)), sum(n * {q}) * max(up_to_{q})) AS {name}")
-            for name, q in chances.items()
-        ]
-        chunks = (
-            self.calibration.apply(counts, "score", "chance")
-            .withColumns(negatives)
-            .groupBy(*keys)
-            .agg(F.sum("n").alias("n_rows"), F.min("start_ts").alias("start_ts"), *estimates)
+        weighted = self.calibration.apply(counts, "score", "chance").selectExpr(
+            "*", "n * chance AS calibrated", "n * score AS face_value"
         )
-        return self._with_alert(chunks)
+        positives = {"estimated_auc": "calibrated", "uncalibrated_auc": "face_value"}
+        extents = F.sum("n").alias("n_rows"), F.min("start_ts").alias("start_ts")
+        return self._with_alert(bounded_roc_auc(weighted, keys, positives, *extents))
 
     def by_group(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
         """One estimate, with limits and alert, for each group of ``score_counts``. Groups may be of any size."""
@@ -106,7 +99,7 @@ class AucEstimator:
         return self._with_alert(roc_auc(masses, by).selectExpr(*by, "n AS n_rows", "roc_auc AS estimated_auc"))
 
     def summarize(self, chunks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Sum up ``by_chunk``: the unweighted mean and least estimate, the lower limit, and whether any chunk alerted."""
+        """Sum up ``by_chunk``: the unweighted mean and least estimate, the lower limit, and any alert."""
         return chunks.groupBy(*by).agg(
             F.count("*").alias("chunks"),
             F.round(F.avg("estimated_auc"), SUMMARY_PLACES).alias("estimated_auc_mean"),

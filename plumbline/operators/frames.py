@@ -36,7 +36,7 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
 
 
 def melt_sides(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``melt`` both sides. ``is_row`` is false on one extra null per side and feature, so that an empty side shows too."""
+    """``melt`` both sides. ``is_row`` is false on an extra null per side and feature, so an empty side shows too."""
     values = melt(stack_sides(baseline.select(*columns), current.select(*columns)), columns, ["side"])
     blanks = [(name, column, None, False) for name in (BASELINE, CURRENT) for column in columns]
     return values.withColumn("is_row", F.lit(True)).union(

@@ -12,24 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.periods import days_between
-from plumbline.functions.values import is_label, is_probability
+from plumbline.functions.values import is_label
 from plumbline.operators.ordering import summarize_counts
+from plumbline.operators.predictions import each_once, scored
 from plumbline.spec import ModelSpec
 
 
-def each_once(log: DataFrame, spec: ModelSpec) -> DataFrame:
-    """The log without redelivered copies."""
-    return log.dropDuplicates([spec.prediction_id])
-
-
-def scored(df: DataFrame, spec: ModelSpec) -> DataFrame:
-    return df.where(is_probability(spec.score))
-
-
-def scored_and_labelled(df: DataFrame, spec: ModelSpec) -> DataFrame:
-    return df.where(is_probability(spec.score) & is_label(spec.label))
-
-
 def decided(outcomes: DataFrame, spec: ModelSpec) -> DataFrame:
     return outcomes.where(is_label(spec.label) & F.col(spec.prediction_id).isNotNull())
 

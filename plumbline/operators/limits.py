@@ -18,14 +18,19 @@ Bound = Column | float | None
 
 
 def control_limits(
-    figures: DataFrame, figure: str, by: Sequence[str] = (), lowest: Bound = None, highest: Bound = None
+    figures: DataFrame,
+    figure: str,
+    by: Sequence[str] = (),
+    lowest: Bound = None,
+    highest: Bound = None,
+    deviations: float = DEVIATIONS,
 ) -> DataFrame:
-    """The mean of a figure as ``center``, and three population deviations to either side (Shewhart 1931).
+    """The mean of a figure as ``center``, and some population deviations to either side (Shewhart 1931).
 
     ``lower_threshold`` and ``upper_threshold`` are clipped to the figure's range. Null figures are skipped, and
     ``n_chunks`` counts the others.
     """
-    center, margin = F.avg(figure), DEVIATIONS * F.stddev_pop(figure)
+    center, margin = F.avg(figure), deviations * F.stddev_pop(figure)
     return figures.groupBy(*by).agg(
         F.count(figure).alias("n_chunks"),
         center.alias("center"),
@@ -53,6 +58,7 @@ def with_alerts(
     highest: Bound = None,
     tolerance: float = 0.0,
     upper_only: bool = False,
+    deviations: float = DEVIATIONS,
 ) -> DataFrame:
     """Add the limits of the baseline side's chunks, and an ``alert``, to the chunks of both sides.
 
@@ -60,7 +66,7 @@ def with_alerts(
     """
     figures = materialize(figures)
     names = ["lower_threshold", "upper_threshold"]
-    limits = control_limits(side(figures, BASELINE), figure, by, lowest, highest).select(*by, *names)
+    limits = control_limits(side(figures, BASELINE), figure, by, lowest, highest, deviations).select(*by, *names)
     if by:
         limited = figures.join(F.broadcast(limits), list(by), "left").select(*figures.columns, *names)
     else:

@@ -34,8 +34,10 @@ class MonitorState(NamedTuple):
     def check(self, log: DataFrame, spec: ModelSpec) -> DataFrame:
         """Every feature's metrics in every chunk of the log, with their limits and an ``alert``."""
         figures = _chunk_figures(chunk_log(log, spec, spec.names), self.distribution, spec)
-        return figures.join(F.broadcast(self.limits), ["feature", "metric"], "left").select(
-            *figures.columns, "lower_threshold", "upper_threshold", is_outside("figure", tolerance=TOLERANCE).alias("alert")
+        return (
+            figures.join(F.broadcast(self.limits), ["feature", "metric"], "left")
+            .select(*figures.columns, "lower_threshold", "upper_threshold")
+            .withColumn("alert", is_outside("figure", tolerance=TOLERANCE))
         )
 
 
@@ -47,12 +49,12 @@ def summary_limits(baseline: DataFrame, spec: ModelSpec, metrics: Sequence[str]
 
 def _chunk_figures(chunked: DataFrame, distribution: DataFrame, spec: ModelSpec) -> DataFrame:
     summaries = as_metrics(summary_stats(chunked, spec.names, [CHUNK]), SUMMARY_METRICS, [CHUNK])
-    ks = chunk_ks(distribution, chunked, spec.names).selectExpr(CHUNK, "feature", "'ks' AS metric", "statistic AS figure")
-    return summaries.unionByName(ks)
+    ks = chunk_ks(distribution, chunked, spec.names)
+    return summaries.unionByName(ks.selectExpr(CHUNK, "feature", "'ks' AS metric", "statistic AS figure"))
 
 
 def _limits(figures: DataFrame, spec: ModelSpec, metrics: Sequence[str]) -> DataFrame:
-    """Limits for every series, defined or not. A distance is suspect only when it is large, so it has no lower limit."""
+    """Limits for every series, defined or not. A distance is suspect only when large, so it has no lower limit."""
     series = [(name, metric) for name in spec.names for metric in metrics]
     every_series = local_frame(figures.sparkSession, series, "feature string, metric string")
     limits = control_limits(

@@ -82,6 +82,6 @@ def _count_bins(df: DataFrame, spans: Sequence[tuple], bins: int) -> DataFrame:
     chosen = F.array(*[equal_width_bin(finite(name), low, high, bins) for _, name, low, high in spans])
     counts = df.select(F.posexplode(chosen.cast("array<int>")).alias("span", "bin")).groupBy("span", "bin").count()
     numbered = [(number, *span) for number, span in enumerate(spans)]
-    every_bin = local_frame(df.sparkSession, numbered, "span int, edges string, feature string, low double, high double")
-    every_bin = every_bin.withColumn("bin", F.expr(f"explode(sequence(0, IF(low < high, {bins - 1}, 0)))"))
+    ranges = local_frame(df.sparkSession, numbered, "span int, edges string, feature string, low double, high double")
+    every_bin = ranges.withColumn("bin", F.expr(f"explode(sequence(0, IF(low < high, {bins - 1}, 0)))"))
     return every_bin.join(F.broadcast(counts), ["span", "bin"], "left")

@@ -97,9 +97,8 @@ def constant_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     )
     status = f"""CASE WHEN n_values = 0 THEN 'empty' WHEN top.n = n_values THEN 'constant'
                       WHEN top.n / n_values >= {ALMOST_CONSTANT_SHARE}D THEN 'almost_constant' ELSE 'varying' END"""
-    return tops.selectExpr(
-        *by, "feature", "n_values", "top.value AS top_value", "try_divide(top.n, n_values) top_share", f"{status} status"
-    )
+    figures = ["n_values", "top.value AS top_value", "try_divide(top.n, n_values) AS top_share"]
+    return tops.selectExpr(*by, "feature", *figures, f"{status} AS status")
 
 
 def dataset_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

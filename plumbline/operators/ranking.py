@@ -33,21 +33,34 @@ def roc_auc(masses: DataFrame, by: Sequence[str] = (), sums: Mapping[str, Column
     Pairs are counted first within slices of the score range and then between slices, so no task sees a whole group.
     """
     sums = sums or {}
-    sliced = in_slices(masses, [*by, "score"]).withColumns({"wins": _tied_wins(), **sums})
-    return _with_auc(_fold(_fold(sliced, [*by, SLICE], "score", list(sums)), by, SLICE, list(sums)))
+    tied_wins = F.expr("double(positive) * negative / 2")
+    sliced = in_slices(masses, [*by, "score"]).withColumns({"wins": tied_wins, **sums})
+    totals = _fold(_fold(sliced, [*by, SLICE], "score", list(sums)), by, SLICE, list(sums))
+    return totals.withColumn("roc_auc", F.expr("try_divide(wins, double(positive) * negative)")).drop("wins")
+
 
+def bounded_roc_auc(
+    counts: DataFrame, by: Sequence[str], positives: Mapping[str, str], *aggregates: Column
+) -> DataFrame:
+    """ROC-AUC in a single step, for groups with a bounded number of scores such as chunks.
 
-def bounded_roc_auc(masses: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``roc_auc`` in a single step, for groups with a bounded number of scores such as chunks."""
-    return _with_auc(_fold(masses.withColumn("wins", _tied_wins()), by, "score", []))
+    ``counts`` has ``score`` and ``n``. ``positives`` maps the name of each wanted ROC-AUC to the column with its
+    positive weight; the rest of ``n`` is negative. All of them, and any other ``aggregates``, share one sort.
+    """
+    ranked, results = counts, []
+    for name, positive in positives.items():
+        negative = F.col("n") - F.col(positive)
+        beaten = F.sum(negative).over(up_to_here(by, ["score"])) - negative / 2
+        ranked = ranked.withColumn(name, F.col(positive) * beaten)
+        results.append(F.expr(f"try_divide(sum({name}), double(sum({positive})) * sum(n - {positive})) AS {name}"))
+    return ranked.groupBy(*by).agg(*aggregates, *results)
 
 
 def threshold_counts(masses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct score as ``threshold``: ``tp`` and ``fp`` at or above it, and the group's class totals."""
     totals = running_totals(masses.drop("n"), ["positive", "negative"], [F.desc("score")], by)
-    return totals.selectExpr(
-        *by, "score AS threshold", "running_positive AS tp", "running_negative AS fp", "total_positive", "total_negative"
-    )
+    names = {"score": "threshold", "running_positive": "tp", "running_negative": "fp"}
+    return totals.drop("positive", "negative").withColumnsRenamed(names)
 
 
 def roc_points(thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,17 +75,9 @@ def precision_recall_points(thresholds: DataFrame, by: Sequence[str] = ()) -> Da
     return thresholds.selectExpr(*by, "threshold", "tp + fp AS n_flagged", "tp", *rates)
 
 
-def _tied_wins() -> Column:
-    return F.expr("double(positive) * negative / 2")
-
-
 def _fold(parts: DataFrame, by: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
     """Merge consecutive ranges of scores. ``wins`` weighs the (positive, negative) pairs that the positive wins."""
     lower_negatives = F.sum("negative").over(up_to_here(by, [order])) - F.col("negative")
     wins = F.col("wins") + F.col("positive").cast("double") * lower_negatives
     totals = [F.sum(name).alias(name) for name in ["n", "positive", "negative", "wins", *sums]]
     return parts.withColumn("wins", wins).groupBy(*by).agg(*totals)
-
-
-def _with_auc(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("roc_auc", F.expr("try_divide(wins, double(positive) * negative)")).drop("wins")

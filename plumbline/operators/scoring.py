@@ -24,7 +24,7 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A scaler and a logistic regression in one. Its numbers become constants in the plan, so scoring is a projection."""
+    """A scaler and a logistic regression. Its numbers become constants in the plan, so scoring is a projection."""
 
     version: str
     intercept: float

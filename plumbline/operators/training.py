@@ -18,7 +18,7 @@ TEST_SHARE = 0.2
 SEED = 42
 MAX_ITERATIONS = 500
 
-_TOLERANCE = 1e-14
+_TOLERANCE = 1e-12
 _SPLIT_BUCKET_BITS = 16
 
 

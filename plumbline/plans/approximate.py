@@ -7,7 +7,7 @@ from plumbline.credit import CREDIT
 from plumbline.functions.scores import sigmoid
 from plumbline.functions.values import all_finite, holds
 from plumbline.operators import approximate
-from plumbline.operators.drift import DISTANCE_THRESHOLD
+from plumbline.operators.drift import KS_LIMIT
 from plumbline.operators.labels import with_labels
 from plumbline.operators.scoring import score_with_each
 from plumbline.plans.inputs import MONTH, WEEK, Inputs
@@ -24,7 +24,7 @@ def approx_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's Kolmogorov-Smirnov statistic of the numeric features, within 0.01; drift is a value over 0.1."""
     data = Inputs(spark, data_dir)
     statistics = approximate.approx_ks(data.baseline(), data.log(WEEK), CREDIT.numeric, [WEEK])
-    return statistics.withColumn("drift_detected", holds(F.col("statistic") > DISTANCE_THRESHOLD))
+    return statistics.withColumn("drift_detected", holds(F.col("statistic") > KS_LIMIT))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.credit import BUREAU_ATTRIBUTES, CREDIT
 from plumbline.operators import chunk_drift, chunks
 from plumbline.operators.chunks import CHUNK, SIDE_AND_CHUNK
-from plumbline.operators.drift import DISTANCE_THRESHOLD
+from plumbline.operators.drift import KS_LIMIT
 from plumbline.operators.estimation import AucEstimator, realized_chunk_auc
 from plumbline.operators.frames import BASELINE, CURRENT, feature_frame
 from plumbline.operators.limits import TOLERANCE, with_alerts
@@ -78,8 +78,10 @@ def wide_reconstruction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ReconstructionModel.fit(data.bureau_cohorts()[0], BUREAU_ATTRIBUTES)
     samples = data.bureau().withColumnRenamed("cohort", "side").where(F.col("side").isin(BASELINE, CURRENT))
     chunked = chunks.assign_chunks(samples, ["sample_id"], CREDIT.chunk_size, ["side"])
-    errors = with_alerts(model.errors_with_culprit(chunked, SIDE_AND_CHUNK), "reconstruction_error", tolerance=TOLERANCE)
-    return errors.selectExpr("side AS cohort", CHUNK, "reconstruction_error", "worst_feature AS worst_attribute", "alert")
+    errors = model.errors_with_culprit(chunked, SIDE_AND_CHUNK)
+    return with_alerts(errors, "reconstruction_error", tolerance=TOLERANCE).selectExpr(
+        "side AS cohort", CHUNK, "reconstruction_error", "worst_feature AS worst_attribute", "alert"
+    )
 
 
 def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     chunked = chunks.chunk_log(data.log(), CREDIT, CREDIT.names)
     starts = chunked.groupBy(CHUNK).agg(F.min(CREDIT.logged_at).alias("start_ts"))
-    alert = F.col("statistic") - DISTANCE_THRESHOLD > TOLERANCE
+    alert = F.col("statistic") - KS_LIMIT > TOLERANCE
     onsets = chunks.alert_onset(_ks(data, chunked).withColumn("alert", alert).join(starts, CHUNK))
     features = feature_frame(spark, CREDIT.names)
     return features.join(F.broadcast(onsets), "feature", "left").fillna(0, ["n_alerts", "longest_run"])

@@ -1,4 +1,4 @@
-"""Have the inputs or the scores drifted from the baseline? Redelivered log rows count unless a report says otherwise."""
+"""Have the inputs or the scores drifted from the baseline? Redelivered rows count unless stated otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from plumbline.functions.values import known_label, probability
 from plumbline.operators import attribution, correlation, drift, profile
 from plumbline.operators.frames import local_frame, stack_sides
 from plumbline.operators.labels import with_labels
-from plumbline.plans.inputs import MONTH, WEEK, Inputs, with_valid_score
+from plumbline.operators.predictions import with_valid_score
+from plumbline.plans.inputs import MONTH, WEEK, Inputs
 from plumbline.session import materialize, on_all_cores
 from plumbline.sources.service_log import parse_log_lines
 from plumbline.sources.tables import SERVICE_LOG_LINES
@@ -80,8 +81,8 @@ def service_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly drift of the features and the score, straight from the well-formed lines of the service's CSV logs."""
     lines = parse_log_lines(on_all_cores(SERVICE_LOG_LINES.read(spark, data_dir)), CREDIT)
     columns = [*CREDIT.names, CREDIT.score]
-    rows = materialize(with_valid_score(lines).select(week_start(CREDIT.logged_at).alias(WEEK), *columns))
-    baseline = with_valid_score(Inputs(spark, data_dir).baseline())
+    rows = materialize(with_valid_score(lines, CREDIT).select(week_start(CREDIT.logged_at).alias(WEEK), *columns))
+    baseline = with_valid_score(Inputs(spark, data_dir).baseline(), CREDIT)
     verdicts = drift.distance_drift(baseline, rows.dropna(subset=WEEK), columns, CREDIT.categorical, [WEEK])
     return drift.with_dataset_verdict(verdicts, CREDIT.names, [WEEK]).selectExpr(
         WEEK, "feature AS column_name", "n_values", "distance", "drift_detected", "dataset_drift"
@@ -134,7 +135,7 @@ def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature correlates with the score, in the baseline and now."""
     data = Inputs(spark, data_dir)
     pairs = [(name, CREDIT.score) for name in CREDIT.names]
-    sides = (correlation.correlations(with_valid_score(df), pairs) for df in (data.baseline(), data.log()))
+    sides = (correlation.correlations(with_valid_score(df, CREDIT), pairs) for df in (data.baseline(), data.log()))
     return stack_sides(*sides).selectExpr("side", "feature_a AS feature", "n_pairs", "correlation")
 
 

@@ -10,7 +10,8 @@ _BUREAU = sql.compared(
 )
 _LIVE_TERMS = "(SELECT unnest(terms, recursive := true) FROM model_registry WHERE model_version = 'lr-v1')"
 _PEARSON = """count(x + y) AS n_pairs,
-    if(count(DISTINCT x) FILTER (y IS NOT NULL) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1, corr(x, y), NULL)"""
+    if(count(DISTINCT x) FILTER (y IS NOT NULL) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1,
+       corr(x, y), NULL)"""
 
 KS_DRIFT = f"""
 WITH {sql.log_compared(columns=sql.NUMERIC)}
@@ -126,7 +127,8 @@ pearson AS (
     FROM (SELECT a.week_start, a.feature AS feature_a, b.feature AS feature_b, a.v AS x, b.v AS y
           FROM every_cell a JOIN every_cell b ON a.serial = b.serial AND a.feature < b.feature)
     GROUP BY ALL)
-SELECT c.week_start, feature_a, feature_b, c.n_pairs, b.r AS baseline_corr, c.r AS current_corr, c.r - b.r AS corr_change
+SELECT c.week_start, feature_a, feature_b, c.n_pairs, b.r AS baseline_corr, c.r AS current_corr,
+       c.r - b.r AS corr_change
 FROM (FROM pearson WHERE week_start IS NOT NULL) c
 LEFT JOIN (FROM pearson WHERE week_start IS NULL) b USING (feature_a, feature_b)"""
 
@@ -140,6 +142,7 @@ spanned AS (
 bins AS (
     SELECT *, unnest(range(if(lo = hi, 1, 30)))::int AS bin
     FROM (SELECT DISTINCT edges, side, feature, lo, hi FROM spanned))
-SELECT edges, side, feature, bins.bin, lo + bin * (hi - lo) / 30 AS bin_low, lo + (bin + 1) * (hi - lo) / 30 AS bin_high,
+SELECT edges, side, feature, bins.bin, lo + bin * (hi - lo) / 30 AS bin_low,
+       lo + (bin + 1) * (hi - lo) / 30 AS bin_high,
        count(v) AS n_values
 FROM bins LEFT JOIN spanned USING (edges, side, feature, lo, hi, bin) GROUP BY ALL"""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from plumbline.credit import CREDIT
 from plumbline.functions.periods import month_start, utc_date, week_start
-from plumbline.functions.values import probability
 from plumbline.operators.frames import BASELINE, CURRENT
-from plumbline.operators.labels import labelled_predictions, scored_and_labelled
+from plumbline.operators.labels import labelled_predictions
+from plumbline.operators.predictions import scored_and_labelled
 from plumbline.operators.scoring import LogisticModel
 from plumbline.operators.training import is_trainable
 from plumbline.sources.models import registered_model
@@ -67,8 +67,3 @@ class Inputs:
 
     def model(self, version: str) -> LogisticModel:
         return registered_model(self.registry(), version)
-
-
-def with_valid_score(df: DataFrame) -> DataFrame:
-    """Treat a score outside [0, 1] as missing."""
-    return df.withColumn(CREDIT.score, probability(CREDIT.score))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.credit import CREDIT
 from plumbline.operators import training
-from plumbline.operators.calibration import calibration_need
+from plumbline.operators.calibration_need import calibration_need
 from plumbline.operators.frames import local_frame
-from plumbline.operators.labels import each_once
+from plumbline.operators.predictions import each_once
 from plumbline.plans.inputs import Inputs
 
 

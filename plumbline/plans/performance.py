@@ -9,6 +9,7 @@ from plumbline.functions.scores import sigmoid
 from plumbline.functions.values import holds
 from plumbline.operators import classification, estimation, labels, ranking, scoring
 from plumbline.operators.frames import local_frame, stack_sides
+from plumbline.operators.predictions import scored
 from plumbline.plans.inputs import MONTH, WEEK, Inputs
 from plumbline.session import materialize
 from plumbline.sources.models import registered_models
@@ -17,7 +18,7 @@ LABEL_DUE_DAYS = 45
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prediction with the label that was known when the log ends. Later outcomes and corrections do not leak in."""
+    """Each prediction with the label that was known when the log ends. Later corrections do not leak in."""
     data = Inputs(spark, data_dir)
     end_of_log = data.log().agg(F.max(CREDIT.logged_at)).scalar()
     return labels.with_labels(data.log(), data.outcomes(), CREDIT, as_of=end_of_log).select(
@@ -102,7 +103,7 @@ def broker_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, was the label-free ROC-AUC within two points of the one that labels later revealed?"""
     data = Inputs(spark, data_dir)
-    predictions = labels.with_labels(labels.scored(data.log(MONTH), CREDIT), data.outcomes(), CREDIT)
+    predictions = labels.with_labels(scored(data.log(MONTH), CREDIT), data.outcomes(), CREDIT)
     return estimation.backtest(predictions, estimation.fit_calibration(data.baseline(), CREDIT), CREDIT, [MONTH])
 
 

@@ -71,7 +71,8 @@ FROM labelled_sides WINDOW whole AS (PARTITION BY side), above AS (PARTITION BY
 
 PR_CURVE = f"""
 WITH {sql.PREDICTIONS}
-SELECT DISTINCT month_start, prob AS threshold, count(*) OVER above AS n_flagged, sum(defaulted) OVER above::bigint AS tp,
+SELECT DISTINCT month_start, prob AS threshold, count(*) OVER above AS n_flagged,
+       sum(defaulted) OVER above::bigint AS tp,
        tp / n_flagged AS precision, tp / nullif(sum(defaulted) OVER (PARTITION BY month_start), 0) AS recall
 FROM labelled WINDOW above AS (PARTITION BY month_start ORDER BY prob DESC)"""
 
@@ -86,7 +87,8 @@ CALIBRATION_CHECK = f"""
 WITH {sql.PREDICTIONS},
 usual AS (SELECT {_TENTH} AS bin, avg(defaulted) AS baseline_rate FROM {sql.LABELLED_BASELINE} GROUP BY ALL)
 SELECT *, default_rate - baseline_rate AS rate_change
-FROM (SELECT month_start, {_TENTH} AS bin, count(*) AS n_labelled, avg(prob) AS mean_prob, avg(defaulted) AS default_rate
+FROM (SELECT month_start, {_TENTH} AS bin, count(*) AS n_labelled, avg(prob) AS mean_prob,
+             avg(defaulted) AS default_rate
       FROM labelled GROUP BY ALL)
 LEFT JOIN usual USING (bin)"""
 

@@ -10,9 +10,11 @@ _BUREAU_CELLS = f"bureau_cells AS {sql.cells('bureau_attributes', sql.ATTRIBUTES
 
 COLUMN_PROFILE = f"""
 WITH {_SIDE_CELLS}
-SELECT side, feature, count(v) AS n_values, count(id) - count(v) AS n_missing, {sql.how_many("isinf(raw)")} AS n_infinite,
+SELECT side, feature, count(v) AS n_values, count(id) - count(v) AS n_missing,
+       {sql.how_many("isinf(raw)")} AS n_infinite,
        avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value, quantile_cont(v, 0.25) AS p25,
-       quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max_value, count(DISTINCT v) AS n_distinct,
+       quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max_value,
+       count(DISTINCT v) AS n_distinct,
        first(v ORDER BY copies DESC, v) AS most_common, max(copies) AS most_common_count
 FROM (SELECT *, count(v) OVER (PARTITION BY side, feature, v) AS copies FROM side_cells) GROUP BY ALL"""
 

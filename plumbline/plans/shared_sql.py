@@ -20,14 +20,15 @@ DAY = utc_day("logged_at")
 WEEK = f"date_trunc('week', {DAY})::date"
 MONTH = f"date_trunc('month', {DAY})::date"
 
-# Parquet statistics leave NaN out, and DuckDB skips a range check that they seem to settle, so NaN is ruled out by name.
+# Parquet statistics leave NaN out, and DuckDB skips a range check that they seem to settle: hence isfinite.
 SCORED = "(isfinite(prob) AND prob BETWEEN 0 AND 1)"
 COMPLETE = " AND ".join(f"isfinite({name}::double)" for name in FEATURES)
 JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 TOO_LOW = """CASE feature WHEN 'age' THEN v < 18 WHEN 'limit_bal' THEN v <= 0 WHEN 'pay_delay' THEN v < -2
                           WHEN 'education' THEN v < 1 ELSE v < 0 END"""
-TOO_HIGH = "CASE feature WHEN 'age' THEN v > 100 WHEN 'pay_delay' THEN v > 10 WHEN 'education' THEN v > 4 ELSE false END"
+TOO_HIGH = """CASE feature WHEN 'age' THEN v > 100 WHEN 'pay_delay' THEN v > 10
+                           WHEN 'education' THEN v > 4 ELSE false END"""
 
 SIDES = "(VALUES ('baseline'), ('current')) sides(side)"
 
@@ -99,7 +100,8 @@ def compared(baseline_cells: str, current_cells: str) -> str:
         FROM steps GROUP BY g, feature),
     compared AS (
         SELECT *, coalesce(levels, 0) AS n_distinct, coalesce(unseen, 0) AS n_new,
-               wasserstein / greatest(sd, 0.001) AS scaled, if(feature IN ('education', 'defaulted'), js, scaled) AS distance,
+               wasserstein / greatest(sd, 0.001) AS scaled,
+               if(feature IN ('education', 'defaulted'), js, scaled) AS distance,
                coalesce(distance >= 0.1, false) AS far,
                {kolmogorov_tail("ks * sqrt(n_baseline * n_values / (n_baseline + n_values))")} AS ks_p,
                CASE WHEN ks IS NOT NULL AND levels > 1 THEN if(unseen > 0, 0, {chi_squared_tail("chi2", "levels - 1")})
@@ -151,7 +153,8 @@ PREDICTIONS = f"""
         SELECT prediction_id, defaulted FROM loan_outcomes WHERE defaulted IN (0, 1)
         QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY arrived_at DESC, outcome_id DESC) = 1),
     predictions AS (
-        SELECT *, {MONTH} AS month_start FROM (SELECT DISTINCT * FROM prediction_log) LEFT JOIN latest USING (prediction_id)),
+        SELECT *, {MONTH} AS month_start
+        FROM (SELECT DISTINCT * FROM prediction_log) LEFT JOIN latest USING (prediction_id)),
     labelled AS (SELECT * FROM predictions WHERE {SCORED} AND defaulted IS NOT NULL)"""
 
 LABELLED_BASELINE = f"(SELECT * FROM baseline_scores WHERE {SCORED} AND defaulted IN (0, 1))"
@@ -210,7 +213,8 @@ BASELINE_FIGURES = f"""
     chunked_baseline AS {chunked("baseline_scores", "row_id")},
     baseline_figures AS (
         SELECT feature, metric, figure
-        FROM (SELECT chunk_index, feature, {SUMMARY_STATS} FROM {cells("chunked_baseline", keep="chunk_index")} GROUP BY 1, 2)
+        FROM (SELECT chunk_index, feature, {SUMMARY_STATS}
+              FROM {cells("chunked_baseline", keep="chunk_index")} GROUP BY 1, 2)
         UNPIVOT INCLUDE NULLS (figure FOR metric IN (missing_rate, mean, std)))"""
 
 AUC_LIMITS = f"""
@@ -222,7 +226,8 @@ AUC_LIMITS = f"""
 # ``chances`` gives its value ``q`` at each valid score of the log.
 CHANCES = f"""
     totals AS MATERIALIZED (
-        SELECT prob, sum(count(*)) OVER (ORDER BY prob)::bigint AS x, sum(sum(defaulted)) OVER (ORDER BY prob)::bigint AS y
+        SELECT prob, sum(count(*)) OVER (ORDER BY prob)::bigint AS x,
+               sum(sum(defaulted)) OVER (ORDER BY prob)::bigint AS y
         FROM {LABELLED_BASELINE} GROUP BY prob),
     hull(x, y, slope) AS (
         SELECT 0::bigint, 0::bigint, NULL::double
@@ -231,7 +236,8 @@ CHANCES = f"""
         QUALIFY row_number() OVER (ORDER BY rise, t.x DESC) = 1),
     fit AS (SELECT prob, slope FROM totals t ASOF JOIN hull h ON t.x <= h.x),
     chances AS (
-        SELECT s.prob, CASE WHEN a.prob < b.prob THEN a.slope + (b.slope - a.slope) * (s.prob - a.prob) / (b.prob - a.prob)
+        SELECT s.prob, CASE WHEN a.prob < b.prob
+                            THEN a.slope + (b.slope - a.slope) * (s.prob - a.prob) / (b.prob - a.prob)
                             ELSE coalesce(a.slope, b.slope) END AS q
         FROM (SELECT DISTINCT prob FROM prediction_log WHERE {SCORED}) s
         ASOF LEFT JOIN fit a ON s.prob >= a.prob ASOF LEFT JOIN fit b ON s.prob <= b.prob),
@@ -253,7 +259,8 @@ REQUESTS = f"""
     fields AS (
         SELECT *, if(regexp_full_match(spelled, '{JSON_NUMBER}'), try_cast(spelled AS double), NULL) AS v,
                CASE WHEN spelled IS NULL THEN 'missing'
-                    WHEN v IS NULL OR isinf(v) OR feature IN ('age', 'pay_delay', 'education') AND v != floor(v) THEN 'type'
+                    WHEN v IS NULL OR isinf(v)
+                      OR feature IN ('age', 'pay_delay', 'education') AND v != floor(v) THEN 'type'
                     WHEN {TOO_LOW} OR {TOO_HIGH} THEN 'range' END AS reason
         FROM (FROM requests, {names(FEATURES)}) LEFT JOIN entries USING (request_id, feature)),
     checked AS (

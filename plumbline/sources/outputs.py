@@ -32,7 +32,7 @@ class _Table:
         return sorted((version for version, _ in find(self.spark, self.path, "version=*/_SUCCESS")), key=_number)
 
     def _partitions(self, periods_of: DataFrame | None = None) -> list[tuple[str, ...]]:
-        """Each complete (version, partition...), oldest first; or only those of the periods that a frame has rows for."""
+        """Each complete (version, partition...), oldest first; optionally only in the periods that a frame has."""
         complete = set(self._complete_versions())
         pattern = "/".join(f"{name}=*" for name in ("version", *self.partition_by))
         found = [match for match in find(self.spark, self.path, pattern) if match[0] in complete]

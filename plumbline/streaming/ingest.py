@@ -12,7 +12,7 @@ from plumbline.credit import CREDIT, LIVE_MODEL
 from plumbline.functions.periods import utc_date
 from plumbline.functions.values import probability
 from plumbline.jobs.scoring import request_log, serve_requests
-from plumbline.operators.labels import each_once
+from plumbline.operators.predictions import each_once
 from plumbline.operators.scoring import LogisticModel
 from plumbline.plans.inputs import DAY, Inputs
 from plumbline.sources.outputs import Outputs

@@ -11,6 +11,7 @@ FROM {sql.scored_by("checked", "lr-v1")} WHERE is_valid"""
 
 STREAM_LOG_TO_TABLE = f"""
 SELECT {sql.DAY} AS log_date, count(*) AS n_predictions, {sql.how_many(sql.SCORED)} AS n_scored,
-       {sql.how_many(f"{sql.utc_day('shipped_at')} > {sql.DAY}")} AS n_late, avg(prob) FILTER ({sql.SCORED}) AS mean_prob,
+       {sql.how_many(f"{sql.utc_day('shipped_at')} > {sql.DAY}")} AS n_late,
+       avg(prob) FILTER ({sql.SCORED}) AS mean_prob,
        min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
 FROM (SELECT DISTINCT * FROM prediction_log) GROUP BY 1"""

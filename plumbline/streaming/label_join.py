@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.credit import CREDIT
 from plumbline.functions.periods import utc_date
 from plumbline.operators.classification import cell_counts
-from plumbline.operators.labels import decided, ranked_outcome, scored
+from plumbline.operators.labels import decided, ranked_outcome
+from plumbline.operators.predictions import scored
 from plumbline.plans.inputs import DAY, WEEK
 from plumbline.session import materialize
 from plumbline.sources.outputs import History, Outputs

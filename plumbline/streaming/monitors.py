@@ -63,7 +63,7 @@ def keep_weekly_estimates(
 
 
 def stream_daily_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each day's drift and missing values current as predictions arrive, revising the days that late rows reach."""
+    """Keep each day's drift and missing values current as predictions arrive, revising days that late rows reach."""
     outputs, baseline = Outputs(spark, output_dir), Inputs(spark, data_dir).baseline()
     keep_daily_drift(PREDICTION_LOG.stream(spark, data_dir), baseline, CREDIT, outputs).awaitTermination()
     return daily_drift_table(outputs).read()

@@ -9,9 +9,10 @@ from plumbline.functions.periods import SECONDS_PER_HOUR, hour_start, month_star
 from plumbline.functions.scores import RISK_LEVELS, risk_level
 from plumbline.functions.values import double
 from plumbline.operators.chunks import summary_stats
-from plumbline.operators.labels import scored
+from plumbline.operators.frames import broadcast_if_small
 from plumbline.operators.limits import TOLERANCE, is_outside
 from plumbline.operators.monitor_state import summary_limits
+from plumbline.operators.predictions import scored
 from plumbline.plans.inputs import MONTH, Inputs
 from plumbline.session import materialize
 from plumbline.sources.outputs import History, Outputs
@@ -47,16 +48,17 @@ def keep_hourly_stats(
 
     ``limits`` comes from ``summary_limits`` or from a saved ``MonitorState``.
     """
-    of_metric = "first(struct(lower_threshold AS low, upper_threshold AS high)) FILTER (WHERE metric = '{0}') {0}_limits"
-    per_feature = materialize(limits.groupBy("feature").agg(*[F.expr(of_metric.format(metric)) for metric in _ALERTS]))
+    bounds = "struct(metric, struct(lower_threshold AS low, upper_threshold AS high))"
+    per_feature = limits.groupBy("feature").agg(F.expr(f"map_from_entries(collect_list({bounds})) AS limits"))
+    per_feature = broadcast_if_small(per_feature)
     alerts = {
-        alert: is_outside(metric, f"{metric}_limits.low", f"{metric}_limits.high", TOLERANCE)
+        alert: is_outside(metric, f"limits.{metric}.low", f"limits.{metric}.high", TOLERANCE)
         for metric, alert in _ALERTS.items()
     }
     table = hourly_stats_table(outputs)
 
     def write(changed_hours: DataFrame, _: int) -> None:
-        judged = changed_hours.join(F.broadcast(per_feature), "feature", "left").withColumns(alerts)
+        judged = changed_hours.join(per_feature, "feature", "left").withColumns(alerts)
         rows = judged.withColumn(MONTH, month_start("hour_start")).select(*table.schema.names)
         table.upsert(materialize(rows), ["hour_start", "feature"])
 

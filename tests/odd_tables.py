@@ -87,7 +87,8 @@ def _features(random: Random, shift: int = 0) -> dict:
     }
     for feature in CREDIT.features:
         if random.random() < 0.03:
-            values[feature.name] = random.choice([None, None, -9 * shift] if feature.whole else [None, NAN, INF, -INF, -5.0])
+            wild = [None, None, -9 * shift] if feature.whole else [None, NAN, INF, -INF, -5.0]
+            values[feature.name] = random.choice(wild)
     return values
 
 
@@ -152,7 +153,7 @@ REQUEST_BODIES = {
     _body(age="100.0", pay_delay='"1e1"', education="0.4E+1", limit_bal='"150000.5"'): [],
     _body(extra='{"age": 3, "age": 4}', note=json.dumps("café 🙂 \\ \" NaN ,}" * 3000)): [],
     '{"age": "old", ' + _body()[1:]: [],
-    _body(age=None)[:-1] + r', "age": 30}': [],
+    _body(age=None)[:-1] + r', "\u0061ge": 30}': [],
     _body()[:-1] + ', "age": null}': ["age:missing"],
     _body(age=None, Age="45", extra='{"age": 45}'): ["age:missing"],
     _body(pay_delay=None): ["pay_delay:missing"],
@@ -261,10 +262,10 @@ def _reports(random: Random) -> list[dict]:
         '{"dataset_drift_detected": "true", "number_of_drifted_columns": "3", "drift_by_column": ["age"]}',
         '{"Dataset_Drift_Detected": true, "number_of_drifted_columns": 2.5, "drift_by_column": "{\\"age\\": true}"}',
         '{"drift_by_column": {"age": "true", "Age": true, "pay_amt": null, "bill_amt": 1, "x": {"y": true}, "": true}}',
-        '{"drift_by_column": {"age": false, "age": true}, "dataset_drift_detected": 1, "number_of_drifted_columns": -1}',
+        '{"drift_by_column": {"age":false,"age":true}, "dataset_drift_detected": 1, "number_of_drifted_columns": -1}',
         '{"estimated_auc_mean": "0.9", "alert_detected": 0, "drift_by_column": null, "dataset_drift_detected": false}',
         '{"estimated_auc_mean": 1, "alert_detected": true, "drift_by_column": {}}',
-        '{"chunks": {"a": 1, "a": 2}, "estimated_auc_mean": 9e-1, "drift_by_column": {"x": {"a": 1, "a": 2}, "y": true}}',
+        '{"chunks": {"a":1,"a":2}, "estimated_auc_mean": 9e-1, "drift_by_column": {"x": {"a":1,"a":2}, "y": true}}',
     ]
     bodies = [(100 + number, kind, body) for number, body in enumerate(damaged) for kind in ("drift", "estimate")]
     for _ in range(150):
@@ -277,7 +278,8 @@ def _reports(random: Random) -> list[dict]:
             "alert_detected": random.random() < 0.5,
         }
         body = random.choice([json.dumps(document, indent=2)] * 40 + damaged)
-        bodies.append((random.choice([1, 1, 1, 2, 3, None]), random.choice(["drift", "drift", "estimate", "Drift"]), body))
+        broker_id = random.choice([1, 1, 1, 2, 3, None])
+        bodies.append((broker_id, random.choice(["drift", "drift", "estimate", "Drift"]), body))
     return [
         {
             "report_id": report_id,

@@ -1,7 +1,6 @@
 """Each approximate report keeps its stated error, measured against exact values."""
 
 import numpy as np
-from pyspark.sql import functions as F
 from pytest import approx
 
 from plumbline.jobs.periodic import approx_monthly_quantiles

@@ -73,7 +73,8 @@ def test_a_small_shift_in_shares_is_significant_but_not_far(spark):
     assert (tested.method, tested.drift_detected) == ("chi2", True)
     measured = drift.column_drift(baseline, current, ["x"], approach="distances").first()
     assert (measured.score, measured.drift_detected) == (approx(0.079459, abs=1e-6), False)
-    assert drift.column_drift(baseline.union(column_of(spark, [None])), current, ["x"]).first().method == "jensen_shannon"
+    one_row_more = baseline.union(column_of(spark, [None]))
+    assert drift.column_drift(one_row_more, current, ["x"]).first().method == "jensen_shannon"
 
 
 def test_an_unknown_approach_is_refused(spark):

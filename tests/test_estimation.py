@@ -5,7 +5,8 @@ from pytest import approx
 
 from plumbline import Feature, ModelSpec
 from plumbline.credit import CREDIT
-from plumbline.operators.calibration import Calibration, calibration_need
+from plumbline.operators.calibration import Calibration
+from plumbline.operators.calibration_need import calibration_need
 from plumbline.operators.estimation import AucEstimator, score_counts
 from plumbline.operators.frames import local_frame
 from plumbline.operators.ranking import roc_auc, score_masses
@@ -69,7 +70,8 @@ def test_the_stacked_cross_validation_equals_one_fit_per_split(spark, data_dir):
     for held_out in (table[:, 2 + repeat] == fold for repeat in range(3) for fold in range(3)):
         raw, labels = table[held_out, :2].T
         calibrated = np.interp(raw, *brute_force.isotonic(*table[~held_out, :2].T)).round(12)
-        ece = [np.abs(np.bincount(np.minimum(q * 10, 9).astype(int), q - labels)).sum() / len(q) for q in (raw, calibrated)]
+        misses = [np.bincount(np.minimum(q * 10, 9).astype(int), q - labels) for q in (raw, calibrated)]
+        ece = [np.abs(per_bin).sum() / len(raw) for per_bin in misses]
         figures.append([*ece, *(np.mean((q - labels) ** 2) for q in (raw, calibrated))])
 
     row = calibration_need_decision(spark, data_dir).first()

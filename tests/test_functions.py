@@ -21,7 +21,8 @@ X = "x"
 
 
 def evaluate(spark, expression, values, sql_type="double") -> list:
-    return local_frame(spark, [(value,) for value in values], f"x {sql_type}").select(expression).toArrow()[0].to_pylist()
+    table = local_frame(spark, [(value,) for value in values], f"x {sql_type}")
+    return table.select(expression).toArrow()[0].to_pylist()
 
 
 def test_a_score_on_a_cut_takes_the_higher_level_and_an_invalid_one_none(spark):
@@ -55,7 +56,8 @@ def test_chi_squared_tail_equals_the_poisson_sum(spark, degrees):
 def test_kolmogorov_tail_equals_its_theta_form(spark):
     ts = [0.05, 0.2, 0.21, 0.5, 1.3581, 3.0]
     expected = [
-        1 - math.sqrt(2 * math.pi) / t * sum(math.exp(-((k * math.pi / t) ** 2) / 8) for k in range(1, 99, 2)) for t in ts
+        1 - math.sqrt(2 * math.pi) / t * sum(math.exp(-((k * math.pi / t) ** 2) / 8) for k in range(1, 99, 2))
+        for t in ts
     ]
     assert evaluate(spark, tails.kolmogorov_tail(F.col(X)), [*ts, None]) == approx([*expected, None], abs=1e-10)
 
@@ -76,7 +78,8 @@ def test_periods_are_utc_in_any_session(spark):
             [date(2025, 3, 31), date(2025, 3, 31), date(2025, 3, 1)],
             [date(1969, 12, 31), date(1969, 12, 29), date(1969, 12, 1)],
         ]
-        assert evaluate(spark, periods.hour_start(X), instants[:1], "timestamp") == [datetime(2025, 3, 31, 23, tzinfo=UTC)]
+        hours = evaluate(spark, periods.hour_start(X), instants, "timestamp")
+        assert hours == [instant.replace(minute=0, second=0, microsecond=0) for instant in instants]
 
 
 def test_limits_are_three_deviations_wide_and_clipped(spark):

@@ -43,7 +43,8 @@ def test_requests_are_logged_or_quarantined_exactly_once(spark, dirty, outputs):
         key: row["status"] for key, row in answers.items()
     }
     assert not logged.keys() & rejected.keys()
-    assert all(row[DAY] == row["received_at"].date() and row["prob"] == answers[key]["prob"] for key, row in logged.items())
+    for key, row in logged.items():
+        assert (row[DAY], row["prob"]) == (row["received_at"].date(), answers[key]["prob"])
     for key, (body, errors) in enumerate(odd_tables.REQUEST_BODIES.items()):
         assert not errors or (rejected[key]["body"], rejected[key]["errors"]) == (body, errors)
 

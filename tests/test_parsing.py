@@ -50,7 +50,8 @@ def test_strictness_agrees_with_python_on_randomly_damaged_json(spark):
         body = original
         for _ in range(random.randint(1, 3)):
             at = random.randrange(len(body) + 1)
-            body = body[:at] + random.choice(["", "", "NaN", *"{}[]\"',:\\ \t\f\n0.e-+/"]) + body[at + random.randrange(3) :]
+            insertion = random.choice(["", "", "NaN", *"{}[]\"',:\\ \t\f\n0.e-+/"])
+            body = body[:at] + insertion + body[at + random.randrange(3) :]
         bodies.append(body)
 
     body = F.col("body")

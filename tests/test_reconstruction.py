@@ -75,6 +75,7 @@ def test_chunk_errors_of_the_wide_table(spark, data_dir, large):
 def test_the_saved_model_describes_the_baseline_and_can_be_applied(spark, data_dir, outputs):
     sides = cohorts(data_dir)
     pca = Pca(sides["baseline"])
+    attributes = zip(BUREAU_ATTRIBUTES, pca.center, pca.spread, pca.components.T, strict=True)
     expected = [
         {
             "attribute": name,
@@ -84,7 +85,7 @@ def test_the_saved_model_describes_the_baseline_and_can_be_applied(spark, data_d
             "n_components": len(pca.components),
             "explained_share": float(pca.explained_share),
         }
-        for name, center, spread, loadings in zip(BUREAU_ATTRIBUTES, pca.center, pca.spread, pca.components.T, strict=True)
+        for name, center, spread, loadings in attributes
     ]
     assert_same_rows(fit_reconstruction_model(spark, data_dir, outputs.root), expected)
 
