@@ -5,6 +5,7 @@ import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +21,11 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """An array constant that is one node in the plan, however long it is."""
+    return F.lit(np.fromiter(values, np.float64))
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value as a double, or null where it is missing: null, NaN or infinite."""
     number = column(value).cast("double")

@@ -32,16 +32,13 @@ def estimate_summary_table(outputs: Outputs) -> Snapshot:
 
 def publish_drift_check(baseline: DataFrame, current: DataFrame, spec: ModelSpec, outputs: Outputs) -> DataFrame:
     """Write ``column_drift``, ``data_quality`` and the JSON ``drift_summary``, which is returned as read back."""
-    require_columns(baseline, [spec.baseline_id, *spec.names], "baseline")
-    require_columns(current, [spec.prediction_id, *spec.names], "current data")
-    rows = stack_sides(
-        baseline.select(F.col(spec.baseline_id).alias("id"), *spec.names),
-        current.select(F.col(spec.prediction_id).alias("id"), *spec.names),
-    )
+    require_columns(baseline, spec.names, "baseline")
+    require_columns(current, spec.names, "current data")
+    rows = stack_sides(baseline.select(*spec.names), current.select(*spec.names))
     verdicts, _ = side_by_side(
         outputs.spark,
         lambda: outputs.snapshot("column_drift").replace(column_drift(baseline, current, spec.names, spec.categorical)),
-        lambda: outputs.snapshot("data_quality").replace(quality.feed_health(rows, spec, "id", ["side"])),
+        lambda: outputs.snapshot("data_quality").replace(quality.feed_health(rows, spec, ["side"])),
     )
     return drift_summary_table(outputs).replace(dataset_drift(verdicts.read())).read()
 

@@ -11,6 +11,7 @@ from plumbline.functions.periods import utc_date
 from plumbline.operators import quality
 from plumbline.operators.drift import USUAL, dataset_drift, distance_drift, with_dataset_verdict
 from plumbline.operators.estimation import AucEstimator, score_counts
+from plumbline.operators.frames import join_per_feature
 from plumbline.operators.monitor_state import summary_limits
 from plumbline.operators.predictions import recent_window, with_valid_score
 from plumbline.plans.inputs import DAY, Inputs
@@ -31,9 +32,9 @@ def check_day(baseline: DataFrame, log: DataFrame, spec: ModelSpec, day: date |
     window = recent_window(log, spec, datetime.combine(day + timedelta(days=1), time(), UTC)) if day else log.limit(0)
     baseline, window = (with_valid_score(df, spec) for df in (baseline, window))
     ranges = quality.range_violations(window, {"baseline": quality.observed_ranges(baseline, columns)})
+    outside = ranges.selectExpr("feature", "n_below + n_above AS n_outside")
     return (
-        _drift(baseline, window, spec, columns, [])
-        .join(F.broadcast(ranges.selectExpr("feature", "n_below + n_above AS n_outside")), "feature")
+        join_per_feature(_drift(baseline, window, spec, columns, []), outside)
         .withColumn("run_day", F.lit(day).cast("date"))
         .selectExpr(
             "run_day",
@@ -65,7 +66,7 @@ def daily_alerts(baseline: DataFrame, log: DataFrame, spec: ModelSpec) -> DataFr
         'missing_rate', feature, missing_rate, missing_rate > upper_threshold
     ) AS (monitor, item, figure, alert)"""
     of_columns = (
-        verdicts.join(F.broadcast(limits), "feature", "left")
+        join_per_feature(verdicts, limits)
         .withColumn("missing_rate", F.expr("(n_rows - n_values) / n_rows"))
         .selectExpr(DAY, checks)
     )
@@ -110,7 +111,7 @@ def daily_drift_backfill(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def daily_quality_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the ``daily_quality`` history: missing and invalid cells, lost or stuck features, and duplicates."""
-    days = quality.feed_health(Inputs(spark, data_dir).log(DAY), CREDIT, CREDIT.prediction_id, [DAY])
+    days = quality.feed_health(Inputs(spark, data_dir).log(DAY), CREDIT, [DAY], CREDIT.prediction_id)
     return Outputs(spark, output_dir).history("daily_quality", DAY).replace_partitions(days).read()
 
 

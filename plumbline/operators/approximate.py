@@ -6,10 +6,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.curves import double_array
-from plumbline.functions.values import finite
+from plumbline.functions.values import double_array, finite
 from plumbline.kernels.grids import STEP_SCHEMA, count_steps
-from plumbline.operators.frames import as_doubles, describe, feature_frame, keyed_schema, melt, melt_sides
+from plumbline.operators.frames import (
+    as_doubles,
+    describe,
+    feature_frame,
+    join_per_feature,
+    keyed_schema,
+    melt,
+    melt_sides,
+)
 from plumbline.operators.ordering import up_to_here
 from plumbline.operators.profile import QUARTILES
 from plumbline.operators.ranking import bounded_roc_auc
@@ -52,9 +59,9 @@ def approx_ks(
         "feature", f"explode(sequence(0, {2 * points})) AS step", "0L AS n"
     )
     expected = _shares(counts(baseline, []).union(every_step), ["feature"])
+    usual = expected.selectExpr("feature", "step", "struct(below, upto) AS usual")
     return (
-        _shares(counts(current, by), [*by, "feature"])
-        .join(F.broadcast(expected.selectExpr("feature", "step", "struct(below, upto) AS usual")), ["feature", "step"])
+        join_per_feature(_shares(counts(current, by), [*by, "feature"]), usual, ["feature", "step"])
         .groupBy(*by, "feature")
         .agg(
             F.expr("sum(n) AS n_values"),

@@ -8,15 +8,15 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.curves import double_array, interpolate, last_at_most
-from plumbline.functions.values import double
+from plumbline.functions.values import double, double_array
+from plumbline.operators.curves import with_interpolated, with_last_at_most
 from plumbline.operators.frames import local_frame
 from plumbline.operators.ranking import score_masses
 
 KNOT_SCHEMA = "score double, rate double"
 
 # Up to this many knots are constants in the plan. A longer curve is joined to the rows page by page.
-MAX_INLINE_KNOTS = 50_000
+MAX_INLINE_KNOTS = 4_096
 KNOTS_PER_PAGE = 256
 
 
@@ -44,15 +44,16 @@ class Calibration:
             return df.withColumn(into, double(None))
         if size <= MAX_INLINE_KNOTS:
             xs, ys = double_array(self.scores), double_array(self.rates)
-            return df.withColumn(into, interpolate(xs, ys, F.col(score), size))
+            return with_interpolated(df, xs, ys, F.col(score), size, into)
 
         # Neighbouring pages share a knot, so the segment around any score lies within one page.
         spans = [slice(start, start + KNOTS_PER_PAGE + 1) for start in range(0, size, KNOTS_PER_PAGE)]
         rows = [(page, self.scores[span], self.rates[span]) for page, span in enumerate(spans)]
         pages = local_frame(df.sparkSession, rows, "_page int, _scores array<double>, _rates array<double>")
-        page = last_at_most(double_array(self.scores[::KNOTS_PER_PAGE]), F.col(score), len(spans))
-        rate = interpolate(F.col("_scores"), F.col("_rates"), F.col(score), KNOTS_PER_PAGE + 1)
-        return df.withColumn("_page", page).join(pages, "_page").select(*df.columns, rate.alias(into))
+        paged = with_last_at_most(df, double_array(self.scores[::KNOTS_PER_PAGE]), F.col(score), len(spans), "_page")
+        xs, ys = F.col("_scores"), F.col("_rates")
+        calibrated = with_interpolated(paged.join(pages, "_page"), xs, ys, F.col(score), KNOTS_PER_PAGE + 1, into)
+        return calibrated.drop(*pages.columns)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(pa.table({"score": self.scores, "rate": self.rates}), KNOT_SCHEMA)

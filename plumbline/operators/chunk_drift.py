@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.values import equal_width_bin, finite
 from plumbline.kernels.chunk_gaps import GAP_SCHEMA, Landmarks, bound_gaps, landmarks
+from plumbline.operators.categories import compare_categories
 from plumbline.operators.chunks import CHUNK
-from plumbline.operators.comparison import compare_distributions
 from plumbline.operators.frames import as_doubles, describe, keyed_schema
 from plumbline.operators.ordering import running_totals
 from plumbline.session import materialize
@@ -56,7 +56,7 @@ def chunk_js(
     numeric = [name for name in columns if name not in categorical]
     shapes = describe(baseline, numeric, n=F.count, low=F.min, high=F.max, skew=F.skewness) if numeric else {}
     bins = {name: _doane_bin(name, shape) for name, shape in shapes.items() if shape.n >= 3 and shape.low < shape.high}
-    compared = compare_distributions(baseline.withColumns(bins), chunked.withColumns(bins), columns, [*by, CHUNK])
+    compared = compare_categories(baseline.withColumns(bins), chunked.withColumns(bins), columns, [*by, CHUNK])
     return compared.select(*by, CHUNK, "feature", (F.col("jensen_shannon") / math.sqrt(math.log(2))).alias("distance"))
 
 

@@ -22,12 +22,13 @@ def assign_chunks(
     size: int,
     by: Sequence[str] = (),
     short_last: Literal["keep", "drop", "merge"] = "keep",
+    has_copies: bool = False,
 ) -> DataFrame:
     """Cut each group into chunks of ``size`` consecutive rows, adding ``position`` and ``chunk_index``, both from 0.
 
     A last chunk with fewer rows is kept, dropped, or merged into the chunk before it.
     """
-    chunked = number_rows(df, order_by, by).withColumn(CHUNK, F.expr(f"position DIV {size}"))
+    chunked = number_rows(df, order_by, by, has_copies).withColumn(CHUNK, F.expr(f"position DIV {size}"))
     full_chunks = F.expr(f"group_size DIV {size}")
     if short_last == "drop":
         chunked = chunked.where(F.col(CHUNK) < full_chunks)
@@ -44,7 +45,7 @@ def chunk_baseline(baseline: DataFrame, spec: ModelSpec, columns: Sequence[str])
 
 def chunk_log(log: DataFrame, spec: ModelSpec, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     order = [spec.logged_at, spec.prediction_id]
-    return assign_chunks(log.select(*by, *order, *columns), order, spec.chunk_size, by)
+    return assign_chunks(log.select(*by, *order, *columns), order, spec.chunk_size, by, has_copies=True)
 
 
 def chunk_sides(baseline: DataFrame, log: DataFrame, spec: ModelSpec, columns: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +54,7 @@ def chunk_sides(baseline: DataFrame, log: DataFrame, spec: ModelSpec, columns: S
         baseline.select(F.col(spec.baseline_id).alias("id"), *columns),
         log.select(F.col(spec.prediction_id).alias("id"), spec.logged_at, *columns),
     )
-    return assign_chunks(rows, [spec.logged_at, "id"], spec.chunk_size, ["side"])
+    return assign_chunks(rows, [spec.logged_at, "id"], spec.chunk_size, ["side"], has_copies=True)
 
 
 def chunk_extents(chunked: DataFrame, spec: ModelSpec) -> DataFrame:

@@ -106,6 +106,6 @@ def rates_by_score(baseline: DataFrame, current: DataFrame, spec: ModelSpec, by:
     observed = current.groupBy(*by, tenth).agg(
         F.count("*").alias("n_labelled"), F.avg(spec.score).alias("mean_score"), F.avg(spec.label).alias("rate")
     )
-    return observed.join(F.broadcast(expected), "bin", "left").selectExpr(
+    return observed.join(expected, "bin", "left").selectExpr(
         *observed.columns, "baseline_rate", "rate - baseline_rate AS rate_change"
     )

@@ -25,7 +25,7 @@ from plumbline.kernels.distances import (
     summarize_slice,
 )
 from plumbline.kernels.slices import MISSING_SLICE, PIECE_SCHEMA, Cuts, cuts_at, pack
-from plumbline.operators.frames import as_doubles, keyed_schema, local_frame
+from plumbline.operators.frames import as_doubles, broadcast_if_small, join_per_feature, keyed_schema, local_frame
 from plumbline.operators.ordering import up_to_here
 from plumbline.session import materialize, parallelism
 
@@ -58,7 +58,8 @@ def compare_distributions(
     rows = as_doubles(current, columns, ["false AS _baseline", *by]).unionByName(
         as_doubles(baseline, columns, ["true AS _baseline"]), allowMissingColumns=True
     )
-    cuts = _balanced_cuts(rows, columns)
+    n_rows = rows.count()
+    cuts = _balanced_cuts(rows, n_rows, columns)
     keys = ["_baseline", *by]
     packed = rows.mapInArrow(lambda batches: pack(batches, keys, cuts), keyed_schema(rows, keys, PIECE_SCHEMA))
     pieces = materialize(packed)
@@ -66,14 +67,13 @@ def compare_distributions(
     missing = pieces.where((F.col("_slice") == MISSING_SLICE) & ~F.col("_baseline"))
 
     outlines = _outlines(present.where("_baseline"), list(cuts.values()))
-    parts = _measure(present, outlines, by).unionByName(
+    parts = _measure(present, outlines, by, may_crowd=bool(by) and n_rows > MAX_SLICE_ROWS).unionByName(
         missing.select(*by, "_column", F.col("_n").alias("_missing")), allowMissingColumns=True
     )
     return _combine(parts, dict(zip(columns, outlines, strict=True)), by)
 
 
-def _balanced_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, Cuts]:
-    n_rows = rows.count()
+def _balanced_cuts(rows: DataFrame, n_rows: int, columns: Sequence[str]) -> dict[str, Cuts]:
     n_values = n_rows * len(columns)
     wanted = n_values / (_SLICES_PER_TASK * parallelism(rows.sparkSession))
     slice_rows = max(min(wanted, MAX_SLICE_ROWS), MIN_SLICE_ROWS, n_values / MAX_SLICES)
@@ -100,9 +100,9 @@ def _outlines(baseline_pieces: DataFrame, cuts: Sequence[Cuts]) -> list[Outline]
 def _cells(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) -> DataFrame:
     """Split each group's value axis into cells, each of which answers for the slices ``_first`` to ``_last``.
 
-    A slice in which the group has values is a cell. A run of slices in which it has none is a single cell too, so the
-    number of cells is limited by the number of values and not by groups times slices. That cell is sent to the only
-    slice of the run whose detail matters: the one where the baseline overtakes the group.
+    A slice in which the group has values is a cell. A run of slices in which it has none, a *gap*, is a single cell
+    too, so the number of cells is limited by the number of values and not by groups times slices. A gap is sent to the
+    only one of its slices whose detail matters: the one where the baseline overtakes the group.
     """
 
     @F.arrow_udf("int")
@@ -122,19 +122,39 @@ def _cells(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) ->
         .withColumn("_overtaking", overtaking_slice("_column", F.expr("_before / _total")))
     )
     top_slice = f"array({', '.join(str(len(baseline.cuts.edges)) for baseline in outlines)})[_column]"
-    occupied = f"""struct(_slice, _shards, IF(_before = 0, 0, _slice) AS _first,
+    occupied = f"""struct(false AS _gap, _slice, _shards, IF(_before = 0, 0, _slice) AS _first,
                           IF(_before + _n = _total, {top_slice}, _slice) AS _last)"""
-    gap = """struct(least(greatest(_overtaking, _previous + 1), _slice - 1) AS _slice, 1 AS _shards,
+    gap = """struct(true AS _gap, least(greatest(_overtaking, _previous + 1), _slice - 1) AS _slice, 1 AS _shards,
                     _previous + 1 AS _first, _slice - 1 AS _last)"""
     cells = f"inline(IF(_previous + 1 < _slice, array({gap}, {occupied}), array({occupied})))"
     return placed.select(*group, "_before", "_total", F.expr(cells))
 
 
-def _measure(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) -> DataFrame:
-    cells = _cells(pieces.where(~F.col("_baseline")), outlines, by)
+def _relieve_crowded_slices(cells: DataFrame, baseline_pieces: DataFrame) -> DataFrame:
+    """Give extra shards, each with a copy of the baseline's slice, to the slices that too many gaps are sent to.
+
+    Every group of two values, for one, asks where the baseline reaches a half. A copy is made per slice's worth of
+    gaps, so the copies add no more work than the gaps themselves.
+    """
+    place = ["_column", "_slice"]
+    demand = cells.where("_gap").groupBy(*place).agg(F.expr(f"int(count(*) / {MAX_SLICE_ROWS}) AS _extra"))
+    crowded = broadcast_if_small(demand.where("_extra > 0"))
+    shard = F.expr("IF(_gap AND _extra > 0, -1 - pmod(_draw, _extra), _shard)")
+    copies = baseline_pieces.join(crowded, place).withColumn("_shard", F.expr("explode(sequence(-_extra, -1))"))
+    return cells.join(crowded, place, "left").withColumn("_shard", shard).unionByName(copies, allowMissingColumns=True)
+
+
+def _measure(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str], may_crowd: bool) -> DataFrame:
+    def in_shards(rows: DataFrame) -> DataFrame:
+        draw = F.hash("_column", *by)
+        return rows.withColumns({"_draw": draw, "_shard": F.pmod(draw, F.col("_shards"))})
+
+    cells = in_shards(_cells(pieces.where("NOT _baseline"), outlines, by))
+    if may_crowd:
+        cells = _relieve_crowded_slices(materialize(cells), pieces.where("_baseline"))
     return (
-        pieces.unionByName(cells, allowMissingColumns=True)
-        .withColumn("_shard", F.pmod(F.hash("_column", *by), F.col("_shards")))
+        in_shards(pieces)
+        .unionByName(cells, allowMissingColumns=True)
         .groupBy("_column", "_slice", "_shard")
         .applyInArrow(lambda rows: measure_slice(rows, by, outlines), keyed_schema(pieces, by, PART_SCHEMA))
     )
@@ -164,7 +184,7 @@ def _combine(parts: DataFrame, outlines: Mapping[str, Outline], by: Sequence[str
         "chi2": f"IF(_new = 0, (_fit + {absent}) * _n, NULL)",
         "homogeneity": f"(_homogeneity * n_baseline + {absent}) * _n",
     }
-    return totals.join(F.broadcast(facts), "_column").selectExpr(
+    return join_per_feature(totals, facts, ["_column"]).selectExpr(
         *by,
         "feature",
         "_n + _missing AS n_rows",

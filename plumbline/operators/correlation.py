@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import finite
-from plumbline.operators.frames import local_frame
+from plumbline.operators.frames import join_per_feature, local_frame
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
@@ -47,8 +47,7 @@ def correlation_shift(baseline: DataFrame, current: DataFrame, columns: Sequence
     names = ["feature_a", "feature_b"]
     expected = correlations(baseline, pairs).selectExpr(*names, "correlation AS baseline_corr")
     return (
-        correlations(current, pairs, by)
-        .join(F.broadcast(expected), names, "left")
+        join_per_feature(correlations(current, pairs, by), expected, names)
         .selectExpr(*by, *names, "n_pairs", "baseline_corr", "correlation AS current_corr")
         .withColumn("corr_change", F.expr("current_corr - baseline_corr"))
     )

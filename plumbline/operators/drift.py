@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from plumbline.functions.scores import RISK_LEVELS, risk_level
 from plumbline.functions.tails import chi_squared_tail, kolmogorov_tail, normal_two_sided_tail
 from plumbline.functions.values import equal_width_bin, finite, holds
+from plumbline.operators.categories import compare_categories
 from plumbline.operators.comparison import compare_distributions
-from plumbline.operators.frames import BASELINE, CURRENT, describe, local_frame, melt, stack_sides
+from plumbline.operators.frames import BASELINE, CURRENT, describe, join_per_feature, local_frame, melt, stack_sides
 from plumbline.spec import ModelSpec
 
 # The Wasserstein distance is measured in baseline deviations, which count as at least this large.
@@ -75,7 +76,7 @@ def chi2_test(
 
     A category that the baseline lacks is impossible under those shares: the statistic is null and the p-value 0.
     """
-    compared = compare_distributions(baseline, current, columns, by).withColumn("p", _chi2_p_value(F.col("chi2")))
+    compared = compare_categories(baseline, current, columns, by).withColumn("p", _chi2_p_value(F.col("chi2")))
     counts = ["n_values AS n_current", "n_distinct AS n_categories", "n_new"]
     statistic = "IF(n_distinct > 1, chi2, NULL) AS statistic"
     return thresholds.with_test_verdict(compared.selectExpr(*by, "feature", *counts, statistic, "p"))
@@ -145,9 +146,9 @@ def binned_js_drift(
 
     names = [variant[0] for variant in variants]
     meanings = local_frame(baseline.sparkSession, variants, "feature string, source string, bins int")
+    compared = compare_categories(baseline.withColumns(binned), current.withColumns(binned), names)
     return (
-        compare_distributions(baseline.withColumns(binned), current.withColumns(binned), names)
-        .join(F.broadcast(meanings), "feature")
+        join_per_feature(compared, meanings)
         .where(f"bins IS NOT NULL OR n_distinct <= {MAX_UNBINNED_VALUES}")
         .groupBy(F.col("source").alias("feature"))
         .agg(

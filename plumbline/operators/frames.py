@@ -69,6 +69,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
+def join_per_feature(df: DataFrame, facts: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
+    """Add facts that have a fixed number of rows per feature. The schema bounds their size, so they are broadcast."""
+    added = [name for name in facts.columns if name not in keys]
+    return df.join(F.broadcast(facts), list(keys), "left").select(*df.columns, *added)
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys in which null is a group like any other."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import ColumnOrName, clip, column, double, holds
-from plumbline.operators.frames import BASELINE, side
+from plumbline.operators.frames import BASELINE, join_per_feature, side
 from plumbline.session import materialize
 
 DEVIATIONS = 3
@@ -62,13 +62,13 @@ def with_alerts(
 ) -> DataFrame:
     """Add the limits of the baseline side's chunks, and an ``alert``, to the chunks of both sides.
 
-    ``by`` tells the series apart by feature or metric. The limits have one row per series, so they are broadcast.
+    ``by`` tells the series apart by feature or metric.
     """
     figures = materialize(figures)
     names = ["lower_threshold", "upper_threshold"]
     limits = control_limits(side(figures, BASELINE), figure, by, lowest, highest, deviations).select(*by, *names)
     if by:
-        limited = figures.join(F.broadcast(limits), list(by), "left").select(*figures.columns, *names)
+        limited = join_per_feature(figures, limits, by)
     else:
         limited = figures.withColumns({name: double(value) for name, value in limits.first().asDict().items()})
     if upper_only:

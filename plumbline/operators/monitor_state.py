@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumbline.operators.chunk_drift import chunk_ks
 from plumbline.operators.chunks import CHUNK, as_metrics, chunk_baseline, chunk_log, summary_stats
 from plumbline.operators.estimation import auc_limits
-from plumbline.operators.frames import local_frame
+from plumbline.operators.frames import join_per_feature, local_frame
 from plumbline.operators.limits import TOLERANCE, control_limits, is_outside
 from plumbline.operators.profile import value_counts
 from plumbline.spec import ModelSpec
@@ -34,11 +34,8 @@ class MonitorState(NamedTuple):
     def check(self, log: DataFrame, spec: ModelSpec) -> DataFrame:
         """Every feature's metrics in every chunk of the log, with their limits and an ``alert``."""
         figures = _chunk_figures(chunk_log(log, spec, spec.names), self.distribution, spec)
-        return (
-            figures.join(F.broadcast(self.limits), ["feature", "metric"], "left")
-            .select(*figures.columns, "lower_threshold", "upper_threshold")
-            .withColumn("alert", is_outside("figure", tolerance=TOLERANCE))
-        )
+        limited = join_per_feature(figures, self.limits.drop("n_chunks", "center"), ["feature", "metric"])
+        return limited.withColumn("alert", is_outside("figure", tolerance=TOLERANCE))
 
 
 def summary_limits(baseline: DataFrame, spec: ModelSpec, metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:

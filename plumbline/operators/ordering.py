@@ -30,20 +30,22 @@ def up_to_here(by: Sequence[str], order_by: Sequence[ColumnOrName]) -> WindowSpe
     return Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = (), has_copies: bool = False
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
-    Rows may tie only if they are copies of each other. Each gets a serial number to tell it from its copies, so that a
-    flood of them spans many slices. The serials are given after a local sort, so a retried task gives the same ones.
+    Rows may tie only if they are copies of each other. With ``has_copies``, each gets a serial number to tell it from
+    its copies, so that a flood of them spans many slices. It is given after a local sort, so that a task that has to
+    run again gives the same numbers.
     """
     keys, serial = [*by, *order_by], F.monotonically_increasing_id()
-    ordered = materialize(
-        df.sortWithinPartitions(*keys)
-        .withColumn("_copy", serial)
-        .repartitionByRange(*keys, "_copy")
-        .sortWithinPartitions(*keys)
-        .select(*df.columns, F.spark_partition_id().alias(SLICE), serial.alias("_serial"))
-    )
+    if has_copies:
+        ranges = df.sortWithinPartitions(*keys).withColumn("_copy", serial).repartitionByRange(*keys, "_copy")
+    else:
+        ranges = df.repartitionByRange(*keys)
+    place = F.spark_partition_id().alias(SLICE), serial.alias("_serial")
+    ordered = materialize(ranges.sortWithinPartitions(*keys).select(*df.columns, *place))
     runs = ordered.groupBy(SLICE, *by).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
     earlier = F.sum("_size").over(up_to_here(by, [SLICE])) - F.col("_size")
     offsets = runs.select(

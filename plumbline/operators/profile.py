@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import equal_width_bin, finite
-from plumbline.operators.frames import describe, local_frame, melt, melt_sides, stack_sides
+from plumbline.operators.frames import describe, join_per_feature, local_frame, melt, melt_sides, stack_sides
 from plumbline.operators.ordering import summarize_counts
 
 QUARTILES = {"p25": 0.25, "p50": 0.50, "p75": 0.75}
@@ -84,4 +84,4 @@ def _count_bins(df: DataFrame, spans: Sequence[tuple], bins: int) -> DataFrame:
     numbered = [(number, *span) for number, span in enumerate(spans)]
     ranges = local_frame(df.sparkSession, numbered, "span int, edges string, feature string, low double, high double")
     every_bin = ranges.withColumn("bin", F.expr(f"explode(sequence(0, IF(low < high, {bins - 1}, 0)))"))
-    return every_bin.join(F.broadcast(counts), ["span", "bin"], "left")
+    return join_per_feature(every_bin, counts, ["span", "bin"])

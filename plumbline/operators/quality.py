@@ -143,25 +143,30 @@ def equal_rows(df: DataFrame, columns: Sequence[str], row_id: str, by: Sequence[
     )
 
 
-def feed_health(df: DataFrame, spec: ModelSpec, row_id: str, by: Sequence[str] = ()) -> DataFrame:
-    """One line per group: missing and out-of-range cells, features that are lost or stuck, and surplus rows."""
+def feed_health(df: DataFrame, spec: ModelSpec, by: Sequence[str] = (), row_id: str | None = None) -> DataFrame:
+    """One line per group: missing and out-of-range cells, features that are lost or stuck, and surplus rows.
+
+    With a ``row_id`` it also counts the rows that were redelivered, at the cost of one more shuffle.
+    """
+    if row_id:
+        combinations = equal_rows(df, spec.names, row_id, by)
+        redelivered = [F.expr("coalesce(sum(n_rows - n_ids), 0) AS redelivered_rows")]
+    else:
+        values = [finite(name).alias(name) for name in spec.names]
+        combinations, redelivered = df.groupBy(*by, *values).agg(F.count("*").alias("n_rows")), []
     copies = F.col("n_rows")
 
     def cells(conditions: Sequence[Column]) -> Column:
         return or_zero(F.sum(copies * add_up(F.when(condition, 1).otherwise(0) for condition in conditions)))
 
-    return (
-        equal_rows(df, spec.names, row_id, by)
-        .groupBy(*by)
-        .agg(
-            F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
-            cells([F.isnull(name) for name in spec.names]).alias("missing_cells"),
-            cells([feature.out_of_range(F.col(feature.name)) for feature in spec.features]).alias("invalid_cells"),
-            names_where({name: F.min(name).isNull() for name in sorted(spec.names)}).alias("empty_features"),
-            names_where({name: F.min(name) == F.max(name) for name in sorted(spec.names)}).alias("constant_features"),
-            F.expr("coalesce(sum(n_rows - 1), 0) AS duplicate_rows"),
-            F.expr("coalesce(sum(n_rows - n_ids), 0) AS redelivered_rows"),
-        )
+    return combinations.groupBy(*by).agg(
+        F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
+        cells([F.isnull(name) for name in spec.names]).alias("missing_cells"),
+        cells([feature.out_of_range(F.col(feature.name)) for feature in spec.features]).alias("invalid_cells"),
+        names_where({name: F.min(name).isNull() for name in sorted(spec.names)}).alias("empty_features"),
+        names_where({name: F.min(name) == F.max(name) for name in sorted(spec.names)}).alias("constant_features"),
+        F.expr("coalesce(sum(n_rows - 1), 0) AS duplicate_rows"),
+        *redelivered,
     )
 
 

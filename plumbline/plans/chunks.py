@@ -10,7 +10,7 @@ from plumbline.operators import chunk_drift, chunks
 from plumbline.operators.chunks import CHUNK, SIDE_AND_CHUNK
 from plumbline.operators.drift import KS_LIMIT
 from plumbline.operators.estimation import AucEstimator, realized_chunk_auc
-from plumbline.operators.frames import BASELINE, CURRENT, feature_frame
+from plumbline.operators.frames import BASELINE, CURRENT, feature_frame, join_per_feature
 from plumbline.operators.limits import TOLERANCE, with_alerts
 from plumbline.operators.profile import value_counts
 from plumbline.operators.reconstruction import ReconstructionModel
@@ -92,7 +92,7 @@ def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     alert = F.col("statistic") - KS_LIMIT > TOLERANCE
     onsets = chunks.alert_onset(_ks(data, chunked).withColumn("alert", alert).join(starts, CHUNK))
     features = feature_frame(spark, CREDIT.names)
-    return features.join(F.broadcast(onsets), "feature", "left").fillna(0, ["n_alerts", "longest_run"])
+    return join_per_feature(features, onsets).fillna(0, ["n_alerts", "longest_run"])
 
 
 def top_drifted_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Have the inputs or the scores drifted from the baseline? Redelivered rows count unless stated otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumbline.credit import BUREAU_ATTRIBUTES, CODED_FEATURES, CREDIT, LIVE_MODEL
 from plumbline.functions.periods import week_start
 from plumbline.functions.values import known_label, probability
 from plumbline.operators import attribution, correlation, drift, profile
-from plumbline.operators.frames import local_frame, stack_sides
+from plumbline.operators.frames import join_per_feature, local_frame, stack_sides
 from plumbline.operators.labels import with_labels
 from plumbline.operators.predictions import with_valid_score
 from plumbline.plans.inputs import MONTH, WEEK, Inputs
@@ -115,7 +114,7 @@ def important_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = [(rank, name, importance[name]) for rank, name in enumerate(top, start=1)]
     ranking = local_frame(spark, ranks, "importance_rank int, feature string, importance double")
     verdicts = drift.distance_drift(data.baseline(), data.log(), top or CREDIT.names, CREDIT.categorical)
-    return verdicts.join(F.broadcast(ranking), "feature").select(*ranking.columns, "distance", "drift_detected")
+    return join_per_feature(ranking, verdicts.select("feature", "distance", "drift_detected"))
 
 
 def score_shift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

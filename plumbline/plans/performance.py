@@ -119,7 +119,7 @@ def model_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = ranking.roc_auc(masses, by, {"prob_sum": sigmoid(F.col("score")) * F.col("n")})
     versions = local_frame(spark, [(model.version,) for model in models], "model_version string")
     return (
-        versions.join(F.broadcast(totals), by, "left")
+        versions.join(totals, by, "left")
         .selectExpr(*by, "coalesce(n, 0) AS n_records", "prob_sum / n AS mean_prob", "roc_auc")
         .withColumn("passed", holds(F.col("roc_auc") >= RELEASE_AUC))
     )

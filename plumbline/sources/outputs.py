@@ -42,6 +42,12 @@ class _Table:
             found = [match for match in found if match[1] in touched]
         return sorted(found, key=lambda match: _number(match[0]))
 
+    def _evenly(self, df: DataFrame) -> DataFrame:
+        """Bring each partition's rows together to keep files few, while still sharing a large one among tasks."""
+        if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return df.hint("rebalance", *self.partition_by)
+        return df.repartitionByRange(*self.partition_by, F.hash(*df.columns))
+
     def _write(self, df: DataFrame) -> None:
         last = max((_number(version) for (version,) in find(self.spark, self.path, "version=*")), default=0)
         write_files(df, f"{self.path}/version={last + 1}", self.format, self.partition_by)
@@ -78,7 +84,7 @@ class History(_Table):
 
     def replace_partitions(self, df: DataFrame) -> Self:
         if self.large:
-            self._write(df.hint("rebalance", *self.partition_by))
+            self._write(self._evenly(df))
         else:
             # Opening a file costs more than a few rows do, so tiny partitions are not left to a single task.
             self._write(df.repartition(parallelism(self.spark), F.hash(*self.partition_by)))
@@ -87,7 +93,7 @@ class History(_Table):
     def upsert(self, df: DataFrame, key: Sequence[str]) -> Self:
         """Add rows, replacing stored rows with the same key. A key never changes its partition."""
         kept = self.read_periods_of(df).join(df.select(*key), list(key), "left_anti")
-        return self.replace_partitions(df.unionByName(kept))
+        return self.replace_partitions(kept.select(*df.columns).union(df))
 
     def read(self) -> DataFrame:
         return self._read_newest(self._partitions())
@@ -115,7 +121,7 @@ class Journal(_Table):
         self.schema = df.schema
         stored = self._read(self._partitions(periods_of=df))
         new = df.join(stored.select(*self.key), list(self.key), "left_anti").select(*df.columns)
-        self._write(new.hint("rebalance", *self.partition_by))
+        self._write(self._evenly(new))
         return self
 
     def read(self) -> DataFrame:

@@ -19,7 +19,7 @@ from plumbline.session import materialize
 from plumbline.sources.outputs import History, Outputs
 from plumbline.sources.tables import LOAN_OUTCOMES, PREDICTION_LOG
 from plumbline.spec import ModelSpec
-from plumbline.streaming.runner import start
+from plumbline.streaming.runner import LARGE_STATE, start
 
 
 def daily_confusion_table(outputs: Outputs) -> History:
@@ -47,7 +47,7 @@ def keep_labelled_predictions(
         days = table.read_periods_of(changed).groupBy(WEEK, DAY).agg(*cell_counts(spec), waiting)
         daily_confusion_table(outputs).replace_partitions(days)
 
-    return start(matches, write, outputs, "labelled_predictions", every, mode="update", large_state=True)
+    return start(matches, write, outputs, "labelled_predictions", every, "update", LARGE_STATE)
 
 
 def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,26 @@
 """Starting a stream whose batches are written by a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.sources.outputs import Outputs
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Every partition of the state writes files in every batch, so state of one row per hour gets just a few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State that grows with the data stays off the heap, and each batch uploads only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = Lock()
 
 
 def start(
@@ -18,12 +30,12 @@ def start(
     name: str,
     every: str | None,
     mode: str = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that records its progress under ``progress/<name>``.
 
-    With an interval such as ``every="1 minute"`` it runs until stopped; without one it ends when it has caught up.
-    ``large_state`` keeps the state in RocksDB instead of on the executors' heaps.
+    With an interval such as ``every="15 minutes"`` it runs until stopped; without one it ends when it has caught up.
+    ``settings`` apply to this query alone: it copies the session's settings as it starts, and they are then put back.
     """
     writer = (
         stream.writeStream.outputMode(mode)
@@ -31,14 +43,16 @@ def start(
         .option("checkpointLocation", outputs.path(f"progress/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    if not large_state:
-        return writer.start()
-
-    # A query copies the session's settings when it starts, so the choice need not outlast this call.
-    settings = stream.sparkSession.conf
-    previous = settings.get(_STATE_STORE)
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        settings.set(_STATE_STORE, previous)
+    session, settings = stream.sparkSession.conf, settings or {}
+    with _starting:
+        previous = {key: session.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                session.set(key, value)
+            return writer.start()
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    session.unset(key)
+                else:
+                    session.set(key, value)

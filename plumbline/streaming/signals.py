@@ -18,7 +18,7 @@ from plumbline.session import materialize
 from plumbline.sources.outputs import History, Outputs
 from plumbline.sources.tables import PREDICTION_LOG
 from plumbline.spec import ModelSpec
-from plumbline.streaming.runner import start
+from plumbline.streaming.runner import SMALL_STATE, start
 
 ROLLING_HOURS = 24
 
@@ -63,7 +63,7 @@ def keep_hourly_stats(
         table.upsert(materialize(rows), ["hour_start", "feature"])
 
     hours = summary_stats(log.withColumn("hour_start", hour_start(spec.logged_at)), spec.names, ["hour_start"])
-    return start(hours, write, outputs, "hourly_stats", every, mode="update")
+    return start(hours, write, outputs, "hourly_stats", every, "update", SMALL_STATE)
 
 
 def keep_rolling_risk_mix(
@@ -90,7 +90,7 @@ def keep_rolling_risk_mix(
 
     hours = scored(log, spec).groupBy(hour_start(spec.logged_at).alias("hour_start"))
     hourly_counts = hours.agg(*[count.alias(name) for name, count in counts.items()])
-    return start(hourly_counts, write, outputs, "rolling_risk_mix", every, mode="complete")
+    return start(hourly_counts, write, outputs, "rolling_risk_mix", every, "complete", SMALL_STATE)
 
 
 def stream_hourly_summary_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from plumbline.operators import drift
+from plumbline.operators import comparison, drift
 from plumbline.operators.comparison import compare_distributions
 from plumbline.operators.frames import local_frame
 from tests import brute_force
@@ -50,6 +50,25 @@ def test_distances_are_exact_for_groups_of_every_size(spark, large):
             assert row[measure] == (None if value is None else approx(value, rel=1e-9)), (group, name, measure)
 
 
+def test_no_task_is_crowded_by_a_tail_of_tiny_groups_or_a_frequent_value(spark, large, monkeypatch):
+    measure, most_rows = comparison.measure_slice, 6 * comparison.MAX_SLICE_ROWS
+
+    def measure_within_limit(rows, keys, outlines):
+        if rows.num_rows > most_rows:
+            raise MemoryError(f"{rows.num_rows} rows in one task")
+        return measure(rows, keys, outlines)
+
+    monkeypatch.setattr(comparison, "measure_slice", measure_within_limit)
+    baseline = spark.range(1000).selectExpr("id / 999 AS x")
+    pairs = spark.range(3000).selectExpr("id AS g", "explode(array(0D, 0.75 + id / 12000)) AS x")
+
+    rows = keyed(compare_distributions(baseline, pairs, ["x"], ["g"]), "g")
+
+    for group in range(0, 3000, 50):
+        expected = brute_force.distances([n / 999 for n in range(1000)], [0, 0.75 + group / 12000])
+        assert rows[group]["wasserstein"] == approx(expected["wasserstein"], rel=1e-9)
+
+
 def test_a_table_is_at_no_distance_from_itself(spark, large):
     table = spark.range(1000).select(F.round(F.randn(1), 1).alias("x"))
     (row,) = records(compare_distributions(table, table, ["x"]))

@@ -9,8 +9,9 @@ from pytest import approx
 from plumbline import Feature, ModelSpec
 from plumbline.credit import CREDIT
 from plumbline.functions import periods, tails
-from plumbline.functions.curves import double_array, interpolate
 from plumbline.functions.scores import predicted_class, risk_level
+from plumbline.functions.values import double_array
+from plumbline.operators.curves import with_interpolated
 from plumbline.operators.frames import local_frame
 from plumbline.operators.limits import control_limits
 from plumbline.operators.scoring import LogisticModel, Term, predict
@@ -62,12 +63,14 @@ def test_kolmogorov_tail_equals_its_theta_form(spark):
     assert evaluate(spark, tails.kolmogorov_tail(F.col(X)), [*ts, None]) == approx([*expected, None], abs=1e-10)
 
 
-@pytest.mark.parametrize("size", [1, 2, 7, 8, 9])
+@pytest.mark.parametrize("size", [1, 2, 7, 8, 9, 40_000])
 def test_interpolation(spark, size):
     xs, ys = np.arange(size) ** 2.0, np.sqrt(np.arange(size))
     points = [-1.0, *xs, *(xs + 0.25), 1e9]
-    line = interpolate(double_array(xs), double_array(ys), F.col(X), size)
-    assert evaluate(spark, line, [*points, None]) == approx([*np.interp(points, xs, ys), None])
+    table = local_frame(spark, [(point,) for point in [*points, None]], "x double")
+    line = with_interpolated(table, double_array(xs), double_array(ys), F.col(X), size, "y")
+    assert [row.y for row in line.collect()] == approx([*np.interp(points, xs, ys), None])
+    assert line.where("y >= 0").count() == len(points)
 
 
 def test_periods_are_utc_in_any_session(spark):

@@ -73,7 +73,11 @@ def test_the_drift_check_replaces_its_json_summary(spark, sample, dirty, outputs
     verdicts = outputs.snapshot("column_drift").read().select("feature", "drift_detected")
     assert dict(verdicts.collect()) == summary.drift_by_column
     quality = keyed(outputs.snapshot("data_quality").read(), "side")
-    assert (quality["baseline"]["n_rows"], quality["current"]["redelivered_rows"]) == (1201, 470)
+    combinations = count(f"SELECT DISTINCT {', '.join(map(sql.finite, sql.FEATURES))} FROM prediction_log", dirty)
+    assert (quality["baseline"]["n_rows"], quality["current"]["duplicate_rows"]) == (1201, 1370 - combinations)
+    days = run_sql(daily_sql.DAILY_QUALITY_BACKFILL, dirty)
+    for name in ("n_rows", "missing_cells", "invalid_cells"):
+        assert quality["current"][name] == sum(days[name].to_pylist())
 
 
 def test_the_drift_check_fails_on_an_absent_feature(spark, dirty, tmp_path, outputs):

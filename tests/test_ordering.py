@@ -14,7 +14,7 @@ from tests.support import records, settings
 def test_a_flood_of_copies_is_numbered_by_many_tasks(spark):
     rows = spark.range(0, 3000, 1, 1).select(F.when(F.col("id") % 3 > 0, 1500).otherwise(F.col("id")).alias("key"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = records(number_rows(rows, ["key"]).withColumn("task", F.spark_partition_id()))
+        numbered = records(number_rows(rows, ["key"], has_copies=True).withColumn("task", F.spark_partition_id()))
 
     numbered.sort(key=lambda row: row["position"])
     assert [row["position"] for row in numbered] == list(range(3000))
