@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.values import finite
 from plumbline.operators.frames import rows_of, stack_sides
 from plumbline.operators.ordering import number_rows
-from plumbline.session import materialize
+from plumbline.session import materialize, side_by_side
 from plumbline.spec import ModelSpec
 
 CHUNK = "chunk_index"
@@ -49,12 +49,13 @@ def chunk_log(log: DataFrame, spec: ModelSpec, columns: Sequence[str], by: Seque
 
 
 def chunk_sides(baseline: DataFrame, log: DataFrame, spec: ModelSpec, columns: Sequence[str] = ()) -> DataFrame:
-    """Both sides, each chunked on its own, from one sort. Either side's id becomes ``id``."""
-    rows = stack_sides(
-        baseline.select(F.col(spec.baseline_id).alias("id"), *columns),
-        log.select(F.col(spec.prediction_id).alias("id"), spec.logged_at, *columns),
+    """Both sides, each chunked on its own. Either side's id becomes ``id``."""
+    first, second = side_by_side(
+        baseline.sparkSession,
+        lambda: chunk_baseline(baseline, spec, columns).withColumnRenamed(spec.baseline_id, "id"),
+        lambda: chunk_log(log, spec, columns).withColumnRenamed(spec.prediction_id, "id"),
     )
-    return assign_chunks(rows, [spec.logged_at, "id"], spec.chunk_size, ["side"], has_copies=True)
+    return stack_sides(first, second)
 
 
 def chunk_extents(chunked: DataFrame, spec: ModelSpec) -> DataFrame:

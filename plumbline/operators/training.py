@@ -57,6 +57,7 @@ def stratified_split(
         .withColumn("_wanted", quota - earlier)
         .where("_wanted BETWEEN 1 AND count")
     )
+    # At most one bucket per class is left to broadcast.
     boundaries = (
         drawn.join(F.broadcast(boundary_buckets), [label, "_bucket"])
         .withColumn("_rank", F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_draw")))

@@ -1,10 +1,16 @@
 """The description of a monitored model: its inputs, the roles of its columns and its thresholds."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Columns that the operators add beside the features.
+RESERVED_NAMES = frozenset(
+    {"chunk_index", "copies", "errors", "group_size", "id", "is_valid", "n_rows", "position", "side", "split", "status"}
+)
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -21,6 +27,10 @@ class Feature:
     maximum: float | None = None
     exclusive_minimum: bool = False
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII) or self.name.lower() in RESERVED_NAMES:
+            raise ValueError(f"Rename feature {self.name!r}: use a plain name other than {sorted(RESERVED_NAMES)}")
+
     @property
     def sql_type(self) -> str:
         return "int" if self.whole else "double"

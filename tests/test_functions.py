@@ -94,3 +94,9 @@ def test_limits_are_three_deviations_wide_and_clipped(spark):
 def test_a_spec_needs_distinct_features():
     with pytest.raises(ValueError, match="only once"):
         ModelSpec((Feature("a"), Feature("a")))
+
+
+@pytest.mark.parametrize("name", ["position", "Side", "_slice", "net income"])
+def test_a_feature_name_that_would_collide_is_refused(name):
+    with pytest.raises(ValueError, match="Rename"):
+        Feature(name)
