@@ -1,4 +1,4 @@
-"""The tables behind each broker's dashboard, from the archive of JSON summaries."""
+"""The cards of each broker's dashboard, from the archive of JSON summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,3 @@ def dashboard_status(spark: SparkSession, data_dir: str, output_dir: str | None
     unreadable = reports.where("NOT readable").select(*archive.columns)
     Outputs(spark, output_dir).snapshot("unreadable_reports").replace(unreadable)
     return dashboard.status_cards(reports, ["broker_id"])
-
-
-def feature_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each broker's drift status per feature, with how often and since when it has been flagged."""
-    reports = parse_summaries(on_all_cores(REPORT_ARCHIVE.read(spark, data_dir)))
-    return dashboard.feature_status_history(reports, ["broker_id"])

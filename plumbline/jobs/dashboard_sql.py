@@ -1,15 +1,7 @@
-"""The dashboard's tables in plain DuckDB SQL."""
+"""The dashboard's cards in plain DuckDB SQL."""
 
 from plumbline.plans import shared_sql as sql
 
-_REPORTS = f"""
-readable AS MATERIALIZED (FROM report_archive WHERE {sql.is_object("body")}),
-entries AS (
-    SELECT report_id, broker_id, written_at, e.key AS feature, arg_max(e.value::varchar, e.id) AS verdict
-    FROM readable,
-         json_each(if(json_type(body, '$.drift_by_column') = 'OBJECT', (body -> '$.drift_by_column'), '{{}}')) e
-    WHERE kind = 'drift' GROUP BY ALL)"""
-
 
 def _typed(report: str, key: str, json_types: str, sql_type: str) -> str:
     value = f"try_cast(({report}.body ->> '$.{key}') AS {sql_type})"
@@ -17,7 +9,7 @@ def _typed(report: str, key: str, json_types: str, sql_type: str) -> str:
 
 
 DASHBOARD_STATUS = f"""
-WITH {_REPORTS},
+WITH {sql.REPORTS},
 newest AS (
     FROM readable QUALIFY row_number() OVER (PARTITION BY broker_id, kind ORDER BY written_at DESC, report_id DESC) = 1)
 SELECT d.broker_id, d.report_id AS drift_report_id,
@@ -31,13 +23,3 @@ SELECT d.broker_id, d.report_id AS drift_report_id,
        {_typed("e", "alert_detected", "BOOLEAN", "boolean")} AS alert_detected
 FROM (FROM newest WHERE kind = 'drift') d
 LEFT JOIN (FROM newest WHERE kind = 'estimate') e ON e.broker_id IS NOT DISTINCT FROM d.broker_id"""
-
-FEATURE_STATUS_HISTORY = f"""
-WITH {_REPORTS},
-verdicts AS (
-    SELECT *, bool_and(verdict = 'true')
-              OVER (PARTITION BY broker_id, feature ORDER BY written_at DESC, report_id DESC) AS unbroken
-    FROM entries WHERE verdict IN ('true', 'false'))
-SELECT broker_id, feature, count(*) AS n_reports, {sql.how_many("verdict = 'true'")} AS n_drifted,
-       if(bool_or(unbroken), 'DRIFTED', 'STABLE') AS status, min(written_at) FILTER (unbroken) AS drifted_since
-FROM verdicts GROUP BY ALL"""

@@ -10,27 +10,7 @@ SELECT request_id, if(is_valid, 'scored', 'rejected') AS status, round(new_prob,
        {sql.risk_level("new_prob")} AS risk_level, if(is_valid, 'lr-v1', NULL) AS model_version
 FROM {sql.scored_by("checked", "lr-v1")}"""
 
-INGEST_SERVICE_LOG = f"""
-WITH lines AS (
-    SELECT line_id, trim(coalesce(raw_line, ''), ' ' || chr(13)) AS line, string_split(line, ',') AS part,
-           try_strptime(part[8], ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f']) AS instant
-    FROM service_log_lines),
-judged AS (
-    SELECT *, CASE
-        WHEN line = '' THEN 'blank'
-        WHEN line = '{",".join(sql.FEATURES)},prob,timestamp' THEN 'header'
-        WHEN len(part) = 8 AND year(instant) > 0
-         AND part[8] IN (strftime(instant, '%Y-%m-%dT%H:%M:%S'), strftime(instant, '%Y-%m-%dT%H:%M:%S.%f'))
-         AND list_bool_and([regexp_full_match(part[i], '(-?[0-9]{{1,9}})?') FOR i IN [1, 3, 6]])
-         AND list_bool_and([part[i] = '' OR regexp_full_match(part[i], '{sql.JSON_NUMBER}')
-                            AND coalesce(isfinite(try_cast(part[i] AS double)), false) FOR i IN [2, 4, 5, 7]])
-        THEN 'loaded' ELSE 'rejected' END AS status,
-        if(status = 'loaded', [try_cast(field AS double) FOR field IN part[1:7]], NULL) AS n
-    FROM lines)
-SELECT line_id, status, n[1]::int AS age, n[2] AS limit_bal, n[3]::int AS pay_delay, n[4] AS bill_amt, n[5] AS pay_amt,
-       n[6]::int AS education, n[7] AS prob,
-       if(status = 'loaded', make_timestamptz(epoch_us(instant)), NULL) AS logged_at
-FROM judged"""
+INGEST_SERVICE_LOG = sql.PARSED_LOG_LINES
 
 RESCORE_WITH_SAVED_MODEL = f"""
 SELECT DISTINCT prediction_id, new_prob, {sql.risk_level("new_prob")} AS new_level,

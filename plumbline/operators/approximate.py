@@ -1,6 +1,7 @@
 """Faster statistics with a stated error. Tasks reduce their rows to small summaries, and only those are shuffled."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +32,7 @@ def approx_column_profile(baseline: DataFrame, current: DataFrame, columns: Sequ
         F.count("value").alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.percentile_approx("value", list(QUARTILES.values()), 500).alias("quartiles"),
+        _quantiles(F.col("value"), QUARTILES.values(), rank_error=0.002).alias("quartiles"),
         F.expr("hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), 15) AS seen"),
     )
     quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
@@ -47,8 +48,8 @@ def approx_ks(
     each stretch between them. The distribution functions are compared at the steps' ends. Inside a stretch their gap
     can exceed that by no more than the baseline's share of the stretch.
     """
-    points = int(np.ceil(2 / max_error))
-    quantiles = describe(baseline, columns, grid=lambda value: _quantile_grid(value, points, accuracy=5 * points))
+    points = math.ceil(2 / max_error)
+    quantiles = describe(baseline, columns, grid=lambda value: _quantile_grid(value, points, rank_error=max_error / 5))
     grids = {name: np.unique(quantiles[name].grid if name in quantiles else []) for name in columns}
 
     def counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,10 +76,10 @@ def approx_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], max
 
     Each class is replaced by evenly spaced quantiles of its scores, and the ROC-AUC of those is taken exactly. Doing so
     moves a class's distribution function, and with it the ROC-AUC, by at most half a spacing plus the quantiles' rank
-    error: two fifths of ``max_error`` per class.
+    error, together less than half of ``max_error``.
     """
-    points = int(np.ceil(2 / max_error))
-    grid = _quantile_grid(F.col(score), points, accuracy=int(np.ceil(7 / max_error)))
+    points = math.ceil(2 / max_error)
+    grid = _quantile_grid(F.col(score), points, rank_error=max_error / 5)
     classes = df.groupBy(*by, label).agg(F.count("*").alias("size"), grid.alias("grid"))
     # Each point weighs as much as its whole class. That cancels in the ROC-AUC and carries the exact sizes along.
     masses = (
@@ -93,7 +94,7 @@ def approx_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], max
 def quantile_summaries(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and feature, ``n_values`` and 200 evenly spaced quantiles as ``points``: under 2 kB for any group."""
     values = melt(df, columns, by).withColumn("value", finite("value"))
-    grid = _quantile_grid(F.col("value"), SUMMARY_POINTS, accuracy=500)
+    grid = _quantile_grid(F.col("value"), SUMMARY_POINTS, rank_error=0.002)
     return values.groupBy(*by, "feature").agg(F.count("value").alias("n_values"), grid.alias("points"))
 
 
@@ -124,6 +125,11 @@ def _shares(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     return steps.withColumns({"below": F.try_divide(reached - F.col("n"), total), "upto": F.try_divide(reached, total)})
 
 
-def _quantile_grid(value: Column, points: int, accuracy: int) -> Column:
-    """The middles of ``points`` equally large parts of the values, each within ``1 / accuracy`` in rank."""
-    return F.percentile_approx(value, double_array((np.arange(points) + 0.5) / points), accuracy)
+def _quantile_grid(value: Column, points: int, rank_error: float) -> Column:
+    """The middles of ``points`` equally large parts of the values."""
+    return _quantiles(value, (np.arange(points) + 0.5) / points, rank_error)
+
+
+def _quantiles(value: Column, levels: Iterable[float], rank_error: float) -> Column:
+    """Spark's sketch counts in whole ranks, which can double its nominal error on a small group: hence the margin."""
+    return F.percentile_approx(value, double_array(levels), math.ceil(3 / rank_error))

@@ -1,10 +1,16 @@
-"""Exact distances between the baseline and each group of current data, for many columns in one shuffle.
+"""Exact distances between the baseline and each group of current data, for many columns at once.
 
 Neither side is assumed to fit anywhere, and the baseline is never repeated per group. Each column's value range is cut
 into slices of similar size. Tasks reduce their rows to value counts per slice, a window over the slice totals tells
 every group where it stands at the start of each slice, and the two sides meet slice by slice. A large group is spread
 over all slices, and a frequent value over several shards. The cuts come from a sample, but only balance the work: the
 results do not depend on them.
+
+The current data's values are shuffled once. Three kinds of row pass between the steps:
+
+* a *piece* holds the distinct values, with their counts, that one task saw of one group, column and slice;
+* a *cell* places a group in a slice: how many of its values come earlier, and how many it has in all;
+* a *part* is what one cell adds to its group's statistics.
 """
 
 from collections.abc import Mapping, Sequence

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.credit import BUREAU_ATTRIBUTES, CODED_FEATURES, CREDIT, LIVE_MODEL
 from plumbline.functions.periods import week_start
 from plumbline.functions.values import known_label, probability
-from plumbline.operators import attribution, correlation, drift, profile
+from plumbline.operators import attribution, correlation, dashboard, drift, profile
 from plumbline.operators.frames import join_per_feature, local_frame, stack_sides
 from plumbline.operators.labels import with_labels
 from plumbline.operators.predictions import with_valid_score
 from plumbline.plans.inputs import MONTH, WEEK, Inputs
 from plumbline.session import materialize, on_all_cores
 from plumbline.sources.service_log import parse_log_lines
-from plumbline.sources.tables import SERVICE_LOG_LINES
+from plumbline.sources.summaries import parse_summaries
+from plumbline.sources.tables import REPORT_ARCHIVE, SERVICE_LOG_LINES
 
 TOP_FEATURES = 3
 
@@ -148,3 +149,9 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-bin histograms that the dashboard lays over each other for each numeric feature."""
     data = Inputs(spark, data_dir)
     return profile.histograms(data.baseline(), data.log(), CREDIT.numeric)
+
+
+def feature_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broker's drift status per feature, with how often and since when it has been flagged."""
+    reports = parse_summaries(on_all_cores(REPORT_ARCHIVE.read(spark, data_dir)))
+    return dashboard.feature_status_history(reports, ["broker_id"])

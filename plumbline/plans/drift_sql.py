@@ -1,6 +1,5 @@
 """The drift reports in plain DuckDB SQL."""
 
-from plumbline.jobs.scoring_sql import INGEST_SERVICE_LOG
 from plumbline.plans import shared_sql as sql
 
 _BUREAU_BASELINE = "bureau_attributes WHERE cohort = 'baseline'"
@@ -72,7 +71,7 @@ SELECT g AS broker_id, feature, n_values, distance, far AS drift_detected,
 FROM compared"""
 
 SERVICE_LOG_DRIFT = f"""
-WITH loaded AS (FROM ({INGEST_SERVICE_LOG}) WHERE status = 'loaded'),
+WITH loaded AS (FROM ({sql.PARSED_LOG_LINES}) WHERE status = 'loaded'),
 {sql.log_compared(sql.WEEK, [*sql.FEATURES, "prob"], "loaded")}
 SELECT g AS week_start, feature AS column_name, n_values, distance, far AS drift_detected,
        {sql.how_many("far AND feature != 'prob'")} OVER (PARTITION BY g) >= 3 AS dataset_drift
@@ -146,3 +145,13 @@ SELECT edges, side, feature, bins.bin, lo + bin * (hi - lo) / 30 AS bin_low,
        lo + (bin + 1) * (hi - lo) / 30 AS bin_high,
        count(v) AS n_values
 FROM bins LEFT JOIN spanned USING (edges, side, feature, lo, hi, bin) GROUP BY ALL"""
+
+FEATURE_STATUS_HISTORY = f"""
+WITH {sql.REPORTS},
+verdicts AS (
+    SELECT *, bool_and(verdict = 'true')
+              OVER (PARTITION BY broker_id, feature ORDER BY written_at DESC, report_id DESC) AS unbroken
+    FROM entries WHERE verdict IN ('true', 'false'))
+SELECT broker_id, feature, count(*) AS n_reports, {sql.how_many("verdict = 'true'")} AS n_drifted,
+       if(bool_or(unbroken), 'DRIFTED', 'STABLE') AS status, min(written_at) FILTER (unbroken) AS drifted_since
+FROM verdicts GROUP BY ALL"""

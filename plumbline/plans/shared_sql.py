@@ -1,7 +1,7 @@
 """Building blocks of the plain DuckDB SQL that the tests compare the Spark results with.
 
 The SQL follows the textbook definitions, by brute force where that is shortest, and shares no logic with the operators.
-Each block is one or more common table expressions over views named like the input tables.
+The blocks are expressions, subqueries and WITH clauses over views named like the input tables.
 """
 
 from collections.abc import Sequence
@@ -269,3 +269,33 @@ REQUESTS = f"""
                                         FILTER (reason IS NOT NULL), []), ['body:malformed']) AS errors,
                {", ".join(f"max(v) FILTER (feature = '{name}' AND reason IS NULL) AS {name}" for name in FEATURES)}
         FROM fields GROUP BY 1, 2, 3, 4)"""
+
+REPORTS = f"""
+readable AS MATERIALIZED (FROM report_archive WHERE {is_object("body")}),
+entries AS (
+    SELECT report_id, broker_id, written_at, e.key AS feature, arg_max(e.value::varchar, e.id) AS verdict
+    FROM readable,
+         json_each(if(json_type(body, '$.drift_by_column') = 'OBJECT', (body -> '$.drift_by_column'), '{{}}')) e
+    WHERE kind = 'drift' GROUP BY ALL)"""
+
+PARSED_LOG_LINES = f"""
+WITH lines AS (
+    SELECT line_id, trim(coalesce(raw_line, ''), ' ' || chr(13)) AS line, string_split(line, ',') AS part,
+           try_strptime(part[8], ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f']) AS instant
+    FROM service_log_lines),
+judged AS (
+    SELECT *, CASE
+        WHEN line = '' THEN 'blank'
+        WHEN line = '{",".join(FEATURES)},prob,timestamp' THEN 'header'
+        WHEN len(part) = 8 AND year(instant) > 0
+         AND part[8] IN (strftime(instant, '%Y-%m-%dT%H:%M:%S'), strftime(instant, '%Y-%m-%dT%H:%M:%S.%f'))
+         AND list_bool_and([regexp_full_match(part[i], '(-?[0-9]{{1,9}})?') FOR i IN [1, 3, 6]])
+         AND list_bool_and([part[i] = '' OR regexp_full_match(part[i], '{JSON_NUMBER}')
+                            AND coalesce(isfinite(try_cast(part[i] AS double)), false) FOR i IN [2, 4, 5, 7]])
+        THEN 'loaded' ELSE 'rejected' END AS status,
+        if(status = 'loaded', [try_cast(field AS double) FOR field IN part[1:7]], NULL) AS n
+    FROM lines)
+SELECT line_id, status, n[1]::int AS age, n[2] AS limit_bal, n[3]::int AS pay_delay, n[4] AS bill_amt, n[5] AS pay_amt,
+       n[6]::int AS education, n[7] AS prob,
+       if(status = 'loaded', make_timestamptz(epoch_us(instant)), NULL) AS logged_at
+FROM judged"""

@@ -38,6 +38,14 @@ def test_column_profile(spark, data_dir):
         assert_quantiles(row, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, values, 0.002)
 
 
+def test_quartiles_keep_their_error_at_every_size(spark):
+    sizes = [1, 2, 251, 437, 499, 751, 1499, 3001, 4293, 20_000]
+    columns = {f"first_{size}": size for size in sizes}
+    rows = spark.range(0, max(sizes), 1, 3).selectExpr(*[f"IF(id < {n}, id, NULL) AS {c}" for c, n in columns.items()])
+    for row in records(operators.approx_column_profile(rows, rows.repartition(7), list(columns))):
+        assert_quantiles(row, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, list(range(columns[row["feature"]])), 0.002)
+
+
 def test_weekly_ks(spark, data_dir):
     query = f"WITH {sql.log_compared(sql.WEEK, sql.NUMERIC)} SELECT g, feature, n_values, ks FROM compared"
     exact = keyed(run_sql(query, data_dir), "g", "feature")
