@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, ``<table>/version=N``, and counts once Spark has put ``_SUCCESS`` into it. So readers
 never see a half-written result, a job that dies leaves the previous result in force, and a job may read the table that
-it is replacing. Nothing is ever deleted; superseded versions are left to the storage's retention rules.
+it is replacing. Nothing is ever deleted; ``superseded`` lists the folders that their owner may remove.
 """
 
 from collections.abc import Iterable, Sequence
@@ -75,6 +75,10 @@ class Snapshot(_Table):
             raise FileNotFoundError(f"No complete output in {self.path}")
         return self._read([(versions[-1],)])
 
+    def superseded(self) -> list[str]:
+        """The complete versions that ``read`` no longer uses."""
+        return [f"{self.path}/{version}" for version in self._complete_versions()[:-1]]
+
 
 @dataclass
 class History(_Table):
@@ -96,15 +100,17 @@ class History(_Table):
         return self.replace_partitions(kept.select(*df.columns).union(df))
 
     def read(self) -> DataFrame:
-        return self._read_newest(self._partitions())
+        return self._read(_newest(self._partitions()))
 
     def read_periods_of(self, df: DataFrame) -> DataFrame:
         """The stored rows of the periods that ``df``, which has this table's columns, has rows for."""
         self.schema = df.schema
-        return self._read_newest(self._partitions(periods_of=df))
+        return self._read(_newest(self._partitions(periods_of=df)))
 
-    def _read_newest(self, partitions: Sequence[tuple[str, ...]]) -> DataFrame:
-        return self._read({partition[1:]: partition for partition in partitions}.values())
+    def superseded(self) -> list[str]:
+        """The partition folders that ``read`` no longer uses. Others in the same version may still be current."""
+        partitions = self._partitions()
+        return sorted("/".join((self.path, *folder)) for folder in set(partitions) - set(_newest(partitions)))
 
 
 @dataclass
@@ -155,6 +161,10 @@ class Outputs:
         return Journal(self.spark, self.path(name), _struct(schema), partition_by=partition_by, key=key)
 
 
+def _newest(oldest_first: Sequence[tuple[str, ...]]) -> Iterable[tuple[str, ...]]:
+    return {folder[1:]: folder for folder in oldest_first}.values()
+
+
 def _number(version_folder: str) -> int:
     return int(version_folder.removeprefix("version="))
 

@@ -50,6 +50,7 @@ def test_a_failed_write_leaves_the_last_result_in_force(spark, outputs):
         table.replace(spark.range(1).select(F.raise_error("broken").cast("string").alias("note")))
     assert notes(outputs.snapshot("table")) == ["first"]
     assert notes(table.replace(dated(spark, (MONDAY, 1, "second")))) == ["second"]
+    assert table.superseded() == [outputs.path("table/version=1")]
 
 
 def test_reading_what_was_never_written_is_an_error(outputs):
@@ -65,6 +66,7 @@ def test_a_history_replaces_only_the_given_partitions_and_deletes_nothing(spark,
     assert notes(history.replace_partitions(dated(spark, (TUESDAY, 9, "f")))) == ["a", "f"]
     assert notes(outputs.history("table", "day")) == ["a", "f"]
     assert first_files < files_in(outputs.root)
+    assert history.superseded() == [outputs.path(f"table/version={n}/day={TUESDAY}") for n in (1, 2)]
 
 
 def test_a_version_without_its_marker_is_ignored(spark, outputs):
