@@ -1,7 +1,7 @@
 """The daily monitors. Days are UTC dates of the prediction time, and redelivered rows count."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from plumbline.operators.drift import USUAL, dataset_drift, distance_drift, with
 from plumbline.operators.estimation import AucEstimator, score_counts
 from plumbline.operators.frames import join_per_feature
 from plumbline.operators.monitor_state import summary_limits
-from plumbline.operators.predictions import recent_window, with_valid_score
+from plumbline.operators.predictions import on_days, with_valid_score
 from plumbline.plans.inputs import DAY, Inputs
 from plumbline.session import materialize, side_by_side
 from plumbline.sources.outputs import History, Outputs
@@ -29,7 +29,7 @@ def daily_drift(baseline: DataFrame, log: DataFrame, spec: ModelSpec) -> DataFra
 def check_day(baseline: DataFrame, log: DataFrame, spec: ModelSpec, day: date | None) -> DataFrame:
     """One day's drift, missing values and values beyond the baseline's range, for each feature and for the score."""
     columns = [*spec.names, spec.score]
-    window = recent_window(log, spec, datetime.combine(day + timedelta(days=1), time(), UTC)) if day else log.limit(0)
+    window = on_days(log, spec, [day] if day else [])
     baseline, window = (with_valid_score(df, spec) for df in (baseline, window))
     ranges = quality.range_violations(window, {"baseline": quality.observed_ranges(baseline, columns)})
     outside = ranges.selectExpr("feature", "n_below + n_above AS n_outside")
@@ -77,8 +77,7 @@ def daily_alerts(baseline: DataFrame, log: DataFrame, spec: ModelSpec) -> DataFr
 
 def restate_days(history: History, baseline: DataFrame, log: DataFrame, spec: ModelSpec, days: list[date]) -> DataFrame:
     """Recompute some days from all of their rows, and replace only those days in the history. Returns the new rows."""
-    rows = log.where(utc_date(spec.logged_at).isin(days))
-    restated = materialize(_history_rows(daily_drift(baseline, rows, spec)))
+    restated = materialize(_history_rows(daily_drift(baseline, on_days(log, spec, days), spec)))
     history.replace_partitions(restated)
     return restated
 
@@ -130,7 +129,7 @@ def late_row_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
     first = materialize(_history_rows(daily_drift(baseline, log.where(~is_late), CREDIT)))
     stored_late_days = history.read_periods_of(first).where(F.col(DAY).isin(late_days))
     history.replace_partitions(first.join(stored_late_days, DAY, "left_anti"))
-    final = restate_days(history, baseline, log, CREDIT, late_days)
+    final = restate_days(history, baseline, data.log(), CREDIT, late_days)
 
     before = first.selectExpr(DAY, "feature", "n_rows AS n_on_time", "distance AS first_distance")
     return (

@@ -1,10 +1,12 @@
 """Choosing the rows of a prediction log, or of a baseline, that a monitor may use."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.periods import utc_date
 from plumbline.functions.values import is_label, is_probability, probability
 from plumbline.spec import ModelSpec
 
@@ -40,3 +42,12 @@ def recent_window(
     rows = log.where((instant >= start) & (instant < end))
     last_day = (end - timedelta.resolution).date()
     return rows.where(F.col(day).between(start.date(), last_day)) if day in log.columns else rows
+
+
+def on_days(log: DataFrame, spec: ModelSpec, days: Sequence[date]) -> DataFrame:
+    """The rows logged on some UTC days. Only the span from the first to the last of them is scanned."""
+    if not days:
+        return log.limit(0)
+    day_after = max(days) + timedelta(days=1)
+    span = recent_window(log, spec, datetime.combine(day_after, time(), UTC), day_after - min(days))
+    return span.where(utc_date(spec.logged_at).isin(*days))

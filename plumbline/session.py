@@ -16,11 +16,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Jobs are many short queries. These cut the fixed cost of building, compiling and listing files for each.
+    # Jobs are many short queries. These cut the fixed cost of building and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
