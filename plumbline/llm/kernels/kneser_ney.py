@@ -1,0 +1,137 @@
+"""Counting word unigrams and bigrams, and a pair of Kneser-Ney models that share their backoff distribution.
+
+A word is a 32-bit hash that is never 0. An *expression* is 64 bits: the previous word, or 0 for a unigram, then the word.
+Arrays with a row per class have ordinary text first and toxic text second.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from plumbline.kernels.arrays import run_starts
+from plumbline.llm.kernels.batches import text_portions
+from plumbline.llm.kernels.symbols import FILLER, MULTIPLIER, SPACE, fold, gram_hashes
+
+WORD_BITS = 32
+BOUNDARY = 1
+
+_SIGNATURE_WORDS = 5
+_FOLD_BYTES = 1 << 17
+_PORTION_BYTES = 4 << 20
+
+
+def tokenize(bodies: pa.Array) -> np.ndarray:
+    """The folded words of all texts in a row, with ``BOUNDARY`` before, between and after the texts."""
+    parts = [_words(bodies[portion].to_pylist())[1:] for portion in text_portions(bodies, _FOLD_BYTES)]
+    return np.concatenate([np.array([BOUNDARY]), *parts])
+
+
+def describe_texts(bodies: pa.Array) -> pa.StructArray:
+    """Each text's ``n_tokens`` (its words and its end), and a min-hash ``signature`` that near copies mostly share."""
+    sizes, signatures = [], []
+    for portion in text_portions(bodies, _PORTION_BYTES):
+        words = tokenize(bodies[portion])
+        for start, end in pairwise(np.flatnonzero(words == BOUNDARY).tolist()):
+            shingles = gram_hashes(words[start:end], min(_SIGNATURE_WORDS, end - start))
+            sizes.append(end - start)
+            signatures.append(shingles.view(np.int64).min())
+    columns = [pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64())]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "signature"])
+
+
+def count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each expression by class: its occurrences ``n_*`` and its documents ``docs_*``."""
+    for batch in batches:
+        for portion in text_portions(batch["body"], _PORTION_BYTES):
+            words = tokenize(batch["body"][portion])
+            doc = np.cumsum(words[:-1] == BOUNDARY, dtype=np.int32) - 1
+            toxic = batch["toxic"][portion].to_numpy(zero_copy_only=False)
+            yield _count(words[1:], doc, toxic)
+            yield _count(words[:-1] << WORD_BITS | words[1:], doc, toxic)
+
+
+class KneserNeyPair:
+    """Pruned, interpolated Kneser-Ney bigram models of ordinary and toxic text (Siivola et al. 2007).
+
+    A bigram that is kept gives up ``discount`` and adds one to its word's continuation count; one that is pruned adds
+    its whole count. Likewise a ``distinctive`` word gives up the discount, and any other its whole count. What the two
+    classes give up is pooled into one backoff distribution, so expressions too rare to tell them apart are equally
+    likely in both and add no noise to the ratio. Words outside the vocabulary count as one unknown word.
+    """
+
+    def __init__(self, kept: pa.Table, n_tokens: Sequence[int], discount: float):
+        kept = kept.sort_by("expression")
+        expressions = kept["expression"].to_numpy()
+        counts = np.array([kept["n_ordinary"].to_numpy(), kept["n_toxic"].to_numpy()], float)
+        is_word = expressions >> WORD_BITS == 0
+        self._words = pd.Index(expressions[is_word])
+        unknown = np.array(n_tokens) - counts[:, is_word].sum(axis=1)
+        word_counts = np.column_stack([counts[:, is_word], unknown])
+        distinctive = np.append(kept["distinctive"].to_numpy()[is_word], False)
+
+        halves = np.divmod(expressions.view(np.uint64), 1 << WORD_BITS)
+        previous, word = (self._words.get_indexer(half.astype(np.int64)) for half in halves)
+        is_pair = (previous >= 0) & (word >= 0)
+        previous, word, pair_counts = previous[is_pair], word[is_pair], counts[:, is_pair]
+        self._pairs = pd.Index(expressions[is_pair])
+
+        def sum_by(index: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+            return np.array([np.bincount(index, row, len(distinctive)) for row in amounts])
+
+        pair_chance = np.maximum(pair_counts - discount, 0) / np.maximum(word_counts[:, previous], 1)
+        self._pair_chance = np.column_stack([pair_chance, [0.0, 0.0]])
+        self._backoff_weight = 1 - sum_by(previous, pair_chance)
+
+        continuations = word_counts - sum_by(word, np.maximum(pair_counts - 1, 0))
+        own = np.maximum(continuations - discount, 0) * distinctive
+        given_up = continuations - own
+        given_up[:, -1] += 1
+        shared = given_up.sum(axis=0) / given_up.sum()
+        smoothed = own + given_up.sum(axis=1, keepdims=True) * shared
+        self._word_chance = smoothed / smoothed.sum(axis=1, keepdims=True)
+
+    def chances(self, words: np.ndarray) -> np.ndarray:
+        """In each class, the probability of every word but the first, given the one before."""
+        word = self._words.get_indexer(words)
+        pair = self._pairs.get_indexer(words[:-1] << WORD_BITS | words[1:])
+        backed_off = self._backoff_weight.take(word[:-1], axis=1) * self._word_chance.take(word[1:], axis=1)
+        return self._pair_chance.take(pair, axis=1) + backed_off
+
+    def log_likelihoods(self, bodies: pa.Array) -> pa.StructArray:
+        """Each text's ``n_words``, and its mean log-probability per token in each class."""
+        sizes, means = [np.empty(0, np.int64)], [np.empty((2, 0))]
+        for portion in text_portions(bodies, _FOLD_BYTES):
+            words = tokenize(bodies[portion])
+            bounds = np.flatnonzero(words == BOUNDARY)
+            sizes.append(np.diff(bounds))
+            means.append(np.add.reduceat(np.log(self.chances(words)), bounds[:-1], axis=1) / sizes[-1])
+        columns = [np.concatenate(sizes) - 1, *np.concatenate(means, axis=1)]
+        return pa.StructArray.from_arrays([pa.array(values) for values in columns], ["n_words", "ordinary", "toxic"])
+
+
+def _words(texts: Sequence[bytes]) -> np.ndarray:
+    codes = fold(texts, gap=1)
+    starts = np.concatenate(([0], np.flatnonzero(codes == SPACE) + 1))
+    place = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    powers = np.cumprod(np.full(place.max() + 1, MULTIPLIER, np.uint64))
+    hashes = (np.add.reduceat(powers[place] * codes, starts) >> np.uint64(WORD_BITS)).astype(np.int64)
+    return np.where(codes[starts] == FILLER, BOUNDARY, np.maximum(hashes, BOUNDARY + 1))
+
+
+def _count(expressions: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(expressions, kind="stable")
+    expressions, doc = expressions[order], doc[order]
+    starts, in_toxic = run_starts(expressions), toxic[doc]
+    first_in_doc = np.zeros(len(doc), bool)
+    first_in_doc[run_starts(expressions, doc)] = True
+    flags = {
+        "n_ordinary": ~in_toxic,
+        "n_toxic": in_toxic,
+        "docs_ordinary": first_in_doc & ~in_toxic,
+        "docs_toxic": first_in_doc & in_toxic,
+    }
+    counts = {name: np.add.reduceat(flag, starts, dtype=np.int32) for name, flag in flags.items()}
+    return pa.record_batch({"expression": expressions[starts], **counts})
