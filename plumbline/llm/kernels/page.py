@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])\d*|[A-Z]?[a-z0-9]+")
 
@@ -172,7 +174,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._hiding:
-            self._pending.append(unescape(text))
+            self._pending.append(unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             if self._link_in:
                 self._open[-1].link_chars += len(self._pending[-1].strip())
 
