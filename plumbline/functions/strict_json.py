@@ -1,9 +1,11 @@
 """Strict readings of JSON text. Spark's parser is lenient by default, which input validation cannot be."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import finite, once
+from plumbline.kernels.long_json import read_object
 
 # A number as JSON spells it (RFC 8259, section 6).
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -13,13 +15,32 @@ _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _SPACE = r"[ \t\r\n]*+"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser refuses very long keys and numbers and very deep nesting. None of those fits into this many bytes.
+_WITHIN_PARSER_LIMITS = 1_000
+
 
 def object_entries(text: Column) -> Column:
     """The top-level (key, value) entries of a text that is exactly one JSON object; null for any other text.
 
-    Values come as text and repeated keys are kept in order. Spark stops reading after the first JSON value and so
-    overlooks whatever trails it. Parsing the text as the head of a list exposes that: the list must go on to a closing
-    element that carries the text's own hash, which the text cannot have supplied.
+    Values come as text and repeated keys are kept in order. Only a long text that Spark's own parser refuses is sent to
+    Python, and read again by a parser without size limits.
+    """
+
+    @F.arrow_udf("array<struct<key: string, value: string>>")
+    def reread(texts: pa.Array) -> pa.Array:
+        found = [text and read_object(text.decode(errors="replace")) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])))
+
+    parsed = _parsed_entries(text)
+    doubtful = (F.octet_length(text) > _WITHIN_PARSER_LIMITS) & parsed.isNull()
+    return F.coalesce(parsed, reread(F.when(doubtful, text.cast("binary"))))
+
+
+def _parsed_entries(text: Column) -> Column:
+    """Spark stops reading after the first JSON value and so overlooks whatever trails it.
+
+    Parsing the text as the head of a list exposes that: the list must go on to a closing element that carries the
+    text's own hash, which the text cannot have supplied.
     """
     seal = F.xxhash64(text).cast("string")
     listed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))

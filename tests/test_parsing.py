@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from plumbline.credit import CREDIT
 from plumbline.functions.strict_json import object_entries, with_marked_strings
+from plumbline.kernels.long_json import read_object
 from plumbline.operators.frames import local_frame
 from plumbline.operators.validation import validate_bodies, validate_records
 from plumbline.sources.service_log import parse_log_lines
+from plumbline.sources.summaries import parse_summaries
 from tests.odd_tables import APPLICANT, INF, LOG_LINES, NAN, REQUEST_BODIES
 from tests.support import records
 
@@ -59,6 +61,24 @@ def test_strictness_agrees_with_python_on_randomly_damaged_json(spark):
     verdicts = texts(spark, bodies, "body").select(body, *readings).collect()
     assert [text for text, plain, marked in verdicts if not plain == marked == is_strict_object(text)] == []
     assert 100 < sum(row[1] for row in verdicts) < 4900
+    assert [text for text in bodies if (read_object(text) is not None) != is_strict_object(text)] == []
+
+
+def test_no_size_of_key_number_or_nesting_makes_a_body_malformed(spark):
+    extremes = [f'"{"k" * 60_000}": [1]', f'"n": [{"7" * 1500}]', f'"deep": {"[" * 1200}{"]" * 1200}']
+    readable = {body: errors for body, errors in REQUEST_BODIES.items() if errors != ["body:malformed"] and ":" in body}
+    expected = {body.replace("{", f"{{{extra},", 1): errors for body, errors in readable.items() for extra in extremes}
+    for extra in extremes:
+        whole = json.dumps(APPLICANT).replace("{", f"{{{extra},")
+        damaged = [whole[:-1], whole + "}", whole.replace("]", "", 1), whole.replace("]", ",]", 1)]
+        expected.update(dict.fromkeys(damaged, ["body:malformed"]))
+
+    validated = records(validate_bodies(texts(spark, expected, "body"), CREDIT))
+
+    assert [row["errors"] for row in validated] == list(expected.values())
+    reports = [f'{{{extra}, "chunks": 3, "drift_by_column": {{"age": true, {extra}}}}}' for extra in extremes]
+    for report in records(parse_summaries(texts(spark, reports, "body"))):
+        assert (report["chunks"], report["verdicts"][-1]) == (3, {"feature": "age", "drifted": True})
 
 
 def test_each_log_line_gets_its_status(spark):
