@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from plumbline.functions.scores import predicted_class, risk_level, sigmoid
-from plumbline.functions.values import add_up, double, finite, known_label
-from plumbline.operators.frames import rows_of
+from plumbline.functions.values import add_up, finite, known_label
+from plumbline.operators.frames import broadcast_if_small
 from plumbline.spec import ModelSpec
 
 LOGGED_PLACES = 4
+MODELS_PER_SCAN = 500
 
 
 class Term(NamedTuple):
@@ -67,12 +71,23 @@ def rescore(predictions: DataFrame, model: LogisticModel, spec: ModelSpec) -> Da
     )
 
 
-def score_with_each(records: DataFrame, models: Sequence[LogisticModel], keep: Sequence[str]) -> DataFrame:
-    """One row per record and model, from a single scan: ``keep``, ``model_version`` and ``log_odds``."""
-    if not models:
-        nothing = {"model_version": F.lit(None).cast("string"), "log_odds": double(None)}
-        return records.limit(0).select(*keep).withColumns(nothing)
-    return records.select(*keep, rows_of({"model_version": m.version, "log_odds": m.log_odds()} for m in models))
+def score_with_each(records: DataFrame, registry: DataFrame, spec: ModelSpec, keep: Sequence[str]) -> DataFrame:
+    """One row per record and registered model: ``keep``, ``model_version`` and ``log_odds``.
+
+    Each scan of the records takes up to ``MODELS_PER_SCAN`` models along as one constant.
+    """
+    models = _terms_by_feature(registry, spec)
+    entries = (row[0] for row in models.select(F.to_json(F.struct("*"))).toLocalIterator())
+    batches = [*iter(lambda: ",".join(islice(entries, MODELS_PER_SCAN)), "")] or [""]
+    paired = [records.select("*", _each_model(batch, models)) for batch in batches]
+    return reduce(DataFrame.union, paired).select(*keep, "_model.model_version", _log_odds(spec).alias("log_odds"))
+
+
+def with_expected_score(predictions: DataFrame, registry: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Add the ``expected_score`` under each row's own ``model_version``; null if that or any feature is unknown."""
+    models = _terms_by_feature(registry, spec).select("model_version", F.struct("*").alias("_model"))
+    joined = predictions.join(broadcast_if_small(models), "model_version", "left")
+    return joined.select(*predictions.columns, sigmoid(_log_odds(spec)).alias("expected_score"))
 
 
 def audit_roles(labelled: DataFrame, spec: ModelSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,3 +99,19 @@ def audit_roles(labelled: DataFrame, spec: ModelSpec, keep: Sequence[str] = ())
         known_label(spec.label).alias("target"),
         predicted_class(spec.score, spec.decision_threshold).alias("prediction"),
     )
+
+
+def _terms_by_feature(registry: DataFrame, spec: ModelSpec) -> DataFrame:
+    """The registry with every model's terms in the order of the features."""
+    terms = [F.expr(f"get(filter(terms, term -> term.feature = '{name}'), 0)") for name in spec.names]
+    return registry.select("model_version", "intercept", F.array(*terms).alias("terms"))
+
+
+def _each_model(json_entries: str, models: DataFrame) -> Column:
+    return F.explode(F.from_json(F.lit(f"[{json_entries}]"), ArrayType(models.schema))).alias("_model")
+
+
+def _log_odds(spec: ModelSpec) -> Column:
+    terms = {name: F.col("_model.terms")[position] for position, name in enumerate(spec.names)}
+    parts = (term["weight"] * (finite(name) - term["center"]) / term["spread"] for name, term in terms.items())
+    return F.col("_model.intercept") + add_up(parts)

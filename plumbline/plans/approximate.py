@@ -11,7 +11,6 @@ from plumbline.operators.drift import KS_LIMIT
 from plumbline.operators.labels import with_labels
 from plumbline.operators.scoring import score_with_each
 from plumbline.plans.inputs import MONTH, WEEK, Inputs
-from plumbline.sources.models import registered_models
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +31,6 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     complete = data.log(MONTH).where(all_finite(CREDIT.names))
     labelled = with_labels(complete, data.outcomes(), CREDIT).where(F.col(CREDIT.label).isNotNull())
-    scores = score_with_each(labelled, registered_models(data.registry()), [MONTH, CREDIT.label])
+    scores = score_with_each(labelled, data.registry(), CREDIT, [MONTH, CREDIT.label])
     scores = scores.withColumn(CREDIT.score, sigmoid(F.col("log_odds")))
     return approximate.approx_roc_auc(scores, CREDIT.score, CREDIT.label, [MONTH, "model_version"])

@@ -8,11 +8,10 @@ from plumbline.functions.periods import days_between
 from plumbline.functions.scores import sigmoid
 from plumbline.functions.values import holds
 from plumbline.operators import classification, estimation, labels, ranking, scoring
-from plumbline.operators.frames import local_frame, stack_sides
+from plumbline.operators.frames import stack_sides
 from plumbline.operators.predictions import scored
 from plumbline.plans.inputs import MONTH, WEEK, Inputs
 from plumbline.session import materialize
-from plumbline.sources.models import registered_models
 
 LABEL_DUE_DAYS = 45
 
@@ -113,11 +112,10 @@ def model_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are ranked by log-odds, because very high scores are no longer distinct as floating-point numbers.
     """
     data, by = Inputs(spark, data_dir), ["model_version"]
-    models = registered_models(data.registry())
-    scores = scoring.score_with_each(data.trainable_history(), models, [CREDIT.label])
+    scores = scoring.score_with_each(data.trainable_history(), data.registry(), CREDIT, [CREDIT.label])
     masses = ranking.score_masses(scores, "log_odds", CREDIT.label, by)
     totals = ranking.roc_auc(masses, by, {"prob_sum": sigmoid(F.col("score")) * F.col("n")})
-    versions = local_frame(spark, [(model.version,) for model in models], "model_version string")
+    versions = data.registry().select(*by)
     return (
         versions.join(totals, by, "left")
         .selectExpr(*by, "coalesce(n, 0) AS n_records", "prob_sum / n AS mean_prob", "roc_auc")

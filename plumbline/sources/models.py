@@ -8,22 +8,12 @@ from plumbline.operators.scoring import LogisticModel, Term
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.tables import MODEL_REGISTRY
 
-# Models become constants in a query plan, which limits how many can be compared in one query.
-MAX_MODELS = 1_000
-
-
-def registered_models(registry: DataFrame) -> list[LogisticModel]:
-    rows = registry.take(MAX_MODELS + 1)
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"The registry holds over {MAX_MODELS} models; filter it to those that should be compared")
-    return sorted(map(_from_row, rows), key=lambda model: model.version)
-
 
 def registered_model(registry: DataFrame, version: str) -> LogisticModel:
-    models = registered_models(registry.where(F.col("model_version") == version))
-    if len(models) != 1:
-        raise LookupError(f"Expected one model with version {version!r}, found {len(models)}")
-    return models[0]
+    rows = registry.where(F.col("model_version") == version).take(2)
+    if len(rows) != 1:
+        raise LookupError(f"Expected one model with version {version!r}, found {'several' if rows else 'none'}")
+    return _from_row(rows[0])
 
 
 def save_model(model: LogisticModel, outputs: Outputs) -> None:
