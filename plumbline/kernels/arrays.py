@@ -19,6 +19,17 @@ def gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def gather_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[pa.Table]:
+    """Like ``gather``, for rows that come group by group. No group is split between two tables."""
+    held = []
+    for table in gather(batches, rows):
+        table = pa.concat_tables([*held, table])
+        if last_group := first_rows(group_codes(table, keys))[-1]:
+            yield table[:last_group]
+        held = [table[last_group:]]
+    yield from held
+
+
 def group_codes(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
     """Number the rows' groups from 0 in order of first appearance. Null is a key like any other."""
     codes = np.zeros(table.num_rows, np.int64)
@@ -34,12 +45,6 @@ def first_rows(codes: np.ndarray) -> np.ndarray:
     return run_starts(np.maximum.accumulate(codes))
 
 
-def grid_steps(grid: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where values lie on an ascending grid: step ``2 i + 1`` is point ``i`` itself, step ``2 i`` the stretch below."""
-    below = np.searchsorted(grid, values)
-    return 2 * below + (np.append(grid, np.nan)[below] == values)
-
-
 def keyed_table(source: pa.Table, keys: Sequence[str], rows: np.ndarray, **columns) -> pa.Table:
     """New columns beside the keys of some rows of ``source``."""
     return pa.table({**{key: source[key].take(rows) for key in keys}, **columns})
@@ -61,14 +66,6 @@ def run_starts(*arrays: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def tally(groups: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by group and value, and add up the counts of equal pairs."""
-    order = sort_order(groups, values)
-    groups, values = groups[order], values[order]
-    starts = run_starts(groups, values)
-    return groups[starts], values[starts], np.add.reduceat(counts[order], starts)
-
-
 def running(amounts: np.ndarray) -> np.ndarray:
     """Running totals that start at 0, one more than there are amounts."""
     return np.concatenate(([0], np.cumsum(amounts)))

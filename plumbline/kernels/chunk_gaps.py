@@ -1,15 +1,17 @@
 """Gaps between the distribution functions of small chunks and of the baseline."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from plumbline.kernels.arrays import first_rows, grid_steps, group_codes, keyed_table, running, sort_order
+from plumbline.kernels.arrays import first_rows, gather_groups, group_codes, keyed_table, running, sort_order
 
 GAP_SCHEMA = "feature string, n_values bigint, gap double, value double, share_below double, share_upto double"
 
+_ROWS_PER_BLOCK = 30_000
+
 
 class Landmarks(NamedTuple):
     """Ascending baseline values at which its distribution function is known exactly.
@@ -27,11 +29,18 @@ def landmarks(values: np.ndarray, counts: np.ndarray, ranks: np.ndarray) -> Land
     return Landmarks(values, np.concatenate(([0.0], steps, [1.0])))
 
 
-def bound_gaps(rows: pa.Table, keys: Sequence[str], baseline: Mapping[str, Landmarks]) -> pa.Table:
+def bound_gaps(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], baseline: Mapping[str, Landmarks]
+) -> Iterator[pa.RecordBatch]:
     """For whole chunks, the largest gap that the landmarks prove, and the values at which it might be larger still.
 
     Gives one row per chunk and feature with the proven ``gap``, and one more for each doubtful ``value``.
     """
+    for rows in gather_groups(batches, keys, _ROWS_PER_BLOCK):
+        yield from _bound_gaps(rows, keys, baseline).to_batches()
+
+
+def _bound_gaps(rows: pa.Table, keys: Sequence[str], baseline: Mapping[str, Landmarks]) -> pa.Table:
     codes = group_codes(rows, keys)
     firsts = first_rows(codes)
     n_chunks = len(firsts)
@@ -46,7 +55,8 @@ def bound_gaps(rows: pa.Table, keys: Sequence[str], baseline: Mapping[str, Landm
         below, upto = earlier / sizes[chunk], (earlier + 1) / sizes[chunk]
 
         # An odd step is a landmark itself. An even step lies between two, where the baseline's share is only bracketed.
-        step = grid_steps(known, values)
+        passed = np.searchsorted(known, values)
+        step = 2 * passed + (np.append(known, np.nan)[passed] == values)
         low, high = shares[step], shares[step + 1]
         at_least = np.maximum(upto - high, low - below)
         proven = np.zeros(n_chunks)

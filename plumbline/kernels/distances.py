@@ -7,8 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plumbline.kernels.arrays import group_codes, keyed_table, run_starts, running
-from plumbline.kernels.slices import Cuts, unpack
+from plumbline.kernels.arrays import group_codes, keyed_table, run_starts, running, sort_order
 
 SUMMARY_SCHEMA = "_column int, _slice int, n bigint, n_distinct bigint, least double, excess double, squares double"
 PART_SCHEMA = (
@@ -17,6 +16,27 @@ PART_SCHEMA = (
 )
 
 
+class Cuts(NamedTuple):
+    """Slice ``i`` of a column holds the values from ``edges[i - 1]`` up to but excluding ``edges[i]``.
+
+    A slice with more than one shard holds a single, very frequent value. The groups that have it are spread over that
+    many tasks.
+    """
+
+    edges: np.ndarray
+    shards: np.ndarray
+
+
+def cuts_at(quantiles: np.ndarray) -> Cuts:
+    """Cuts at evenly spaced quantiles. A value that is several of them gets a slice of its own."""
+    values, repeats = np.unique(quantiles, return_counts=True)
+    frequent = repeats > 1
+    edges = np.union1d(values, np.nextafter(values[frequent], np.inf))
+    shards = np.ones(len(edges) + 1, np.int32)
+    shards[np.searchsorted(edges, values[frequent], "right")] = repeats[frequent]
+    return Cuts(edges, shards)
+
+
 class Outline(NamedTuple):
     """What a task needs to know about the slices of a baseline column that it does not hold.
 
@@ -31,12 +51,12 @@ class Outline(NamedTuple):
     n_distinct: int
 
 
-def summarize_slice(pieces: pa.Table) -> pa.Table:
+def summarize_slice(rows: pa.Table) -> pa.Table:
     """The slice's mean is ``least + excess``. Keeping the two apart saves the digits of values far from zero."""
-    _, values, counts = unpack(pieces)
+    values, counts = _ascending(rows)
     excess = np.average(values - values[0], weights=counts)
     return keyed_table(
-        pieces,
+        rows,
         ["_column", "_slice"],
         np.array([0]),
         n=[counts.sum()],
@@ -69,7 +89,7 @@ def slice_at_share(outlines: Sequence[Outline], columns: np.ndarray, shares: np.
 def measure_slice(rows: pa.Table, keys: Sequence[str], outlines: Sequence[Outline]) -> pa.Table:
     """Merge one slice of the baseline with the same slice of many groups, giving one row of partial sums per cell.
 
-    ``rows`` holds the packed pieces of both sides and the cells. A cell tells how many of its group's values precede
+    ``rows`` holds the counts of both sides and the cells. A cell tells how many of its group's values precede
     the slice (``_before``), how many there are in all (``_total``), and which slices it answers for.
     """
     cells, current = rows.filter(rows["_total"].is_valid()), rows.filter(pc.invert(rows["_baseline"]))
@@ -98,12 +118,12 @@ def measure_slice(rows: pa.Table, keys: Sequence[str], outlines: Sequence[Outlin
 class _BaselineSlice:
     """The baseline as a task sees it: value by value within one slice, and by its outline everywhere else."""
 
-    def __init__(self, whole: Outline, index: int, pieces: pa.Table):
+    def __init__(self, whole: Outline, index: int, rows: pa.Table):
         if whole.cuts.shards[index] > 1:
-            # A sharded slice holds one value, so the outline says it all and no shard needs the pieces.
+            # A sharded slice holds one value, so the outline says it all and no shard needs its count.
             values, counts = whole.cuts.edges[index - 1 : index], np.diff(whole.ranks[index : index + 2])
         else:
-            _, values, counts = unpack(pieces)
+            values, counts = _ascending(rows)
         self.whole = whole
         self.size = max(whole.ranks[-1], 1.0)
         self.values = values
@@ -126,10 +146,11 @@ class _Steps:
     Each has its group's share and the baseline's rank, both just below its value and up to it.
     """
 
-    def __init__(self, cells: pa.Table, pieces: pa.Table, keys: Sequence[str], baseline: _BaselineSlice):
+    def __init__(self, cells: pa.Table, rows: pa.Table, keys: Sequence[str], baseline: _BaselineSlice):
         self.n_cells = cells.num_rows
-        cell_of_piece = group_codes(pa.concat_tables([cells, pieces]), keys)[self.n_cells :]
-        self.cell, self.values, self.counts = unpack(pieces, cell_of_piece)
+        cell, values = group_codes(pa.concat_tables([cells, rows]), keys)[self.n_cells :], rows["_value"].to_numpy()
+        order = sort_order(cell, values)
+        self.cell, self.values, self.counts = cell[order], values[order], rows["_n"].to_numpy()[order]
 
         before, total, here = cells["_before"].to_numpy(), cells["_total"].to_numpy(), self.per_cell(self.counts)
         reached = np.cumsum(self.counts) + (before - running(here)[:-1])[self.cell]
@@ -178,5 +199,10 @@ def _areas(steps: _Steps, baseline: _BaselineSlice, cells: pa.Table) -> np.ndarr
     return steps.per_cell(own_steps + runs_before) + baseline_run(last_rank, cell_end, steps.share_after_cell)
 
 
+def _ascending(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(rows["_value"].to_numpy())
+    return rows["_value"].to_numpy()[order], rows["_n"].to_numpy()[order]
+
+
 def _entropy_term(share: np.ndarray, middle: np.ndarray) -> np.ndarray:
     return share * np.log(np.where(share > 0, share / middle, 1.0))

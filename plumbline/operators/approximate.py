@@ -8,16 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import double_array, finite
-from plumbline.kernels.grids import STEP_SCHEMA, count_steps
-from plumbline.operators.frames import (
-    as_doubles,
-    describe,
-    feature_frame,
-    join_per_feature,
-    keyed_schema,
-    melt,
-    melt_sides,
-)
+from plumbline.operators.curves import with_last_at_most
+from plumbline.operators.frames import describe, feature_frame, join_per_feature, local_frame, melt, melt_sides
 from plumbline.operators.ordering import up_to_here
 from plumbline.operators.profile import QUARTILES
 from plumbline.operators.ranking import bounded_roc_auc
@@ -50,11 +42,14 @@ def approx_ks(
     """
     points = math.ceil(2 / max_error)
     quantiles = describe(baseline, columns, grid=lambda value: _quantile_grid(value, points, rank_error=max_error / 5))
-    grids = {name: np.unique(quantiles[name].grid if name in quantiles else []) for name in columns}
+    rows = [(name, np.unique([-np.inf, *row.grid])) for name, row in quantiles.items()]
+    grids = local_frame(baseline.sparkSession, rows, "feature string, _grid array<double>")
 
     def counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        schema = keyed_schema(df, keys, STEP_SCHEMA)
-        return as_doubles(df, columns, keys).mapInArrow(lambda batches: count_steps(batches, keys, grids), schema)
+        values = join_per_feature(melt(df, columns, keys).withColumn("value", finite("value")), grids)
+        placed = with_last_at_most(values, F.col("_grid"), F.col("value"), points + 1, "_passed")
+        step = "2 * _passed - IF(_grid[_passed] = value, 1, 0) AS step"
+        return placed.selectExpr(*keys, "feature", step, "bigint(value IS NOT NULL) AS n")
 
     every_step = feature_frame(baseline.sparkSession, columns).selectExpr(
         "feature", f"explode(sequence(0, {2 * points})) AS step", "0L AS n"
@@ -92,10 +87,11 @@ def approx_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], max
 
 
 def quantile_summaries(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group and feature, ``n_values`` and 200 evenly spaced quantiles as ``points``: under 2 kB for any group."""
+    """Per group and feature, ``n_rows``, ``n_values`` and 200 evenly spaced quantiles as ``points``: under 2 kB."""
     values = melt(df, columns, by).withColumn("value", finite("value"))
     grid = _quantile_grid(F.col("value"), SUMMARY_POINTS, rank_error=0.002)
-    return values.groupBy(*by, "feature").agg(F.count("value").alias("n_values"), grid.alias("points"))
+    sizes = F.count("*").alias("n_rows"), F.count("value").alias("n_values")
+    return values.groupBy(*by, "feature").agg(*sizes, grid.alias("points"))
 
 
 def merge_quantile_summaries(summaries: DataFrame, levels: Mapping[str, float], by: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.operators.frames import feature_frame, join_per_feature
+from plumbline.operators.frames import broadcast_if_small, feature_frame, join_per_feature
 from plumbline.operators.profile import value_counts
 
 
@@ -19,7 +19,7 @@ def compare_categories(
     """
     group = [*by, "feature"]
     blanks = feature_frame(baseline.sparkSession, columns).selectExpr("feature", "double(NULL) AS value", "0L AS n")
-    usual = value_counts(baseline, columns)
+    usual = broadcast_if_small(value_counts(baseline, columns))
     totals = usual.union(blanks).groupBy("feature").agg(F.sum("n").alias("n_baseline"), F.count("value").alias("known"))
 
     counts = value_counts(current, columns, by, keep_missing=True).withColumn("n", F.expr("IF(value IS NULL, 0, n)"))

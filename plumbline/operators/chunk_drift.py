@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.values import equal_width_bin, finite
 from plumbline.kernels.chunk_gaps import GAP_SCHEMA, Landmarks, bound_gaps, landmarks
 from plumbline.operators.categories import compare_categories
-from plumbline.operators.chunks import CHUNK
+from plumbline.operators.chunks import CHUNK, chunk_by_chunk
 from plumbline.operators.frames import as_doubles, describe, keyed_schema
 from plumbline.operators.ordering import running_totals
 from plumbline.session import materialize
@@ -19,7 +19,6 @@ from plumbline.session import materialize
 # The most baseline values, over all features, that are sent to every task.
 MAX_LANDMARKS = 1_000_000
 
-_CHUNKS_PER_BLOCK = 128
 _OUTSIDE_BIN = -1
 
 
@@ -29,16 +28,14 @@ def chunk_ks(distribution: DataFrame, chunked: DataFrame, columns: Sequence[str]
     ``distribution`` is the baseline's ``value_counts``. Tasks hold whole chunks and look their values up among at most
     ``MAX_LANDMARKS`` baseline values. If the baseline has no more than that, this settles every chunk. Otherwise the
     landmarks bracket each gap so tightly that only one or two values per chunk can hold the maximum, and just those are
-    ranked in the full, distributed baseline. Either way the chunks' values are not shuffled by value.
+    ranked in the full, distributed baseline. Either way chunks are measured where ``assign_chunks`` left them.
     """
     keys = [*by, CHUNK]
     distribution = materialize(distribution)
     complete = distribution.count() <= MAX_LANDMARKS
     known = _landmarks(distribution if complete else _thin_out(distribution, len(columns)), columns)
-    gaps = (
-        as_doubles(chunked, columns, keys)
-        .groupBy(*by, F.expr(f"{CHUNK} DIV {_CHUNKS_PER_BLOCK}"))
-        .applyInArrow(lambda rows: bound_gaps(rows, keys, known), keyed_schema(chunked, keys, GAP_SCHEMA))
+    gaps = as_doubles(chunk_by_chunk(chunked, by), columns, keys).mapInArrow(
+        lambda batches: bound_gaps(batches, keys, known), keyed_schema(chunked, keys, GAP_SCHEMA)
     )
     if not complete:
         gaps = _settle_doubts(materialize(gaps), distribution, keys)

@@ -6,15 +6,22 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.values import finite
+from plumbline.functions.periods import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from plumbline.functions.values import finite, holds
 from plumbline.operators.frames import rows_of, stack_sides
-from plumbline.operators.ordering import number_rows
+from plumbline.operators.ordering import NEIGHBOURS, number_rows
 from plumbline.session import materialize, side_by_side
 from plumbline.spec import ModelSpec
 
 CHUNK = "chunk_index"
 SIDE_AND_CHUNK = ("side", CHUNK)
 
+Period = Literal["hour", "day", "week"]
+
+_IN_ONE_PLACE = "_in_one_place"
+_PERIOD_SECONDS = {"hour": SECONDS_PER_HOUR, "day": SECONDS_PER_DAY, "week": 7 * SECONDS_PER_DAY}
+_FIRST_MONDAY = 4 * SECONDS_PER_DAY
+
 
 def assign_chunks(
     df: DataFrame,
@@ -28,15 +35,38 @@ def assign_chunks(
 
     A last chunk with fewer rows is kept, dropped, or merged into the chunk before it.
     """
-    chunked = number_rows(df, order_by, by, has_copies).withColumn(CHUNK, F.expr(f"position DIV {size}"))
-    full_chunks = F.expr(f"group_size DIV {size}")
+    numbered = number_rows(df, order_by, by, has_copies, with_neighbours=True)
+    chunked = numbered.withColumn(CHUNK, F.expr(f"position DIV {size}"))
+    full_chunks, longest = F.expr(f"group_size DIV {size}"), 2 * size if short_last == "merge" else size
     if short_last == "drop":
         chunked = chunked.where(F.col(CHUNK) < full_chunks)
     elif short_last == "merge":
         chunked = chunked.withColumn(CHUNK, F.least(F.col(CHUNK), F.greatest(full_chunks - 1, F.lit(0))))
     elif short_last != "keep":
         raise ValueError(f"short_last must be 'keep', 'drop' or 'merge': got {short_last!r}")
-    return chunked.drop("group_size")
+    first, last = f"{CHUNK} * {size}", f"least({CHUNK} * {size} + {longest}, group_size) - 1"
+    in_one_place = holds(F.expr(f"{NEIGHBOURS}.first <= {first} AND {last} <= {NEIGHBOURS}.last"))
+    return chunked.withColumn(_IN_ONE_PLACE, in_one_place).drop("group_size", NEIGHBOURS)
+
+
+def chunk_by_chunk(chunked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``assign_chunks``, not shuffled since, with each chunk's rows next to each other in one partition.
+
+    They are already sorted, so only the few chunks that straddle two partitions have to move.
+    """
+    straddling = chunked.where(~F.col(_IN_ONE_PLACE)).repartition(*by, CHUNK)
+    return chunked.where(_IN_ONE_PLACE).union(straddling).sortWithinPartitions(CHUNK, *by)
+
+
+def assign_calendar_chunks(df: DataFrame, instant: str, period: Period) -> DataFrame:
+    """Make each UTC hour, day or week (from Monday) a chunk, of any size. This needs no sort."""
+    if period not in _PERIOD_SECONDS:
+        raise ValueError(f"period must be one of {list(_PERIOD_SECONDS)}: got {period!r}")
+    return df.withColumn(CHUNK, F.floor((F.unix_seconds(instant) - _FIRST_MONDAY) / _PERIOD_SECONDS[period]))
+
+
+def calendar_chunk_start(period: Period) -> Column:
+    return F.timestamp_seconds(F.col(CHUNK) * _PERIOD_SECONDS[period] + _FIRST_MONDAY)
 
 
 def chunk_baseline(baseline: DataFrame, spec: ModelSpec, columns: Sequence[str]) -> DataFrame:

@@ -1,19 +1,20 @@
 """Exact distances between the baseline and each group of current data, for many columns at once.
 
-Neither side is assumed to fit anywhere, and the baseline is never repeated per group. Each column's value range is cut
-into slices of similar size. Tasks reduce their rows to value counts per slice, a window over the slice totals tells
-every group where it stands at the start of each slice, and the two sides meet slice by slice. A large group is spread
-over all slices, and a frequent value over several shards. The cuts come from a sample, but only balance the work: the
-results do not depend on them.
+Each input is scanned once, and Spark counts its values. All else works on those counts. Neither side is assumed to fit
+anywhere, and the baseline is never repeated per group. Each column's value range is cut into slices with similar
+numbers of counts, a window over the slice totals tells every group where it stands at the start of each slice, and the
+two sides meet slice by slice. A large group is spread over all slices, and a value that many groups have over several
+shards. The cuts come from a sample, but only balance the work: the results do not depend on them.
 
-The current data's values are shuffled once. Three kinds of row pass between the steps:
+Three kinds of row pass between the steps:
 
-* a *piece* holds the distinct values, with their counts, that one task saw of one group, column and slice;
+* a *count* says how often one group, or the baseline, has one value of one column;
 * a *cell* places a group in a slice: how many of its values come earlier, and how many it has in all;
 * a *part* is what one cell adds to its group's statistics.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +22,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.values import finite
 from plumbline.kernels.distances import (
     PART_SCHEMA,
     SUMMARY_SCHEMA,
+    Cuts,
     Outline,
+    cuts_at,
     measure_slice,
     outline,
     slice_at_share,
     summarize_slice,
 )
-from plumbline.kernels.slices import MISSING_SLICE, PIECE_SCHEMA, Cuts, cuts_at, pack
-from plumbline.operators.frames import as_doubles, broadcast_if_small, join_per_feature, keyed_schema, local_frame
+from plumbline.operators.curves import with_last_at_most
+from plumbline.operators.frames import broadcast_if_small, join_per_feature, keyed_schema, local_frame
 from plumbline.operators.ordering import up_to_here
 from plumbline.session import materialize, parallelism
 
-MIN_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 500_000
 MAX_SLICE_ROWS = 2_000_000
 
 # Over all columns. This bounds the sample and the outlines, the only things that are collected and sent to tasks.
@@ -45,8 +49,17 @@ _SAMPLES_PER_SLICE = 20
 _SLICES_PER_TASK = 4
 
 
+class CountedBaseline(NamedTuple):
+    """A baseline's stored ``value_counts``. It stands in for the baseline wherever that is compared again and again."""
+
+    counts: DataFrame
+
+
+Baseline = DataFrame | CountedBaseline
+
+
 def compare_distributions(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+    baseline: Baseline, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Compare each group of ``current`` with the whole ``baseline``, column by column, ignoring missing values.
 
@@ -61,40 +74,62 @@ def compare_distributions(
 
     The last five are null if either side has no values.
     """
-    rows = as_doubles(current, columns, ["false AS _baseline", *by]).unionByName(
-        as_doubles(baseline, columns, ["true AS _baseline"]), allowMissingColumns=True
-    )
-    n_rows = rows.count()
-    cuts = _balanced_cuts(rows, n_rows, columns)
-    keys = ["_baseline", *by]
-    packed = rows.mapInArrow(lambda batches: pack(batches, keys, cuts), keyed_schema(rows, keys, PIECE_SCHEMA))
-    pieces = materialize(packed)
-    present = pieces.where(F.col("_slice") != MISSING_SLICE)
-    missing = pieces.where((F.col("_slice") == MISSING_SLICE) & ~F.col("_baseline"))
-
-    outlines = _outlines(present.where("_baseline"), list(cuts.values()))
-    parts = _measure(present, outlines, by, may_crowd=bool(by) and n_rows > MAX_SLICE_ROWS).unionByName(
-        missing.select(*by, "_column", F.col("_n").alias("_missing")), allowMissingColumns=True
-    )
-    return _combine(parts, dict(zip(columns, outlines, strict=True)), by)
+    counts = _count_values(baseline, current, columns, by)
+    n_counts = counts.count()
+    present = counts.where("_value IS NOT NULL")
+    cuts = _balanced_cuts(present, n_counts, len(columns))
+    sliced = _in_slices(present, cuts)
 
+    outlines = _outlines(sliced.where("_baseline"), cuts)
+    parts = _measure(sliced, outlines, by, may_crowd=bool(by) and n_counts > MAX_SLICE_ROWS)
+    missing = counts.where("_value IS NULL AND NOT _baseline").selectExpr(*by, "_column", "_n AS _missing")
+    return _combine(parts.unionByName(missing, allowMissingColumns=True), dict(zip(columns, outlines, strict=True)), by)
 
-def _balanced_cuts(rows: DataFrame, n_rows: int, columns: Sequence[str]) -> dict[str, Cuts]:
-    n_values = n_rows * len(columns)
-    wanted = n_values / (_SLICES_PER_TASK * parallelism(rows.sparkSession))
-    slice_rows = max(min(wanted, MAX_SLICE_ROWS), MIN_SLICE_ROWS, n_values / MAX_SLICES)
-    if n_rows <= slice_rows:
-        return {name: cuts_at(np.empty(0)) for name in columns}
+
+def _count_values(baseline: Baseline, current: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The stored counts of both sides. A column is known by its position, and all missing values count as one null."""
+
+    def count(df: DataFrame, keys: Sequence[str], is_baseline: bool) -> DataFrame:
+        values = df.select(*keys, F.posexplode(F.array(*map(finite, columns))).alias("_column", "_value"))
+        return values.groupBy(*values.columns).agg(F.count("*").alias("_n"), F.lit(is_baseline).alias("_baseline"))
+
+    of_current = count(current, by, is_baseline=False)
+    if isinstance(baseline, DataFrame):
+        return materialize(of_current.unionByName(count(baseline, [], is_baseline=True), allowMissingColumns=True))
+    position = F.array_position(F.lit(list(columns)), F.col("feature")).cast("int") - 1
+    stored = baseline.counts.withColumn("_column", position).where("_column >= 0")
+    of_baseline = stored.selectExpr("_column", "value AS _value", "n AS _n", "true AS _baseline")
+    return materialize(of_current).unionByName(of_baseline, allowMissingColumns=True)
+
+
+def _balanced_cuts(counts: DataFrame, n_counts: int, n_columns: int) -> list[Cuts]:
+    wanted = n_counts / (_SLICES_PER_TASK * parallelism(counts.sparkSession))
+    slice_rows = max(min(wanted, MAX_SLICE_ROWS), MIN_SLICE_ROWS, n_counts / MAX_SLICES)
+    if n_counts <= slice_rows:
+        return [cuts_at(np.empty(0))] * n_columns
 
     stride = int(min(_SAMPLES_PER_SLICE, slice_rows))
-    sample = rows.select(*columns).sample(stride / slice_rows, seed=0).toArrow()
-    ordered = {name: np.sort(sample[name].to_numpy()) for name in columns}
-    return {name: cuts_at(values[np.isfinite(values)][stride::stride]) for name, values in ordered.items()}
+    sample = counts.select("_column", "_value").sample(stride / slice_rows, seed=0).toArrow()
+    positions, values = (column.to_numpy() for column in sample.columns)
+    return [cuts_at(np.sort(values[positions == position])[stride::stride]) for position in range(n_columns)]
+
+
+def _in_slices(counts: DataFrame, cuts: Sequence[Cuts]) -> DataFrame:
+    """Add each value's ``_slice`` and that slice's number of ``_shards``."""
+    most = max(len(shards) for _, shards in cuts)
+    if most == 1:
+        return counts.selectExpr("*", "0 AS _slice", "1 AS _shards")
+    rows = [(position, np.append(-np.inf, edges), shards) for position, (edges, shards) in enumerate(cuts)]
+    slices = local_frame(counts.sparkSession, rows, "_column int, _starts array<double>, _spread array<int>")
+    placed = with_last_at_most(
+        join_per_feature(counts, slices, ["_column"]), F.col("_starts"), F.col("_value"), most, "_slice"
+    )
+    return placed.select(*counts.columns, "_slice", F.expr("_spread[_slice] AS _shards"))
 
 
-def _outlines(baseline_pieces: DataFrame, cuts: Sequence[Cuts]) -> list[Outline]:
+def _outlines(baseline_counts: DataFrame, cuts: Sequence[Cuts]) -> list[Outline]:
     summaries = (
-        baseline_pieces.select("_column", "_slice", "_values", "_counts")
+        baseline_counts.select("_column", "_slice", "_value", "_n")
         .groupBy("_column", "_slice")
         .applyInArrow(summarize_slice, SUMMARY_SCHEMA)
         .toArrow()
@@ -103,7 +138,7 @@ def _outlines(baseline_pieces: DataFrame, cuts: Sequence[Cuts]) -> list[Outline]
     return [outline(edges, summaries.filter(pc.field("_column") == position)) for position, edges in enumerate(cuts)]
 
 
-def _cells(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) -> DataFrame:
+def _cells(counts: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) -> DataFrame:
     """Split each group's value axis into cells, each of which answers for the slices ``_first`` to ``_last``.
 
     A slice in which the group has values is a cell. A run of slices in which it has none, a *gap*, is a single cell
@@ -117,7 +152,7 @@ def _cells(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) ->
 
     group = [*by, "_column"]
     placed = (
-        pieces.groupBy(*group, "_slice", "_shards")
+        counts.groupBy(*group, "_slice", "_shards")
         .agg(F.sum("_n").alias("_n"))
         .select(
             "*",
@@ -136,7 +171,7 @@ def _cells(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str]) ->
     return placed.select(*group, "_before", "_total", F.expr(cells))
 
 
-def _relieve_crowded_slices(cells: DataFrame, baseline_pieces: DataFrame) -> DataFrame:
+def _relieve_crowded_slices(cells: DataFrame, baseline_counts: DataFrame) -> DataFrame:
     """Give extra shards, each with a copy of the baseline's slice, to the slices that too many gaps are sent to.
 
     Every group of two values, for one, asks where the baseline reaches a half. A copy is made per slice's worth of
@@ -146,23 +181,23 @@ def _relieve_crowded_slices(cells: DataFrame, baseline_pieces: DataFrame) -> Dat
     demand = cells.where("_gap").groupBy(*place).agg(F.expr(f"int(count(*) / {MAX_SLICE_ROWS}) AS _extra"))
     crowded = broadcast_if_small(demand.where("_extra > 0"))
     shard = F.expr("IF(_gap AND _extra > 0, -1 - pmod(_draw, _extra), _shard)")
-    copies = baseline_pieces.join(crowded, place).withColumn("_shard", F.expr("explode(sequence(-_extra, -1))"))
+    copies = baseline_counts.join(crowded, place).withColumn("_shard", F.expr("explode(sequence(-_extra, -1))"))
     return cells.join(crowded, place, "left").withColumn("_shard", shard).unionByName(copies, allowMissingColumns=True)
 
 
-def _measure(pieces: DataFrame, outlines: Sequence[Outline], by: Sequence[str], may_crowd: bool) -> DataFrame:
+def _measure(counts: DataFrame, outlines: Sequence[Outline], by: Sequence[str], may_crowd: bool) -> DataFrame:
     def in_shards(rows: DataFrame) -> DataFrame:
         draw = F.hash("_column", *by)
         return rows.withColumns({"_draw": draw, "_shard": F.pmod(draw, F.col("_shards"))})
 
-    cells = in_shards(_cells(pieces.where("NOT _baseline"), outlines, by))
+    cells = in_shards(_cells(counts.where("NOT _baseline"), outlines, by))
     if may_crowd:
-        cells = _relieve_crowded_slices(materialize(cells), pieces.where("_baseline"))
+        cells = _relieve_crowded_slices(materialize(cells), counts.where("_baseline"))
     return (
-        in_shards(pieces)
+        in_shards(counts)
         .unionByName(cells, allowMissingColumns=True)
         .groupBy("_column", "_slice", "_shard")
-        .applyInArrow(lambda rows: measure_slice(rows, by, outlines), keyed_schema(pieces, by, PART_SCHEMA))
+        .applyInArrow(lambda rows: measure_slice(rows, by, outlines), keyed_schema(counts, by, PART_SCHEMA))
     )
 
 

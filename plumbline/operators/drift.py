@@ -16,7 +16,7 @@ from plumbline.functions.scores import RISK_LEVELS, risk_level
 from plumbline.functions.tails import chi_squared_tail, kolmogorov_tail, normal_two_sided_tail
 from plumbline.functions.values import equal_width_bin, finite, holds
 from plumbline.operators.categories import compare_categories
-from plumbline.operators.comparison import compare_distributions
+from plumbline.operators.comparison import Baseline, compare_distributions
 from plumbline.operators.frames import BASELINE, CURRENT, describe, join_per_feature, local_frame, melt, stack_sides
 from plumbline.spec import ModelSpec
 
@@ -61,7 +61,7 @@ Names = Sequence[str]
 
 
 def ks_test(
-    baseline: DataFrame, current: DataFrame, columns: Names, by: Names = (), thresholds: Thresholds = USUAL
+    baseline: Baseline, current: DataFrame, columns: Names, by: Names = (), thresholds: Thresholds = USUAL
 ) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test, with an exact statistic and an asymptotic p-value."""
     compared = compare_distributions(baseline, current, columns, by).withColumn("p", _ks_p_value())
@@ -112,7 +112,7 @@ def proportion_test(
 
 
 def wasserstein_drift(
-    baseline: DataFrame, current: DataFrame, columns: Names, by: Names = (), thresholds: Thresholds = USUAL
+    baseline: Baseline, current: DataFrame, columns: Names, by: Names = (), thresholds: Thresholds = USUAL
 ) -> DataFrame:
     """The exact earth mover's distance, in the column's own units and in baseline deviations."""
     return compare_distributions(baseline, current, columns, by).select(
@@ -160,7 +160,7 @@ def binned_js_drift(
 
 
 def distance_drift(
-    baseline: DataFrame,
+    baseline: Baseline,
     current: DataFrame,
     columns: Names,
     categorical: Names,
@@ -177,7 +177,7 @@ def distance_drift(
 
 
 def tested_drift(
-    baseline: DataFrame,
+    baseline: Baseline,
     current: DataFrame,
     columns: Names,
     categorical: Names,

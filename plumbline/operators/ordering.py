@@ -15,6 +15,7 @@ from plumbline.operators.frames import broadcast_if_small, join_groups
 from plumbline.session import materialize
 
 SLICE = "_slice"
+NEIGHBOURS = "_neighbours"
 
 
 def in_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -31,13 +32,20 @@ def up_to_here(by: Sequence[str], order_by: Sequence[ColumnOrName]) -> WindowSpe
 
 
 def number_rows(
-    df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = (), has_copies: bool = False
+    df: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    by: Sequence[str] = (),
+    has_copies: bool = False,
+    with_neighbours: bool = False,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
     Rows may tie only if they are copies of each other. With ``has_copies``, each gets a serial number to tell it from
     its copies, so that a flood of them spans many slices. It is given after a local sort, so that a task that has to
     run again gives the same numbers.
+
+    ``with_neighbours`` adds ``NEIGHBOURS``, the ``first`` and ``last`` of the group's positions that are known to lie
+    in the row's own partition. It is null if there are so many groups that the rows had to be shuffled once more.
     """
     keys, serial = [*by, *order_by], F.monotonically_increasing_id()
     if has_copies:
@@ -53,9 +61,12 @@ def number_rows(
         *by,
         (earlier - F.col("_first")).alias("_offset"),
         F.sum("_size").over(Window.partitionBy(*by)).alias("group_size"),
+        F.struct(earlier.alias("first"), (earlier + F.col("_size") - 1).alias("last")).alias(NEIGHBOURS),
     )
-    return join_groups(ordered, broadcast_if_small(offsets), [SLICE, *by]).select(
-        *df.columns, F.expr("_serial + _offset AS position"), "group_size"
+    lookup = broadcast_if_small(offsets)
+    neighbours = [F.when(F.lit(lookup is not offsets), F.col(NEIGHBOURS)).alias(NEIGHBOURS)] if with_neighbours else []
+    return join_groups(ordered, lookup, [SLICE, *by]).select(
+        *df.columns, F.expr("_serial + _offset AS position"), "group_size", *neighbours
     )
 
 
@@ -77,8 +88,8 @@ def summarize_counts(
     """Reduce the counts ``n`` of each distinct ``value`` to some ``aggregates`` and to exact quantiles.
 
     A quantile is interpolated at the position ``level * (total - 1)``. The slices' totals show where those positions
-    lie, and only the slices that hold one are sorted. The aggregates may use the group's ``total_n`` and
-    ``total_mass``, the sum of its values. A null value may be present with a count of zero.
+    lie, and only the slices that hold one are sorted. The aggregates may use the group's ``total_n``, its
+    ``largest_n`` and ``total_mass``, the sum of its values. A null value may be present with a count of zero.
     """
     weighted = counts.withColumn("mass", F.expr("coalesce(value * n, 0)"))
     placed = _with_offsets(weighted, ["n", "mass"], ["value"], by)
@@ -97,14 +108,18 @@ def summarize_counts(
 def _with_offsets(
     df: DataFrame, amounts: Sequence[str], order_by: Sequence[ColumnOrName], by: Sequence[str]
 ) -> DataFrame:
-    """Slice the rows, and give each its group's sums before its slice, through its slice, and in total."""
+    """Slice the rows, and give each its group's sums before its slice, through it and in total, and its maxima."""
     sliced = materialize(in_slices(df, [*by, *order_by]))
-    subtotals = sliced.groupBy(SLICE, *by).agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    subtotals = sliced.groupBy(SLICE, *by).agg(
+        *[F.sum(amount).alias(amount) for amount in amounts],
+        *[F.max(amount).alias(f"largest_{amount}") for amount in amounts],
+    )
     sums = {}
     for amount in amounts:
         through = F.sum(amount).over(up_to_here(by, [SLICE]))
         sums[f"_before_{amount}"], sums[f"_through_{amount}"] = through - F.col(amount), through
         sums[f"total_{amount}"] = F.sum(amount).over(Window.partitionBy(*by))
+        sums[f"largest_{amount}"] = F.max(f"largest_{amount}").over(Window.partitionBy(*by))
     return join_groups(sliced, broadcast_if_small(subtotals.withColumns(sums).drop(*amounts)), [SLICE, *by])
 
 

@@ -44,7 +44,7 @@ def column_profile(baseline: DataFrame, current: DataFrame, columns: Sequence[st
     trailing = {
         "max_value": "max(value)",
         "n_distinct": "count(value)",
-        "most_common": "min(struct(-n, value)).value",
+        "most_common": "min(value) FILTER (WHERE n = largest_n)",
         "most_common_count": "max(n)",
     }
     aggregates = [F.expr(f"{figure} AS {name}") for name, figure in {**leading, **trailing}.items()]

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import all_finite, double, finite, holds, is_label
@@ -20,6 +20,7 @@ MAX_ITERATIONS = 500
 
 _TOLERANCE = 1e-12
 _SPLIT_BUCKET_BITS = 16
+_MOMENTS = {"mean": F.avg, "std": F.stddev_pop, "low": F.min, "high": F.max}
 
 
 class Scale(NamedTuple):
@@ -73,8 +74,7 @@ def stratified_split(
 
 def fit_scales(records: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The mean and population deviation of each column that has values. A constant column gets a spread of 1."""
-    moments = describe(records, columns, mean=F.avg, std=F.stddev_pop, low=F.min, high=F.max)
-    return {name: Scale(m.mean, m.std) if m.low < m.high else Scale(m.low, 1.0) for name, m in moments.items()}
+    return _scales(describe(records, columns, **_MOMENTS))
 
 
 def standardized(name: str, scales: Mapping[str, Scale]) -> Column:
@@ -99,10 +99,11 @@ def fit_classifier(records: DataFrame, spec: ModelSpec, version: str) -> Logisti
     It minimizes the summed, weighted log loss plus half the sum of squared coefficients; the intercept is free. MLlib
     minimizes the mean loss, so its penalty is divided by the total weight, which is the number of records.
     """
-    sizes = class_sizes(records, spec.label)
-    if len(sizes) < 2:
+    moments = describe(records, [*spec.names, spec.label], n=F.count, total=F.sum, **_MOMENTS)
+    labels = moments.pop(spec.label, None)
+    if labels is None or labels.low == labels.high:
         return None
-    scales = fit_scales(records, spec.names)
+    sizes, scales = {0: labels.n - int(labels.total), 1: int(labels.total)}, _scales(moments)
     examples = records.select(
         array_to_vector(F.array(*[standardized(name, scales) for name in spec.names])).alias("features"),
         F.col(spec.label).alias("label"),
@@ -118,3 +119,7 @@ def fit_classifier(records: DataFrame, spec: ModelSpec, version: str) -> Logisti
     ).fit(examples)
     weights = zip(spec.names, fitted.coefficients.toArray().tolist(), strict=True)
     return LogisticModel(version, fitted.intercept, tuple(Term(name, *scales[name], w) for name, w in weights))
+
+
+def _scales(moments: Mapping[str, Row]) -> dict[str, Scale]:
+    return {name: Scale(m.mean, m.std) if m.low < m.high else Scale(m.low, 1.0) for name, m in moments.items()}

@@ -48,6 +48,16 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def plan_of(df: DataFrame) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def lose_all_shuffle_output(spark: SparkSession) -> None:
+    """What the loss of every executor does to a session: finished stages have to be computed again."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def run_sql(query: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with each table of the folder as a view."""
     with duckdb.connect() as connection:

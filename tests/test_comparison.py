@@ -8,9 +8,10 @@ from pytest import approx
 from plumbline.operators import comparison, drift
 from plumbline.operators.comparison import compare_distributions
 from plumbline.operators.frames import local_frame
+from plumbline.session import materialize
 from tests import brute_force
 from tests.odd_tables import INF, NAN
-from tests.support import keyed, records
+from tests.support import assert_same_rows, keyed, records
 
 # How each column is drawn in the baseline and in the current data.
 SHAPES = {
@@ -69,6 +70,39 @@ def test_no_task_is_crowded_by_a_tail_of_tiny_groups_or_a_frequent_value(spark,
         assert rows[group]["wasserstein"] == approx(expected["wasserstein"], rel=1e-9)
 
 
+def test_each_input_is_scanned_once(spark, large):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    baseline, current = (spark.range(size).mapInArrow(counted, "id bigint") for size in (400, 700))
+    compare_distributions(baseline, current.withColumn("g", F.col("id") % 3), ["id"], ["g"]).collect()
+    assert seen.value == 400 + 700
+
+
+def test_thousands_of_slices_store_no_more_than_one_and_give_the_same(spark, monkeypatch):
+    stored, results = [], []
+
+    def store(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    baseline = spark.range(0, 6000, 1, 2).selectExpr("sin(id) AS x")
+    current = spark.range(0, 18_000, 1, 2).selectExpr("1.1 * cos(id) AS x")
+    monkeypatch.setattr(comparison, "materialize", store)
+    for slice_rows in (100_000, 10):
+        monkeypatch.setattr(comparison, "MIN_SLICE_ROWS", slice_rows)
+        monkeypatch.setattr(comparison, "MAX_SLICE_ROWS", slice_rows)
+        results.append(records(compare_distributions(baseline, current, ["x"])))
+
+    assert_same_rows(*results)
+    assert_same_rows(*stored, tolerance=0)
+    assert stored[1].count() == 24_000 and "array" not in stored[1].schema.simpleString()
+
+
 def test_a_table_is_at_no_distance_from_itself(spark, large):
     table = spark.range(1000).select(F.round(F.randn(1), 1).alias("x"))
     (row,) = records(compare_distributions(table, table, ["x"]))

@@ -6,28 +6,19 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.catalog import catalog
 from plumbline.credit import CREDIT
+from plumbline.operators.chunk_drift import chunk_js
+from plumbline.operators.chunks import CHUNK, assign_chunks, chunk_by_chunk, chunk_log
 from plumbline.operators.ordering import number_rows
 from plumbline.operators.predictions import recent_window
 from plumbline.plans.inputs import DAY, Inputs
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, lose_all_shuffle_output, plan_of, records, run_sql, settings
 from tests.test_sql_definitions import DEFINITIONS
 
 
-def plan_of(df: DataFrame) -> str:
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-
-
-def lose_all_shuffle_output(spark) -> None:
-    """What the loss of every executor does to a session: finished stages have to be computed again."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 def test_scans_read_only_the_needed_columns_and_rows(spark, sample):
     plan = plan_of(catalog()["confusion_matrix"](spark, sample))
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
@@ -47,6 +38,22 @@ def test_records_are_split_and_weighted_without_a_shuffle(spark, sample, name):
     assert "Exchange" not in plan_of(catalog()[name](spark, sample))
 
 
+def test_chunks_meet_the_baselines_bins_without_a_shuffle_on_them(spark, dirty):
+    data = Inputs(spark, dirty)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chunked = chunk_log(data.log(), CREDIT, CREDIT.names)
+        plan = plan_of(chunk_js(data.baseline(), chunked, CREDIT.names, CREDIT.categorical))
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+
+
+def test_only_chunks_that_straddle_partitions_move(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chunked = assign_chunks(spark.range(50_000), ["id"], 200)
+        places = chunk_by_chunk(chunked).select(CHUNK, F.spark_partition_id()).distinct().collect()
+    assert sorted(chunk for chunk, _ in places) == list(range(250))
+    assert 0 < sum(partition >= 8 for _, partition in places) < 8
+
+
 def test_a_day_reads_one_partition_of_a_dated_log(spark, dirty, tmp_path):
     dated = str(tmp_path / "log")
     Inputs(spark, dirty).log(DAY).write.partitionBy(DAY).parquet(dated)
