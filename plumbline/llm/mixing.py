@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plumbline.llm.distributions import poisson_cdf
 from plumbline.llm.frames import ROW, carry, column, join_group_facts, release, text_of
 from plumbline.operators.frames import join_groups, local_frame
-from plumbline.session import materialize
+from plumbline.session import materialize, parallelism
 
 
 def source_rates(
@@ -75,9 +75,13 @@ def mix_sources(
     copies = (
         drawn.select(ROW, "identity", "rate", count.alias("n_copies"))
         .withColumn("copy", F.explode(F.expr("if(n_copies > 0, sequence(0, n_copies - 1), NULL)")))
-        .withColumn("shuffle_key", F.xxhash64("identity", "copy"))
+        .withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64("identity", "copy"), 1))
     )
-    return release(copies, "rate", "n_copies", "copy", "shuffle_key").orderBy("shuffle_key")
+    # The keys are uniform, so equal ranges of them sort the corpus without the sampling pass that orderBy would make.
+    parts = parallelism(docs.sparkSession)
+    part = F.expr(f"int(shiftright(shuffle_key, 32) * {parts} DIV {1 << 31})")
+    mixed = release(copies, "rate", "n_copies", "copy", "shuffle_key")
+    return mixed.repartitionById(parts, part).sortWithinPartitions("shuffle_key")
 
 
 def _inversion_tables(rates: DataFrame) -> DataFrame:
