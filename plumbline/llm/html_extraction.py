@@ -20,7 +20,7 @@ def elect_host_paths(
 ) -> DataFrame:
     """Each ``host`` with its number of pages ``n_rows`` and its winning ``paths``, most votes first.
 
-    A path wins with at least ``min_share`` of the host's votes, so a site can have a few templates, and ties are ordered
+    A path wins with at least ``min_share`` of the host's votes, so a site can have a few templates. Ties are ordered
     by path. Pages without a host or without text do not vote. Repeated rows vote again.
     """
 
@@ -62,4 +62,5 @@ def extract_main_text(
 
     rows = join_group_facts(carry(pages, host=url_host(text_of(url_col))), host_paths, "host")
     html = F.coalesce(F.col(ROW)[html_col].cast("string"), F.lit("")).cast("binary")
-    return release(rows.select(ROW, extract(html, "paths").alias("found")).select(ROW, "found.*"), "text", "content_path")
+    extracted = rows.withColumn("found", extract(html, "paths")).select(ROW, "found.*")
+    return release(extracted, "text", "content_path")

@@ -74,6 +74,13 @@ class _Element:
         self.chars = self.link_chars = self.links = self.value = 0
         self.titled, self.has_main, self.dropped = tag == "h1", tag == "main", False
 
+    def lineage(self) -> list["_Element"]:
+        """The elements from the root down to this one."""
+        elements = [self]
+        while elements[-1].parent:
+            elements.append(elements[-1].parent)
+        return elements[::-1]
+
 
 class Page:
     def __init__(self, html: str):
@@ -89,26 +96,26 @@ class Page:
 
     def best_path(self) -> str | None:
         """The path of the container that looks most like the article, or None if the page has no text to go by."""
-        element, steps = _best(self._elements), []
-        if not element.chars:
-            return None
-        while element:
-            steps.append(element.look.step)
-            element = element.parent
-        return " ".join(reversed(steps))
+        best = _best(self._elements)
+        return " ".join(element.look.step for element in best.lineage()) if best.chars else None
 
     def text_at(self, path: str) -> str | None:
-        """The blocks of the best container at ``path``, one per line, or None if the page has no such container."""
+        """The blocks of the best container at ``path``, one per line, or None if the page has no such container.
+
+        A container without a headline takes one that stands directly in an element around it.
+        """
         steps, depth = path.split(" "), {None: 0}
         for element in self._elements:
             above = depth.get(element.parent, len(steps))
             if above < len(steps) and element.look.step == steps[above]:
                 depth[element] = above + 1
-        inside = {_best(element for element, reached in depth.items() if reached == len(steps))}
-        if None in inside:
+        container = _best(element for element, reached in depth.items() if reached == len(steps))
+        if container is None:
             return None
+        inside, around = {container}, set() if container.titled else set(container.lineage())
         for element in self._elements:
-            if element.parent in inside and not element.dropped:
+            is_headline = element.tag == "h1" and element.parent in around
+            if (element.parent in inside or is_headline) and not element.dropped:
                 inside.add(element)
         return "\n".join(text for element, text in self._blocks if element in inside)
 
@@ -130,7 +137,7 @@ class Page:
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
                 self._close()
             parent, look = self._open[-1], _look(tag, attributes)
-            if tag in _HEADINGS and parent.tag == "header" and self._open_tags["article"]:
+            if tag in _HEADINGS and "header" in parent.look.step and self._open_tags["article"]:
                 parent = parent.parent
             self._open.append(_Element(tag, look, parent))
             self._elements.append(self._open[-1])
