@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from plumbline.llm.components import label_components, rename
 from plumbline.llm.frames import KEY, carry_documents, release, settle
 from plumbline.llm.kernels.hamming import Ball, fingerprint
+from plumbline.session import parallelism
 
 # Cells are made as many as it takes to hold about this many variants each.
 CELL_VARIANTS = 1 << 19
@@ -59,7 +60,8 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     variants = distinct.count() * sum(math.comb(64, flips) for flips in range((max_distance + 1) // 2 + 1))
     ball = Ball(max_distance, max(MIN_CELL_BITS, (variants // CELL_VARIANTS).bit_length()))
     return (
-        distinct.mapInArrow(ball.emit, "cell long, fingerprint long")
+        distinct.repartition(parallelism(prints.sparkSession), "fingerprint")
+        .mapInArrow(ball.emit, "cell long, fingerprint long")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(ball.collide, "a long, b long")
