@@ -14,7 +14,7 @@ def label_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``a``, ``b`` between different nodes, with a ``label``: some node of its component."""
     links, rounds = settle(_distinct(links)), []
     while not links.isEmpty():
-        ends = links.selectExpr("inline(array(named_struct('node', a, 'label', b), named_struct('node', b, 'label', a)))")
+        ends = links.selectExpr("stack(2, a, b, b, a) AS (node, label)")
         own, other = (F.xxhash64(F.lit(len(rounds)), name) for name in ("node", "label"))
         nearest = ends.groupBy("node").agg(F.min_by("label", other).alias("label"))
         rounds.append(settle(nearest.withColumn("label", F.when(own < other, F.col("node")).otherwise(F.col("label")))))

@@ -103,7 +103,7 @@ def apply_in_blocks(
     """
     blocks = math.ceil((table.agg(F.sum(_json_bytes())).first()[0] or 1) / block_bytes)
     for block in range(blocks):
-        part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(blocks)) == block)
+        part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(blocks)) == block).distinct()
         rows = apply(materialize(rows) if block else rows, part.toArrow())
     return rows
 

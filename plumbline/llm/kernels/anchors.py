@@ -1,4 +1,4 @@
-"""Anchors of sliding windows. A window's anchor is the least hash of its n-grams, so equal windows have equal anchors."""
+"""Anchors of sliding windows. An anchor is the least hash of a window's n-grams, so equal windows have the same."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple

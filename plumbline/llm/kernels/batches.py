@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plumbline.kernels.arrays import run_starts, running
+from plumbline.kernels.arrays import gather_groups, run_starts, running
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -31,14 +31,7 @@ def text_portions(texts: pa.Array, limit: int) -> list[slice]:
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches in which equal keys are adjacent, so that no group is split between two."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if last_group := run_starts(batch[key].to_numpy()).max(initial=0):
-            yield pa.concat_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
-    if any(held):
-        yield pa.concat_batches(held)
+    return (pa.concat_batches(table.to_batches()) for table in gather_groups(batches, [key], rows=1))
 
 
 def join_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:

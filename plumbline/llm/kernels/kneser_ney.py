@@ -1,7 +1,7 @@
 """Counting word unigrams and bigrams, and a pair of Kneser-Ney models that share their backoff distribution.
 
-A word is a 32-bit hash that is never 0. An *expression* is 64 bits: the previous word, or 0 for a unigram, then the word.
-Arrays with a row per class have ordinary text first and toxic text second.
+A word is a 32-bit hash that is never 0. An *expression* is 64 bits: the previous word, or 0 for a unigram, then the
+word. Arrays with a row per class have ordinary text first and toxic text second.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

@@ -1,8 +1,8 @@
 """Approximate search for many passages at once, by the q-gram lemma (Jokinen and Ukkonen 1991; Rasmussen et al. 2006).
 
-One edit destroys at most q of a passage's q-grams. So a text within k edits of a passage of m characters shares at least
-``m + 1 - q (k + 1)`` q-grams with it, and they lie on at most k + 1 neighbouring diagonals. Diagonals are cut into
-strips wider than k, and each two neighbouring strips form a band, so that some band holds the whole alignment.
+One edit destroys at most q of a passage's q-grams. So a text within k edits of a passage of m characters shares at
+least ``m + 1 - q (k + 1)`` q-grams with it, and they lie on at most k + 1 neighbouring diagonals. Diagonals are cut
+into strips wider than k, and each two neighbouring strips form a band, so that some band holds the whole alignment.
 """
 
 from collections.abc import Iterator, Sequence
@@ -106,7 +106,7 @@ class PassageIndex:
             yield np.array([passages, low + diagonals - self._margin])
 
     def _align(self, codes: np.ndarray, passages: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The edit distance of each passage from the best stretch of text inside its band, and that stretch's middle."""
+        """Each passage's edit distance from the best stretch of text inside its band, and that stretch's middle."""
         width, lengths = 2 << self._strip_bits, self._length[passages]
         text = codes.take(origins + np.arange(self._longest + width)[:, None], mode="clip")
         ramp = np.arange(width, dtype=np.int32)[:, None]

@@ -13,11 +13,12 @@ the chance that together they reject more than a share p is at most the exact bi
 the number of strata. Laxer cutoffs are safe too, so among the certified ones the most accurate can be chosen freely.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.values import once
 from plumbline.llm.distributions import binomial_cdf
 from plumbline.llm.frames import ROW, carry, column, join_group_facts, release, text_of
 from plumbline.operators.frames import join_groups
@@ -63,7 +64,7 @@ def measure_quality(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         F.length(F.concat_ws("", "words")).alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        _let(F.col("words"), _count_repeated_words).alias("n_repeat_words"),
+        once(F.col("words"), _count_repeated_words).alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
     ).withColumns({name: F.col(name).cast("long") for name in COUNTS})
@@ -177,12 +178,7 @@ def _count_repeated_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(spans)))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, _let(F.sort_array(windows), covered)).otherwise(0)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Inlined into a lambda, it would be evaluated again for every element."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(F.size(words) > 3, once(F.sort_array(windows), covered)).otherwise(0)
 
 
 def _stratum(stratum_col: str) -> Column:

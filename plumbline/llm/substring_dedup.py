@@ -96,7 +96,7 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     )
     along_walks = Window.partitionBy(F.shiftright("address", _ROW_BITS)).orderBy("address", "closes")
     last = F.when(F.col("closes"), F.col("address")).otherwise(F.lead("address").over(along_walks))
-    return ends.withColumn("n_edges", (last - F.col("address") + 1).cast("int")).where("opens").select("kmer", "n_edges")
+    return ends.withColumn("last", last).where("opens").selectExpr("kmer", "int(last - address + 1) AS n_edges")
 
 
 def verify_spans(bodies: DataFrame, spans: DataFrame) -> DataFrame:

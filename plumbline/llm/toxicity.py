@@ -50,8 +50,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on the whole texts of all documents labelled 1 (toxic) or 0.
 
-    ``min_evidence`` is the G statistic from which an expression is distinctive; the default is the 0.1% level. The model
-    keeps at most ``max_words`` and ``max_bigrams``, most telling first, which bounds what is broadcast.
+    ``min_evidence`` is the G statistic from which an expression is distinctive; the default is the 0.1% level. The
+    model keeps at most ``max_words`` and ``max_bigrams``, most telling first, which bounds what is broadcast.
 
     Copies and most near copies count once, as otherwise one document's rare words would pass for evidence. Other
     labels and null ids are ignored, and a document with both labels is toxic. Without toxic examples, nothing will be
