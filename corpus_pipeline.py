@@ -20,7 +20,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents and drop those that score 0.5 or more. An empty text scores the prior."""
+    """Learn toxicity from the labels and drop the documents that score 0.5 or more. An empty text scores the prior."""
     model = fit_toxicity_model(docs, training_labels(spark, sf_dir))
     return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*COLUMNS)
 
