@@ -6,23 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.credit import CREDIT
-from plumbline.functions.periods import utc_date
+from plumbline.functions.periods import utc_date, week_start
 from plumbline.functions.values import holds, is_label
 from plumbline.operators.frames import broadcast_if_small
 from plumbline.operators.labels import as_label_records, decided, merge_label_records
 from plumbline.operators.predictions import each_once
-from plumbline.plans.inputs import DAY, MONTH, Inputs
-from plumbline.session import materialize
-from plumbline.sources.outputs import History, Outputs
+from plumbline.plans.inputs import DAY, WEEK, Inputs
+from plumbline.session import materialize, side_by_side
+from plumbline.sources.outputs import Journal, Ledger, Outputs
 from plumbline.spec import ModelSpec
 
+_ARRIVAL_WEEK = "arrival_week"
 
-def label_table(outputs: Outputs, spec: ModelSpec) -> History:
+
+def label_table(outputs: Outputs, spec: ModelSpec) -> Ledger:
     schema = (
         f"{spec.prediction_id} bigint, {DAY} date, {spec.label} int, outcome_id bigint, arrived_at timestamp, "
-        f"first_arrived_at timestamp, disputed boolean, {MONTH} date"
+        f"first_arrived_at timestamp, disputed boolean, {WEEK} date"
     )
-    return outputs.history("labels", MONTH, large=True, schema=schema)
+    return outputs.ledger("labels", [spec.prediction_id], WEEK, schema)
+
+
+def quarantined_outcomes(outputs: Outputs, spec: ModelSpec) -> DataFrame:
+    """The outcomes that can never give a label, and those whose prediction is still unknown, with the ``reason``."""
+    waiting = _waiting(outputs, spec).withColumn("reason", F.lit("unknown_prediction"))
+    return _unusable_table(outputs, spec).read().unionByName(waiting)
 
 
 def prediction_dates(log: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -30,27 +38,32 @@ def prediction_dates(log: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def apply_delivery(outcomes: DataFrame, known: DataFrame, spec: ModelSpec, outputs: Outputs) -> None:
-    """Upsert one delivery of outcomes into ``labels``, and add those that cannot be used to ``unusable_outcomes``.
+    """Upsert one delivery of outcomes into ``labels``, writing only the rows that change.
 
-    ``known`` is the log's ``prediction_dates``. Outcomes are reduced to one per prediction before they meet it, and
-    only the months of their predictions are rewritten. Both writes can be repeated without effect, so a delivery that
-    was interrupted is simply applied again.
+    ``known`` is the log's ``prediction_dates``. An outcome for any other prediction waits in ``pending_outcomes`` and
+    is tried again with every delivery. One without a prediction id or a verdict goes to ``unusable_outcomes``. Every
+    write can be repeated without effect, so a delivery that was interrupted is simply applied again.
     """
-    key = spec.prediction_id
-    delivered = merge_label_records(as_label_records(decided(outcomes, spec)), spec)
-    placed = materialize(delivered.join(known, key, "left").withColumn(MONTH, F.trunc(DAY, "month")))
+    key, outcomes = spec.prediction_id, outcomes.withColumn(_ARRIVAL_WEEK, week_start("arrived_at"))
+    waited = materialize(_waiting(outputs, spec))
+    candidates = waited.union(decided(outcomes, spec).select(*waited.columns))
+    delivered = merge_label_records(as_label_records(candidates), spec)
+    placed = materialize(delivered.join(known, key, "left").withColumn(WEEK, F.trunc(DAY, "week")))
 
-    strangers = broadcast_if_small(placed.where(F.col(DAY).isNull()).select(key))
-    unknown = decided(outcomes, spec).join(strangers, key, "left_semi")
     flaw = F.when(F.col(key).isNull(), "no_prediction_id").when(~holds(is_label(spec.label)), "undecided")
-    unusable = outcomes.where(flaw.isNotNull()).unionByName(unknown)
-    unusable = unusable.withColumn("reason", flaw.otherwise("unknown_prediction"))
-    outputs.journal("unusable_outcomes", ["outcome_id"]).append_new(unusable.dropDuplicates(["outcome_id"]))
+    unusable = outcomes.where(flaw.isNotNull()).select(*waited.columns, flaw.alias("reason")).distinct()
+    side_by_side(
+        outputs.spark,
+        lambda: _upsert_labels(placed.where(F.col(DAY).isNotNull()), spec, outputs),
+        lambda: _unusable_table(outputs, spec).append_new(unusable),
+    )
 
-    table = label_table(outputs, spec)
-    arrived = placed.where(F.col(DAY).isNotNull()).select(*table.schema.names)
-    merged = merge_label_records(arrived.unionByName(table.read_periods_of(arrived)), spec, [DAY, MONTH])
-    table.replace_partitions(merged.select(*table.schema.names))
+    # An outcome stops waiting only after its label is safely stored.
+    strangers = broadcast_if_small(placed.where(F.col(DAY).isNull()).select(key))
+    waiting = candidates.join(strangers, key, "left_semi").select(*waited.columns)
+    joined, left = waiting.subtract(waited), waited.subtract(waiting)
+    changes = joined.withColumn("waiting", F.lit(True)).union(left.withColumn("waiting", F.lit(False)))
+    _pending_table(outputs, spec).record(changes)
 
 
 def merge_late_labels(
@@ -68,4 +81,30 @@ def merge_late_labels(
         edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // deliveries)) for n in range(deliveries + 1)]
         for start, end in pairwise(edges):
             apply_delivery(outcomes.where((arrival >= start) & (arrival < end)), known, CREDIT, outputs)
-    return label_table(outputs, CREDIT).read().drop(MONTH).withColumnRenamed(CREDIT.label, "label")
+    return label_table(outputs, CREDIT).read().drop(WEEK).withColumnRenamed(CREDIT.label, "label")
+
+
+def _upsert_labels(arrived: DataFrame, spec: ModelSpec, outputs: Outputs) -> None:
+    table = label_table(outputs, spec)
+    stored = table.read_keys_of(arrived)
+    merged = merge_label_records(arrived.unionByName(stored), spec, [DAY, WEEK])
+    table.record(merged.select(*stored.columns).subtract(stored))
+
+
+def _outcome_schema(spec: ModelSpec) -> str:
+    label = f"{spec.prediction_id} bigint, {spec.label} int"
+    return f"outcome_id bigint, {label}, arrived_at timestamp, {_ARRIVAL_WEEK} date"
+
+
+def _unusable_table(outputs: Outputs, spec: ModelSpec) -> Journal:
+    schema = f"{_outcome_schema(spec)}, reason string"
+    return outputs.journal("unusable_outcomes", ["outcome_id"], _ARRIVAL_WEEK, schema)
+
+
+def _pending_table(outputs: Outputs, spec: ModelSpec) -> Ledger:
+    schema = f"{_outcome_schema(spec)}, waiting boolean"
+    return outputs.ledger("pending_outcomes", ["outcome_id"], _ARRIVAL_WEEK, schema)
+
+
+def _waiting(outputs: Outputs, spec: ModelSpec) -> DataFrame:
+    return _pending_table(outputs, spec).read().where("waiting").drop("waiting")

@@ -5,7 +5,7 @@ never see a half-written result, a job that dies leaves the previous result in f
 it is replacing. Nothing is ever deleted; ``superseded`` lists the folders that their owner may remove.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -34,12 +34,12 @@ class _Table:
     def _partitions(self, periods_of: DataFrame | None = None) -> list[tuple[str, ...]]:
         """Each complete (version, partition...), oldest first; optionally only in the periods that a frame has."""
         complete = set(self._complete_versions())
-        pattern = "/".join(f"{name}=*" for name in ("version", *self.partition_by))
-        found = [match for match in find(self.spark, self.path, pattern) if match[0] in complete]
-        if found and self.partition_by and periods_of is not None:
+        levels = [f"{name}=*" for name in ("version", *self.partition_by)]
+        if complete and self.partition_by and periods_of is not None:
             period = self.partition_by[0]
-            touched = {f"{period}={row[0]}" for row in periods_of.select(period).distinct().collect()}
-            found = [match for match in found if match[1] in touched]
+            touched = ",".join(str(row[0]) for row in periods_of.select(period).distinct().collect())
+            levels[1] = f"{period}={{{touched}}}"
+        found = [match for match in find(self.spark, self.path, "/".join(levels)) if match[0] in complete]
         return sorted(found, key=lambda match: _number(match[0]))
 
     def _evenly(self, df: DataFrame) -> DataFrame:
@@ -54,12 +54,15 @@ class _Table:
         self.schema = df.schema
 
     def _read(self, folders: Iterable[tuple[str, ...]]) -> DataFrame:
+        stored = self._read_with_version(folders)
+        return stored.select(*self.schema.names) if self.schema else stored.drop("version")
+
+    def _read_with_version(self, folders: Iterable[tuple[str, ...]]) -> DataFrame:
         if paths := ["/".join((self.path, *folder)) for folder in folders]:
-            stored = read_files(self.spark, paths, self.format, self.schema, basePath=self.path)
-            return stored.select(*self.schema.names) if self.schema else stored.drop("version")
+            return read_files(self.spark, paths, self.format, self.schema, basePath=self.path)
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.createDataFrame([], self.schema).limit(0).withColumn("version", F.lit(0))
 
 
 class Snapshot(_Table):
@@ -75,6 +78,10 @@ class Snapshot(_Table):
             raise FileNotFoundError(f"No complete output in {self.path}")
         return self._read([(versions[-1],)])
 
+    def read_or_make(self, make: Callable[[], DataFrame]) -> DataFrame:
+        """The stored result. Only if there is none yet is ``make`` called, and what it returns stored."""
+        return (self if self.exists() else self.replace(make())).read()
+
     def superseded(self) -> list[str]:
         """The complete versions that ``read`` no longer uses."""
         return [f"{self.path}/{version}" for version in self._complete_versions()[:-1]]
@@ -102,6 +109,10 @@ class History(_Table):
     def read(self) -> DataFrame:
         return self._read(_newest(self._partitions()))
 
+    def last_written(self) -> DataFrame:
+        """The partitions that the latest write replaced."""
+        return self._read((version,) for version in self._complete_versions()[-1:])
+
     def read_periods_of(self, df: DataFrame) -> DataFrame:
         """The stored rows of the periods that ``df``, which has this table's columns, has rows for."""
         self.schema = df.schema
@@ -123,9 +134,12 @@ class Journal(_Table):
         """Append the rows whose key is not stored yet, so that a rerun or a replayed batch adds nothing.
 
         ``df`` holds each key once. In a dated table a key never changes its date, and only those dates are searched.
+        An undated table is searched within the range of the new keys, so that files are skipped by their statistics.
         """
         self.schema = df.schema
         stored = self._read(self._partitions(periods_of=df))
+        if not self.partition_by and self.exists():
+            stored = stored.where(F.col(self.key[0]).between(*df.agg(F.min(self.key[0]), F.max(self.key[0])).first()))
         new = df.join(stored.select(*self.key), list(self.key), "left_anti").select(*df.columns)
         self._write(self._evenly(new))
         return self
@@ -134,6 +148,30 @@ class Journal(_Table):
         return self._read((version,) for version in self._complete_versions())
 
 
+@dataclass
+class Ledger(_Table):
+    """A dated table of rows that change now and then. Only changes are written, and a key's latest row counts."""
+
+    key: Sequence[str] = ()
+
+    def record(self, changes: DataFrame) -> Self:
+        """Store new and changed rows, each key once. A key never changes its date."""
+        self._write(self._evenly(changes.select(*self.schema.names)))
+        return self
+
+    def read(self) -> DataFrame:
+        return self._latest(self._read_with_version(self._partitions()))
+
+    def read_keys_of(self, df: DataFrame) -> DataFrame:
+        """The current rows of the keys that ``df`` has. Only their dates are searched."""
+        stored = self._read_with_version(self._partitions(periods_of=df))
+        return self._latest(stored.join(df.select(*self.key), list(self.key), "left_semi"))
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self.schema.names), "version").alias("latest")
+        return stored.groupBy(*self.key).agg(latest).select("latest.*")
+
+
 class Outputs:
     """The tables of a job, each in a folder of its own under ``root``. One job writes to a root at a time.
 
@@ -150,9 +188,11 @@ class Outputs:
     def snapshot(self, name: str, format: str = "parquet", schema: Schema | None = None) -> Snapshot:
         return Snapshot(self.spark, self.path(name), _struct(schema), format)
 
-    def history(self, name: str, *partition_by: str, large: bool = False, schema: Schema | None = None) -> History:
+    def history(
+        self, name: str, *partition_by: str, large: bool = False, format: str = "parquet", schema: Schema | None = None
+    ) -> History:
         """Pass ``large`` where a partition grows with the data, so that several tasks may write it."""
-        return History(self.spark, self.path(name), _struct(schema), partition_by=partition_by, large=large)
+        return History(self.spark, self.path(name), _struct(schema), format, partition_by, large)
 
     def journal(
         self, name: str, key: Sequence[str], date_column: str | None = None, schema: Schema | None = None
@@ -160,6 +200,12 @@ class Outputs:
         partition_by = [date_column] if date_column else []
         return Journal(self.spark, self.path(name), _struct(schema), partition_by=partition_by, key=key)
 
+    def ledger(self, name: str, key: Sequence[str], date_column: str, schema: Schema) -> Ledger:
+        return Ledger(self.spark, self.path(name), _struct(schema), partition_by=[date_column], key=key)
+
+    def within(self, folder: str) -> "Outputs":
+        return Outputs(self.spark, self.path(folder))
+
 
 def _newest(oldest_first: Sequence[tuple[str, ...]]) -> Iterable[tuple[str, ...]]:
     return {folder[1:]: folder for folder in oldest_first}.values()

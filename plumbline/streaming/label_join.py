@@ -2,7 +2,8 @@
 
 Either may come first, by any length of time, and a label may be corrected. A stream-stream join would emit a pair for
 every copy and correction and could never retract one. The two streams are therefore merged and aggregated by
-prediction: the state is one small row per prediction, on disk, and each batch yields just the predictions it changed.
+prediction: the state is one small row per prediction, on disk, and each batch yields just the predictions it touched.
+Only those that really changed are written, and the daily counts are adjusted by their old and new labels.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.credit import CREDIT
 from plumbline.functions.periods import utc_date
-from plumbline.operators.classification import cell_counts
+from plumbline.operators.classification import CELLS, cell_counts
 from plumbline.operators.labels import decided, ranked_outcome
 from plumbline.operators.predictions import scored
 from plumbline.plans.inputs import DAY, WEEK
 from plumbline.session import materialize
-from plumbline.sources.outputs import History, Outputs
+from plumbline.sources.outputs import History, Ledger, Outputs
 from plumbline.sources.tables import LOAN_OUTCOMES, PREDICTION_LOG
 from plumbline.spec import ModelSpec
 from plumbline.streaming.runner import LARGE_STATE, start
@@ -27,6 +28,11 @@ def daily_confusion_table(outputs: Outputs) -> History:
     return outputs.history("daily_confusion", WEEK, schema=schema)
 
 
+def labelled_predictions_table(outputs: Outputs, spec: ModelSpec) -> Ledger:
+    schema = f"{spec.prediction_id} bigint, {DAY} date, {spec.score} double, {spec.label} int, {WEEK} date"
+    return outputs.ledger("labelled_predictions", [spec.prediction_id], WEEK, schema)
+
+
 def keep_labelled_predictions(
     log: DataFrame, outcomes: DataFrame, spec: ModelSpec, outputs: Outputs, every: str | None = None
 ) -> StreamingQuery:
@@ -40,12 +46,13 @@ def keep_labelled_predictions(
         .withColumn(WEEK, F.trunc(DAY, "week"))
     )
 
-    def write(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch.where(F.col(DAY).isNotNull()))
-        table = outputs.history("labelled_predictions", WEEK, large=True).upsert(changed, [spec.prediction_id])
-        waiting = F.count_if(F.col(spec.label).isNull()).alias("n_waiting")
-        days = table.read_periods_of(changed).groupBy(WEEK, DAY).agg(*cell_counts(spec), waiting)
-        daily_confusion_table(outputs).replace_partitions(days)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = labelled_predictions_table(outputs, spec)
+        touched = materialize(batch.where(F.col(DAY).isNotNull()))
+        stored = table.read_keys_of(touched)
+        # The counts go first. If the batch is replayed after both writes, it differs in nothing and they stand.
+        _adjust_counts(stored, touched, batch_id, spec, outputs)
+        table.record(touched.subtract(stored))
 
     return start(matches, write, outputs, "labelled_predictions", every, "update", LARGE_STATE)
 
@@ -56,3 +63,20 @@ def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None
     log, outcomes = (table.stream(spark, data_dir) for table in (PREDICTION_LOG, LOAN_OUTCOMES))
     keep_labelled_predictions(log, outcomes, CREDIT, outputs).awaitTermination()
     return daily_confusion_table(outputs).read().drop(WEEK)
+
+
+def _adjust_counts(before: DataFrame, after: DataFrame, batch_id: int, spec: ModelSpec, outputs: Outputs) -> None:
+    """Store by how much a batch moves each day's counts, and add up those steps for the weeks that it moves."""
+    names = [*CELLS, "n_waiting"]
+    totals = [F.sum(name).alias(name) for name in names]
+
+    def counted(predictions: DataFrame, sign: int) -> DataFrame:
+        waiting = F.count_if(F.col(spec.label).isNull()).alias("n_waiting")
+        days = predictions.groupBy(WEEK, DAY).agg(*cell_counts(spec), waiting)
+        return days.withColumns({name: sign * F.col(name) for name in names})
+
+    moves = counted(after, 1).union(counted(before, -1)).groupBy(WEEK, DAY).agg(*totals)
+    moves = moves.where(" OR ".join(f"{name} != 0" for name in names))
+    moves = materialize(moves.withColumn("batch", F.lit(batch_id).cast("bigint")))
+    steps = outputs.history("daily_confusion_steps", WEEK, "batch").replace_partitions(moves)
+    daily_confusion_table(outputs).replace_partitions(steps.read_periods_of(moves).groupBy(WEEK, DAY).agg(*totals))

@@ -83,6 +83,22 @@ def test_a_journal_holds_each_key_once(spark, outputs, date_column):
     assert notes(outputs.journal("table", ["id"], date_column)) == ["a", "b"]
 
 
+def test_an_append_reads_no_other_dates_files(spark, outputs):
+    journal = outputs.journal("table", ["id"], "day").append_new(dated(spark, (MONDAY, 1, "a"), (TUESDAY, 2, "b")))
+    for file in Path(journal.path).glob(f"*/day={MONDAY}/*.parquet"):
+        file.write_text("made-up damage: reading this file would fail")
+    journal.append_new(dated(spark, (TUESDAY, 2, "again"), (TUESDAY, 3, "c")))
+    assert [row.note for row in spark.read.parquet(f"{journal.path}/version=2").collect()] == ["c"]
+
+
+def test_a_ledger_shows_the_latest_row_of_each_key(spark, outputs):
+    ledger = outputs.ledger("table", ["id"], "day", dated(spark).schema)
+    assert notes(ledger) == []
+    ledger.record(dated(spark, (MONDAY, 1, "a"), (TUESDAY, 2, "b"), (TUESDAY, 3, "c")))
+    assert notes(ledger.record(dated(spark)).record(dated(spark, (TUESDAY, 2, "d")))) == ["a", "c", "d"]
+    assert ledger.read_keys_of(dated(spark, (TUESDAY, 2, ""), (TUESDAY, 9, ""))).collect() == [(TUESDAY, 2, "d")]
+
+
 def test_outputs_default_to_the_shared_folder(spark):
     assert Outputs(spark).root.startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert Outputs(spark).root != Outputs(spark).root
