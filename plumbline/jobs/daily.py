@@ -105,13 +105,13 @@ def daily_drift_backfill(spark: SparkSession, data_dir: str, output_dir: str | N
     """Rebuild the ``daily_drift`` history for the whole log. All days are compared with the baseline in one pass."""
     data = Inputs(spark, data_dir)
     days = _history_rows(daily_drift(data.baseline(), data.log(), CREDIT))
-    return Outputs(spark, output_dir).history("daily_drift", DAY).replace_partitions(days).read().drop("n_rows")
+    return Outputs(spark, output_dir).history("daily_drift", DAY).replace_partitions(days).last_written().drop("n_rows")
 
 
 def daily_quality_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the ``daily_quality`` history: missing and invalid cells, lost or stuck features, and duplicates."""
     days = quality.feed_health(Inputs(spark, data_dir).log(DAY), CREDIT, [DAY], CREDIT.prediction_id)
-    return Outputs(spark, output_dir).history("daily_quality", DAY).replace_partitions(days).read()
+    return Outputs(spark, output_dir).history("daily_quality", DAY).replace_partitions(days).last_written()
 
 
 def late_row_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from plumbline.spec import ModelSpec
 logger = logging.getLogger(__name__)
 
 _FIGURE_SCHEMA = "report string, item string, figure double"
+_ERROR_SCHEMA = f"{CHUNK} bigint, n_rows bigint, reconstruction_error double"
 
 
 def publish_extended_reports(
@@ -47,8 +48,8 @@ def extended_monitoring_job(spark: SparkSession, data_dir: str, output_dir: str
     """Produce the five deeper reports in one run.
 
     Writes ``classification_report``, ``score_drift``, ``targeted_drift`` with ``missing_values``, ``univariate_drift``
-    and ``multivariate_drift``. If the last one fails, the others stand, its figure is null, and the JSON
-    ``multivariate_status`` says why.
+    and ``multivariate_drift``. If the last one fails, the others stand, it is published empty, its figure is null, and
+    the JSON ``multivariate_status`` says why.
     """
     data = Inputs(spark, data_dir)
     return publish_extended_reports(data.baseline(), data.log(), CREDIT, TARGETED_FEATURES, Outputs(spark, output_dir))
@@ -95,6 +96,7 @@ def _multivariate(baseline: DataFrame, chunked: DataFrame, spec: ModelSpec, outp
     except Exception as error:
         logger.exception("The multivariate report failed; the other reports are not affected")
         failure = f"{type(error).__name__}: {error}"
+        outputs.snapshot("multivariate_drift").replace(local_frame(outputs.spark, [], _ERROR_SCHEMA))
     status = local_frame(outputs.spark, [(failure is None, failure)], "succeeded boolean, error string")
     outputs.snapshot("multivariate_status", "json").replace(status)
     return local_frame(outputs.spark, [("multivariate", "reconstruction_error", largest)], _FIGURE_SCHEMA)
