@@ -1,5 +1,7 @@
 """UTC calendar periods. They are counted from the epoch, so the session's time zone does not matter."""
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,16 @@ def hour_start(instant: ColumnOrName) -> Column:
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed time in fractional days of 24 hours; negative if ``end`` comes first."""
     return (F.unix_micros(end) - F.unix_micros(start)) / (SECONDS_PER_DAY * 1_000_000)
+
+
+def midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)
+
+
+def monday_of(day: date) -> date:
+    return day - timedelta(days=day.weekday())
+
+
+def first_of_month(day: date, months_later: int = 0) -> date:
+    years, month = divmod(day.month - 1 + months_later, 12)
+    return date(day.year + years, month + 1, 1)

@@ -1,21 +1,50 @@
 """Fitting monitors once and saving them, and loading them again where there is no baseline."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.credit import BUREAU_ATTRIBUTES, CREDIT
 from plumbline.operators.calibration import KNOT_SCHEMA, Calibration
-from plumbline.operators.estimation import fit_calibration
+from plumbline.operators.estimation import AucEstimator, fit_calibration
+from plumbline.operators.frames import local_frame
 from plumbline.operators.monitor_state import MonitorState
+from plumbline.operators.multivariate import MultivariateMonitor
 from plumbline.operators.predictions import each_once, scored
 from plumbline.operators.reconstruction import MODEL_SCHEMA, ReconstructionModel
 from plumbline.plans.inputs import Inputs
-from plumbline.sources.outputs import Outputs
+from plumbline.sources.outputs import Outputs, Snapshot
+from plumbline.spec import ModelSpec
 
 LIMITS = "monitor_limits"
 DISTRIBUTION = "baseline_distribution"
 CALIBRATION = "calibration"
 RECONSTRUCTION_MODEL = "reconstruction_model"
 
+_LIMIT_SCHEMA = "lower_threshold double, upper_threshold double"
+
+
+def saved_estimator(outputs: Outputs, spec: ModelSpec, baseline: Callable[[], DataFrame]) -> AucEstimator:
+    """The estimator in ``auc_estimator``. Only if there is none yet is the baseline asked for, to fit and save one."""
+    state = outputs.within("auc_estimator")
+    if not _limits_table(state).exists():
+        fitted = AucEstimator.fit(baseline(), spec)
+        state.snapshot(CALIBRATION).replace(fitted.calibration.to_frame(outputs.spark))
+        _save_limits(fitted, state)
+    return AucEstimator(spec, load_calibration(state), *_limits_table(state).read().first())
+
+
+def saved_multivariate_monitor(
+    outputs: Outputs, spec: ModelSpec, baseline: Callable[[], DataFrame]
+) -> MultivariateMonitor:
+    """Like ``saved_estimator``, for the scaling, components and limits in ``multivariate_monitor``."""
+    state = outputs.within("multivariate_monitor")
+    if not _limits_table(state).exists():
+        fitted = MultivariateMonitor.fit(baseline(), spec)
+        state.snapshot(RECONSTRUCTION_MODEL).replace(fitted.model.to_frame(outputs.spark))
+        _save_limits(fitted, state)
+    return MultivariateMonitor(spec, load_reconstruction_model(state), *_limits_table(state).read().first())
+
 
 def fit_monitor_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the chunk monitors' alert limits, and save them as ``monitor_limits`` with the ``baseline_distribution``."""
@@ -69,3 +98,13 @@ def fit_reconstruction_model(spark: SparkSession, data_dir: str, output_dir: str
 
 def load_reconstruction_model(outputs: Outputs) -> ReconstructionModel:
     return ReconstructionModel.from_frame(outputs.snapshot(RECONSTRUCTION_MODEL, schema=MODEL_SCHEMA).read())
+
+
+def _limits_table(state: Outputs) -> Snapshot:
+    return state.snapshot("limits", schema=_LIMIT_SCHEMA)
+
+
+def _save_limits(monitor: AucEstimator | MultivariateMonitor, state: Outputs) -> None:
+    """The limits are written last, so their presence shows that the whole state is there."""
+    limits = [(monitor.lower_threshold, monitor.upper_threshold)]
+    _limits_table(state).replace(local_frame(state.spark, limits, _LIMIT_SCHEMA))

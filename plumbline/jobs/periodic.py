@@ -1,44 +1,91 @@
 """The weekly and monthly jobs, each of which keeps a history by period."""
 
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.credit import CREDIT
+from plumbline.functions.periods import first_of_month
+from plumbline.jobs.fitting import saved_estimator, saved_multivariate_monitor
 from plumbline.operators import approximate, classification, ranking
+from plumbline.operators.chunks import CHUNK
 from plumbline.operators.estimation import AucEstimator
+from plumbline.operators.labels import labelled_predictions
+from plumbline.operators.limits import TOLERANCE, is_outside
+from plumbline.operators.predictions import between_days, in_week, on_days
+from plumbline.operators.revisions import RUN_MONTH, audits_as_known_then
 from plumbline.plans.inputs import DAY, MONTH, WEEK, Inputs
 from plumbline.session import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 
+logger = logging.getLogger(__name__)
+
 MONTHLY_LEVELS = {"p05": 0.05, "p50": 0.50, "p95": 0.95}
 
 
-def weekly_estimate_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the ROC-AUC of every week of the log without labels, each week in chunks of its own.
+def weekly_estimate_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, week: date | None = None
+) -> DataFrame:
+    """Estimate the ROC-AUC of every week of the log, or of the one that holds the day ``week``, without labels.
 
-    Replaces those weeks in ``weekly_estimates``, and adds a record to ``weekly_alerts`` when a week first alerts.
+    Each week is cut into chunks of its own. Replaces those weeks in ``weekly_estimates``, and adds a record to
+    ``weekly_alerts`` when a week first alerts.
     """
     data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    estimator = AucEstimator.fit(data.baseline(), CREDIT)
-    weeks = materialize(estimator.summarize(estimator.by_chunk(data.log(WEEK), [WEEK]), [WEEK]))
+    estimator, log = AucEstimator.fit(data.baseline(), CREDIT), in_week(data.log(WEEK), CREDIT, week)
+    weeks = materialize(estimator.summarize(estimator.by_chunk(log, [WEEK]), [WEEK]))
     outputs.history("weekly_estimates", WEEK).replace_partitions(weeks)
     outputs.journal("weekly_alerts", [WEEK]).append_new(weeks.where("alert_detected"))
     return weeks
 
 
-def monthly_performance_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def saved_state_weekly_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, week: date | None = None
+) -> DataFrame:
+    """The label-free ROC-AUC and the reconstruction error of each week's chunks, from saved state alone.
+
+    The baseline is read, and anything fitted, only if ``output_dir`` holds no state yet. Given a day as ``week``, only
+    that week's predictions are read. Replaces the weeks in ``weekly_chunk_checks``, and returns them as read back.
+    """
+    data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    log = in_week(data.log(WEEK), CREDIT, week)
+
+    def check(figure: str, load: Callable) -> DataFrame:
+        chunks = load(outputs, CREDIT, data.baseline).by_chunk(log, [WEEK])
+        extent, limits = (CHUNK, "n_rows", "start_ts"), ("lower_threshold", "upper_threshold")
+        return chunks.selectExpr(WEEK, f"'{figure}' AS monitor", *extent, f"{figure} AS figure", *limits)
+
+    estimates, errors = side_by_side(
+        spark,
+        partial(check, "estimated_auc", saved_estimator),
+        partial(check, "reconstruction_error", saved_multivariate_monitor),
+    )
+    checks = estimates.union(errors).withColumn("alert", is_outside("figure", tolerance=TOLERANCE))
+    return outputs.history("weekly_chunk_checks", WEEK, large=True).replace_partitions(checks).last_written()
+
+
+def monthly_performance_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Measure each month's real performance, and its change from the month before, from the labels that have arrived.
 
     Replaces those months in ``monthly_audit``, ``monthly_confusion``, ``monthly_roc_curve``, ``monthly_pr_curve`` and
     ``monthly_class_separation``. The log and the labels are joined once; all five derive from the score counts.
+    Given a day as ``month``, only that month is audited, and only its predictions and the previous month's are read.
     """
-    outputs, by = Outputs(spark, output_dir), [MONTH]
-    labelled = Inputs(spark, data_dir).labelled_log(MONTH)
+    data, outputs, by = Inputs(spark, data_dir), Outputs(spark, output_dir), [MONTH]
+    log, wanted = data.log(MONTH), F.lit(True)
+    if month:
+        log = between_days(log, CREDIT, first_of_month(month, -1), first_of_month(month, 1))
+        wanted = F.col(MONTH) == first_of_month(month)
+    labelled = labelled_predictions(log, data.outcomes(), CREDIT)
     masses = materialize(ranking.score_masses(labelled, CREDIT.score, CREDIT.label, by))
     months = materialize(classification.performance(masses, CREDIT, by))
-    thresholds = ranking.threshold_counts(masses, by)
+    thresholds = ranking.threshold_counts(masses.where(wanted), by)
     changes = {"roc_auc": "auc_change", "f1": "f1_change"}
     audit = classification.with_monthly_change(months, MONTH, changes).selectExpr(
         MONTH,
@@ -55,17 +102,44 @@ def monthly_performance_audit(spark: SparkSession, data_dir: str, output_dir: st
         "monthly_audit": audit,
     }
     histories = {name: outputs.history(name, MONTH, large=name.endswith("_curve")) for name in tables}
-    side_by_side(spark, *[partial(histories[name].replace_partitions, table) for name, table in tables.items()])
-    return audit
+    side_by_side(spark, *[partial(histories[name].replace_partitions, tables[name].where(wanted)) for name in tables])
+    return audit.where(wanted)
+
+
+def month_end_audit_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_month: date | None = None
+) -> DataFrame:
+    """At each month's end, audit the prediction months whose labels changed, as known then, and show the revision.
+
+    Given a day as ``run_month``, only that month's run is made. Replaces those runs in ``month_end_audits``, and
+    returns that history.
+    """
+    data = Inputs(spark, data_dir)
+    audits = audits_as_known_then(data.log(), data.outcomes(), CREDIT, run_month and first_of_month(run_month))
+    history = Outputs(spark, output_dir).history("month_end_audits", RUN_MONTH).replace_partitions(audits)
+    return history.read() if run_month else history.last_written()
 
 
-def approx_monthly_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_monthly_quantiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[date] | None = None
+) -> DataFrame:
     """Keep a small summary of each day's numeric features in ``daily_quantiles``, and derive monthly quantiles.
 
-    The months are computed from the stored summaries alone, so days that have left the log still count.
+    The months are computed from the stored summaries alone, so days that have left the log still count. Given ``days``,
+    only those are read, and they are refreshed in any case. Otherwise all are, except that a day of which the log now
+    has fewer rows than were summarized keeps its summary, with a warning.
     """
-    summaries = approximate.quantile_summaries(Inputs(spark, data_dir).log(DAY), CREDIT.numeric, [DAY])
-    stored = Outputs(spark, output_dir).history("daily_quantiles", MONTH)
-    stored.upsert(materialize(summaries.withColumn(MONTH, F.trunc(DAY, "month"))), [DAY, "feature"])
-    months = approximate.merge_quantile_summaries(stored.read(), MONTHLY_LEVELS, [MONTH])
+    log = Inputs(spark, data_dir).log(DAY)
+    if days is not None:
+        log = on_days(log, CREDIT, days)
+    summaries = approximate.quantile_summaries(log, CREDIT.numeric, [DAY])
+    summaries = materialize(summaries.withColumn(MONTH, F.trunc(DAY, "month")))
+    stored, key = Outputs(spark, output_dir).history("daily_quantiles", MONTH), [DAY, "feature"]
+    if days is None and stored.exists():
+        earlier = stored.read_periods_of(summaries).selectExpr(*key, "n_rows AS n_earlier")
+        shrunk = summaries.join(earlier, key).where("n_rows < n_earlier").select(DAY).distinct()
+        if fragments := sorted(row[DAY] for row in shrunk.collect()):
+            logger.warning("Keeping the stored summaries of days that have partly left the log: %s", fragments)
+            summaries = summaries.where(~F.col(DAY).isin(fragments))
+    months = approximate.merge_quantile_summaries(stored.upsert(summaries, key).read(), MONTHLY_LEVELS, [MONTH])
     return months.withColumnRenamed("n_summaries", "n_days")

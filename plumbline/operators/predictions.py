@@ -1,12 +1,12 @@
 """Choosing the rows of a prediction log, or of a baseline, that a monitor may use."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.periods import utc_date
+from plumbline.functions.periods import midnight, monday_of, utc_date
 from plumbline.functions.values import is_label, is_probability, probability
 from plumbline.spec import ModelSpec
 
@@ -48,6 +48,17 @@ def on_days(log: DataFrame, spec: ModelSpec, days: Sequence[date]) -> DataFrame:
     """The rows logged on some UTC days. Only the span from the first to the last of them is scanned."""
     if not days:
         return log.limit(0)
-    day_after = max(days) + timedelta(days=1)
-    span = recent_window(log, spec, datetime.combine(day_after, time(), UTC), day_after - min(days))
+    span = between_days(log, spec, min(days), max(days) + timedelta(days=1))
     return span.where(utc_date(spec.logged_at).isin(*days))
+
+
+def between_days(log: DataFrame, spec: ModelSpec, first: date, end: date) -> DataFrame:
+    """The rows logged from the UTC day ``first`` up to but excluding ``end``."""
+    return recent_window(log, spec, midnight(end), end - first)
+
+
+def in_week(log: DataFrame, spec: ModelSpec, day: date | None) -> DataFrame:
+    """The rows logged in the week, from Monday, that holds ``day``; without a day, all of them."""
+    if day is None:
+        return log
+    return between_days(log, spec, monday_of(day), monday_of(day) + timedelta(weeks=1))

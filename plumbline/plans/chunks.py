@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.credit import BUREAU_ATTRIBUTES, CREDIT
+from plumbline.functions.periods import utc_date
 from plumbline.operators import chunk_drift, chunks
+from plumbline.operators.calendar_chunks import calendar_monitors
 from plumbline.operators.chunks import CHUNK, SIDE_AND_CHUNK
 from plumbline.operators.drift import KS_LIMIT
 from plumbline.operators.estimation import AucEstimator, realized_chunk_auc
@@ -15,7 +17,7 @@ from plumbline.operators.limits import TOLERANCE, with_alerts
 from plumbline.operators.profile import value_counts
 from plumbline.operators.reconstruction import ReconstructionModel
 from plumbline.plans.drift import TOP_FEATURES
-from plumbline.plans.inputs import Inputs
+from plumbline.plans.inputs import DAY, WEEK, Inputs
 
 
 def assign_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +86,14 @@ def wide_reconstruction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calendar_chunk_monitors(spark: SparkSession, data_dir: str, period: chunks.Period = "day") -> DataFrame:
+    """The KS statistic, Jensen-Shannon distance and reconstruction error of each hour, day or week, with alerts."""
+    data, start = Inputs(spark, data_dir), F.col("period_start")
+    figures = calendar_monitors(data.baseline(), data.log(), CREDIT, period).withColumnRenamed("feature", "column_name")
+    starts = {"hour": start.alias("hour_start"), "day": utc_date(start).alias(DAY), "week": utc_date(start).alias(WEEK)}
+    return figures.select(starts[period], *figures.columns[1:])
+
+
 def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """When did each feature begin to drift? Its first chunk with a KS statistic over 0.1, and its longest such run."""
     data = Inputs(spark, data_dir)

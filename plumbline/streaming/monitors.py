@@ -10,8 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.credit import CREDIT
 from plumbline.functions.periods import utc_date, week_start
+from plumbline.jobs.fitting import saved_estimator
+from plumbline.operators.comparison import CountedBaseline
 from plumbline.operators.drift import distance_drift
 from plumbline.operators.estimation import AucEstimator, score_counts
+from plumbline.operators.profile import value_counts
 from plumbline.plans.inputs import DAY, WEEK, Inputs
 from plumbline.session import materialize
 from plumbline.sources.outputs import History, Outputs
@@ -34,11 +37,15 @@ def weekly_estimate_table(outputs: Outputs) -> History:
 def keep_daily_drift(
     log: DataFrame, baseline: DataFrame, spec: ModelSpec, outputs: Outputs, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each day's drift and missing values in ``live_daily_drift``."""
+    """Keep each day's drift and missing values in ``live_daily_drift``.
+
+    The baseline is read once, when the stream first starts. All batches and restarts use its stored value counts.
+    """
+    counts = outputs.snapshot("live_drift_baseline").read_or_make(lambda: value_counts(baseline, spec.names))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         days = _with_earlier_shares(batch, batch_id, outputs.history("daily_features", DAY, "batch", large=True))
-        verdicts = distance_drift(baseline, days, spec.names, spec.categorical, [DAY])
+        verdicts = distance_drift(CountedBaseline(counts), days, spec.names, spec.categorical, [DAY])
         figures = ["n_rows", "n_rows - n_values AS n_missing", "distance", "drift_detected"]
         daily_drift_table(outputs).replace_partitions(verdicts.selectExpr(DAY, "feature", *figures))
 
@@ -70,8 +77,9 @@ def stream_daily_drift(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_weekly_estimated_auc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each week's label-free ROC-AUC current as predictions arrive. The estimator is fitted once, at the start."""
-    outputs, estimator = Outputs(spark, output_dir), AucEstimator.fit(Inputs(spark, data_dir).baseline(), CREDIT)
+    """Keep each week's label-free ROC-AUC current as predictions arrive. Restarts load the saved estimator."""
+    outputs = Outputs(spark, output_dir)
+    estimator = saved_estimator(outputs, CREDIT, Inputs(spark, data_dir).baseline)
     keep_weekly_estimates(PREDICTION_LOG.stream(spark, data_dir), estimator, outputs).awaitTermination()
     return weekly_estimate_table(outputs).read()
 

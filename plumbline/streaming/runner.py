@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.sources.outputs import Outputs
 
 # Every partition of the state writes files in every batch, so state of one row per hour gets just a few.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+SMALL_STATE_PARTITIONS = 4
 
 # State that grows with the data stays off the heap, and each batch uploads only its changes.
 LARGE_STATE = {
@@ -23,6 +23,11 @@ LARGE_STATE = {
 _starting = Lock()
 
 
+def state_in(partitions: int) -> dict[str, str]:
+    """The setting for a query's number of state partitions. It counts only when the query first starts."""
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def start(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],

@@ -18,7 +18,7 @@ from plumbline.session import materialize
 from plumbline.sources.outputs import History, Outputs
 from plumbline.sources.tables import PREDICTION_LOG
 from plumbline.spec import ModelSpec
-from plumbline.streaming.runner import SMALL_STATE, start
+from plumbline.streaming.runner import SMALL_STATE_PARTITIONS, start, state_in
 
 ROLLING_HOURS = 24
 
@@ -42,7 +42,12 @@ def risk_mix_table(outputs: Outputs) -> History:
 
 
 def keep_hourly_stats(
-    log: DataFrame, limits: DataFrame, spec: ModelSpec, outputs: Outputs, every: str | None = None
+    log: DataFrame,
+    limits: DataFrame,
+    spec: ModelSpec,
+    outputs: Outputs,
+    every: str | None = None,
+    state_partitions: int = SMALL_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep each hour's mean, deviation and missing rate of every feature, with alerts, in ``hourly_stats``.
 
@@ -63,11 +68,16 @@ def keep_hourly_stats(
         table.upsert(materialize(rows), ["hour_start", "feature"])
 
     hours = summary_stats(log.withColumn("hour_start", hour_start(spec.logged_at)), spec.names, ["hour_start"])
-    return start(hours, write, outputs, "hourly_stats", every, "update", SMALL_STATE)
+    return start(hours, write, outputs, "hourly_stats", every, "update", state_in(state_partitions))
 
 
 def keep_rolling_risk_mix(
-    log: DataFrame, baseline: DataFrame, spec: ModelSpec, outputs: Outputs, every: str | None = None
+    log: DataFrame,
+    baseline: DataFrame,
+    spec: ModelSpec,
+    outputs: Outputs,
+    every: str | None = None,
+    state_partitions: int = SMALL_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep in ``rolling_risk_mix``, for every full hour, the risk levels of the 24 hours before it.
 
@@ -90,12 +100,16 @@ def keep_rolling_risk_mix(
 
     hours = scored(log, spec).groupBy(hour_start(spec.logged_at).alias("hour_start"))
     hourly_counts = hours.agg(*[count.alias(name) for name, count in counts.items()])
-    return start(hourly_counts, write, outputs, "rolling_risk_mix", every, "complete", SMALL_STATE)
+    return start(hourly_counts, write, outputs, "rolling_risk_mix", every, "complete", state_in(state_partitions))
 
 
 def stream_hourly_summary_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The hourly mean, deviation and missing rate of each feature, with alerts by the baseline's limits."""
-    outputs, limits = Outputs(spark, output_dir), summary_limits(Inputs(spark, data_dir).baseline(), CREDIT)
+    """The hourly mean, deviation and missing rate of each feature, with alerts by the baseline's limits.
+
+    The limits are fitted when the stream first starts and saved as ``hourly_limits``, which restarts load.
+    """
+    data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    limits = outputs.snapshot("hourly_limits").read_or_make(lambda: summary_limits(data.baseline(), CREDIT))
     keep_hourly_stats(PREDICTION_LOG.stream(spark, data_dir), limits, CREDIT, outputs).awaitTermination()
     return hourly_stats_table(outputs).read().drop(MONTH)
 

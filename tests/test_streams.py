@@ -70,6 +70,23 @@ def test_restarts_neither_lose_nor_double_rows(restarted, dirty, name):
     assert_same_rows(restarted["last"][name].result(), run_sql(DEFINITIONS[name], dirty))
 
 
+def test_the_drift_stream_reads_the_baseline_once_in_three_batches(spark, dirty, tmp_path, outputs):
+    seen, table = spark.sparkContext.accumulator(0), Inputs(spark, dirty).baseline()
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    for number in range(DELIVERIES):
+        deliver(tmp_path, number)
+    log = PREDICTION_LOG.stream(spark, str(tmp_path), bytes_per_batch=1)
+    query = monitors.keep_daily_drift(log, table.mapInArrow(counted, table.schema), CREDIT, outputs)
+    query.awaitTermination()
+
+    assert (query.lastProgress["batchId"], seen.value) == (DELIVERIES - 1, table.count())
+
+
 def test_a_running_stream_revises_only_the_day_of_a_late_row(spark, dirty, tmp_path, outputs):
     late, *others = odd_tables.dirty()["prediction_log"]
     odd_tables.write_table(tmp_path, "prediction_log", others)
