@@ -6,20 +6,26 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from plumbline.catalog import catalog
-from plumbline.jobs.checks import check_csv_files
+from plumbline.jobs.files import check_csv_files, ingest_service_files, monitor_files
+from plumbline.jobs.training import model_status
 from plumbline.session import get_session
 from plumbline.sources.files import FORMAT_OPTIONS, write_files
 
-_PARSERS = {int: int, date | None: date.fromisoformat}
+_WITHOUT_TABLES = (check_csv_files, ingest_service_files, model_status, monitor_files)
+_PARSERS = {
+    int: int,
+    date | None: date.fromisoformat,
+    Sequence[date] | None: lambda days: [date.fromisoformat(day) for day in days.split(",")],
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="plumbline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**catalog(), "check_csv_files": check_csv_files}.items():
+    for function in (*catalog().values(), *_WITHOUT_TABLES):
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=description), function)
+        _add_options(commands.add_parser(function.__name__, help=summary, description=description), function)
 
     options = vars(parser.parse_args(arguments))
     function, save_to, format, rows = (options.pop(name) for name in ("function", "save_to", "format", "rows"))

@@ -2,23 +2,29 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.credit import CREDIT
+from plumbline.functions.texts import out_of, percent
 from plumbline.functions.values import all_finite
-from plumbline.jobs.training import RECORD_ID, TRAINED_MODEL, baseline_table, metadata_table, publish_model
+from plumbline.jobs.training import (
+    RECORD_ID,
+    baseline_table,
+    metadata_table,
+    publish_model,
+    published_model,
+    release_of,
+)
 from plumbline.operators import quality
 from plumbline.operators.drift import column_drift, dataset_drift
 from plumbline.operators.estimation import AucEstimator
 from plumbline.operators.frames import require_columns, stack_sides
 from plumbline.plans.inputs import Inputs
 from plumbline.session import materialize, side_by_side
-from plumbline.sources.models import load_model
-from plumbline.sources.ordered_files import read_numbered_csv
 from plumbline.sources.outputs import Outputs, Snapshot
 from plumbline.sources.summaries import DRIFT_SUMMARY_SCHEMA, ESTIMATE_SUMMARY_SCHEMA
-from plumbline.sources.tables import BASELINE_SCORES, PREDICTION_LOG
+from plumbline.sources.tables import BASELINE_SCORES, PREDICTION_LOG, InputTable
 from plumbline.spec import ModelSpec
 
 
@@ -43,13 +49,18 @@ def publish_drift_check(baseline: DataFrame, current: DataFrame, spec: ModelSpec
     return drift_summary_table(outputs).replace(dataset_drift(verdicts.read())).read()
 
 
-def publish_estimate(baseline: DataFrame, current: DataFrame, spec: ModelSpec, outputs: Outputs) -> DataFrame:
+def publish_estimate(estimator: AucEstimator, current: DataFrame, outputs: Outputs) -> DataFrame:
     """Write ``chunk_estimates`` and the JSON ``estimate_summary``, which is returned as read back."""
-    estimator = AucEstimator.fit(baseline, spec)
     chunks = outputs.snapshot("chunk_estimates").replace(estimator.by_chunk(current))
     return estimate_summary_table(outputs).replace(estimator.summarize(chunks.read())).read()
 
 
+def drift_card_texts() -> dict[str, Column]:
+    """The number and the share of a drift summary's drifted features, as text."""
+    drifted, total = F.col("number_of_drifted_columns"), F.size("drift_by_column")
+    return {"drift_text": out_of(drifted, total), "share_text": percent(drifted, total)}
+
+
 def published_status(outputs: Outputs) -> DataFrame:
     """One row per feature with its ``status``, beside the key figures of the last published summaries."""
     estimate = estimate_summary_table(outputs).read().select(F.struct("*")).scalar()
@@ -57,12 +68,15 @@ def published_status(outputs: Outputs) -> DataFrame:
         drift_summary_table(outputs)
         .read()
         .select("*", estimate.alias("estimate"), F.explode("drift_by_column").alias("feature", "drifted"))
+        .withColumns(drift_card_texts())
         .selectExpr(
             "feature",
             "IF(drifted, 'DRIFTED', 'STABLE') AS status",
             "dataset_drift_detected",
             "number_of_drifted_columns AS drifted_features",
             "bigint(size(drift_by_column)) AS total_features",
+            "drift_text",
+            "share_text",
             "estimate.estimated_auc_mean AS estimated_auc",
             "estimate.alert_detected",
         )
@@ -78,29 +92,19 @@ def drift_check_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 def performance_estimate_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the ROC-AUC of every chunk of the log without labels, and publish the summary with its alert."""
     data = Inputs(spark, data_dir)
-    return publish_estimate(data.baseline(), data.log(), CREDIT, Outputs(spark, output_dir))
+    return publish_estimate(AucEstimator.fit(data.baseline(), CREDIT), data.log(), Outputs(spark, output_dir))
 
 
 def monitor_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the drift check and the estimate on the log, and return the dashboard that their summaries make."""
-    data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    arguments = data.baseline(), data.log(), CREDIT, outputs
-    side_by_side(spark, lambda: publish_drift_check(*arguments), lambda: publish_estimate(*arguments))
-    return published_status(outputs)
-
-
-def check_csv_files(
-    spark: SparkSession, baseline_csv: str, current_csv: str, output_dir: str | None = None, label: str = CREDIT.label
-) -> DataFrame:
-    """Run the drift check and the estimate on plain CSV exports, whose rows have no ids or times.
-
-    Both have a header, the features and the score, and the baseline also has ``label``. Chunks follow the files' order.
-    """
-    outputs, spec = Outputs(spark, output_dir), replace(CREDIT, label=label)
-    baseline = read_numbered_csv(spark, baseline_csv, spec.baseline_id)
-    current = read_numbered_csv(spark, current_csv, spec.prediction_id)
-    publish_drift_check(baseline, current, spec, outputs)
-    publish_estimate(baseline, current.withColumn(spec.logged_at, F.lit(None).cast("timestamp")), spec, outputs)
+    outputs = Outputs(spark, output_dir)
+    baseline = _with_columns(BASELINE_SCORES, spark, data_dir, [*CREDIT.names, CREDIT.score, CREDIT.label])
+    log = _with_columns(PREDICTION_LOG, spark, data_dir, [*CREDIT.names, CREDIT.score])
+    side_by_side(
+        spark,
+        lambda: publish_drift_check(baseline, log, CREDIT, outputs),
+        lambda: publish_estimate(AucEstimator.fit(baseline, CREDIT), log, outputs),
+    )
     return published_status(outputs)
 
 
@@ -111,21 +115,29 @@ def train_to_monitor_run(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     spec = replace(CREDIT, baseline_id=RECORD_ID)
+    log = _with_columns(PREDICTION_LOG, spark, data_dir, spec.names)
     publish_model(data.history(), spec, outputs)
 
-    score = load_model(outputs, TRAINED_MODEL).probability().alias(spec.score)
-    scored = data.log().where(all_finite(spec.names)).select(spec.prediction_id, spec.logged_at, *spec.names, score)
+    release = release_of(outputs)
+    score = published_model(outputs).probability().alias(spec.score)
+    scored = log.where(all_finite(spec.names)).select(spec.prediction_id, spec.logged_at, *spec.names, score)
     current_table = outputs.snapshot("current", "csv").replace(scored)
 
     # Both checks pass over their inputs several times, so the CSV text is parsed only once.
-    baseline, current = (materialize(table.read()) for table in (baseline_table(outputs, spec), current_table))
+    baseline, current = (materialize(table.read()) for table in (baseline_table(release, spec), current_table))
     drift = publish_drift_check(baseline, current, spec, outputs).first()
-    estimate = publish_estimate(baseline, current, spec, outputs)
+    estimate = publish_estimate(AucEstimator.fit(baseline, spec), current, outputs)
     return estimate.select(
-        F.lit(metadata_table(outputs).read().first().n_train).cast("bigint").alias("n_train"),
+        F.lit(metadata_table(release).read().first().n_train).cast("bigint").alias("n_train"),
         F.lit(current.count()).cast("bigint").alias("n_current"),
         "chunks",
         F.lit(drift.number_of_drifted_columns).cast("bigint").alias("number_of_drifted_columns"),
         F.lit(drift.dataset_drift_detected).alias("dataset_drift_detected"),
         *estimate.columns[1:],
     )
+
+
+def _with_columns(table: InputTable, spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The table, once its files are seen to have these columns. Its declared schema would fill in nulls unnoticed."""
+    require_columns(table.read_as_stored(spark, data_dir), columns, table.name)
+    return table.read(spark, data_dir)

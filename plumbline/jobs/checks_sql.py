@@ -20,6 +20,7 @@ FROM ({CHUNK_ESTIMATED_AUC})"""
 
 MONITOR_STATUS = f"""
 SELECT feature, if(drift_by_column[feature], 'DRIFTED', 'STABLE') AS status, dataset_drift_detected,
-       number_of_drifted_columns AS drifted_features, 6::bigint AS total_features, estimated_auc_mean AS estimated_auc,
-       alert_detected
+       number_of_drifted_columns AS drifted_features, 6::bigint AS total_features,
+       drifted_features || '/6' AS drift_text, round(100 * drifted_features / 6)::int || '%' AS share_text,
+       estimated_auc_mean AS estimated_auc, alert_detected
 FROM {sql.names(sql.FEATURES)}, ({DRIFT_CHECK_JOB}), ({PERFORMANCE_ESTIMATE_JOB})"""

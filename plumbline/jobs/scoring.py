@@ -1,12 +1,17 @@
 """From raw requests and service logs to typed, scored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.credit import CANDIDATE_MODEL, CREDIT, LIVE_MODEL
 from plumbline.functions.periods import utc_date
+from plumbline.functions.scores import risk_level
+from plumbline.functions.values import probability
+from plumbline.jobs.training import TRAINED_MODEL, model_status, publish_model, published_model
 from plumbline.operators.predictions import each_once
-from plumbline.operators.scoring import LogisticModel, predict, rescore
+from plumbline.operators.scoring import LOGGED_PLACES, LogisticModel, predict, rescore, with_expected_score
 from plumbline.operators.validation import validate_bodies
 from plumbline.plans.inputs import DAY, Inputs
 from plumbline.session import materialize, on_all_cores
@@ -26,15 +31,27 @@ def request_log(outputs: Outputs, spec: ModelSpec) -> Journal:
     return outputs.journal("scored_requests", ["request_id"], DAY, schema)
 
 
+def rejected_requests(outputs: Outputs) -> Journal:
+    schema = f"{SCORING_REQUESTS.schema}, errors array<string>, {DAY} date"
+    return outputs.journal("rejected_requests", ["request_id"], DAY, schema)
+
+
+def model_to_serve(data: Inputs, version: str, model_dir: str) -> LogisticModel:
+    """A model of the registry, or one published to ``model_dir``: ``trained-N``, or ``trained`` for the newest."""
+    if version.partition("-")[0] == TRAINED_MODEL:
+        return published_model(Outputs(data.spark, model_dir), version)
+    return data.model(version)
+
+
 def screen_requests(requests: DataFrame, spec: ModelSpec, outputs: Outputs) -> DataFrame:
     """Validate each request once, and quarantine the invalid ones with their body and errors.
 
     Bodies can be large, so those of valid requests are let go before retries are removed in a shuffle.
     """
     validated = validate_bodies(on_all_cores(requests), spec).withColumn("body", F.expr("IF(is_valid, NULL, body)"))
-    screened = materialize(validated.dropDuplicates(["request_id"]))
-    rejected = screened.where("NOT is_valid").select(*_REQUEST_COLUMNS, "body", "errors")
-    outputs.journal("rejected_requests", ["request_id"]).append_new(rejected)
+    screened = materialize(validated.dropDuplicates(["request_id"])).withColumn(DAY, utc_date("received_at"))
+    quarantine = rejected_requests(outputs)
+    quarantine.append_new(screened.where("NOT is_valid").select(*quarantine.schema.names))
     return screened
 
 
@@ -42,28 +59,47 @@ def serve_requests(requests: DataFrame, model: LogisticModel, spec: ModelSpec, o
     """Screen, score and log requests, none of them twice. Returns all of them; the invalid ones have no score."""
     if unknown := set(model.features) - set(spec.names):
         raise ValueError(f"Model {model.version} needs features that requests do not carry: {sorted(unknown)}")
-    answers = predict(screen_requests(requests, spec, outputs), model, spec).withColumn(DAY, utc_date("received_at"))
+    answers = predict(screen_requests(requests, spec, outputs), model, spec)
     log = request_log(outputs, spec)
     log.append_new(answers.where("is_valid").select(*log.schema.names))
     return answers
 
 
+def load_service_lines(lines: DataFrame, key: Sequence[str], spec: ModelSpec, outputs: Outputs) -> DataFrame:
+    """Append good lines to ``service_log`` and bad ones to ``rejected_lines``. Returns every line, with its fields."""
+    fields = [*spec.names, spec.score, spec.logged_at]
+    parsed = parse_log_lines(on_all_cores(lines), spec)
+    parsed = materialize(parsed.withColumn("raw_line", F.expr("IF(status = 'rejected', raw_line, NULL)")))
+
+    loaded = parsed.where("status = 'loaded'").select(*key, *fields, utc_date(spec.logged_at).alias(DAY))
+    outputs.journal("service_log", key, DAY).append_new(loaded)
+    outputs.journal("rejected_lines", key).append_new(parsed.where("status = 'rejected'").select(*lines.columns))
+    return parsed.select(*key, "status", *fields)
+
+
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List everything that is wrong with each request. Writes ``valid_requests``, typed, and ``rejected_requests``."""
     outputs = Outputs(spark, output_dir)
     screened = screen_requests(SCORING_REQUESTS.read(spark, data_dir), CREDIT, outputs)
-    valid = screened.where("is_valid").select(*_REQUEST_COLUMNS, *CREDIT.names)
-    outputs.journal("valid_requests", ["request_id"]).append_new(valid)
+    valid = screened.where("is_valid").select(*_REQUEST_COLUMNS, *CREDIT.names, DAY)
+    outputs.journal("valid_requests", ["request_id"], DAY).append_new(valid)
     return screened.select("request_id", "errors", "is_valid")
 
 
 def score_requests_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_version: str = LIVE_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_version: str = LIVE_MODEL,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Answer a table of requests. Appends to ``scored_requests``, kept by date, and to ``rejected_requests``."""
-    model = Inputs(spark, data_dir).model(model_version)
-    answers = serve_requests(SCORING_REQUESTS.read(spark, data_dir), model, CREDIT, Outputs(spark, output_dir))
-    return answers.selectExpr(
+    """Answer a table of requests. Appends to ``scored_requests`` and ``rejected_requests``, both kept by date.
+
+    The version ``trained`` is the newest model published to ``model_dir``, which defaults to ``output_dir``.
+    """
+    outputs = Outputs(spark, output_dir)
+    model = model_to_serve(Inputs(spark, data_dir), model_version, model_dir or outputs.root)
+    return serve_requests(SCORING_REQUESTS.read(spark, data_dir), model, CREDIT, outputs).selectExpr(
         "request_id",
         "IF(is_valid, 'scored', 'rejected') AS status",
         CREDIT.score,
@@ -72,21 +108,23 @@ def score_requests_job(
     )
 
 
+def train_and_serve_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and publish a model, then load it to answer the requests. Every row names the version and its ROC-AUC."""
+    outputs = Outputs(spark, output_dir)
+    publish_model(Inputs(spark, data_dir).history(), CREDIT, outputs)
+    live = model_status(spark, outputs.root).first()
+    return score_requests_job(spark, data_dir, outputs.root, live.model_version).withColumns(
+        {"model_version": F.lit(live.model_version), "roc_auc_train": F.lit(live.roc_auc_train).cast("double")}
+    )
+
+
 def ingest_service_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the scoring service's CSV lines and account for every one.
 
     Appends the good lines to ``service_log``, kept by date, and the bad ones to ``rejected_lines`` with their origin.
     """
-    outputs = Outputs(spark, output_dir)
-    fields = [*CREDIT.names, CREDIT.score, CREDIT.logged_at]
-    parsed = parse_log_lines(on_all_cores(SERVICE_LOG_LINES.read(spark, data_dir)), CREDIT)
-    lines = materialize(parsed.withColumn("raw_line", F.expr("IF(status = 'rejected', raw_line, NULL)")))
-
-    loaded = lines.where("status = 'loaded'").select("line_id", *fields, utc_date(CREDIT.logged_at).alias(DAY))
-    outputs.journal("service_log", ["line_id"], DAY).append_new(loaded)
-    rejected = lines.where("status = 'rejected'").select("line_id", "file_name", "line_no", "raw_line")
-    outputs.journal("rejected_lines", ["line_id"]).append_new(rejected)
-    return lines.select("line_id", "status", *fields)
+    lines = SERVICE_LOG_LINES.read(spark, data_dir)
+    return load_service_lines(lines, ["line_id"], CREDIT, Outputs(spark, output_dir))
 
 
 def rescore_with_saved_model(
@@ -97,3 +135,25 @@ def rescore_with_saved_model(
     predictions = each_once(data.log().select(CREDIT.prediction_id, *CREDIT.names, CREDIT.score), CREDIT)
     rescored = rescore(predictions, data.model(model_version), CREDIT).drop(CREDIT.score)
     return Outputs(spark, output_dir).snapshot("rescored", "csv").replace(rescored).read().drop(*CREDIT.names)
+
+
+def logged_score_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Does every logged score follow from its logged features and model version? Counts per day and version.
+
+    Where it does not, the service is at fault and not the applicants. Those predictions go to ``score_mismatches``.
+    """
+    data, key, score = Inputs(spark, data_dir), CREDIT.prediction_id, CREDIT.score
+    predictions = each_once(data.log(DAY).select(key, DAY, "model_version", *CREDIT.names, score), CREDIT)
+    audited = materialize(with_expected_score(predictions, data.registry(), CREDIT).drop(*CREDIT.names))
+    gap = F.abs(probability(score) - F.col("expected_score"))
+    mismatched = gap > 1 / 10**LOGGED_PLACES
+    Outputs(spark, output_dir).snapshot("score_mismatches").replace(audited.where(mismatched))
+    wrong_level = risk_level(score, CREDIT.risk_cuts) != risk_level("expected_score", CREDIT.risk_cuts)
+    return audited.groupBy(DAY, "model_version").agg(
+        F.count("*").alias("n_predictions"),
+        F.count_if(probability(score).isNull()).alias("n_unscored"),
+        F.count(gap).alias("n_checked"),
+        F.count_if(mismatched).alias("n_mismatched"),
+        F.max(F.when(mismatched, gap)).alias("max_gap"),
+        F.count_if(mismatched & wrong_level).alias("n_wrong_level"),
+    )

@@ -17,3 +17,14 @@ SELECT DISTINCT prediction_id, new_prob, {sql.risk_level("new_prob")} AS new_lev
        {sql.risk_level("prob")} AS old_level,
        new_level != old_level AS level_changed
 FROM {sql.scored_by("prediction_log", "lr-v3")}"""
+
+LOGGED_SCORE_AUDIT = f"""
+WITH audited AS (
+    SELECT {sql.DAY} AS log_date, model_version, {sql.finite("prob")} AS logged,
+           1 / (1 + exp(-({sql.LOG_ODDS}))) AS expected, abs(logged - expected) AS gap
+    FROM (SELECT DISTINCT * FROM prediction_log) LEFT JOIN model_registry USING (model_version))
+SELECT log_date, model_version, count(*) AS n_predictions, count(*) - count(logged) AS n_unscored,
+       count(gap) AS n_checked, {sql.how_many("gap > 0.0001")} AS n_mismatched,
+       max(gap) FILTER (gap > 0.0001) AS max_gap,
+       {sql.how_many(f"gap > 0.0001 AND {sql.risk_level('logged')} != {sql.risk_level('expected')}")} AS n_wrong_level
+FROM audited GROUP BY ALL"""

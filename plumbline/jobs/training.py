@@ -11,7 +11,8 @@ from plumbline.operators.scoring import LogisticModel
 from plumbline.operators.training import fit_classifier, is_trainable, stratified_split
 from plumbline.plans.inputs import MONTH, Inputs
 from plumbline.session import materialize
-from plumbline.sources.models import save_model
+from plumbline.sources.files import find
+from plumbline.sources.models import load_model, save_model
 from plumbline.sources.outputs import Outputs, Snapshot
 from plumbline.spec import ModelSpec
 
@@ -33,20 +34,53 @@ def publish_baseline(scored: DataFrame, spec: ModelSpec, outputs: Outputs) -> Sn
     return baseline_table(outputs, spec).replace(scored.select(RECORD_ID, *spec.names, spec.score, spec.label))
 
 
-def train_with_holdout(history: DataFrame, spec: ModelSpec) -> tuple[LogisticModel | None, DataFrame]:
+def published_version(outputs: Outputs, version: str = TRAINED_MODEL) -> str:
+    """Check that ``trained-N`` is completely published, or given just ``trained``, name the newest one that is."""
+    complete = [f"{TRAINED_MODEL}-{number}" for number in _release_numbers(outputs, "/metadata/version=*/_SUCCESS")]
+    if version == TRAINED_MODEL and complete:
+        return complete[-1]
+    if version not in complete:
+        raise LookupError(f"No model {version!r} has been published to {outputs.root}")
+    return version
+
+
+def release_of(outputs: Outputs, version: str = TRAINED_MODEL) -> Outputs:
+    """Where a published model keeps its ``baseline_table`` and ``metadata_table``."""
+    return outputs.within(f"models/{published_version(outputs, version)}")
+
+
+def published_model(outputs: Outputs, version: str = TRAINED_MODEL) -> LogisticModel:
+    return load_model(outputs, published_version(outputs, version))
+
+
+def model_status(spark: SparkSession, model_dir: str, model_version: str = TRAINED_MODEL) -> DataFrame:
+    """The version that is live in a folder of published models, with its features and its ROC-AUC at training."""
+    outputs = Outputs(spark, model_dir)
+    version = published_version(outputs, model_version)
+    metadata = metadata_table(release_of(outputs, version)).read()
+    return metadata.select(F.lit(version).alias("model_version"), "features", F.col("roc_auc").alias("roc_auc_train"))
+
+
+def train_with_holdout(
+    history: DataFrame, spec: ModelSpec, version: str = TRAINED_MODEL
+) -> tuple[LogisticModel | None, DataFrame]:
     """Fit on 80% of the usable records. Returns the model and all of them, with their ``split`` and score.
 
     If the training records lack a class there is no model, and the scores are null.
     """
     records = stratified_split(history.where(is_trainable(spec)), RECORD_ID, spec.label)
-    model = fit_classifier(records.where("split = 'train'"), spec, TRAINED_MODEL)
+    model = fit_classifier(records.where("split = 'train'"), spec, version)
     return model, records.withColumn(spec.score, model.probability() if model else double(None))
 
 
 def publish_model(history: DataFrame, spec: ModelSpec, outputs: Outputs) -> DataFrame:
-    """Train, then write the model, its scored training rows and, last of all, the metadata, which is returned."""
+    """Train, and write the model, its scored training rows and its metadata together under a new version.
+
+    The metadata, which is returned, comes last. Until it is there, the version does not count as published.
+    """
+    version = f"{TRAINED_MODEL}-{max(_release_numbers(outputs), default=0) + 1}"
     outputs.snapshot("unusable_records").replace(history.where(~is_trainable(spec)))
-    model, records = train_with_holdout(history, spec)
+    model, records = train_with_holdout(history, spec, version)
     if model is None:
         raise ValueError("Cannot train a classifier: the usable training records do not include both classes")
     holdout = roc_auc(score_masses(records.where("split = 'test'"), spec.score, spec.label)).select("roc_auc")
@@ -58,15 +92,16 @@ def publish_model(history: DataFrame, spec: ModelSpec, outputs: Outputs) -> Data
     ).withColumn("roc_auc", F.round(holdout.scalar(), 4))
 
     save_model(model, outputs)
-    publish_baseline(records.where("split = 'train'"), spec, outputs)
-    return metadata_table(outputs).replace(metadata).read()
+    release = outputs.within(f"models/{version}")
+    publish_baseline(records.where("split = 'train'"), spec, release)
+    return metadata_table(release).replace(metadata).read()
 
 
 def train_and_publish_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the default classifier on labelled history and publish it.
 
-    Writes ``models/trained``, the scored training rows as the CSV ``baseline``, the JSON ``metadata`` with the holdout
-    ROC-AUC, and ``unusable_records``.
+    Writes ``unusable_records``, and to ``models/trained-N`` the model, its scored training rows as the CSV ``baseline``
+    and the JSON ``metadata`` with the holdout ROC-AUC. The three go live together, and earlier versions stay.
     """
     return publish_model(Inputs(spark, data_dir).history(), CREDIT, Outputs(spark, output_dir))
 
@@ -116,3 +151,8 @@ def retrain_on_arrived_labels(spark: SparkSession, data_dir: str, output_dir: st
         [(test_month, sum(sizes.values()), n_test, auc.get("logged"), auc.get("retrained"))],
         "test_month date, n_train bigint, n_test bigint, logged_auc double, retrained_auc double",
     )
+
+
+def _release_numbers(outputs: Outputs, having: str = "") -> list[int]:
+    found = find(outputs.spark, outputs.path("models"), f"{TRAINED_MODEL}-[0-9]*{having}")
+    return sorted({int(match[0].removeprefix(f"{TRAINED_MODEL}-")) for match in found})

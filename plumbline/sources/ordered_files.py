@@ -1,18 +1,26 @@
 """Text files whose rows have no id, so that only their place in the file tells their order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.operators.frames import as_doubles, require_columns
 from plumbline.operators.ordering import number_rows
-from plumbline.sources.files import Schema, read_files
+from plumbline.sources.files import read_files
 
 _PLACE = ["file_name", "_block", "_row"]
 
 
-def read_numbered_csv(spark: SparkSession, path: str, row_id: str, schema: Schema | None = None) -> DataFrame:
-    """CSV files with a header. ``row_id`` numbers the rows from 0, by file name and then by place in the file."""
-    rows = read_files(spark, path, "csv", schema)
-    return number_rows(_with_place(rows), _PLACE).select(F.col("position").alias(row_id), *rows.columns)
+def read_numbered_csv(spark: SparkSession, path: str, columns: Sequence[str], row_id: str) -> DataFrame:
+    """Numeric ``columns`` of CSV files, found by their headers. An absent one, or text in one, is an error.
+
+    ``row_id`` numbers the rows from 0, by file name and then by place in the file.
+    """
+    rows = read_files(spark, path, "csv", inferSchema="false")
+    require_columns(rows, columns, f"file {path}")
+    numbered = number_rows(as_doubles(_with_place(rows), columns, _PLACE), _PLACE)
+    return numbered.select(F.col("position").alias(row_id), *columns)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,5 +31,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_place(rows: DataFrame) -> DataFrame:
     """A large file is read in blocks by many tasks, each of which sees its block's rows in order."""
-    place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    name = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    place = [name, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
     return rows.withColumns(dict(zip(_PLACE, place, strict=True)))

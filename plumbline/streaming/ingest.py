@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.credit import CREDIT, LIVE_MODEL
 from plumbline.functions.periods import utc_date
 from plumbline.functions.values import probability
-from plumbline.jobs.scoring import request_log, serve_requests
+from plumbline.jobs.scoring import model_to_serve, request_log, serve_requests
 from plumbline.operators.predictions import each_once
 from plumbline.operators.scoring import LogisticModel
 from plumbline.plans.inputs import DAY, Inputs
@@ -44,10 +44,18 @@ def keep_predictions(log: DataFrame, spec: ModelSpec, outputs: Outputs, every: s
 
 
 def score_requests_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_version: str = LIVE_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_version: str = LIVE_MODEL,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score requests as they arrive, and return the log that holds each valid request exactly once."""
-    outputs, model = Outputs(spark, output_dir), Inputs(spark, data_dir).model(model_version)
+    """Score requests as they arrive, and return the log that holds each valid request exactly once.
+
+    The version ``trained`` is the newest model published to ``model_dir``, which defaults to ``output_dir``.
+    """
+    outputs = Outputs(spark, output_dir)
+    model = model_to_serve(Inputs(spark, data_dir), model_version, model_dir or outputs.root)
     keep_scoring(SCORING_REQUESTS.stream(spark, data_dir), model, CREDIT, outputs).awaitTermination()
     return request_log(outputs, CREDIT).read().drop("broker_id")
 

@@ -3,6 +3,7 @@ import pytest
 from plumbline.catalog import catalog
 from plumbline.cli import main
 from plumbline.jobs.checks_sql import MONITOR_STATUS
+from plumbline.jobs.files import ingest_service_files, monitor_files
 from plumbline.plans.shared_sql import FEATURE_LIST
 from tests.support import assert_same_rows, run_sql
 
@@ -32,3 +33,28 @@ def test_plain_csv_exports_give_the_same_status_as_the_tables(spark, sample, tmp
     main(["check_csv_files", *options])
 
     assert_same_rows(spark.read.parquet(str(tmp_path / "status")), run_sql(MONITOR_STATUS, sample))
+
+
+def test_files_are_matched_by_header_and_service_logs_may_grow(spark, tmp_path, outputs):
+    # These records and log lines are made up for the test.
+    line = "45,150000.0,3,80000.0,5000.0,2,0.7841,2024-10-31T23:59:59"
+    files = {
+        "baseline.csv": f"default,prob,{FEATURE_LIST}\n1,0.8,45,150000,3,80000,5000,2\n0,0.1,,,,,,\n".replace(" ", ""),
+        "short.csv": "age,prob\n45,0.5\n",
+        "logs/a b+.log": f"{line}\r\ntorn,\n{line}\n",
+    }
+    (tmp_path / "logs").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    baseline, short, log = (tmp_path / name for name in files)
+    with pytest.raises(ValueError, match="limit_bal"):
+        monitor_files(spark, str(baseline), str(short))
+    ingest_service_files(spark, str(log.parent), outputs.path("service"))
+    log.write_text(f"{log.read_text()}{line}\n")
+
+    summary = monitor_files(spark, str(baseline), service_logs=str(log.parent), output_dir=outputs.root).first()
+
+    assert summary[:4] == ("service", 3, False, 0)
+    loaded, rejected = (outputs.journal(f"service/{name}", []).read() for name in ("service_log", "rejected_lines"))
+    assert sorted(row.line_no for row in loaded.collect()) == [1, 3, 4]
+    assert rejected.collect() == [(f"file:{log}", 2, "torn,")]

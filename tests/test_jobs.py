@@ -8,17 +8,14 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from plumbline.credit import CREDIT
-from plumbline.jobs import checks, checks_sql, daily, daily_sql, dashboard, extended, fitting, labels, periodic, scoring
+from plumbline.jobs import checks, checks_sql, daily, daily_sql, dashboard, extended, fitting, periodic, scoring
 from plumbline.jobs.fitting_sql import MONITOR_WITH_SAVED_LIMITS
-from plumbline.jobs.labels_sql import MERGE_LATE_LABELS
-from plumbline.jobs.training import baseline_table
+from plumbline.jobs.training import baseline_table, release_of
 from plumbline.plans import shared_sql as sql
 from plumbline.plans.inputs import DAY, MONTH, WEEK, Inputs
 from plumbline.plans.performance_sql import CLASS_REPORT, PR_CURVE
-from plumbline.sources.outputs import History
 from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, keyed, matrix, records, run_sql
 
@@ -80,12 +77,14 @@ def test_the_drift_check_replaces_its_json_summary(spark, sample, dirty, outputs
         assert quality["current"][name] == sum(days[name].to_pylist())
 
 
-def test_the_drift_check_fails_on_an_absent_feature(spark, dirty, tmp_path, outputs):
+@pytest.mark.parametrize("job", [checks.drift_check_job, checks.monitor_status, checks.train_to_monitor_run])
+def test_the_drift_check_fails_on_an_absent_feature(spark, dirty, tmp_path, outputs, job):
     data = Inputs(spark, dirty)
     data.baseline().write.parquet(str(tmp_path / "baseline_scores.parquet"))
+    data.history().write.parquet(str(tmp_path / "credit_history.parquet"))
     data.log().drop("pay_amt").write.parquet(str(tmp_path / "prediction_log.parquet"))
     with pytest.raises(ValueError, match="pay_amt"):
-        checks.drift_check_job(spark, str(tmp_path), outputs.root)
+        job(spark, str(tmp_path), outputs.root)
     assert not checks.drift_summary_table(outputs).exists()
 
 
@@ -94,11 +93,11 @@ def test_the_run_from_training_to_monitoring_checks_its_own_outputs(spark, dirty
         patch.setattr(checks, "publish_drift_check", Mock(side_effect=OSError("stopped")))
         checks.train_to_monitor_run(spark, dirty, outputs.root)
     assert not checks.estimate_summary_table(outputs).exists()
-    first_baseline = records(baseline_table(outputs, CREDIT).read())
+    first_baseline = records(baseline_table(release_of(outputs), CREDIT).read())
 
     (row,) = records(checks.train_to_monitor_run(spark, dirty, outputs.root))
 
-    baseline = baseline_table(outputs, CREDIT).read()
+    baseline = baseline_table(release_of(outputs), CREDIT).read()
     assert_same_rows(baseline, first_baseline, tolerance=1e-6)
     table = baseline.select(*CREDIT.names, CREDIT.label).toPandas().to_numpy()
     model = brute_force.Logistic(table[:, :-1], table[:, -1])
@@ -138,7 +137,9 @@ def test_the_extended_figures(spark, data_dir):
     assert_same_rows(figures, [{"report": key[0], "item": key[1], "figure": value} for key, value in expected.items()])
 
 
-def test_a_failed_multivariate_report_leaves_the_others(spark, dirty, outputs, monkeypatch):
+def test_a_failed_multivariate_report_is_emptied_and_the_others_stand(spark, degenerate, dirty, outputs, monkeypatch):
+    extended.extended_monitoring_job(spark, degenerate, outputs.root)
+    assert outputs.snapshot("multivariate_drift").read().count() > 0
     monkeypatch.setattr(extended.ReconstructionModel, "fit", Mock(side_effect=ArithmeticError("no convergence")))
     figures = keyed(extended.extended_monitoring_job(spark, dirty, outputs.root), "report", "item")
 
@@ -146,6 +147,7 @@ def test_a_failed_multivariate_report_leaves_the_others(spark, dirty, outputs, m
     status = outputs.snapshot("multivariate_status", "json").read().first()
     assert not status.succeeded and "no convergence" in status.error
     assert outputs.snapshot("univariate_drift").read().count() == 7 * 6
+    assert outputs.snapshot("multivariate_drift").read().count() == 0
 
 
 def test_the_daily_run_replaces_only_its_day(spark, dirty, outputs):
@@ -205,28 +207,6 @@ def test_saved_limits_work_without_the_baseline(spark, dirty, tmp_path, outputs)
     assert_same_rows(checked, run_sql(MONITOR_WITH_SAVED_LIMITS, dirty))
 
 
-def test_label_deliveries_may_be_reordered_replayed_and_interrupted(spark, dirty, outputs, monkeypatch):
-    data = Inputs(spark, dirty)
-    known = labels.prediction_dates(data.log(), CREDIT)
-
-    def deliver(number: int) -> None:
-        labels.apply_delivery(data.outcomes().where(F.col("outcome_id") % 3 == number), known, CREDIT, outputs)
-
-    deliver(2)
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(History, "replace_partitions", Mock(side_effect=OSError("stopped")))
-        deliver(0)
-    for number in (1, 0, 2):
-        deliver(number)
-
-    table = labels.label_table(outputs, CREDIT).read().drop(MONTH).withColumnRenamed(CREDIT.label, "label")
-    assert_same_rows(table, run_sql(MERGE_LATE_LABELS, dirty))
-    unusable = keyed(outputs.journal("unusable_outcomes", ["outcome_id"]).read(), "outcome_id")
-    usable = "SELECT DISTINCT outcome_id FROM loan_outcomes JOIN prediction_log USING (prediction_id)"
-    assert len(unusable) == 1300 - count(f"{usable} WHERE defaulted IN (0, 1)", dirty)
-    assert {row["reason"] for row in unusable.values()} == {"no_prediction_id", "unknown_prediction", "undecided"}
-
-
 def test_unreadable_reports_are_set_aside(spark, dirty, outputs):
     dashboard.dashboard_status(spark, dirty, outputs.root)
     unreadable = run_sql(f"FROM report_archive WHERE NOT {sql.is_object('body')}", dirty)

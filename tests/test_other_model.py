@@ -10,6 +10,7 @@ from plumbline.jobs.daily import daily_alerts
 from plumbline.jobs.extended import publish_extended_reports
 from plumbline.jobs.training import publish_model
 from plumbline.operators.drift import Thresholds, distance_drift
+from plumbline.operators.estimation import AucEstimator
 from tests.support import keyed
 
 CHURN = ModelSpec(
@@ -49,10 +50,11 @@ def test_drift_by_a_group_and_threshold_of_ones_own(sides, distance, drifted):
 def test_training_checks_and_status(sides, outputs):
     holdout_auc = publish_model(sides[0], CHURN, outputs).first().roc_auc
     publish_drift_check(*sides, CHURN, outputs)
-    assert publish_estimate(*sides, CHURN, outputs).first().chunks == 16
+    assert publish_estimate(AucEstimator.fit(sides[0], CHURN), sides[1], outputs).first().chunks == 16
 
     status = keyed(published_status(outputs), "feature")
     assert [name for name, row in status.items() if row["status"] == "DRIFTED"] == ["tenure"]
+    assert (status["plan"]["drift_text"], status["plan"]["share_text"]) == ("1/3", "33%")
     assert status["plan"]["estimated_auc"] == approx(holdout_auc, abs=0.02)
 
 

@@ -72,7 +72,8 @@ def test_one_class_gives_no_model(spark, degenerate, outputs):
     assert modelling.fit_default_classifier(spark, degenerate).count() == 0
     with pytest.raises(ValueError, match="both classes"):
         jobs.train_and_publish_model(spark, degenerate, outputs.root)
-    assert not jobs.metadata_table(outputs).exists()
+    with pytest.raises(LookupError):
+        jobs.published_model(outputs)
 
 
 def test_the_holdout_never_influences_the_model(spark, trainable_dir, outputs):
@@ -92,7 +93,7 @@ def test_a_published_model_comes_with_its_baseline_and_metadata(spark, sample, d
     (metadata,) = records(jobs.train_and_publish_model(spark, dirty, outputs.root))
 
     ids, features, labels = usable_records(dirty)
-    baseline = keyed(jobs.baseline_table(outputs, CREDIT).read(), "record_id")
+    baseline = keyed(jobs.baseline_table(jobs.release_of(outputs), CREDIT).read(), "record_id")
     trained = np.isin(ids, list(baseline))
     scores = brute_force.Logistic(features[trained], labels[trained]).predict(features)
     assert metadata == {
@@ -107,7 +108,7 @@ def test_a_published_model_comes_with_its_baseline_and_metadata(spark, sample, d
     assert outputs.snapshot("unusable_records").read().count() == 700 - len(ids)
 
     applicants = local_frame(spark, [LOW_RISK.values(), {**APPLICANT, "pay_delay": 6}.values()], CREDIT.feature_schema)
-    answers = predict(applicants, load_model(outputs, jobs.TRAINED_MODEL), CREDIT)
+    answers = predict(applicants, jobs.published_model(outputs), CREDIT)
     assert [row.risk_level for row in answers.collect()] == ["LOW", "HIGH"]
 
 
