@@ -8,10 +8,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from plumbline.kernels.arrays import run_starts
+from plumbline.kernels.arrays import run_starts, running
 from plumbline.llm.kernels.anchors import anchor_runs
 from plumbline.llm.kernels.batches import join_bytes, portions, ranges, text_portions, whole_groups
 from plumbline.llm.kernels.spans import SPANS, merge, pieces_outside, tuple_lists, without
@@ -22,8 +21,8 @@ _PORTION_BYTES = 2 << 20
 _SORT_BYTES = 1 << 18
 
 
-def cut_suspects(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """The segments of each document's ``suspects``."""
+def suspect_stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The ``body`` and place of each unbroken stretch of a document's ``suspects``."""
     for batch in batches:
         for portion in text_portions(batch["body"], _PORTION_BYTES):
             docs, rows, starts, bodies = batch[portion], [], [], []
@@ -33,20 +32,35 @@ def cut_suspects(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> I
                     rows.append(row)
                     starts.append(start)
                     bodies.append(body[start : end + window - 1])
-            yield from _cut(docs.select(["doc", "variant"]).take(rows), np.array(starts), bodies, window, gram)
+            yield _placed(docs, rows, np.array(starts), body=pa.array(bodies, pa.binary()))
 
 
-def cut_finer(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """The same windows in shorter segments, under anchors of a longer ``gram``."""
+def cut_segments(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """The windows of stretches, or of longer segments, in segments under anchors of ``gram`` bytes."""
     for batch in batches:
-        yield from _cut(batch, batch["start"].to_numpy(), batch["body"].to_pylist(), window, gram)
+        data, offsets = byte_symbols(batch["body"].to_pylist())
+        runs = anchor_runs(data, offsets, window, gram)
+        lengths = runs.end - runs.start + window - 1
+        for part in portions(lengths, _PORTION_BYTES):
+            text, start = runs.text[part], runs.start[part]
+            bodies = join_bytes(data, offsets[text] + start, lengths[part])
+            yield _placed(batch, text, batch["start"].to_numpy()[text] + start, body=bodies, anchor=runs.anchor[part])
 
 
-def first_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def first_windows(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
     """The spans of window starts whose bytes occur nowhere earlier. Each anchor's segments come in corpus order."""
     for batch in whole_groups(batches, "anchor"):
+        # A bucket that is a single run has no two windows that could be equal, so there is nothing to sort.
+        data, offsets = byte_symbols(batch["body"].to_pylist())
+        n_runs = np.bincount(anchor_runs(data, offsets, window, gram).text)
+        contested = (n_runs > 1) | (batch["bucket_size"].to_numpy() > 1)
+        lone = np.flatnonzero(~contested)
+        starts = batch["start"].to_numpy()[lone]
+        yield _placed(batch, lone, starts, end=(starts + np.diff(offsets)[lone] - window + 1).astype(np.int32))
+
+        batch = batch.filter(contested)
         bounds = np.append(run_starts(batch["anchor"].to_numpy()), batch.num_rows)
-        sizes = np.add.reduceat(pc.binary_length(batch["body"]).to_numpy(), bounds[:-1])
+        sizes = np.diff(running(np.diff(offsets)[contested])[bounds])
         for buckets in portions(sizes, _SORT_BYTES):
             yield _first_windows(batch[bounds[buckets.start] : bounds[buckets.stop]], window)
 
@@ -61,23 +75,9 @@ def remove_later_windows(bodies: pa.Array, suspects: pa.Array, firsts: pa.Array,
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, SPANS)], ["kept", "removed"])
 
 
-def _cut(
-    keys: pa.RecordBatch, starts: np.ndarray, bodies: list[bytes], window: int, gram: int
-) -> Iterator[pa.RecordBatch]:
-    data, offsets = byte_symbols(bodies)
-    runs = anchor_runs(data, offsets, window, gram)
-    lengths = runs.end - runs.start + window - 1
-    for part in portions(lengths, _PORTION_BYTES):
-        text, start = runs.text[part], runs.start[part]
-        yield pa.record_batch(
-            {
-                "anchor": runs.anchor[part],
-                "body": join_bytes(data, offsets[text] + start, lengths[part]),
-                "doc": keys["doc"].take(text),
-                "variant": keys["variant"].take(text),
-                "start": (starts[text] + start).astype(np.int32),
-            }
-        )
+def _placed(keys: pa.RecordBatch, rows: np.ndarray | list[int], starts: np.ndarray, **columns) -> pa.RecordBatch:
+    place = {"doc": keys["doc"].take(rows), "variant": keys["variant"].take(rows), "start": starts.astype(np.int32)}
+    return pa.record_batch(place | columns)
 
 
 def _first_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -96,11 +96,4 @@ def _first_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     segment = np.searchsorted(offsets, earliest, "right") - 1
     place = segments["start"].to_numpy()[segment] + earliest - offsets[segment]
     spans = run_starts(segment, earliest - np.arange(len(earliest)))
-    return pa.record_batch(
-        {
-            "doc": segments["doc"].take(segment[spans]),
-            "variant": segments["variant"].take(segment[spans]),
-            "start": place[spans].astype(np.int32),
-            "end": np.maximum.reduceat(place + 1, spans).astype(np.int32),
-        }
-    )
+    return _placed(segments, segment[spans], place[spans], end=np.maximum.reduceat(place + 1, spans).astype(np.int32))

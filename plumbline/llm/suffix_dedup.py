@@ -12,18 +12,18 @@ suffixes that could share their first ``min_bytes`` need to be compared, and tho
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.frames import KEY, ROW, carry_documents, release, settle
-from plumbline.llm.kernels.segments import cut_finer, cut_suspects, first_windows, remove_later_windows
+from plumbline.llm.frames import KEY, ROW, broadcast_if_fits, carry_documents, release, settle
+from plumbline.llm.kernels.segments import cut_segments, first_windows, remove_later_windows, suspect_stretches
 from plumbline.llm.kernels.symbols import byte_symbols
 from plumbline.llm.suspects import SPANS, anchor_length, join_documents, spans_by_document, suspect_windows
 
 BUCKET_SEGMENTS = 32
 
 _PLACE = [*KEY, "start"]
-_SEGMENT = "anchor long, body binary, doc long, variant long, start int"
+_PLACE_SCHEMA = "doc long, variant long, start int"
 
 
 def remove_repeated_bytes(
@@ -42,10 +42,10 @@ def remove_repeated_bytes(
         raise ValueError("min_bytes must be positive")
     texts = carry_documents(docs, id_col, text_col)
     suspects = suspect_windows(texts, byte_symbols, min_bytes)
-    segments = join_documents(texts.select(*KEY, "body"), suspects).mapInArrow(
-        partial(cut_suspects, window=min_bytes, gram=anchor_length(min_bytes)), _SEGMENT
+    stretches = join_documents(texts.select(*KEY, "body"), suspects).mapInArrow(
+        partial(suspect_stretches, window=min_bytes), f"{_PLACE_SCHEMA}, body binary"
     )
-    firsts = spans_by_document(_first_windows(segments, min_bytes), "firsts")
+    firsts = spans_by_document(_first_windows(settle(stretches), min_bytes), "firsts")
     marked = join_documents(texts, settle(suspects.join(firsts, KEY, "left")), "left")
 
     @F.arrow_udf(f"kept binary, removed {SPANS}")
@@ -59,27 +59,29 @@ def remove_repeated_bytes(
     return release(result, "kept_bytes", "removed_spans")
 
 
-def _first_windows(segments: DataFrame, window: int) -> DataFrame:
-    """The spans of window starts whose bytes occur in no earlier segment, nor earlier in their own."""
-    crowded = F.col("bucket_size") > BUCKET_SEGMENTS
-    buckets, ready = _buckets(segments), []
+def _first_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """The spans of window starts whose bytes occur in no earlier stretch, nor earlier in their own."""
+    segments, ready = _distinct_segments(stretches, window, anchor_length(window)), []
     for gram in (window - window // 5, window):
-        if buckets.where(crowded).isEmpty():
+        crowded = settle(segments.groupBy("anchor").count().where(F.col("count") > BUCKET_SEGMENTS))
+        if crowded.isEmpty():
             break
-        ready.append(buckets.where(~crowded))
-        buckets = _buckets(buckets.where(crowded).mapInArrow(partial(cut_finer, window=window, gram=gram), _SEGMENT))
+        crowded = broadcast_if_fits(crowded)
+        ready.append(segments.join(crowded, "anchor", "left_anti"))
+        segments = _distinct_segments(segments.join(crowded, "anchor", "left_semi"), window, gram)
     # Buckets of like size are sorted side by side, so that none has to wait for a much longer one.
     return (
-        reduce(DataFrame.union, ready, buckets)
-        .repartition("anchor")
+        reduce(DataFrame.unionByName, ready, segments)
+        .withColumn("bucket_size", F.count("*").over(Window.partitionBy("anchor")))
         .sortWithinPartitions("bucket_size", "anchor", *_PLACE)
-        .mapInArrow(partial(first_windows, window=window), "doc long, variant long, start int, end int")
+        .mapInArrow(partial(first_windows, window=window, gram=anchor_length(window)), f"{_PLACE_SCHEMA}, end int")
     )
 
 
-def _buckets(segments: DataFrame) -> DataFrame:
-    """Each distinct segment at its earliest place, with the number of them under its anchor as ``bucket_size``."""
+def _distinct_segments(stretches: DataFrame, window: int, gram: int) -> DataFrame:
+    """Cut stretches into segments, and keep each distinct one at its earliest place."""
+    segments = stretches.mapInArrow(
+        partial(cut_segments, window=window, gram=gram), f"{_PLACE_SCHEMA}, body binary, anchor long"
+    )
     earliest = segments.groupBy("anchor", "body").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    distinct = settle(earliest.select("anchor", "body", "place.*"))
-    sizes = settle(distinct.groupBy("anchor").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
-    return settle(distinct.join(sizes.hint("shuffle_hash"), "anchor", "left").fillna(1, ["bucket_size"]))
+    return settle(earliest.select("anchor", "body", "place.*"))
