@@ -102,7 +102,8 @@ class Page:
     def text_at(self, path: str) -> str | None:
         """The blocks of the best container at ``path``, one per line, or None if the page has no such container.
 
-        A container without a headline takes one that stands directly in an element around it.
+        Siblings of the very same class continue it. If it has no headline, it takes one that stands directly in an
+        element around it.
         """
         steps, depth = path.split(" "), {None: 0}
         for element in self._elements:
@@ -113,9 +114,11 @@ class Page:
         if container is None:
             return None
         inside, around = {container}, set() if container.titled else set(container.lineage())
+        is_named = "." in steps[-1] and "*" not in steps[-1]
         for element in self._elements:
             is_headline = element.tag == "h1" and element.parent in around
-            if (element.parent in inside or is_headline) and not element.dropped:
+            continues = is_named and element.parent is container.parent and element.look == container.look
+            if (element.parent in inside or is_headline or continues) and not element.dropped:
                 inside.add(element)
         return "\n".join(text for element, text in self._blocks if element in inside)
 
@@ -239,6 +242,9 @@ def _is_furniture(element: _Element, page_chars: int) -> bool:
 def _look(tag: str, attributes: str) -> _Look:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, words = set(), set()
+    if tag in _HEADINGS:
+        # A heading's id repeats its text, as in "related-work", and says nothing about its role.
+        values.pop("id", None)
     for attribute in ("class", "id", "role", "itemprop") if values else ():
         for name in values.get(attribute, "").split():
             parts = [part.lower() for part in _NAME_WORD.findall(name)]

@@ -26,6 +26,8 @@ ARTICLES = {
     "<article></div></b><p>a<p>b<ul><li>c<li>d</ul>e</article>f": "a\nb\nc\nd\ne",
     "<article><header><h1>Title</h1><p>By us</p></header><div><p>Body</p></div></article>": "Title\nBody",
     f"<div><h1>Site</h1></div><div><h1>Title</h1><div><p>{LONG}</p></div></div>": f"Title\n{LONG.strip()}",
+    f"<div class=part>{LONG}</div><div class=x>No</div><div class=part>End</div>": f"{LONG.strip()}\nEnd",
+    "<article><h2 id=related-work>Related work</h2></article>": "Related work",
     f"<div class='sidebar'>{LONG}</div><div class='post'><p>Short</p></div><div id=comments>{LONG}</div>": "Short",
     "<article><p>a<span class=ad>Buy <span>now</span>!</span>b</p><div class='ad-slot'>Buy</div></article>": "ab",
     "<article><p>a</p><form><p>Sign up</p></form><aside>Also</aside><p hidden>x</p><p>b</p></article>": "a\nb",
