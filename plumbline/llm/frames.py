@@ -42,6 +42,11 @@ def carry(df: DataFrame, **working: Column) -> DataFrame:
     return df.select(F.struct("*").alias(ROW), *[value.alias(name) for name, value in working.items()])
 
 
+def carried_utf8(name: str) -> Column:
+    """Like ``utf8``, for a column inside ``ROW``. A row that is shuffled then need not hold its text twice."""
+    return F.coalesce(F.col(ROW)[name].cast("string"), F.lit("")).cast("binary")
+
+
 def release(df: DataFrame, *added: str) -> DataFrame:
     """Undo ``carry``: the input's columns, followed by the ``added`` ones, which replace any of the same name."""
     names = [name for name in df.schema[ROW].dataType.names if name.lower() not in added]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.frames import ROW, carry, join_group_facts, release, text_of, utf8
+from plumbline.llm.frames import ROW, carried_utf8, carry, join_group_facts, release, text_of, utf8
 from plumbline.llm.kernels.page import Page, main_text
 from plumbline.llm.urls import url_host
 from plumbline.session import materialize
@@ -61,6 +61,5 @@ def extract_main_text(
         return pa.array(found, pa.struct([("text", pa.string()), ("content_path", pa.string())]))
 
     rows = join_group_facts(carry(pages, host=url_host(text_of(url_col))), host_paths, "host")
-    html = F.coalesce(F.col(ROW)[html_col].cast("string"), F.lit("")).cast("binary")
-    extracted = rows.withColumn("found", extract(html, "paths")).select(ROW, "found.*")
+    extracted = rows.withColumn("found", extract(carried_utf8(html_col), "paths")).select(ROW, "found.*")
     return release(extracted, "text", "content_path")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from plumbline.kernels.arrays import run_starts
-from plumbline.llm.kernels.batches import text_portions
+from plumbline.llm.kernels.batches import in_portions
 from plumbline.llm.kernels.symbols import gram_hashes
 
 ToSymbols = Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -58,23 +58,21 @@ def list_runs(
     batches: Iterable[pa.RecordBatch], to_symbols: ToSymbols, window: int, gram: int
 ) -> Iterator[pa.RecordBatch]:
     """The runs of each ``body``. A run is ``surplus`` if two others of the same portion already show its anchor."""
-    for batch in batches:
-        for portion in text_portions(batch["body"], _PORTION_BYTES):
-            texts = batch[portion]
-            runs = anchor_runs(*to_symbols(texts["body"].to_pylist()), window, gram)
-            order = np.argsort(runs.anchor, kind="stable")
-            surplus = np.zeros(len(order), bool)
-            surplus[order[2:]] = runs.anchor[order[2:]] == runs.anchor[order[:-2]]
-            yield pa.record_batch(
-                {
-                    "doc": texts["doc"].take(runs.text),
-                    "variant": texts["variant"].take(runs.text),
-                    "start": runs.start.astype(np.int32),
-                    "end": runs.end.astype(np.int32),
-                    "anchor": runs.anchor,
-                    "surplus": surplus,
-                }
-            )
+    for texts in in_portions(batches, _PORTION_BYTES):
+        runs = anchor_runs(*to_symbols(texts["body"].to_pylist()), window, gram)
+        order = np.argsort(runs.anchor, kind="stable")
+        surplus = np.zeros(len(order), bool)
+        surplus[order[2:]] = runs.anchor[order[2:]] == runs.anchor[order[:-2]]
+        yield pa.record_batch(
+            {
+                "doc": texts["doc"].take(runs.text),
+                "variant": texts["variant"].take(runs.text),
+                "start": runs.start.astype(np.int32),
+                "end": runs.end.astype(np.int32),
+                "anchor": runs.anchor,
+                "surplus": surplus,
+            }
+        )
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -29,6 +29,11 @@ def text_portions(texts: pa.Array, limit: int) -> list[slice]:
     return portions(pc.binary_length(texts).to_numpy(), limit)
 
 
+def in_portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of ``body`` at most."""
+    return (batch[portion] for batch in batches for portion in text_portions(batch["body"], limit))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches in which equal keys are adjacent, so that no group is split between two."""
     return (pa.concat_batches(table.to_batches()) for table in gather_groups(batches, [key], rows=1))

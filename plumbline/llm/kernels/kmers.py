@@ -7,7 +7,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from plumbline.llm.kernels.batches import text_portions
+from plumbline.llm.kernels.batches import in_portions
 from plumbline.llm.kernels.spans import SPANS, merge, pieces_outside, tuple_lists
 from plumbline.llm.kernels.symbols import gram_hashes, word_hashes
 
@@ -16,7 +16,7 @@ _PORTION_BYTES = 4 << 20
 
 def list_walks(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Each unbroken stretch of a document's ``suspects``, as its ``start`` and the hashes of its ``kmers``."""
-    for docs in _portions(batches):
+    for docs in in_portions(batches, _PORTION_BYTES):
         rows, starts, kmers = [], [], []
         for row, suspects in enumerate(tuple_lists(docs["suspects"])):
             words = docs["body"][row].as_py().split()
@@ -29,7 +29,7 @@ def list_walks(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordB
 
 def digest_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each of a document's ``spans`` with the SHA-256 ``digest`` of the words that really stand there."""
-    for docs in _portions(batches):
+    for docs in in_portions(batches, _PORTION_BYTES):
         rows, starts, ends, digests = [], [], [], []
         for row, spans in enumerate(tuple_lists(docs["spans"])):
             words = docs["body"][row].as_py().split()
@@ -54,9 +54,5 @@ def remove_spans(bodies: pa.Array, spans: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["n_words", "kept", "removed"])
 
 
-def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[portion] for batch in batches for portion in text_portions(batch["body"], _PORTION_BYTES))
-
-
 def _beside_keys(docs: pa.RecordBatch, rows: list[int], **columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"doc": docs["doc"].take(rows), "variant": docs["variant"].take(rows), **columns})

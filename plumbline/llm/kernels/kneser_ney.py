@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 
 from plumbline.kernels.arrays import run_starts
-from plumbline.llm.kernels.batches import text_portions
+from plumbline.llm.kernels.batches import in_portions, text_portions
 from plumbline.llm.kernels.symbols import FILLER, MULTIPLIER, SPACE, fold, gram_hashes
 
 WORD_BITS = 32
@@ -44,13 +44,12 @@ def describe_texts(bodies: pa.Array) -> pa.StructArray:
 
 def count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of each expression by class: its occurrences ``n_*`` and its documents ``docs_*``."""
-    for batch in batches:
-        for portion in text_portions(batch["body"], _PORTION_BYTES):
-            words = tokenize(batch["body"][portion])
-            doc = np.cumsum(words[:-1] == BOUNDARY, dtype=np.int32) - 1
-            toxic = batch["toxic"][portion].to_numpy(zero_copy_only=False)
-            yield _count(words[1:], doc, toxic)
-            yield _count(words[:-1] << WORD_BITS | words[1:], doc, toxic)
+    for batch in in_portions(batches, _PORTION_BYTES):
+        words = tokenize(batch["body"])
+        doc = np.cumsum(words[:-1] == BOUNDARY, dtype=np.int32) - 1
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        yield _count(words[1:], doc, toxic)
+        yield _count(words[:-1] << WORD_BITS | words[1:], doc, toxic)
 
 
 class KneserNeyPair:

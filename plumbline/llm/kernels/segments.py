@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from plumbline.kernels.arrays import run_starts, running
 from plumbline.llm.kernels.anchors import anchor_runs
-from plumbline.llm.kernels.batches import join_bytes, portions, ranges, text_portions, whole_groups
+from plumbline.llm.kernels.batches import in_portions, join_bytes, portions, ranges, whole_groups
 from plumbline.llm.kernels.spans import SPANS, merge, pieces_outside, tuple_lists, without
 from plumbline.llm.kernels.suffix_array import suffix_arrays
 from plumbline.llm.kernels.symbols import byte_symbols
@@ -23,21 +23,20 @@ _SORT_BYTES = 1 << 18
 
 def suspect_stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The ``body`` and place of each unbroken stretch of a document's ``suspects``."""
-    for batch in batches:
-        for portion in text_portions(batch["body"], _PORTION_BYTES):
-            docs, rows, starts, bodies = batch[portion], [], [], []
-            for row, suspects in enumerate(tuple_lists(docs["suspects"])):
-                body = docs["body"][row].as_py()
-                for start, end in merge(suspects):
-                    rows.append(row)
-                    starts.append(start)
-                    bodies.append(body[start : end + window - 1])
-            yield _placed(docs, rows, np.array(starts), body=pa.array(bodies, pa.binary()))
+    for docs in in_portions(batches, _PORTION_BYTES):
+        rows, starts, bodies = [], [], []
+        for row, suspects in enumerate(tuple_lists(docs["suspects"])):
+            body = docs["body"][row].as_py()
+            for start, end in merge(suspects):
+                rows.append(row)
+                starts.append(start)
+                bodies.append(body[start : end + window - 1])
+        yield _placed(docs, rows, np.array(starts), body=pa.array(bodies, pa.binary()))
 
 
 def cut_segments(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
     """The windows of stretches, or of longer segments, in segments under anchors of ``gram`` bytes."""
-    for batch in batches:
+    for batch in in_portions(batches, _PORTION_BYTES):
         data, offsets = byte_symbols(batch["body"].to_pylist())
         runs = anchor_runs(data, offsets, window, gram)
         lengths = runs.end - runs.start + window - 1

@@ -15,7 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.frames import KEY, ROW, broadcast_if_fits, carry_documents, release, settle
+from plumbline.llm.frames import KEY, ROW, broadcast_if_fits, carried_utf8, carry_documents, release, settle
 from plumbline.llm.kernels.segments import cut_segments, first_windows, remove_later_windows, suspect_stretches
 from plumbline.llm.kernels.symbols import byte_symbols
 from plumbline.llm.suspects import SPANS, anchor_length, join_documents, spans_by_document, suspect_windows
@@ -46,15 +46,16 @@ def remove_repeated_bytes(
         partial(suspect_stretches, window=min_bytes), f"{_PLACE_SCHEMA}, body binary"
     )
     firsts = spans_by_document(_first_windows(settle(stretches), min_bytes), "firsts")
-    marked = join_documents(texts, settle(suspects.join(firsts, KEY, "left")), "left")
+    marked = join_documents(texts.select(ROW, *KEY), settle(suspects.join(firsts, KEY, "left")), "left")
 
     @F.arrow_udf(f"kept binary, removed {SPANS}")
     def cut(bodies, suspects, firsts):
         return remove_later_windows(bodies, suspects, firsts, min_bytes)
 
-    suspect_body = F.when(F.col("suspects").isNotNull(), F.col("body"))
+    body = carried_utf8(text_col)
+    suspect_body = F.when(F.col("suspects").isNotNull(), body)
     result = marked.withColumn("cut", cut(suspect_body, "suspects", "firsts")).select(
-        ROW, F.coalesce("cut.kept", "body").alias("kept_bytes"), F.col("cut.removed").alias("removed_spans")
+        ROW, F.coalesce("cut.kept", body).alias("kept_bytes"), F.col("cut.removed").alias("removed_spans")
     )
     return release(result, "kept_bytes", "removed_spans")
 
