@@ -37,7 +37,7 @@ from plumbline.kernels.distances import (
 from plumbline.operators.curves import with_last_at_most
 from plumbline.operators.frames import broadcast_if_small, join_per_feature, keyed_schema, local_frame
 from plumbline.operators.ordering import up_to_here
-from plumbline.session import materialize, parallelism
+from plumbline.session import materialize, parallelism, side_by_side
 
 MIN_SLICE_ROWS = 500_000
 MAX_SLICE_ROWS = 2_000_000
@@ -91,15 +91,18 @@ def _count_values(baseline: Baseline, current: DataFrame, columns: Sequence[str]
 
     def count(df: DataFrame, keys: Sequence[str], is_baseline: bool) -> DataFrame:
         values = df.select(*keys, F.posexplode(F.array(*map(finite, columns))).alias("_column", "_value"))
-        return values.groupBy(*values.columns).agg(F.count("*").alias("_n"), F.lit(is_baseline).alias("_baseline"))
-
-    of_current = count(current, by, is_baseline=False)
-    if isinstance(baseline, DataFrame):
-        return materialize(of_current.unionByName(count(baseline, [], is_baseline=True), allowMissingColumns=True))
-    position = F.array_position(F.lit(list(columns)), F.col("feature")).cast("int") - 1
-    stored = baseline.counts.withColumn("_column", position).where("_column >= 0")
-    of_baseline = stored.selectExpr("_column", "value AS _value", "n AS _n", "true AS _baseline")
-    return materialize(of_current).unionByName(of_baseline, allowMissingColumns=True)
+        counted = values.groupBy(*values.columns).agg(F.count("*").alias("_n"))
+        return materialize(counted).withColumn("_baseline", F.lit(is_baseline))
+
+    def of_baseline() -> DataFrame:
+        if isinstance(baseline, DataFrame):
+            return count(baseline, [], is_baseline=True)
+        position = F.array_position(F.lit(list(columns)), F.col("feature")).cast("int") - 1
+        stored = baseline.counts.withColumn("_column", position).where("_column >= 0")
+        return stored.selectExpr("_column", "value AS _value", "n AS _n", "true AS _baseline")
+
+    first, second = side_by_side(current.sparkSession, lambda: count(current, by, is_baseline=False), of_baseline)
+    return first.unionByName(second, allowMissingColumns=True)
 
 
 def _balanced_cuts(counts: DataFrame, n_counts: int, n_columns: int) -> list[Cuts]:

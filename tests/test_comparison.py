@@ -99,8 +99,8 @@ def test_thousands_of_slices_store_no_more_than_one_and_give_the_same(spark, mon
         results.append(records(compare_distributions(baseline, current, ["x"])))
 
     assert_same_rows(*results)
-    assert_same_rows(*stored, tolerance=0)
-    assert stored[1].count() == 24_000 and "array" not in stored[1].schema.simpleString()
+    assert sorted(table.count() for table in stored) == [6000, 6000, 18_000, 18_000]
+    assert {table.schema.simpleString() for table in stored} == {"struct<_column:int,_value:double,_n:bigint>"}
 
 
 def test_a_table_is_at_no_distance_from_itself(spark, large):

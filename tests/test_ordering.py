@@ -47,7 +47,7 @@ def test_files_keep_their_order_when_read_in_blocks(spark, tmp_path):
     for name, values in {"a.csv": range(300), "b.csv": range(300, 340)}.items():
         (tmp_path / name).write_text("x\n" + "".join(f"{value}\n" for value in values))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        rows = records(read_numbered_csv(spark, str(tmp_path), "row_id"))
+        rows = records(read_numbered_csv(spark, str(tmp_path), ["x"], "row_id"))
         lines = records(read_lines(spark, str(tmp_path)))
 
     assert sorted((row["row_id"], row["x"]) for row in rows) == [(n, n) for n in range(340)]
