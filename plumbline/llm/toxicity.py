@@ -8,7 +8,7 @@ differ in it. The others, the rare ones above all, are smoothed through backoff
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.frames import (
@@ -62,7 +62,7 @@ def fit_toxicity_model(
     texts = carry_documents(docs, id_col, text_col).select("id", *KEY, "body")
     marks = labels.select(column(id_col).cast("long").alias("id"), column(label_col).cast("int").alias("label"))
     verdicts = marks.where("label IN (0, 1)").groupBy("id").agg(F.expr("max(label) = 1 AS toxic"))
-    examples = _distinct_examples(texts.join(broadcast_if_fits(settle(verdicts)), "id"))
+    examples = settle(_distinct_examples(texts.join(broadcast_if_fits(settle(verdicts)), "id")))
 
     n_docs, n_tokens = [0, 0], [0, 0]
     for toxic, count, tokens in examples.groupBy("toxic").agg(F.count("*"), F.sum("n_tokens")).collect():
@@ -70,8 +70,7 @@ def fit_toxicity_model(
 
     is_word = F.shiftright("expression", WORD_BITS) == 0
     counts = settle(
-        texts.join(broadcast_if_fits(examples.select(*KEY, "toxic")), KEY)
-        .select("body", "toxic")
+        examples.select("body", "toxic")
         .mapInArrow(count_expressions, ", ".join(["expression long", *(f"{name} int" for name in _COUNTS)]))
         .groupBy("expression")
         .agg(*[F.sum(name).alias(name) for name in _COUNTS])
@@ -109,16 +108,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
 
 def _distinct_examples(labelled: DataFrame) -> DataFrame:
-    """The key, label and ``n_tokens`` of one document per min-hash signature and label, counting its repeated rows."""
+    """The ``body``, label and ``n_tokens`` of the first document of each min-hash signature and label."""
 
     @F.arrow_udf("n_tokens long, signature long")
     def describe(bodies):
         return describe_texts(bodies)
 
-    described = labelled.select(*KEY, "toxic", describe("body").alias("text"))
-    documents = described.groupBy(*KEY, "toxic", "text.signature").agg(F.sum("text.n_tokens").alias("n_tokens"))
-    chosen = documents.groupBy("signature", "toxic").agg(F.min(F.struct(*KEY, "n_tokens")).alias("first"))
-    return settle(chosen.select("toxic", "first.*"))
+    rank = F.row_number().over(Window.partitionBy("signature", "toxic").orderBy(*KEY))
+    described = labelled.withColumn("description", describe("body")).select("*", "description.*")
+    return described.withColumn("rank", rank).where("rank = 1").select("body", "toxic", "n_tokens")
 
 
 def _g_statistic(toxic_share: float) -> Column:
