@@ -16,14 +16,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.frames import KEY, ROW, carry_documents, release, settle
+from plumbline.llm.frames import KEY, ROW, carried_utf8, carry_documents, release, settle
 from plumbline.llm.kernels.kmers import digest_spans, list_walks, remove_spans
 from plumbline.llm.kernels.symbols import word_symbols
 from plumbline.llm.suspects import SPANS, join_documents, spans_by_document, suspect_windows
 
-# Spark's increasing ids count a partition's rows in this many low bits.
-_ROW_BITS = 33
-
 
 def remove_repeated_passages(
     docs: DataFrame, *, min_words: int = 35, id_col: str = "doc_id", text_col: str = "text"
@@ -52,8 +49,8 @@ def remove_repeated_passages(
     def cut(bodies, spans):
         return remove_spans(bodies, spans)
 
-    marked = join_documents(texts, settle(spans_by_document(repeated, "spans")), "left")
-    result = marked.withColumn("cut", cut("body", "spans")).selectExpr(
+    marked = join_documents(texts.select(ROW, *KEY), settle(spans_by_document(repeated, "spans")), "left")
+    result = marked.withColumn("cut", cut(carried_utf8(text_col), "spans")).selectExpr(
         ROW, "cut.n_words", "string(cut.kept) AS kept_text", "cut.removed AS removed_spans"
     )
     return release(result, "n_words", "kept_text", "removed_spans")
@@ -62,15 +59,21 @@ def remove_repeated_passages(
 def repeated_edges(walks: DataFrame) -> DataFrame:
     """Each ``kmer`` with several ``copies``, the ``successor`` if all of them have the same, and its least ``address``.
 
-    Addresses number the k-mers along the walks, which must be checkpointed so that a retried task numbers them alike.
+    Addresses number the k-mers along the walks, and ``walk`` is the one in which that address lies. The walks must be
+    checkpointed, so that a retried task numbers them alike.
     """
-    steps = walks.select(F.inline(F.arrays_zip("kmers", F.slice("kmers", 2, F.size("kmers")))).alias("kmer", "next"))
+    serial = F.monotonically_increasing_id()
+    steps = F.inline(F.arrays_zip("kmers", F.slice("kmers", 2, F.size("kmers")))).alias("kmer", "next")
+    # The last k-mer of a walk points to itself. No edge can always lead to itself, so that counts as a branch.
     return (
-        steps.withColumn("address", F.monotonically_increasing_id())
+        walks.withColumn("walk", serial)
+        .select("walk", steps)
+        .withColumns({"address": serial, "next": F.coalesce("next", "kmer")})
         .groupBy("kmer")
         .agg(
             F.count("*").alias("copies"),
-            F.expr("if(count(next) = count(*) AND min(next) = max(next), min(next), NULL) AS successor"),
+            F.expr("if(min(next) = max(next), nullif(min(next), kmer), NULL) AS successor"),
+            F.min("walk").alias("walk"),
             F.min("address").alias("address"),
         )
         .where("copies > 1")
@@ -83,18 +86,15 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     An edge runs on into its successor if that has as many copies, for then no walk enters or leaves between them. Such
     edges have consecutive addresses, so a path's first and last edge are enough to give its length.
     """
-    arrivals = edges.where("successor IS NOT NULL").selectExpr("successor AS kmer", "copies", "address AS came_from")
+    place = "struct(walk, address)"
+    arrivals = edges.where("successor IS NOT NULL").selectExpr("successor AS kmer", "copies", f"{place} AS came_from")
     ends = (
         edges.join(arrivals, ["kmer", "copies"], "full")
-        .selectExpr(
-            "kmer",
-            "coalesce(address, came_from) AS address",
-            "came_from IS NULL AS opens",
-            "successor IS NULL AS closes",
-        )
+        .withColumn("place", F.expr(f"if(address IS NULL, came_from, {place})"))
+        .selectExpr("kmer", "place.*", "came_from IS NULL AS opens", "successor IS NULL AS closes")
         .where("opens OR closes")
     )
-    along_walks = Window.partitionBy(F.shiftright("address", _ROW_BITS)).orderBy("address", "closes")
+    along_walks = Window.partitionBy("walk").orderBy("address", "closes")
     last = F.when(F.col("closes"), F.col("address")).otherwise(F.lead("address").over(along_walks))
     return ends.withColumn("last", last).where("opens").selectExpr("kmer", "int(last - address + 1) AS n_edges")
 
