@@ -1,27 +1,31 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor 2020).
+"""Connected components by contraction (Bögeholz, Brand and Todor 2020).
 
-In each round every node is renamed after the neighbour, itself included, with the least hash. That merges connected
-nodes only, and shrinks the graph by a constant factor on average whatever its shape, so the rounds are logarithmic.
+In each step, tasks first turn their own links into stars. Then every node is renamed after its least neighbour, itself
+included, which merges connected nodes only. Every other step ranks nodes by value, which collapses the stars. The rest
+rank them by a fresh hash, which shrinks a graph of any shape by a constant factor on average, so the number of steps is
+logarithmic.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.frames import settle
+from plumbline.llm.kernels.links import as_stars
 
 
 def label_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``a``, ``b`` between different nodes, with a ``label``: some node of its component."""
-    links, rounds = settle(_distinct(links)), []
+    links, renamings = _simplified(links), []
     while not links.isEmpty():
+        own, other = _rank("node", len(renamings)), _rank("label", len(renamings))
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, label)")
-        own, other = (F.xxhash64(F.lit(len(rounds)), name) for name in ("node", "label"))
-        nearest = ends.groupBy("node").agg(F.min_by("label", other).alias("label"))
-        rounds.append(settle(nearest.withColumn("label", F.when(own < other, F.col("node")).otherwise(F.col("label")))))
-        links = settle(_distinct(rename(rename(links, "a", rounds[-1]), "b", rounds[-1])))
-    labels = rounds.pop() if rounds else links.toDF("node", "label")
-    while rounds:
-        labels = settle(rename(rounds.pop(), "label", labels))
+        least = ends.groupBy("node").agg(F.min_by("label", other).alias("label"))
+        label = F.when(own < other, F.col("node")).otherwise(F.col("label"))
+        renamings.append(settle(least.withColumn("label", label)))
+        links = _simplified(rename(rename(links, "a", renamings[-1]), "b", renamings[-1]))
+    labels = renamings.pop() if renamings else links.toDF("node", "label")
+    while renamings:
+        labels = settle(rename(renamings.pop(), "label", labels))
     return labels
 
 
@@ -31,5 +35,10 @@ def rename(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(name, F.coalesce("new_name", name)).select(*df.columns)
 
 
-def _distinct(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _rank(name: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), name) if step % 2 else F.col(name)
+
+
+def _simplified(links: DataFrame) -> DataFrame:
+    distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return settle(distinct.mapInArrow(as_stars, "a long, b long"))

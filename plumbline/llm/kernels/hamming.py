@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from plumbline.kernels.arrays import run_starts
 from plumbline.llm.kernels.batches import portions, ranges, run_lengths, whole_groups
+from plumbline.llm.kernels.links import spanning_links
 from plumbline.llm.kernels.symbols import MULTIPLIER
 
 SEED = 42
@@ -85,18 +86,6 @@ class Ball:
         return np.array([hubs, owners])[:, (hubs != owners) & (_distance(hubs ^ owners) <= self._radius)]
 
 
-def spanning_links(links: np.ndarray) -> np.ndarray:
-    """Replace links, given as two rows, by one from the least node of each component to each of its other nodes."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-    return np.array([nodes[root], nodes])[:, nodes[root] != nodes]
-
-
 def _distance(differences: np.ndarray) -> np.ndarray:
     return np.bitwise_count(differences.view(np.uint64))
 

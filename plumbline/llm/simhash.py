@@ -78,5 +78,5 @@ def _members(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFra
         return pa.array([fingerprint(body.as_py(), shingle_words) for body in bodies], pa.int64())
 
     prints = settle(texts.select("id", *KEY, simhash("body").alias("fingerprint")))
-    labels = label_components(settle(near_fingerprints(prints, max_distance)))
+    labels = label_components(near_fingerprints(prints, max_distance))
     return settle(rename(prints.withColumn("label", F.col("fingerprint")), "label", labels))

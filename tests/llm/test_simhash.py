@@ -58,7 +58,7 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, radius):
     assert least_reachable(signed, links) == least_reachable(signed, pairs)
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
+def test_components_of_a_long_chain_and_a_large_star(spark, large):
     links = [(n, n + 1) for n in range(150)] + [(1000, 1001 + n) for n in range(500)] + [(-1, -2), (-2, -1)]
     labels = dict(label_components(local_frame(spark, links, "a bigint, b bigint")).collect())
     assert sorted(Counter(labels.values()).values()) == [2, 151, 501]
