@@ -17,7 +17,7 @@ from plumbline.llm.substring_dedup import remove_repeated_passages
 from plumbline.llm.suffix_dedup import remove_repeated_bytes
 from plumbline.llm.toxicity import fit_toxicity_model, score_toxicity
 from plumbline.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
-from plumbline.session import materialize
+from plumbline.session import materialize, parallelism
 from plumbline.sources.tables import InputTable
 
 DOCUMENTS = InputTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -37,6 +37,12 @@ URL_RULES = (
 )
 
 
+def read_for_all_cores(table: InputTable, spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table on which costly work is due. A lone file may be a single row group, so its rows are dealt out by id."""
+    rows = table.read(spark, data_dir)
+    return rows.repartition(parallelism(spark), rows.columns[0]) if len(rows.inputFiles()) == 1 else rows
+
+
 def is_held_out() -> Column:
     """The fifth of the documents whose toxicity labels are never learned from, so that the model can be audited."""
     return F.crc32(utf8("doc_id")) % 5 == 0
@@ -54,7 +60,7 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it is kept under the cutoffs certified for its language."""
-    measured = measure_quality(DOCUMENTS.read(spark, data_dir))
+    measured = measure_quality(read_for_all_cores(DOCUMENTS, spark, data_dir))
     measured = materialize(measured.select("doc_id", "lang", *COUNTS, "base_failed"))
     return apply_cutoffs(measured, certify_cutoffs(measured, LABELS.read(spark, data_dir))).select(
         "doc_id",
@@ -71,7 +77,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and predicted label, and whether its label was held out of training."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = read_for_all_cores(DOCUMENTS, spark, data_dir)
     return score_toxicity(docs, fit_toxicity_model(docs, training_labels(spark, data_dir))).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -88,27 +94,27 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text_of("text")).cast("long") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
     )
-    return assign_shards(digests, SHARD_DIMENSIONS, N_SHARDS).selectExpr(
+    return assign_shards(materialize(digests), SHARD_DIMENSIONS, N_SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
     )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
-    pages = PAGES.read(spark, data_dir)
+    pages = read_for_all_cores(PAGES, spark, data_dir)
     articles = extract_main_text(pages, elect_host_paths(pages))
     return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, and of which items."""
-    searched = find_benchmark_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    searched = find_benchmark_leaks(read_for_all_cores(DOCUMENTS, spark, data_dir), BENCHMARK.read(spark, data_dir))
     return searched.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_items", "leaks")
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 100 bytes that occurred earlier are removed, and a digest of the rest."""
-    return remove_repeated_bytes(DOCUMENTS.read(spark, data_dir), min_bytes=100).select(
+    return remove_repeated_bytes(read_for_all_cores(DOCUMENTS, spark, data_dir), min_bytes=100).select(
         "doc_id",
         F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
         _total_length("removed_spans").alias("n_removed"),
@@ -125,7 +131,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 35 words that occur twice are removed, and a digest of the rest."""
-    return remove_repeated_passages(DOCUMENTS.read(spark, data_dir), min_words=35).select(
+    return remove_repeated_passages(read_for_all_cores(DOCUMENTS, spark, data_dir), min_words=35).select(
         "doc_id",
         "n_words",
         _total_length("removed_spans").alias("n_removed"),
@@ -135,7 +141,7 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id of its group of near duplicates."""
-    groups = near_duplicate_groups(DOCUMENTS.read(spark, data_dir), shingle_words=4, max_distance=4)
+    groups = near_duplicate_groups(read_for_all_cores(DOCUMENTS, spark, data_dir), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -8,7 +8,7 @@ import pytest
 from plumbline.llm import decontamination
 from plumbline.llm.decontamination import find_benchmark_leaks
 from plumbline.llm.kernels import qgrams
-from plumbline.llm.queries import BENCHMARK, benchmark_leaks
+from plumbline.llm.queries import BENCHMARK, DOCUMENTS, benchmark_leaks
 from plumbline.operators.frames import local_frame
 from tests.llm.corpus import assert_carried, documents, odd_documents, odd_rows, prose
 from tests.support import keyed, plan_of, records, run_sql
@@ -97,8 +97,11 @@ def test_empty_tables(spark):
     assert leaks_of(spark, [], [(1, "a question that is long enough")]) == []
 
 
-def test_the_report_finds_the_verbatim_leaks_without_a_shuffle(spark, sample):
+def test_the_report_finds_the_verbatim_leaks(spark, sample):
     report = benchmark_leaks(spark, sample)
     verbatim = run_sql("SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)", sample)
     assert keyed(report.where("contaminated"), "doc_id").keys() == keyed(verbatim, "doc_id").keys()
-    assert "Exchange" not in plan_of(report)
+
+
+def test_the_corpus_is_not_shuffled(spark, sample):
+    assert "Exchange" not in plan_of(find_benchmark_leaks(DOCUMENTS.read(spark, sample), BENCHMARK.read(spark, sample)))
