@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.decontamination import find_benchmark_leaks
 from plumbline.llm.mixing import mix_sources, source_rates
-from plumbline.llm.queries import BENCHMARK, DOCUMENTS, N_SHARDS, SHARD_DIMENSIONS, TOXIC_FROM, training_labels
+from plumbline.llm.queries import (
+    BENCHMARK,
+    DOCUMENTS,
+    N_SHARDS,
+    SHARD_DIMENSIONS,
+    TOXIC_FROM,
+    read_for_all_cores,
+    training_labels,
+)
 from plumbline.llm.sharding import assign_shards
 from plumbline.llm.simhash import drop_near_duplicates
 from plumbline.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -63,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     They go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
     """
-    outputs, docs = Outputs(spark, output_dir), DOCUMENTS.read(spark, sf_dir)
+    outputs, docs = Outputs(spark, output_dir), read_for_all_cores(DOCUMENTS, spark, sf_dir)
     for name, stage in STAGES:
         docs = outputs.snapshot(name).replace(stage(spark, docs, sf_dir)).read()
     return docs
