@@ -42,7 +42,7 @@ def remove_repeated_passages(
     walks = settle(
         suspects.mapInArrow(partial(list_walks, k=min_words), "doc long, variant long, start int, kmers array<long>")
     )
-    paths = settle(compact_paths(repeated_edges(walks)))
+    paths = settle(compact_paths(settle(repeated_edges(walks))))
     repeated = verify_spans(suspects, _spans_along(walks, paths, min_words))
 
     @F.arrow_udf(f"n_words long, kept binary, removed {SPANS}")
