@@ -11,18 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.frames import (
-    KEY,
-    broadcast_if_fits,
-    broadcast_object,
-    carry,
-    carry_documents,
-    column,
-    release,
-    settle,
-    utf8,
-)
-from plumbline.llm.kernels.kneser_ney import WORD_BITS, KneserNeyPair, count_expressions, describe_texts
+from plumbline.llm.frames import KEY, broadcast_if_fits, carry, carry_documents, column, release, settle
+from plumbline.llm.kernels.expressions import CLASSES, count_expressions, describe_texts
+from plumbline.llm.kneser_ney import IS_WORD, KneserNeyPair, estimate, log_likelihoods
 
 # Scores treat every document as if it had this many tokens, so that length alone neither condemns nor clears it.
 NOMINAL_TOKENS = 200
@@ -42,8 +33,7 @@ def fit_toxicity_model(
     *,
     discount: float = 0.75,
     min_evidence: float = 10.83,
-    max_words: int = 200_000,
-    max_bigrams: int = 200_000,
+    min_word_share: float = 1e-5,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -51,7 +41,8 @@ def fit_toxicity_model(
     """Fit on the whole texts of all documents labelled 1 (toxic) or 0.
 
     ``min_evidence`` is the G statistic from which an expression is distinctive; the default is the 0.1% level. The
-    model keeps at most ``max_words`` and ``max_bigrams``, most telling first, which bounds what is broadcast.
+    model keeps all of those, however many. Other words that are rarer than ``min_word_share`` count as one unknown
+    word, which changes no score.
 
     Copies and most near copies count once, as otherwise one document's rare words would pass for evidence. Other
     labels and null ids are ignored, and a document with both labels is toxic. Without toxic examples, nothing will be
@@ -68,21 +59,16 @@ def fit_toxicity_model(
     for toxic, count, tokens in examples.groupBy("toxic").agg(F.count("*"), F.sum("n_tokens")).collect():
         n_docs[toxic], n_tokens[toxic] = count, tokens
 
-    is_word = F.shiftright("expression", WORD_BITS) == 0
     counts = settle(
         examples.select("body", "toxic")
         .mapInArrow(count_expressions, ", ".join(["expression long", *(f"{name} int" for name in _COUNTS)]))
         .groupBy("expression")
         .agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        .withColumn("evidence", _g_statistic(n_tokens[True] / max(sum(n_tokens), 1)))
-        .withColumn("distinctive", F.col("evidence") >= min_evidence)
-        .where(is_word | F.col("distinctive"))
-        .select("expression", "n_ordinary", "n_toxic", "evidence", "distinctive")
+        .withColumn("distinctive", _g_statistic(n_tokens[True] / max(sum(n_tokens), 1)) >= min_evidence)
+        .where(f"distinctive OR {IS_WORD}")
+        .select("expression", "n_ordinary", "n_toxic", "distinctive")
     )
-    ranked = [F.expr("if(distinctive, evidence, 0)").desc(), F.expr("n_ordinary + n_toxic").desc(), "expression"]
-    words = counts.where(is_word).orderBy(*ranked).limit(max_words)
-    bigrams = counts.where(~is_word).orderBy(*ranked).limit(max_bigrams)
-    language_models = KneserNeyPair(words.union(bigrams).toArrow(), n_tokens, discount)
+    language_models = estimate(counts, dict(zip(CLASSES, n_tokens, strict=True)), discount, min_word_share)
     return ToxicityModel(language_models, math.log((n_docs[True] + 0.5) / (n_docs[False] + 1)))
 
 
@@ -92,19 +78,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     The score is the posterior of the toxic class for a text of ``NOMINAL_TOKENS`` with these means. It depends on the
     text alone, so repeated rows score alike. A null or empty text, or one without words, scores the prior.
     """
-    shared = broadcast_object(docs.sparkSession, model.language_models)
-
-    @F.arrow_udf("n_words long, ordinary double, toxic double")
-    def log_likelihoods(bodies):
-        return shared.value.log_likelihoods(bodies)
-
-    ratio = F.expr("if(fit.n_words > 0, fit.toxic - fit.ordinary, 0)")
-    added = {
-        "ordinary_log_likelihood": F.col("fit.ordinary"),
-        "toxic_log_likelihood": F.col("fit.toxic"),
-        "toxicity": 1 / (1 + F.exp(-(model.prior_log_odds + NOMINAL_TOKENS * ratio))),
-    }
-    return release(carry(docs, fit=log_likelihoods(utf8(text_col))).withColumns(added), *added)
+    ratio = F.expr("if(n_words > 0, toxic_log_likelihood - ordinary_log_likelihood, 0)")
+    toxicity = 1 / (1 + F.exp(-(model.prior_log_odds + NOMINAL_TOKENS * ratio)))
+    scored = log_likelihoods(carry(docs), text_col, model.language_models).withColumn("toxicity", toxicity)
+    return release(scored, "ordinary_log_likelihood", "toxic_log_likelihood", "toxicity")
 
 
 def _distinct_examples(labelled: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import frames
+from plumbline.llm import frames, kneser_ney
 from plumbline.llm.queries import DOCUMENTS
 from plumbline.operators.frames import local_frame
 from tests.support import settings
@@ -70,4 +70,5 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, settings(spark, tiny):
         patch.setattr(frames, "BROADCAST_BYTES", 0)
         patch.setattr(frames, "HOT_GROUPS", 3)
+        patch.setattr(kneser_ney, "BROADCAST_EXPRESSIONS", 50)
         yield

@@ -1,4 +1,6 @@
 import math
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -6,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from plumbline.llm.kernels.kneser_ney import BOUNDARY, KneserNeyPair, count_expressions, tokenize
+from plumbline.llm import kneser_ney
+from plumbline.llm.kernels.expressions import BOUNDARY, CLASSES, count_expressions, tokenize
 from plumbline.llm.queries import LABELS, toxicity_scores
 from plumbline.llm.toxicity import fit_toxicity_model, score_toxicity
 from plumbline.operators.frames import local_frame
@@ -27,6 +30,43 @@ def scores_after_training(spark, texts: list[str], labels: list[int], **options)
     return np.array([rows[number]["toxicity"] for number in range(len(labels), len(texts))])
 
 
+def likelihood_ratios_by_hand(texts: list[str], labels: list[int], min_evidence: float) -> list[float]:
+    """Toxic less ordinary log-likelihood per token of all texts, from models of the whole vocabulary of the first."""
+    discount, classes = 0.75, (0, 1)
+    pairs = [list(pairwise(["|", *text.split(), "|"])) for text in texts]
+    counts, in_docs, sizes = [Counter(), Counter()], [Counter(), Counter()], [0, 0]
+    for doc, label in zip(pairs, labels, strict=False):
+        expressions = doc + [word for _, word in doc]
+        counts[label].update(expressions)
+        in_docs[label].update(set(expressions))
+        sizes[label] += len(doc)
+
+    def is_distinctive(expression) -> bool:
+        seen = [in_docs[c][expression] for c in classes]
+        evidence = 2 * sum(n * math.log(n / sum(seen) * sum(sizes) / sizes[c]) for c, n in enumerate(seen) if n)
+        return evidence >= min_evidence
+
+    known = {*counts[0], *counts[1]}
+    words = [word for word in known if isinstance(word, str)]
+    kept = [pair for pair in known if isinstance(pair, tuple) and is_distinctive(pair)]
+    own, pooled = [{None: 0}, {None: 0}], [{None: 1}, {None: 1}]
+    for c in classes:
+        for word in words:
+            continuations = counts[c][word] - sum(max(counts[c][pair] - 1, 0) for pair in kept if pair[1] == word)
+            own[c][word] = max(continuations - discount, 0) * is_distinctive(word)
+            pooled[c][word] = continuations - own[c][word]
+    all_own, all_pooled = ([sum(amounts[c].values()) for c in classes] for amounts in (own, pooled))
+
+    def chance(c: int, previous: str, word: str) -> float:
+        direct = {b: max(counts[c][a, b] - discount, 0) / max(counts[c][a], 1) for a, b in kept if a == previous}
+        word = word if word in known else None
+        shared = (pooled[0][word] + pooled[1][word]) / sum(all_pooled)
+        alone = (own[c][word] + all_pooled[c] * shared) / (all_own[c] + all_pooled[c])
+        return direct.get(word, 0) + (1 - sum(direct.values())) * alone
+
+    return [np.mean([math.log(chance(1, *pair) / chance(0, *pair)) for pair in doc]) for doc in pairs]
+
+
 def test_words_ignore_case_and_punctuation():
     assert words_of("Été, DOLT!!", "", "...") == [*words_of("été dolt"), BOUNDARY, BOUNDARY]
     assert len(set(words_of("ab ba a b aab"))) == 6
@@ -41,7 +81,7 @@ def test_expressions_are_counted_by_occurrence_and_by_document():
     assert list(rows[a_then_b].values())[1:] == [1, 2, 1, 1]
 
 
-def test_probabilities_worked_out_by_hand():
+def test_probabilities_worked_out_by_hand(spark):
     you, dolt, fine, unknown = 2, 3, 4, 5
     kept = {
         "expression": [you, dolt, fine, you << 32 | dolt],
@@ -49,18 +89,40 @@ def test_probabilities_worked_out_by_hand():
         "n_toxic": [4, 5, 1, 3],
         "distinctive": [False, True, False, True],
     }
-    models = KneserNeyPair(pa.table(kept), [10, 10], discount=0.5)
+    models = kneser_ney.estimate(spark.createDataFrame(pa.table(kept)), dict.fromkeys(CLASSES, 10), 0.5, 0.0)
+    terms = keyed(models.terms, "expression")
+
+    def chances(previous: int, word: int) -> np.ndarray:
+        parts = [("backoff", previous), ("gain", word), ("gain", previous << 32 | word)]
+        logs = [sum(terms[key][f"{part}_{name}"] for part, key in parts if key in terms) for name in CLASSES]
+        return np.exp(np.add(logs, [models.unknown[name] for name in CLASSES]))
 
     # "dolt" has 3 continuations among 9 toxic ones and keeps 2.5. Of the 17.5 given up in all, 6.5 are toxic.
     shared = 0.5 / 17.5
     alone = (2.5 + 6.5 * shared) / 9
-    assert models.chances(np.array([fine, dolt]))[:, 0] == approx([shared, alone])
-    assert models.chances(np.array([you, dolt]))[:, 0] == approx([shared, 2.5 / 4 + 1.5 / 4 * alone])
+    assert chances(fine, dolt) == approx([shared, alone])
+    assert chances(you, dolt) == approx([shared, 2.5 / 4 + 1.5 / 4 * alone])
     for previous in (you, dolt, unknown):
-        total = sum(models.chances(np.array([previous, word]))[:, 0] for word in (you, dolt, fine, unknown))
+        total = sum(chances(previous, word) for word in (you, dolt, fine, unknown))
         assert total == approx([1, 1])
 
 
+@pytest.mark.parametrize("broadcast", [0, 20, 10_000])
+def test_ratios_are_those_of_the_whole_model_however_little_is_broadcast(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(kneser_ney, "BROADCAST_EXPRESSIONS", broadcast)
+    random = Random(4)
+    labels = [int(number % 4 == 0) for number in range(60)]
+    texts = [f"{prose(random, 30)} {f'you {random.choice(INSULTS)}' * toxic}" for toxic in [*labels, 0, 1]]
+    texts += ["", "never seen", "you dolt " * 500, texts[-1]]
+    docs, marks = documents(spark, texts), local_frame(spark, enumerate(labels), "doc_id bigint, toxic int")
+
+    model = fit_toxicity_model(docs, marks, min_evidence=2.0, min_word_share=0.01)
+    rows = keyed(score_toxicity(docs, model), "doc_id")
+
+    ratios = [row["toxic_log_likelihood"] - row["ordinary_log_likelihood"] for _, row in sorted(rows.items())]
+    assert ratios == approx(likelihood_ratios_by_hand(texts, labels, 2.0))
+
+
 def test_unseen_texts_are_told_apart_at_any_length(spark):
     random = Random(2)
 
@@ -71,7 +133,7 @@ def test_unseen_texts_are_told_apart_at_any_length(spark):
     unseen = [(n_words, toxic) for n_words in (40, 400, 40_000) for toxic in (0, 1)]
     texts = [text(160, toxic) for toxic in labels] + [text(*shape) for shape in unseen]
     with as_if_large(spark):
-        scores = scores_after_training(spark, texts, labels, max_words=50, max_bigrams=5)
+        scores = scores_after_training(spark, texts, labels)
     assert (scores >= 0.5).tolist() == [bool(toxic) for _, toxic in unseen]
 
 
@@ -87,7 +149,9 @@ def test_an_expression_of_harmless_words_is_learned_and_a_flood_of_copies_is_not
     assert (scores >= 0.5).tolist() == [True, False, False]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast", [5, 10_000])
+def test_odd_rows(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(kneser_ney, "BROADCAST_EXPRESSIONS", broadcast)
     odd = odd_documents(spark)
     marks = [(1, 1, 0), (5, 1, 0), (6, 1, 0), (6, 1, 1), (7, 1, None), (4, 1, 7), (None, 1, 1)]
     model = fit_toxicity_model(odd, local_frame(spark, marks, LABELS.schema))
