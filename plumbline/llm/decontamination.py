@@ -6,11 +6,11 @@ The filter loses no match, and the corpus is not shuffled.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from plumbline.llm.frames import apply_in_blocks, broadcast_object, carry, column, release, utf8
+from plumbline.llm.frames import broadcast_object, carried_utf8, carry, column, release, search_in_blocks, utf8
 from plumbline.llm.kernels.qgrams import LEAKS, PassageIndex
 
 # A larger benchmark is indexed in blocks of this size, each of which is held against the whole corpus.
@@ -42,17 +42,19 @@ def find_benchmark_leaks(
     if not (1 <= q <= min_chars <= passage_chars and 0 <= error_rate < 0.5):
         raise ValueError("Need 1 <= q <= min_chars <= passage_chars, and an error_rate from 0 to under 0.5")
 
-    def add_leaks(rows: DataFrame, items: pa.Table) -> DataFrame:
+    body = carried_utf8(text_col)
+
+    def leaks_of(items: pa.Table) -> Column:
         index = PassageIndex(*items.to_pydict().values(), q, error_rate, passage_chars, min_chars)
-        shared = broadcast_object(rows.sparkSession, index)
+        shared = broadcast_object(docs.sparkSession, index)
 
         @F.arrow_udf(from_arrow_type(LEAKS))
         def search(bodies):
             return shared.value.search(bodies)
 
-        return rows.withColumn("found", F.sort_array(F.concat("found", search("body"))))
+        return search(body)
 
     items = benchmark.select(column(item_id_col).cast("long").alias("id"), utf8(item_text_col).alias("body"))
-    rows = carry(docs, body=utf8(text_col), found=F.array().cast(from_arrow_type(LEAKS)))
+    rows = search_in_blocks(carry(docs), body, items, INDEX_BYTES, leaks_of).withColumn("found", F.sort_array("found"))
     first_of_item = F.expr("filter(found, (leak, at) -> at = 0 OR NOT leak.item_id <=> get(found, at - 1).item_id)")
-    return release(apply_in_blocks(rows, items, INDEX_BYTES, add_leaks).withColumn("leaks", first_of_item), "leaks")
+    return release(rows.withColumn("leaks", first_of_item), "leaks")

@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -98,19 +99,26 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return join_groups(rows, hot, [key]).unionByName(join_groups(others, facts, [key], "left"))
 
 
-def apply_in_blocks(
-    rows: DataFrame, table: DataFrame, block_bytes: int, apply: Callable[[DataFrame, pa.Table], DataFrame]
+def search_in_blocks(
+    rows: DataFrame, subject: Column, table: DataFrame, block_bytes: int, search: Callable[[pa.Table], Column]
 ) -> DataFrame:
-    """Hold all ``rows`` against a lookup table of any size, fetching one block of about ``block_bytes`` at a time.
+    """Add ``found``: all that each row's ``subject``, a text that is never null, matches in a table of any size.
 
-    A table of one block costs no shuffle and no checkpoint. Otherwise the rows are checkpointed after each block, so
-    that no process holds two.
+    The table is fetched in blocks of about ``block_bytes``, and ``search`` gives the array of matches in one. A single
+    block costs no shuffle and no checkpoint. Otherwise each block scans the subjects and stores only its matches, so no
+    process holds two blocks. They are joined back once, and adaptive execution splits a hot subject in that join.
     """
     blocks = math.ceil((table.agg(F.sum(_json_bytes())).first()[0] or 1) / block_bytes)
+    if blocks == 1:
+        return rows.withColumn("found", search(table.distinct().toArrow()))
+
+    digested, matches = rows.withColumn("digest", F.unhex(F.sha2(subject, 256))), []
     for block in range(blocks):
-        part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(blocks)) == block).distinct()
-        rows = apply(materialize(rows) if block else rows, part.toArrow())
-    return rows
+        part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(blocks)) == block).distinct().toArrow()
+        matches.append(materialize(digested.select("digest", F.explode(search(part)).alias("match"))))
+    found = settle(reduce(DataFrame.union, matches).groupBy("digest").agg(F.collect_set("match").alias("found")))
+    joined = digested.join(broadcast_if_fits(found), "digest", "left")
+    return joined.select(*rows.columns, F.coalesce("found", F.array()).alias("found"))
 
 
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:

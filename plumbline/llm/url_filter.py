@@ -1,14 +1,15 @@
 """Allow and block lists for URLs, as a broadcast trie. Pages are not shuffled, so a huge host costs nothing extra."""
 
 from collections.abc import Iterable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from plumbline.llm.frames import apply_in_blocks, broadcast_object, carry, release, text_of
+from plumbline.llm.frames import broadcast_object, carry, release, search_in_blocks, text_of
 from plumbline.llm.kernels.url_trie import MATCH, UrlTrie
 from plumbline.llm.urls import url_host, url_path
 from plumbline.operators.frames import local_frame
@@ -42,18 +43,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, url_
         (F.col("verdict") == BLOCK).alias("blocks"),
     )
     url = text_of(url_col)
-    rows = carry(pages, host=url_host(url), path=url_path(url), match=F.lit(None).cast(from_arrow_type(MATCH)))
+    rows = carry(pages, host=url_host(url), path=url_path(url))
+    search = partial(_longest_match, pages.sparkSession)
+    searched = search_in_blocks(rows, F.concat("host", "path"), entries, TRIE_BYTES, search)
+    judged = searched.withColumn("match", F.array_max("found"))
     verdict = F.when(F.col("match.blocks"), BLOCK).when(~F.col("match.blocks"), ALLOW).otherwise(default)
-    judged = apply_in_blocks(rows, entries, TRIE_BYTES, _improve_matches)
     decision = {"rule": F.col("match.rule"), "verdict": verdict}
     return release(judged.withColumns(decision), "host", "path", *decision)
 
 
-def _improve_matches(rows: DataFrame, entries: pa.Table) -> DataFrame:
-    trie = broadcast_object(rows.sparkSession, UrlTrie(zip(*entries.to_pydict().values(), strict=True)))
+def _longest_match(spark: SparkSession, entries: pa.Table) -> Column:
+    """The entry that decides each ``host`` and ``path``, as an array that is empty if none fits."""
+    trie = broadcast_object(spark, UrlTrie(zip(*entries.to_pydict().values(), strict=True)))
 
     @F.arrow_udf(from_arrow_type(MATCH))
     def longest_match(hosts, paths):
         return pa.array(list(map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist())), MATCH)
 
-    return rows.withColumn("match", F.greatest("match", longest_match("host", "path")))
+    return F.array_compact(F.array(longest_match("host", "path")))

@@ -1,5 +1,6 @@
 """The URLs in these tests are made up for them."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ from plumbline.llm.queries import URL_RULES, url_verdicts
 from plumbline.llm.queries_sql import URL_VERDICTS
 from plumbline.llm.url_filter import judge_urls, url_rules
 from plumbline.operators.frames import local_frame
-from tests.llm.corpus import assert_carried, with_clashing_columns
+from tests.llm.corpus import as_if_large, assert_carried, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, records, run_sql
 
 # Each URL with its host, path, rule and verdict.
@@ -38,6 +39,22 @@ def test_edge_cases_and_odd_rows(spark):
     assert [(row["host"], row["path"], row["rule"], row["verdict"]) for row in rows] == [*CASES.values()] * 2
 
 
+def test_odd_rows_fare_the_same_under_several_tries(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "TRIE_BYTES", 80)
+    with as_if_large(spark):
+        rows = records(judge_urls(with_clashing_columns(pages(spark, [*CASES] * 2)), url_rules(spark, URL_RULES)))
+    assert_carried(rows)
+    judged = Counter((row["host"], row["path"], row["rule"], row["verdict"]) for row in rows)
+    assert judged == Counter([*CASES.values()] * 2)
+
+
+def test_several_tries_do_not_store_the_pages(spark, sample, monkeypatch):
+    monkeypatch.setattr(url_filter, "TRIE_BYTES", 80)
+    report = url_verdicts(spark, sample)
+    assert_same_rows(report, run_sql(URL_VERDICTS, sample))
+    assert "pages.parquet" in plan_of(report)
+
+
 @pytest.mark.parametrize("trie_bytes", [1 << 20, 1000])
 def test_the_longest_of_many_overlapping_rules_wins(spark, monkeypatch, trie_bytes):
     monkeypatch.setattr(url_filter, "TRIE_BYTES", trie_bytes)
