@@ -16,6 +16,9 @@ from plumbline.llm.frames import ROW, carry, column, join_group_facts, release,
 from plumbline.operators.frames import join_groups, local_frame
 from plumbline.session import materialize, parallelism
 
+# The mixture is cut into as many parts as it takes to hold about this much text each.
+PART_BYTES = 256 << 20
+
 
 def source_rates(
     docs: DataFrame,
@@ -78,7 +81,8 @@ def mix_sources(
         .withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64("identity", "copy"), 1))
     )
     # The keys are uniform, so equal ranges of them sort the corpus without the sampling pass that orderBy would make.
-    parts = parallelism(docs.sparkSession)
+    expected_bytes = rates.agg(F.expr("sum(rate * n_bytes)")).first()[0] or 0
+    parts = max(parallelism(docs.sparkSession), math.ceil(expected_bytes / PART_BYTES))
     part = F.expr(f"int(shiftright(shuffle_key, 32) * {parts} DIV {1 << 31})")
     mixed = release(copies, "rate", "n_copies", "copy", "shuffle_key")
     return mixed.repartitionById(parts, part).sortWithinPartitions("shuffle_key")

@@ -21,8 +21,9 @@ from plumbline.llm.frames import KEY, carry_documents, release, settle
 from plumbline.llm.kernels.hamming import Ball, fingerprint
 from plumbline.session import parallelism
 
-# Cells are made as many as it takes to hold about this many variants each.
+# Cells, and tasks, are made as many as it takes to hold about this many variants each.
 CELL_VARIANTS = 1 << 19
+TASK_VARIANTS = 1 << 28
 MIN_CELL_BITS = 10
 
 
@@ -59,10 +60,12 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = settle(prints.select("fingerprint").distinct())
     variants = distinct.count() * sum(math.comb(64, flips) for flips in range((max_distance + 1) // 2 + 1))
     ball = Ball(max_distance, max(MIN_CELL_BITS, (variants // CELL_VARIANTS).bit_length()))
+    # Packed rows are small for the work that they stand for, so Spark must not size the tasks by their bytes.
+    tasks = max(parallelism(prints.sparkSession), math.ceil(variants / TASK_VARIANTS))
     return (
-        distinct.repartition(parallelism(prints.sparkSession), "fingerprint")
+        distinct.repartition(tasks, "fingerprint")
         .mapInArrow(ball.emit, "cell long, fingerprint long")
-        .repartition("cell")
+        .repartition(tasks, "cell")
         .sortWithinPartitions("cell")
         .mapInArrow(ball.collide, "a long, b long")
     )

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from plumbline.llm import mixing
 from plumbline.llm.distributions import binomial_cdf, poisson_cdf
 from plumbline.llm.mixing import mix_sources, source_rates
 from plumbline.operators.frames import local_frame
@@ -61,6 +62,14 @@ def test_the_mixture_depends_on_the_seed_but_not_on_the_plan(spark, docs):
     assert records(mix_sources(docs, rates, seed=1)) != usual
 
 
+def test_a_larger_mixture_is_cut_into_more_parts(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "PART_BYTES", 11_000)
+    mixed = mix_sources(docs, source_rates(docs, WEIGHTS, epochs=2))
+    rows = records(mixed.select("shuffle_key", F.spark_partition_id().alias("part")))
+    assert Counter(row["part"] for row in rows) == approx(dict.fromkeys(range(22), 1_100), rel=0.15)
+    assert rows == sorted(rows, key=lambda row: row["shuffle_key"])
+
+
 def test_default_shares_follow_the_square_root_of_size(docs):
     shares = {source: row["target_share"] for source, row in keyed(source_rates(docs), "source").items()}
     assert sum(shares.values()) == approx(1)

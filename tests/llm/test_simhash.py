@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from plumbline.llm import simhash
 from plumbline.llm.components import label_components
 from plumbline.llm.kernels.hamming import fingerprint
 from plumbline.llm.queries import near_duplicates
@@ -58,6 +59,12 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, radius):
     assert least_reachable(signed, links) == least_reachable(signed, pairs)
 
 
+def test_tasks_are_sized_by_their_variants_and_not_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TASK_VARIANTS", 10 * 2_081)
+    prints = spark.range(200).select(F.xxhash64("id").alias("fingerprint"))
+    assert near_fingerprints(prints, 4).rdd.getNumPartitions() == 20
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark, large):
     links = [(n, n + 1) for n in range(150)] + [(1000, 1001 + n) for n in range(500)] + [(-1, -2), (-2, -1)]
     labels = dict(label_components(local_frame(spark, links, "a bigint, b bigint")).collect())
