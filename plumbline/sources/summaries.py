@@ -34,11 +34,14 @@ def parse_summaries(reports: DataFrame, text: str = "body") -> DataFrame:
         if isinstance(field.dataType, AtomicType)
     }
     verdicts = F.transform(
-        without_overridden(object_entries(last_value(entries, "drift_by_column"))),
+        without_overridden(object_entries(F.col("_by_column"))),
         lambda entry: F.struct(entry["key"].alias("feature"), typed_value(entry["value"], "boolean").alias("drifted")),
     )
+    # The parser refers to its text several times, so each text is made a column first and computed only once.
     return (
-        reports.withColumn("_entries", object_entries(with_marked_strings(F.col(text))))
+        reports.withColumn("_marked", with_marked_strings(F.col(text)))
+        .withColumn("_entries", object_entries(F.col("_marked")))
+        .withColumn("_by_column", last_value(entries, "drift_by_column"))
         .withColumns({"readable": entries.isNotNull(), **scalars, "verdicts": F.coalesce(verdicts, F.array())})
-        .drop("_entries")
+        .drop("_marked", "_entries", "_by_column")
     )
