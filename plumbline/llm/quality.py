@@ -13,7 +13,7 @@ the chance that together they reject more than a share p is at most the exact bi
 the number of strata. Laxer cutoffs are safe too, so among the certified ones the most accurate can be chosen freely.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ RULES = {
 # Cutoffs are multiples of one in this many, which bounds the rows per stratum however many labels it has.
 GRID_STEPS = 1_000
 
+_START_BITS = 31
+
 
 def measure_quality(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     """Add the ``COUNTS`` of each whole text, and ``base_failed``: under 50 words, or over half of them repeated.
@@ -164,21 +166,34 @@ def _most_accurate_cutoffs(histogram: DataFrame) -> DataFrame:
 
 
 def _count_repeated_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones are neighbours, and count the words that those cover."""
+    """The number of words inside repeated three-word windows. Only windows that share a hash are compared as text."""
+
+    def three_words(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def window(tag: Column) -> Column:
+        start = tag.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *three_words(start)).alias("text"), start.alias("start"))
+
+    # A tag is a window's hash followed by its start. Such numbers sort much faster than the windows themselves.
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    tags = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*three_words(start)), _START_BITS) + start)
+    suspects = _with_twins(tags, lambda tag: F.shiftright(tag, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, window), lambda entry: entry["text"])
+    covered = F.flatten(F.transform(repeated, lambda entry: F.sequence(entry["start"], entry["start"] + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("text"), start.alias("start"))
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. Sorting must make those neighbours."""
 
-    def covered(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return (entry["text"] == F.get(ordered, at - 1)["text"]) | (entry["text"] == F.get(ordered, at + 1)["text"])
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry["start"], entry["start"] + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, once(F.sort_array(windows), covered)).otherwise(0)
+    return once(F.sort_array(entries), twins)
 
 
 def _stratum(stratum_col: str) -> Column:
