@@ -1,7 +1,8 @@
 """The few steps that run on NumPy arrays inside Spark tasks, each on a bounded part of the data.
 
-They do what Spark SQL has no operator for: merging two sorted runs, searching a sorted array and multiplying by a
-matrix. Their code travels with the tasks, so executors need NumPy and PyArrow but not this package.
+They do what Spark SQL has no operator for: merging two sorted runs, folding one without a shuffle, searching a sorted
+array and multiplying by a matrix. Their code travels with the tasks, so executors need NumPy, pandas and PyArrow but
+not this package.
 """
 
 import sys

@@ -83,7 +83,7 @@ def approx_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], max
         .agg(F.sum("size").alias("n"), F.sum(F.col("size") * F.col(label)).alias("positive"))
     )
     sizes = F.expr(f"sum(positive) DIV {points} AS n_positive"), F.expr(f"sum(n - positive) DIV {points} AS n_negative")
-    return bounded_roc_auc(masses, by, {"roc_auc": "positive"}, *sizes)
+    return bounded_roc_auc(masses, by, *sizes)
 
 
 def quantile_summaries(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -49,13 +49,14 @@ def assign_chunks(
     return chunked.withColumn(_IN_ONE_PLACE, in_one_place).drop("group_size", NEIGHBOURS)
 
 
-def chunk_by_chunk(chunked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def chunk_by_chunk(chunked: DataFrame, by: Sequence[str] = (), then_by: Sequence[str] = ()) -> DataFrame:
     """The rows of ``assign_chunks``, not shuffled since, with each chunk's rows next to each other in one partition.
 
-    They are already sorted, so only the few chunks that straddle two partitions have to move.
+    They are already sorted, so only the few chunks that straddle two partitions have to move. ``then_by`` orders the
+    rows within a chunk.
     """
     straddling = chunked.where(~F.col(_IN_ONE_PLACE)).repartition(*by, CHUNK)
-    return chunked.where(_IN_ONE_PLACE).union(straddling).sortWithinPartitions(CHUNK, *by)
+    return chunked.where(_IN_ONE_PLACE).union(straddling).sortWithinPartitions(CHUNK, *by, *then_by)
 
 
 def assign_calendar_chunks(df: DataFrame, instant: str, period: Period) -> DataFrame:

@@ -5,7 +5,7 @@ A calibrated score q says that a row will turn out positive with chance q. Count
 so it sees a changed population but not a changed relation between features and label. Backtests watch for the latter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import double
+from plumbline.kernels.ranked_pairs import measure_chunks
 from plumbline.operators.calibration import Calibration
 from plumbline.operators.calibration_need import calibration_need
-from plumbline.operators.chunks import CHUNK, chunk_baseline, chunk_log
+from plumbline.operators.chunks import CHUNK, chunk_baseline, chunk_by_chunk, chunk_log
+from plumbline.operators.frames import keyed_schema
 from plumbline.operators.limits import control_limits, is_outside
 from plumbline.operators.predictions import scored, scored_and_labelled
-from plumbline.operators.ranking import bounded_roc_auc, roc_auc, score_masses
+from plumbline.operators.ranking import roc_auc, score_masses
 from plumbline.session import side_by_side
 from plumbline.spec import ModelSpec
 
@@ -29,11 +31,27 @@ BACKTEST_TOLERANCE = 0.02
 _UNCHANGED = Calibration(np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
 
+def chunk_auc(
+    chunked: DataFrame, score: str, chances: Mapping[str, str], by: Sequence[str] = (), least: Sequence[str] = ()
+) -> DataFrame:
+    """Each chunk's ``n_rows``, its minimum of the columns in ``least``, and its ROC-AUC under each of ``chances``.
+
+    ``chances`` maps the name of a ROC-AUC to the column with each row's label, or its chance of being positive. Chunks
+    are measured where ``assign_chunks`` left them.
+    """
+    keys, types = [*by, CHUNK], dict(chunked.dtypes)
+    figures = ["n_rows bigint", *(f"`{name}` {types[name]}" for name in least), *(f"{name} double" for name in chances)]
+    schema = keyed_schema(chunked, keys, ", ".join(figures))
+    return (
+        chunk_by_chunk(chunked, by, then_by=[score])
+        .select(*dict.fromkeys([*keys, score, *chances.values(), *least]))
+        .mapInArrow(lambda batches: measure_chunks(batches, keys, score, chances, least), schema)
+    )
+
+
 def realized_chunk_auc(chunked: DataFrame, spec: ModelSpec, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` and the real ``roc_auc`` of each chunk of labelled rows, from one shuffle."""
-    keys = [*by, CHUNK]
-    masses = score_masses(chunked.repartition(*keys), spec.score, spec.label, keys)
-    return bounded_roc_auc(masses, keys, {"roc_auc": "positive"}, F.sum("n").alias("n_rows"))
+    """``n_rows`` and the real ``roc_auc`` of each chunk of labelled rows."""
+    return chunk_auc(chunked, spec.score, {"roc_auc": spec.label}, by)
 
 
 def auc_limits(baseline: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -77,19 +95,12 @@ class AucEstimator:
 
         ``uncalibrated_auc`` is the estimate that takes the scores at face value.
         """
-        spec, keys = self.spec, [*by, CHUNK]
-        counts = (
-            chunk_log(scored(log, spec), spec, [spec.score], by)
-            .repartition(*keys)
-            .groupBy(*keys, F.col(spec.score).alias("score"))
-            .agg(F.count("*").alias("n"), F.min(spec.logged_at).alias("start_ts"))
-        )
-        weighted = self.calibration.apply(counts, "score", "chance").selectExpr(
-            "*", "n * chance AS calibrated", "n * score AS face_value"
-        )
-        positives = {"estimated_auc": "calibrated", "uncalibrated_auc": "face_value"}
-        extents = F.sum("n").alias("n_rows"), F.min("start_ts").alias("start_ts")
-        return self._with_alert(bounded_roc_auc(weighted, keys, positives, *extents))
+        spec = self.spec
+        calibrated = self.calibration.apply(scored(log, spec), spec.score, "_chance")
+        chunked = chunk_log(calibrated, spec, [spec.score, "_chance"], by)
+        chances = {"estimated_auc": "_chance", "uncalibrated_auc": spec.score}
+        estimates = chunk_auc(chunked, spec.score, chances, by, least=[spec.logged_at])
+        return self._with_alert(estimates.withColumnRenamed(spec.logged_at, "start_ts"))
 
     def by_group(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
         """One estimate, with limits and alert, for each group of ``score_counts``. Groups may be of any size."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import ColumnOrName, column
+from plumbline.kernels.ranked_pairs import fold_ranges
 from plumbline.operators.ordering import SLICE, in_slices, running_totals, up_to_here
 
 
@@ -30,30 +31,30 @@ def roc_auc(masses: DataFrame, by: Sequence[str] = (), sums: Mapping[str, Column
     """The exact ``roc_auc`` of groups of any size, ties counting half; null if either class has no weight.
 
     Also returns the totals of ``n``, ``positive``, ``negative`` and of any expressions over the masses in ``sums``.
-    Pairs are counted first within slices of the score range and then between slices, so no task sees a whole group.
+    Pairs are counted first within slices of the score range, where the sort left them, and then between slices, so no
+    task sees a whole group.
     """
-    sums = sums or {}
-    tied_wins = F.expr("double(positive) * negative / 2")
-    sliced = in_slices(masses, [*by, "score"]).withColumns({"wins": tied_wins, **sums})
-    totals = _fold(_fold(sliced, [*by, SLICE], "score", list(sums)), by, SLICE, list(sums))
+    sums, keys = sums or {}, [*by, SLICE]
+    amounts = ["n", "positive", "negative", "wins", *sums]
+    ranges = (
+        in_slices(masses, [*by, "score"])
+        .sortWithinPartitions(*by, "score")
+        .withColumns({"wins": F.expr("double(positive) * negative / 2"), **sums})
+        .select(*keys, *amounts)
+    )
+    totals = _join_slices(ranges.mapInArrow(lambda batches: fold_ranges(batches, keys), ranges.schema), by, amounts)
     return totals.withColumn("roc_auc", F.expr("try_divide(wins, double(positive) * negative)")).drop("wins")
 
 
-def bounded_roc_auc(
-    counts: DataFrame, by: Sequence[str], positives: Mapping[str, str], *aggregates: Column
-) -> DataFrame:
-    """ROC-AUC in a single step, for groups with a bounded number of scores such as chunks.
+def bounded_roc_auc(masses: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``roc_auc`` and any other ``aggregates`` in a single step, for groups with a bounded number of scores.
 
-    ``counts`` has ``score`` and ``n``. ``positives`` maps the name of each wanted ROC-AUC to the column with its
-    positive weight; the rest of ``n`` is negative. All of them, and any other ``aggregates``, share one sort.
+    ``masses`` needs only ``score``, ``n`` and ``positive``; the rest of ``n`` is negative.
     """
-    ranked, results = counts, []
-    for name, positive in positives.items():
-        negative = F.col("n") - F.col(positive)
-        beaten = F.sum(negative).over(up_to_here(by, ["score"])) - negative / 2
-        ranked = ranked.withColumn(name, F.col(positive) * beaten)
-        results.append(F.expr(f"try_divide(sum({name}), double(sum({positive})) * sum(n - {positive})) AS {name}"))
-    return ranked.groupBy(*by).agg(*aggregates, *results)
+    negative = F.expr("n - positive")
+    beaten = F.sum(negative).over(up_to_here(by, ["score"])) - negative / 2
+    area = F.expr("try_divide(sum(wins), double(sum(positive)) * sum(n - positive)) AS roc_auc")
+    return masses.withColumn("wins", F.col("positive") * beaten).groupBy(*by).agg(*aggregates, area)
 
 
 def threshold_counts(masses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -75,9 +76,8 @@ def precision_recall_points(thresholds: DataFrame, by: Sequence[str] = ()) -> Da
     return thresholds.selectExpr(*by, "threshold", "tp + fp AS n_flagged", "tp", *rates)
 
 
-def _fold(parts: DataFrame, by: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
-    """Merge consecutive ranges of scores. ``wins`` weighs the (positive, negative) pairs that the positive wins."""
-    lower_negatives = F.sum("negative").over(up_to_here(by, [order])) - F.col("negative")
+def _join_slices(slices: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add up each group's slices. ``wins`` weighs the (positive, negative) pairs that the positive wins."""
+    lower_negatives = F.sum("negative").over(up_to_here(by, [SLICE])) - F.col("negative")
     wins = F.col("wins") + F.col("positive").cast("double") * lower_negatives
-    totals = [F.sum(name).alias(name) for name in ["n", "positive", "negative", "wins", *sums]]
-    return parts.withColumn("wins", wins).groupBy(*by).agg(*totals)
+    return slices.withColumn("wins", wins).groupBy(*by).agg(*[F.sum(name).alias(name) for name in amounts])
