@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from plumbline.functions.values import finite, once
 from plumbline.kernels.long_json import read_object
@@ -18,6 +19,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Spark's parser refuses very long keys and numbers and very deep nesting. None of those fits into this many bytes.
 _WITHIN_PARSER_LIMITS = 1_000
 
+_ENTRIES = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
+_REREAD = pa.struct([("entries", _ENTRIES), ("member_entries", _ENTRIES)])
+
 
 def object_entries(text: Column) -> Column:
     """The top-level (key, value) entries of a text that is exactly one JSON object; null for any other text.
@@ -25,22 +29,33 @@ def object_entries(text: Column) -> Column:
     Values come as text and repeated keys are kept in order. Only a long text that Spark's own parser refuses is sent to
     Python, and read again by a parser without size limits.
     """
+    return F.coalesce(entries_within_limits(text), reread_if_refused(text)["entries"])
+
+
+def reread_if_refused(text: Column, member: str | None = None) -> Column:
+    """The ``entries`` of a text beyond the limits of Spark's parser, and the ``member_entries`` of an object in it.
+
+    Both are null for any other text. The limits cover all that is nested, so one Python step serves both levels.
+    """
+
+    def read(refused: bytes) -> tuple:
+        entries = read_object(refused.decode(errors="replace"))
+        return entries, read_object(dict(entries or ()).get(member) or "")
 
-    @F.arrow_udf("array<struct<key: string, value: string>>")
+    @F.arrow_udf(from_arrow_type(_REREAD))
     def reread(texts: pa.Array) -> pa.Array:
-        found = [text and read_object(text.decode(errors="replace")) for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])))
+        return pa.array([read(refused) if refused else (None, None) for refused in texts.to_pylist()], _REREAD)
 
-    parsed = _parsed_entries(text)
-    doubtful = (F.octet_length(text) > _WITHIN_PARSER_LIMITS) & parsed.isNull()
-    return F.coalesce(parsed, reread(F.when(doubtful, text.cast("binary"))))
+    doubtful = (F.octet_length(text) > _WITHIN_PARSER_LIMITS) & entries_within_limits(text).isNull()
+    return reread(F.when(doubtful, text.cast("binary")))
 
 
-def _parsed_entries(text: Column) -> Column:
-    """Spark stops reading after the first JSON value and so overlooks whatever trails it.
+def entries_within_limits(text: Column) -> Column:
+    """``object_entries`` by Spark's parser alone, which also gives null for a text beyond its limits.
 
-    Parsing the text as the head of a list exposes that: the list must go on to a closing element that carries the
-    text's own hash, which the text cannot have supplied.
+    Spark stops reading after the first JSON value and so overlooks whatever trails it. Parsing the text as the head of
+    a list exposes that: the list must go on to a closing element that carries the text's own hash, which the text
+    cannot have supplied.
     """
     seal = F.xxhash64(text).cast("string")
     listed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))

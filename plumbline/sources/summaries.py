@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from plumbline.functions.strict_json import (
+    entries_within_limits,
     last_value,
-    object_entries,
+    reread_if_refused,
     typed_value,
     with_marked_strings,
     without_overridden,
@@ -34,14 +35,15 @@ def parse_summaries(reports: DataFrame, text: str = "body") -> DataFrame:
         if isinstance(field.dataType, AtomicType)
     }
     verdicts = F.transform(
-        without_overridden(object_entries(F.col("_by_column"))),
+        without_overridden(F.coalesce(entries_within_limits(F.col("_by_column")), "_reread.member_entries")),
         lambda entry: F.struct(entry["key"].alias("feature"), typed_value(entry["value"], "boolean").alias("drifted")),
     )
     # The parser refers to its text several times, so each text is made a column first and computed only once.
     return (
         reports.withColumn("_marked", with_marked_strings(F.col(text)))
-        .withColumn("_entries", object_entries(F.col("_marked")))
+        .withColumn("_reread", reread_if_refused(F.col("_marked"), "drift_by_column"))
+        .withColumn("_entries", F.coalesce(entries_within_limits(F.col("_marked")), "_reread.entries"))
         .withColumn("_by_column", last_value(entries, "drift_by_column"))
         .withColumns({"readable": entries.isNotNull(), **scalars, "verdicts": F.coalesce(verdicts, F.array())})
-        .drop("_marked", "_entries", "_by_column")
+        .drop("_marked", "_reread", "_entries", "_by_column")
     )

@@ -1,6 +1,7 @@
 """The damaged texts in these tests are made up for them."""
 
 import json
+import re
 from random import Random
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from plumbline.operators.validation import validate_bodies, validate_records
 from plumbline.sources.service_log import parse_log_lines
 from plumbline.sources.summaries import parse_summaries
 from tests.odd_tables import APPLICANT, INF, LOG_LINES, NAN, REQUEST_BODIES
-from tests.support import records
+from tests.support import plan_of, records
 
 
 def texts(spark, values, name):
@@ -81,6 +82,11 @@ def test_no_size_of_key_number_or_nesting_makes_a_body_malformed(spark):
         assert (report["chunks"], report["verdicts"][-1]) == (3, {"feature": "age", "drifted": True})
 
 
+def test_both_levels_of_a_summary_share_one_python_step(spark):
+    reports = spark.range(1).selectExpr("string(id) AS body")
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(parse_summaries(reports)))) == 1
+
+
 def test_each_log_line_gets_its_status(spark):
     parsed = records(parse_log_lines(texts(spark, LOG_LINES, "raw_line"), CREDIT))
     assert {row["raw_line"]: row["status"] for row in parsed} == LOG_LINES
