@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
@@ -22,18 +23,34 @@ MAX_LANDMARKS = 1_000_000
 _OUTSIDE_BIN = -1
 
 
-def chunk_ks(distribution: DataFrame, chunked: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+class MarkedBaseline(NamedTuple):
+    """A baseline's stored ``value_counts`` with each feature's landmarks, which may be a ``complete`` list of them."""
+
+    distribution: DataFrame
+    landmarks: dict[str, Landmarks]
+    complete: bool
+
+
+def mark_baseline(distribution: DataFrame, columns: Sequence[str]) -> MarkedBaseline:
+    """The part of ``chunk_ks`` that needs no chunks, and so can be done while they are cut."""
+    distribution = materialize(distribution)
+    complete = distribution.count() <= MAX_LANDMARKS
+    chosen = distribution if complete else _thin_out(distribution, len(columns))
+    return MarkedBaseline(distribution, _landmarks(chosen, columns), complete)
+
+
+def chunk_ks(
+    baseline: DataFrame | MarkedBaseline, chunked: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """The exact Kolmogorov-Smirnov ``statistic``, and ``n_values``, per group, chunk and ``feature``.
 
-    ``distribution`` is the baseline's ``value_counts``. Tasks hold whole chunks and look their values up among at most
+    ``baseline`` is given by its ``value_counts``. Tasks hold whole chunks and look their values up among at most
     ``MAX_LANDMARKS`` baseline values. If the baseline has no more than that, this settles every chunk. Otherwise the
     landmarks bracket each gap so tightly that only one or two values per chunk can hold the maximum, and just those are
     ranked in the full, distributed baseline. Either way chunks are measured where ``assign_chunks`` left them.
     """
     keys = [*by, CHUNK]
-    distribution = materialize(distribution)
-    complete = distribution.count() <= MAX_LANDMARKS
-    known = _landmarks(distribution if complete else _thin_out(distribution, len(columns)), columns)
+    distribution, known, complete = mark_baseline(baseline, columns) if isinstance(baseline, DataFrame) else baseline
     gaps = as_doubles(chunk_by_chunk(chunked, by), columns, keys).mapInArrow(
         lambda batches: bound_gaps(batches, keys, known), keyed_schema(chunked, keys, GAP_SCHEMA)
     )

@@ -1,6 +1,6 @@
 """Since when? The monitors that follow the log in chunks of 200 rows, with limits from the baseline's chunks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from plumbline.operators.profile import value_counts
 from plumbline.operators.reconstruction import ReconstructionModel
 from plumbline.plans.drift import TOP_FEATURES
 from plumbline.plans.inputs import DAY, WEEK, Inputs
+from plumbline.session import side_by_side
 
 
 def assign_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def assign_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov statistic of every feature in every chunk against the whole baseline."""
     data = Inputs(spark, data_dir)
-    statistics = _ks(data, _chunked_sides(data, CREDIT.names), ["side"])
+    _, statistics = _chunks_and_ks(data, lambda: _chunked_sides(data, CREDIT.names), ["side"])
     return with_alerts(statistics, "statistic", ["feature"], highest=1.0, tolerance=TOLERANCE, upper_only=True)
 
 
@@ -97,10 +98,10 @@ def calendar_chunk_monitors(spark: SparkSession, data_dir: str, period: chunks.P
 def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """When did each feature begin to drift? Its first chunk with a KS statistic over 0.1, and its longest such run."""
     data = Inputs(spark, data_dir)
-    chunked = chunks.chunk_log(data.log(), CREDIT, CREDIT.names)
+    chunked, statistics = _chunks_and_ks(data, lambda: chunks.chunk_log(data.log(), CREDIT, CREDIT.names))
     starts = chunked.groupBy(CHUNK).agg(F.min(CREDIT.logged_at).alias("start_ts"))
     alert = F.col("statistic") - KS_LIMIT > TOLERANCE
-    onsets = chunks.alert_onset(_ks(data, chunked).withColumn("alert", alert).join(starts, CHUNK))
+    onsets = chunks.alert_onset(statistics.withColumn("alert", alert).join(starts, CHUNK))
     features = feature_frame(spark, CREDIT.names)
     return join_per_feature(features, onsets).fillna(0, ["n_alerts", "longest_run"])
 
@@ -108,7 +109,8 @@ def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_drifted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that drifted furthest, by their mean KS statistic over the log's chunks."""
     data = Inputs(spark, data_dir)
-    return chunk_drift.most_drifted(_ks(data, chunks.chunk_log(data.log(), CREDIT, CREDIT.names)), TOP_FEATURES)
+    _, statistics = _chunks_and_ks(data, lambda: chunks.chunk_log(data.log(), CREDIT, CREDIT.names))
+    return chunk_drift.most_drifted(statistics, TOP_FEATURES)
 
 
 def _chunked_sides(data: Inputs, columns: Sequence[str]) -> DataFrame:
@@ -119,5 +121,8 @@ def _summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.summary_stats(_chunked_sides(Inputs(spark, data_dir), CREDIT.names), CREDIT.names, SIDE_AND_CHUNK)
 
 
-def _ks(data: Inputs, chunked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return chunk_drift.chunk_ks(value_counts(data.baseline(), CREDIT.names), chunked, CREDIT.names, by)
+def _chunks_and_ks(data: Inputs, cut: Callable[[], DataFrame], by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The chunks that ``cut`` gives, and their KS statistics. The baseline is prepared while they are cut."""
+    counts = value_counts(data.baseline(), CREDIT.names)
+    chunked, baseline = side_by_side(counts.sparkSession, cut, lambda: chunk_drift.mark_baseline(counts, CREDIT.names))
+    return chunked, chunk_drift.chunk_ks(baseline, chunked, CREDIT.names, by)
