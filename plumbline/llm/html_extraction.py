@@ -46,7 +46,7 @@ def extract_main_text(
     A page is read along the first of its host's winning paths that it has, and otherwise along its own best. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out. Character
     references are decoded, white space within a block becomes one space, and blocks are joined by line feeds in page
-    order. A line break ends a block.
+    order. A line break ends a block. Comments within code listings stay.
 
     Null or empty HTML, or a page of nothing but furniture, gives an empty text. A page with a null URL is judged on its
     own. Repeated rows get the same text, and pages of any length are read whole.

@@ -30,16 +30,19 @@ _CLOSES = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 
-# Words in a class, id or role that mark furniture, that mark content, and that make the name a mere remark.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget""".split()
+# Words in a class, id, role or custom tag that mark adverts, any furniture or content, and that make it a mere remark.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus
+    footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup related replies
+    reply respond share sharing sidebar social subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 _REMARK_WORDS = frozenset("author category format has is no status tag with without".split())
 
+# Elements on which the word "header" names a part of the article, and not the head of the page.
+_INNER_HEADERS = frozenset("h2 h3 h4 h5 h6 th tr".split())
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(iframe|noscript|script|style|template|textarea|title)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)
@@ -50,6 +53,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands.
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])\d*|[A-Z]?[a-z0-9]+")
 
@@ -137,9 +141,12 @@ class Page:
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
+            if tag == "main":
+                # Whatever is still open here, such as a "sidebar-layout", wraps the article and is no furniture.
+                self._hiding.clear()
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
                 self._close()
-            parent, look = self._open[-1], _look(tag, attributes)
+            parent, look = self._open[-1], self._look_here(tag, attributes)
             if tag in _HEADINGS and "header" in parent.look.step and self._open_tags["article"]:
                 parent = parent.parent
             self._open.append(_Element(tag, look, parent))
@@ -147,17 +154,23 @@ class Page:
             self._open_tags[tag] += 1
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag in _EMPTY or attributes in ("/", " /"):
+        elif tag in _EMPTY or attributes in ("/", " /") or tag == "svg" and attributes.endswith("/"):
             return
         elif self._hiding:
             if tag == self._hiding[-1]:
                 self._hiding.append(tag)
-        elif tag == "a":
-            self._link_in = self._open[-1]
-            self._link_in.links += 1
-        elif (look := _look(tag, attributes)).furniture or look.suspect:
-            self._hiding.append(tag)
-            self._hidden_in = self._open[-1]
+        else:
+            self._open[-1].links += tag == "a"
+            if (look := self._look_here(tag, attributes)).furniture or look.suspect:
+                self._hiding.append(tag)
+                self._hidden_in = self._open[-1]
+            elif tag == "a":
+                self._link_in = self._open[-1]
+
+    def _look_here(self, tag: str, attributes: str) -> _Look:
+        """In a listing, classes such as "comment" colour the code and mark no furniture."""
+        look = _look(tag, attributes)
+        return look._replace(suspect=False) if self._open_tags["pre"] else look
 
     def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -235,15 +248,15 @@ def _is_furniture(element: _Element, page_chars: int) -> bool:
     if element.look.suspect:
         wraps_the_article = element.has_main or element.titled and 2 * element.chars > page_chars
         return not wraps_the_article
-    is_menu = element.links >= 3 and element.link_chars > 0.8 * element.chars
+    is_menu = element.links >= 3 and element.link_chars > 0.8 * element.chars and not element.has_main
     return is_menu and element.tag in ("div", "ol", "section", "td", "ul")
 
 
 def _look(tag: str, attributes: str) -> _Look:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes, words = set(), set()
-    if tag in _HEADINGS:
-        # A heading's id repeats its text, as in "related-work", and says nothing about its role.
+    classes, words = set(), set(tag.split("-") if "-" in tag else ())
+    if tag in _HEADINGS or tag == "a":
+        # The id of a heading or an anchor repeats its text, as in "related-work", and says nothing about its role.
         values.pop("id", None)
     for attribute in ("class", "id", "role", "itemprop") if values else ():
         for name in values.get(attribute, "").split():
@@ -252,10 +265,14 @@ def _look(tag: str, attributes: str) -> _Look:
                 words.update(parts)
                 if attribute == "class":
                     classes.add(_SERIAL_NUMBER.sub("*", name.lower()))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if tag in _INNER_HEADERS:
+        words.discard("header")
+    # A link is often part of a sentence or a heading, so only an advert is taken out of one.
+    telling = _ADVERT_WORDS if tag == "a" else _FURNITURE_WORDS
+    hidden = "hidden" in values or "style" in values and bool(_HIDING_STYLE.search(values["style"]))
     return _Look(
         step=".".join([tag, *sorted(classes)]),
         weight=2.5 if tag == "article" else 1.3 if tag == "main" or words & _CONTENT_WORDS else 1.0,
         furniture=hidden or tag in _FURNITURE or tag in _CONTROLS,
-        suspect=tag == "form" or not words.isdisjoint(_FURNITURE_WORDS),
+        suspect=tag == "form" or not words.isdisjoint(telling),
     )

@@ -34,6 +34,17 @@ ARTICLES = {
     "<article><p>A <a href=1>link</a></p><ul><li><a>1</a><li><a>2</a><li><a>3</a></ul></article>": "A link",
     "<form><div class='has-sidebar'><main><h1>Title</h1><p>Body</p></main></div></form>": "Title\nBody",
     f"<article><p>Mine</p><section class=userComments><article>{LONG}</article></section></article>": "Mine",
+    "<article><pre>x = 1 <span class='token comment'># why</span></pre></article>": "x = 1 # why",
+    "<article><pre><div class='line comment'># why</div><button>Copy</button></pre></article>": "# why",
+    "<article><h2 class=section-header>Method</h2><p>Body</p></article>": "Method\nBody",
+    "<article><table><tr class=header><th>Year<tr><td>1999</table></article>": "Year\n1999",
+    "<article><p>Before <svg viewBox='0 0 1 1'/> after</p></article>": "Before after",
+    "<article><p>Read <a class=sponsored href=/buy>Buy</a> <a class=ref href=/on/>on</a></p></article>": "Read on",
+    "<article><p>Body</p><cookie-banner><p>Accept all</p></cookie-banner><my-note>Mine</my-note>": "Body\nMine",
+    "<article><p>a</p><p style='DISPLAY: None'>x</p><p style='visibility:\thidden'>y</p></article>": "a",
+    "<div><a href=1>Products</a><a href=2>Services</a><a href=3>Contact</a><main><p>Hi</p></main></div>": "Hi",
+    "<article><h2><a class=header href=#x>Setup</a></h2><p>See <a class=related>this</a></article>": "Setup\nSee this",
+    "<sidebar-layout><main><p>Body</p></main></sidebar-layout>": "Body",
 }
 
 
