@@ -23,7 +23,7 @@ def find_benchmark_leaks(
     *,
     error_rate: float = 0.1,
     q: int = 8,
-    passage_chars: int = 128,
+    passage_chars: int = 64,
     min_chars: int = 20,
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -31,10 +31,10 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` of each benchmark item found in the whole text, with the fewest ``edits``, by id.
 
-    Both sides are compared in lower case, with one space for each run of punctuation or white space. An item longer
-    than ``passage_chars`` is cut into passages of that length that overlap by half, so an excerpt of one and a half
-    times that length is found too. A passage is found if some stretch of the text is within ``error_rate`` edits per
-    character of it, rounded down and below one edit per ``q`` characters, as the lemma requires.
+    Both sides are compared in lower case, with one space for each run of punctuation or white space. A passage is a
+    whole item, or an excerpt of ``passage_chars`` or more from any offset. It is found if some stretch of the text is
+    within ``error_rate`` edits per character of it, rounded down and below one edit per ``q`` characters, as the lemma
+    requires. From twice ``passage_chars`` on, it is found by its better half. ``edits`` are those of the best passage.
 
     Items shorter than ``min_chars``, null ones included, prove nothing and are never found. A null or empty text has no
     leaks. Repeated rows get the same result. Items that share an id, even a null one, are reported as one.

@@ -3,12 +3,18 @@
 One edit destroys at most q of a passage's q-grams. So a text within k edits of a passage of m characters shares at
 least ``m + 1 - q (k + 1)`` q-grams with it, and they lie on at most k + 1 neighbouring diagonals. Diagonals are cut
 into strips wider than k, and each two neighbouring strips form a band, so that some band holds the whole alignment.
+
+A passage is any stretch of an item that has a least length. One of twice that length or more has a half with no more
+edits per character, so only the shorter ones need be sought. Long items are stored in sections that overlap so far
+that each of those lies whole in one. This bounds the size of a band, in which passages are tried from every offset.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from plumbline.kernels.arrays import run_starts, running
 from plumbline.llm.kernels.batches import ranges, run_lengths, text_portions
@@ -19,38 +25,46 @@ LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
 _PORTION_BYTES = 4 << 20
 _STRETCH = 1 << 17
 _MAX_HITS = 1 << 21
-_ALIGNMENTS = 2_048
+_ALIGNMENTS = 256
+_SHORT_Q = 4
 
 
 class PassageIndex:
     def __init__(
         self, ids: Sequence[int], texts: Sequence[bytes], q: int, error_rate: float, passage_chars: int, min_chars: int
     ):
+        self._q, self._longest = q, 2 * passage_chars - 1
+        size = 2 * self._longest
         found = [
-            (id, passage)
+            (id, section)
             for id, text in zip(ids, texts, strict=True)
-            for passage in _passages(fold([text], gap=1)[2:-2], passage_chars)
-            if len(passage) >= min_chars
+            for section in _sections(fold([text], gap=1)[2:-2], size)
+            if len(section) >= min_chars
         ]
         self._ids = [id for id, _ in found]
-        self._q, self._longest = q, passage_chars
-        self._length = np.array([len(passage) for _, passage in found], np.int64)
-        self._budget = np.minimum((self._length * error_rate).astype(np.int64), self._length // q - 1)
-        self._needed = self._length + 1 - q * (self._budget + 1)
-        self._strip_bits = int(self._budget.max(initial=1)).bit_length()
-        self._characters = np.zeros((len(found), passage_chars), np.uint32)
-        for row, (_, passage) in zip(self._characters, found, strict=True):
-            row[: len(passage)] = passage
+        self._length = np.array([len(section) for _, section in found], np.int64)
+        self._characters = np.zeros((len(found), size), np.uint32)
+        for row, (_, section) in zip(self._characters, found, strict=True):
+            row[: len(section)] = section
+
+        # By section and number of edits, the length from which a passage is allowed that many.
+        lengths = np.arange(self._longest + 1)
+        budgets = np.minimum((lengths * error_rate).astype(np.int64), lengths // q - 1)
+        edits = np.arange(budgets[-1] + 1)
+        self._shortest = np.maximum(np.minimum(self._length, passage_chars)[:, None], np.searchsorted(budgets, edits))
+        fits = self._shortest <= self._length[:, None]
+        self._needed = (self._shortest + 1 - q * (edits + 1)).min(axis=1, where=fits, initial=size)
+        self._strip_bits = int(edits.max(initial=1)).bit_length()
 
         # Q-grams that fall into the same slot count as equal. That can only add candidates, never lose one.
-        places = ranges(np.arange(len(found)) * passage_chars, self._length - q + 1)
+        places = ranges(np.arange(len(found)) * size, self._length - q + 1)
         self._slot_bits = len(places).bit_length() + 3
         slots = self._slots(self._characters.ravel())[places]
         self._entries_at = running(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
         self._occupied = np.diff(self._entries_at) > 0
-        passage, offset = np.divmod(places[np.argsort(slots)], passage_chars)
-        self._margin = (passage_chars >> self._strip_bits) + 2 << self._strip_bits
-        self._diagonals = (passage << 32) + self._margin - offset
+        section, offset = np.divmod(places[np.argsort(slots)], size)
+        self._margin = (size >> self._strip_bits) + 2 << self._strip_bits
+        self._diagonals = (section << 32) + self._margin - offset
 
     def search(self, bodies: pa.Array) -> pa.Array:
         """For each text, the items of which it holds a passage, each with the fewest edits that one takes."""
@@ -60,13 +74,13 @@ class PassageIndex:
             texts = bodies[portion]
             parts = [fold(texts[part].to_pylist(), gap) for part in text_portions(texts, _STRETCH)]
             codes = np.concatenate([parts[0], *(part[gap:] for part in parts[1:])])
-            text_starts = np.flatnonzero(codes == FILLER)[::gap]
-            for passages, origins in self._candidates(codes):
-                edits, middles = self._align(codes, passages, origins)
-                rows = portion.start + np.searchsorted(text_starts, middles) - 1
-                verified = np.array([rows, passages, edits])[:, edits <= self._budget[passages]]
-                for row, passage, count in np.unique(verified, axis=1).T.tolist():
-                    item = self._ids[passage]
+            borders = np.flatnonzero(codes == FILLER)[gap // 2 :: gap]
+            for bands in self._candidates(codes):
+                sections, ends, edits = self._align(codes, *bands)
+                rows = portion.start + np.searchsorted(borders, ends) - 1
+                verified = np.array([rows, sections, edits])
+                for row, section, count in verified[:, run_starts(*verified)].T.tolist():
+                    item = self._ids[section]
                     leaks[row][item] = min(count, leaks[row].get(item, count))
         return pa.array([list(items.items()) for items in leaks], LEAKS)
 
@@ -74,7 +88,7 @@ class PassageIndex:
         return (gram_hashes(codes, self._q) >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
     def _candidates(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """The passage and the lowest diagonal of each band with enough shared q-grams, a bounded number at a time."""
+        """The section and the lowest diagonal of each band with enough shared q-grams, a bounded number at a time."""
         held = np.empty((2, 0), np.int64)
         for low in range(0, len(codes), _STRETCH):
             for bands in self._full_bands(codes, low, _STRETCH):
@@ -102,24 +116,56 @@ class PassageIndex:
             needed = self._needed[strips >> 32 - self._strip_bits]
             in_next = np.append(counts[1:] * (np.diff(strips) == 1), 0)
             bands = np.union1d(strips[counts + in_next >= needed], strips[counts >= needed] - 1)
-            passages, diagonals = np.divmod(bands << self._strip_bits, 1 << 32)
-            yield np.array([passages, low + diagonals - self._margin])
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each passage's edit distance from the best stretch of text inside its band, and that stretch's middle."""
-        width, lengths = 2 << self._strip_bits, self._length[passages]
-        text = codes.take(origins + np.arange(self._longest + width)[:, None], mode="clip")
-        ramp = np.arange(width, dtype=np.int32)[:, None]
-        costs, final = np.zeros((2, width, len(passages)), np.int32)
-        for row, characters in enumerate(self._characters[passages].T[: lengths.max()]):
-            stepped = costs + (text[row : row + width] != characters)
-            np.minimum(stepped[:-1], costs[1:] + 1, out=stepped[:-1])
-            costs = np.minimum.accumulate(stepped - ramp, axis=0) + ramp
-            np.copyto(final, costs, where=lengths == row + 1)
-        return final.min(axis=0), origins + final.argmin(axis=0) + lengths // 2
-
-
-def _passages(item: np.ndarray, size: int) -> list[np.ndarray]:
+            sections, diagonals = np.divmod(bands << self._strip_bits, 1 << 32)
+            yield np.array([sections, low + diagonals - self._margin])
+
+    def _align(self, codes: np.ndarray, sections: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """The section, the end in the text and the fewest edits for each offset at which a passage matches in a band.
+
+        Edit by edit, it follows how far an alignment from the offset gets on each diagonal (Landau and Vishkin 1989).
+        """
+        width, lengths = 2 << self._strip_bits, self._length[sections]
+        size = int(lengths.max())
+        offsets = np.arange(size + 1, dtype=np.int32)
+        text = codes.take(origins[:, None] + np.arange(size + width - 1), mode="clip")
+        equal = sliding_window_view(text, size, axis=1) == self._characters[sections, None, :size]
+        equal &= offsets[:-1] < lengths[:, None, None]
+        bands, starts = np.nonzero(self._possible_starts(equal, sections))
+        kept, bands = np.unique(bands, return_inverse=True)
+        sections, origins = sections[kept], origins[kept]
+
+        mismatches = np.where(np.pad(equal[kept], ((0, 0), (0, 0), (0, 1))), size, offsets)
+        next_mismatch = np.minimum.accumulate(mismatches[..., ::-1], axis=2)[..., ::-1]
+        reached, matches = starts[:, None], [np.empty((3, 0), np.int64)]
+        for edits, shortest in enumerate(self._shortest[sections].T):
+            if not len(bands):
+                break
+            reached = next_mismatch[bands[:, None], np.arange(width), reached]
+            furthest = reached.max(axis=1)
+            found = furthest - starts >= shortest[bands]
+            ends = origins[bands] + furthest + reached.argmax(axis=1)
+            matches.append(np.array([sections[bands], ends, np.full(len(bands), edits)])[:, found])
+            bands, starts, before = bands[~found], starts[~found], reached[~found]
+            reached = before + 1
+            np.maximum(reached[:, :-1], before[:, 1:] + 1, out=reached[:, :-1])
+            np.maximum(reached[:, 1:], before[:, :-1], out=reached[:, 1:])
+            reached = np.minimum(reached, self._length[sections[bands], None])
+        return np.concatenate(matches, axis=1)
+
+    def _possible_starts(self, equal: np.ndarray, sections: np.ndarray) -> np.ndarray:
+        """By band and offset, whether a passage from there meets the lemma's bound, which is sharper for a short q."""
+        q, size = min(self._q, _SHORT_Q), equal.shape[2]
+        grams = reduce(np.logical_and, (equal[..., at : size - q + 1 + at] for at in range(q)))
+        shared = np.pad(grams.any(axis=1), ((0, 0), (1, self._longest))).cumsum(axis=1, dtype=np.int32)
+        ahead, room = sliding_window_view(shared, size, axis=1), self._length[sections, None] - np.arange(size)
+        possible = np.zeros((len(sections), size), bool)
+        for edits, shortest in enumerate(self._shortest[sections].T):
+            in_window = ahead[np.arange(len(sections)), shortest - q + 1] - shared[:, :size]
+            possible |= (in_window >= shortest[:, None] + 1 - q * (edits + 1)) & (room >= shortest[:, None])
+        return possible
+
+
+def _sections(item: np.ndarray, size: int) -> list[np.ndarray]:
     """The item, or if it is longer than ``size``, pieces of that size that overlap by half or more."""
     last = max(len(item) - size, 0)
     return [item[start : start + size] for start in [*range(0, last, max(size // 2, 1)), last]]

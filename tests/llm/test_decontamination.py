@@ -14,14 +14,19 @@ from tests.llm.corpus import assert_carried, documents, odd_documents, odd_rows,
 from tests.support import keyed, plan_of, records, run_sql
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The edit distance from the best stretch of the text, by the full table."""
+def edits_by_length(passage: str, text: str) -> list[int]:
+    """Each prefix's edit distance from the best stretch of the text, by the full table."""
     characters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
+    costs, fewest = np.zeros(len(text) + 1, int), [0]
     for character in passage:
         costs = np.minimum(costs + 1, np.append(costs[0] + 1, costs[:-1] + (characters != character)))
         costs = np.minimum.accumulate(costs - steps) + steps
-    return costs.min()
+        fewest.append(costs.min())
+    return fewest
+
+
+def fewest_edits(passage: str, text: str) -> int:
+    return edits_by_length(passage, text)[-1]
 
 
 def edited(random: Random, text: str, edits: int, alphabet: str) -> str:
@@ -77,11 +82,56 @@ def test_copies_retypings_and_excerpts_are_found(spark, monkeypatch, index_bytes
         f"{prose(random, 9)} {essay[700:900]} {question}",
         question[:36],
         question[36:],
+        essay[:50],
         essay[:100],
         prose(random, 500) + " yes",
     ]
     items = [(1, question), (1, question + "!"), (None, essay), (3, "yes"), (4, None), (5, "")]
-    assert leaks_of(spark, texts, items) == [[(1, 0)], [(1, 0)], [(1, 2)], [(None, 0), (1, 0)], [], [], [], []]
+    expected = [[(1, 0)], [(1, 0)], [(1, 2)], [(None, 0), (1, 0)], [], [], [], [(None, 0)], []]
+    assert leaks_of(spark, texts, items) == expected
+
+
+@pytest.mark.parametrize("length", [64, 128])
+def test_an_excerpt_is_found_at_every_offset(spark, length):
+    item = "".join(Random(6).choices("abcdefghijklmnop", k=700))
+    texts = [item[start : start + length] for start in range(len(item) - length + 1)]
+    assert leaks_of(spark, texts, [(1, item)]) == [[(1, 0)]] * len(texts)
+
+
+def test_an_item_is_found_wherever_its_edits_cluster(spark):
+    random = Random(7)
+    items = [(length, "".join(random.choices("abcdefghijklmnop", k=length))) for length in (70, 100, 140, 190)]
+    # Made up for the test: a tenth of each item is overwritten in one place.
+    damaged = [
+        (length, item[:at] + "z" * (length // 10) + item[at + length // 10 :])
+        for length, item in items
+        for at in range(length - length // 10 + 1)
+    ]
+    found = leaks_of(spark, [text for _, text in damaged], items)
+    assert [[id for id, _ in leaks] for leaks in found] == [[id] for id, _ in damaged]
+
+
+@pytest.mark.parametrize(("alphabet", "q", "rate"), [("ab", 3, 0.15), ("abcd", 3, 0.2), ("abcdefghé", 5, 0.1)])
+def test_excerpts_agree_with_trying_every_offset_and_length(monkeypatch, alphabet, q, rate):
+    for name, value in {"_STRETCH": 500, "_MAX_HITS": 300, "_ALIGNMENTS": 50, "_PORTION_BYTES": 1000}.items():
+        monkeypatch.setattr(qgrams, name, value)
+    random, least = Random(8), 20
+    item = "".join(random.choices(alphabet, k=130))
+    # Made up for the test: excerpts with random typing errors.
+    excerpts = [item[random.randrange(110) :][: random.randint(15, 70)] for _ in range(30)]
+    texts = [edited(random, text, random.randint(0, int(len(text) * rate) + 5), alphabet) for text in excerpts]
+    texts += ["".join(random.choices(alphabet, k=length)) for length in range(10, 30)]
+
+    def best_passage(text: str) -> list[int]:
+        longest = [item[start:][: int(len(text) / (1 - rate)) + 1] for start in range(len(item) - least + 1)]
+        tried = (pair for passage in longest for pair in enumerate(edits_by_length(passage, text)))
+        return sorted(edits for length, edits in tried if length >= least and edits <= int(length * rate))[:1]
+
+    index = qgrams.PassageIndex([1], [item.encode()], q, rate, least, least)
+    found = index.search(pa.array([text.encode() for text in texts])).to_pylist()
+
+    assert [[leak["edits"] for leak in leaks] for leaks in found] == list(map(best_passage, texts))
+    assert 5 < sum(map(bool, found)) < 40
 
 
 def test_odd_rows(spark):
