@@ -10,10 +10,11 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from xxhash import xxh3_128_digest
 
 from plumbline.kernels.arrays import run_starts
 from plumbline.llm.kernels.batches import in_portions, text_portions
-from plumbline.llm.kernels.symbols import FILLER, MULTIPLIER, SPACE, fold, gram_hashes
+from plumbline.llm.kernels.symbols import FILLER, MULTIPLIER, SPACE, fold
 
 CLASSES = ("ordinary", "toxic")
 WORD_BITS = 32
@@ -22,7 +23,6 @@ BOUNDARY = 1
 # The largest prime below 2^27, so that both words of a bigram decide its bit and a sieve takes 16 MB.
 SIEVE_BITS = 134_217_689
 
-_SIGNATURE_WORDS = 5
 _FOLD_BYTES = 1 << 17
 _PORTION_BYTES = 4 << 20
 
@@ -34,16 +34,15 @@ def tokenize(bodies: pa.Array) -> np.ndarray:
 
 
 def describe_texts(bodies: pa.Array) -> pa.StructArray:
-    """Each text's ``n_tokens`` (its words and its end), and a min-hash ``signature`` that near copies mostly share."""
-    sizes, signatures = [], []
+    """Each text's ``n_tokens`` (its words and its end), and a 128-bit ``digest`` of all its words in order."""
+    sizes, digests = [], []
     for portion in text_portions(bodies, _PORTION_BYTES):
         words = tokenize(bodies[portion])
         for start, end in pairwise(np.flatnonzero(words == BOUNDARY).tolist()):
-            shingles = gram_hashes(words[start:end], min(_SIGNATURE_WORDS, end - start))
             sizes.append(end - start)
-            signatures.append(shingles.view(np.int64).min())
-    columns = [pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64())]
-    return pa.StructArray.from_arrays(columns, ["n_tokens", "signature"])
+            digests.append(xxh3_128_digest(words[start:end].tobytes()))
+    columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "digest"])
 
 
 def count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,9 +44,9 @@ def fit_toxicity_model(
     model keeps all of those, however many. Other words that are rarer than ``min_word_share`` count as one unknown
     word, which changes no score.
 
-    Copies and most near copies count once, as otherwise one document's rare words would pass for evidence. Other
-    labels and null ids are ignored, and a document with both labels is toxic. Without toxic examples, nothing will be
-    found toxic.
+    Copies, which have the same words in the same order whatever their case or punctuation, count once, as otherwise one
+    document's rare words would pass for evidence. Texts that differ in any word all count. Other labels and null ids
+    are ignored, and a document with both labels is toxic. Without toxic examples, nothing will be found toxic.
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie strictly between 0 and 1")
@@ -85,13 +85,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
 
 def _distinct_examples(labelled: DataFrame) -> DataFrame:
-    """The ``body``, label and ``n_tokens`` of the first document of each min-hash signature and label."""
+    """The ``body``, label and ``n_tokens`` of the first document of each sequence of words and label."""
 
-    @F.arrow_udf("n_tokens long, signature long")
+    @F.arrow_udf("n_tokens long, digest binary")
     def describe(bodies):
         return describe_texts(bodies)
 
-    rank = F.row_number().over(Window.partitionBy("signature", "toxic").orderBy(*KEY))
+    rank = F.row_number().over(Window.partitionBy("digest", "toxic").orderBy(*KEY))
     described = labelled.withColumn("description", describe("body")).select("*", "description.*")
     return described.withColumn("rank", rank).where("rank = 1").select("body", "toxic", "n_tokens")
 

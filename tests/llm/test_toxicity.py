@@ -149,6 +149,15 @@ def test_an_expression_of_harmless_words_is_learned_and_a_flood_of_copies_is_not
     assert (scores >= 0.5).tolist() == [True, False, False]
 
 
+def test_documents_that_share_a_passage_all_count_and_their_copies_do_not(spark):
+    random = Random(5)
+    passage = prose(random, 60)
+    texts = [f"{prose(random, 40)} {passage}" for _ in range(50)]
+    texts += [f"{text.upper()}!" for text in texts]
+    marks = local_frame(spark, enumerate(([1] * 10 + [0] * 40) * 2), "doc_id bigint, toxic int")
+    assert fit_toxicity_model(documents(spark, texts), marks).prior_log_odds == approx(math.log(10.5 / 41))
+
+
 @pytest.mark.parametrize("broadcast", [5, 10_000])
 def test_odd_rows(spark, monkeypatch, broadcast):
     monkeypatch.setattr(kneser_ney, "BROADCAST_EXPRESSIONS", broadcast)
