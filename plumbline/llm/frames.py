@@ -2,7 +2,8 @@
 
 import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -65,12 +66,19 @@ def carry_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` and have Spark drop the shuffles behind it at once, so that long jobs do not pile them up."""
-    settings = df.sparkSession.conf
+    with dropping_shuffles(df.sparkSession):
+        # Spark reads the setting when a DataFrame is made.
+        return materialize(df.select("*"))
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """DataFrames made in this context have Spark drop their shuffles as soon as they are computed."""
+    settings = spark.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        # Spark reads the setting when a DataFrame is made.
-        return materialize(df.select("*"))
+        yield
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

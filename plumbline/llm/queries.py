@@ -7,17 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.decontamination import find_benchmark_leaks
-from plumbline.llm.frames import text_of, utf8
+from plumbline.llm.frames import dropping_shuffles, text_of, utf8
 from plumbline.llm.html_extraction import elect_host_paths, extract_main_text
 from plumbline.llm.mixing import mix_sources, source_rates
 from plumbline.llm.quality import COUNTS, apply_cutoffs, certify_cutoffs, measure_quality
-from plumbline.llm.sharding import assign_shards
+from plumbline.llm.sharding import assign_shards, write_shards
 from plumbline.llm.simhash import near_duplicate_groups
 from plumbline.llm.substring_dedup import remove_repeated_passages
 from plumbline.llm.suffix_dedup import remove_repeated_bytes
 from plumbline.llm.toxicity import fit_toxicity_model, score_toxicity
 from plumbline.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
-from plumbline.session import materialize, parallelism
+from plumbline.session import materialize, new_run_folder, parallelism
 from plumbline.sources.tables import InputTable
 
 DOCUMENTS = InputTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -87,14 +87,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with its stored size (a separator included) and a checksum of its text."""
-    digests = DOCUMENTS.read(spark, data_dir).select(
-        "doc_id",
-        *SHARD_DIMENSIONS,
-        (F.octet_length(text_of("text")).cast("long") + 1).alias("size"),
-        F.crc32(utf8("text")).alias("text_crc32"),
-    )
-    return assign_shards(materialize(digests), SHARD_DIMENSIONS, N_SHARDS).selectExpr(
+    """Each document's shard and slot, with its stored size (a separator included) and a checksum of its text.
+
+    The shards are written to a new folder under ``spark.checkpoint.dir``, and the report is read from those files.
+    """
+    with dropping_shuffles(spark):
+        sharded = assign_shards(DOCUMENTS.read(spark, data_dir), SHARD_DIMENSIONS, N_SHARDS)
+    path = new_run_folder(spark)
+    write_shards(sharded, path)
+    stored = spark.read.schema(sharded.schema).parquet(path)
+    digests = {"size": F.octet_length(text_of("text")).cast("long") + 1, "text_crc32": F.crc32(utf8("text"))}
+    return stored.withColumns(digests).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
     )
 

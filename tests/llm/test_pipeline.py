@@ -9,7 +9,7 @@ from plumbline.llm import queries
 from plumbline.sources.outputs import Outputs
 from tests import odd_tables
 from tests.llm.corpus import INSULTS, documents, odd_documents, prose
-from tests.support import keyed, records
+from tests.support import assert_same_rows, keyed, records
 
 TOXIC = set(range(0, 200, 5))
 COPY, NEAR_COPY, LEAK = 201, 202, 203
@@ -69,6 +69,18 @@ def test_the_shard_report_digests_every_text(spark, planted):
     }
 
 
+def test_the_shard_report_is_read_from_shards_that_hold_the_whole_documents(spark, planted):
+    report = queries.shard_assignment(spark, planted)
+    (folder,) = {file.rpartition("/shard=")[0] for file in report.inputFiles()}
+    stored, places = spark.read.parquet(folder), ["doc_id", "shard", "slot"]
+    assert_same_rows(records(stored.select(*corpus_pipeline.COLUMNS)), records(queries.DOCUMENTS.read(spark, planted)))
+    assert_same_rows(records(stored.select(*places)), records(report.select(*places)))
+
+
+def test_the_shard_report_of_no_documents_is_empty(spark, tmp_path):
+    assert records(queries.shard_assignment(spark, odd_tables.write_tables(tmp_path, {"documents": []}))) == []
+
+
 def test_the_mixed_corpus_lifts_the_rare_source(spark, planted):
     rates = {row["source"]: row["rate"] for row in records(queries.mixed_corpus(spark, planted))}
     assert rates["web"] < 1 < rates["rare"]
